@@ -77,16 +77,18 @@ class WarningSigns(StreamJob):
             "date",
             "row_id",
             "stack(2, transaction_amount, NULL, NULL, plan_type) AS (amount, plan)",
-        ).where("amount IS NOT NULL OR plan IS NOT NULL")
+        )
         stored = self.table.read(commit - 1, having(rows, "customer_id"))
         events = arrived.unionByName(stored.select("customer_id", F.inline("recent")))
 
+        # Events without a value are a kind of their own, so a customer with no others still shows.
+        kind = F.when(F.isnotnull("amount"), 0).when(F.isnotnull("plan"), 1).otherwise(2)
         newest = top_rows(
-            events.withColumn("is_plan", F.isnull("amount")),
-            ["customer_id", "is_plan"],
+            events.withColumn("kind", kind),
+            ["customer_id", "kind"],
             [F.desc("date"), F.desc("row_id")],
             max(2, self._settings.long_window),
-        ).where("NOT is_plan OR rank <= 2")
+        ).where("amount IS NOT NULL OR rank <= 2")
         recent = F.sort_array(F.collect_list(F.struct("date", "row_id", "amount", "plan")), asc=False)
         customers = newest.groupBy("customer_id").agg(recent.alias("recent"))
         self.table.upsert(self._with_signs(customers), commit)
