@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import as_column
 
-EPOCH = datetime(1970, 1, 1)
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -34,8 +33,10 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(value: Column | str) -> Column:
     """Microseconds since 1970, for window frames that are measured in elapsed time."""
-    seconds = (as_column(value) - moment(EPOCH)).cast("decimal(18, 6)")
-    return (seconds * 1_000_000).cast("long")
+    day = as_column(value).cast("date")
+    # An interval casts to whole seconds, so it is stretched a millionfold first.
+    since_midnight = ((as_column(value) - day.cast("timestamp_ntz")) * 1_000_000).cast("long")
+    return F.unix_date(day) * MICROS_PER_DAY + since_midnight
 
 
 def month_start(value: Column | str) -> Column:

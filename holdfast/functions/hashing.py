@@ -12,8 +12,8 @@ TEST_SHARE = 0.2
 
 
 def digest(key: Column | str, seed: int | str = SEED) -> Column:
-    """The MD5 hex of ``<seed>:<key>``. Sorting by it is a repeatable shuffle."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
+    """The MD5 hex of ``<seed>:<key>``, never null. Sorting by it is a repeatable shuffle."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), as_column(key).cast("string")))
 
 
 def draw(key: Column | str, seed: int | str = SEED) -> Column:

@@ -28,7 +28,7 @@ _ESTIMATORS = {"boosted": GBTClassifier, "forest": RandomForestClassifier}
 _READERS = {"boosted": GBTClassificationModel, "forest": RandomForestClassificationModel}
 
 # Every tree level is a Spark job, so small tasks cost more to launch than to run.
-_MIN_ROWS_PER_TASK = 15_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 # Declaring both classes keeps a model binary even if its train rows hold only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -52,11 +52,19 @@ class Learner:
 
 BOOSTED = Learner("boosted", {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3, "maxBins": 256})
 FOREST = Learner(
-    "forest", {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "maxBins": 64}
+    "forest",
+    {
+        "numTrees": 100,
+        "maxDepth": 10,
+        "featureSubsetStrategy": "sqrt",
+        "maxBins": 64,
+        # Spares every task from being sent all the trees again at each level.
+        "cacheNodeIds": True,
+    },
 )
 LEARNERS = {learner.name: learner for learner in (BOOSTED, FOREST)}
-# For tables with one row per customer or account. These hold far less signal than the table of
-# transactions, and their held-out loss turns upward long before the default sizes are reached.
+# For tables with one row per customer or account. On those, 100 deep boosted trees overfit (see
+# ``validation.learning_curve``), and a deeper forest gains about a point of accuracy at most.
 COMPACT_BOOSTED = BOOSTED.with_params(maxIter=20, maxDepth=4)
 COMPACT_FOREST = FOREST.with_params(maxDepth=7)
 

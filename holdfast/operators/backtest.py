@@ -12,6 +12,7 @@ from holdfast.functions.tiers import is_premium
 from holdfast.operators.history import dated, histories
 from holdfast.operators.latest import last_known, recent_amounts
 from holdfast.operators.sequences import Sequences, running_count, running_min, running_sum
+from holdfast.sources.scratch import materialize
 
 
 def as_known_then(activity: DataFrame) -> DataFrame:
@@ -34,6 +35,9 @@ def as_known_then(activity: DataFrame) -> DataFrame:
     )
     per_plan = Sequences.of(rows, ["customer_id", "plan_key"], ["date", "row_id"])
     counted = per_plan.aggregate(running={"plan_rows": running_count()}).rows()
+    if per_plan.is_split:
+        # Splitting the customers in turn reads these rows several times.
+        counted = materialize(counted)
 
     amount, n = F.col("transaction_amount"), F.col("total_transactions")
     has_plan = F.col("plan_type").isNotNull()

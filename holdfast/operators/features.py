@@ -157,6 +157,6 @@ def _composite(settings: FeatureSettings) -> dict[str, Column]:
 
 def _spend_level(settings: FeatureSettings) -> Column:
     """Right-closed bins of running spend. Rounding keeps a sum on a bin's edge from drifting off."""
-    total = F.round("cumulative_transaction", 6)
+    total = F.rint(F.col("cumulative_transaction") * 1e6) / 1e6
     widths = F.least(total / settings.level_width, F.lit(settings.top_level + 1))
     return F.when(total > 0, F.ceil(widths) - 1).cast("int")

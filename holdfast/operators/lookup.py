@@ -19,12 +19,6 @@ def footprint(*columns: str) -> Column:
     return sum_or_zero(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The :func:`footprint` of a whole table."""
-    [(size,)] = table.agg(footprint(*table.columns)).collect()
-    return size
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -45,11 +39,11 @@ def lookup(
         table: The one side.
         key: The column that both share.
         spread_by: A column of ``rows`` with many different values, such as its id.
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        how: ``left``, ``inner``, ``semi`` or ``anti``.
         table_bytes: The table's :func:`footprint`, if already known.
     """
     if table_bytes is None:
-        table_bytes = measure_bytes(table)
+        [(table_bytes,)] = table.agg(footprint(*table.columns)).collect()
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
@@ -70,9 +64,16 @@ def lookup(
 def having(
     wanted: DataFrame, key: str, spread_by: str | None = None
 ) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose ``key`` occurs in ``wanted``, by way of :func:`lookup`."""
+    """A filter that keeps the rows whose ``key`` occurs in ``wanted``, by way of :func:`lookup`.
+
+    The range of the wanted keys is pushed into the scan, which skips most of a table that is
+    stored in key order, as a ledger is.
+    """
     keys = wanted.select(key).distinct()
-    size = measure_bytes(keys)
-    return lambda rows: lookup(
-        rows, keys, key, spread_by=spread_by or key, how="left_semi", table_bytes=size
-    )
+    [(size, lowest, highest)] = keys.agg(footprint(key), F.min(key), F.max(key)).collect()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        near = rows.where(F.col(key).between(lowest, highest))
+        return lookup(near, keys, key, spread_by=spread_by or key, how="semi", table_bytes=size)
+
+    return keep

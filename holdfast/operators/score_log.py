@@ -11,9 +11,14 @@ def is_probability(column: str = "probability") -> Column:
     return F.col(column).between(0, 1)
 
 
+def has_classes() -> Column:
+    """Whether an entry names its model and has a label and a prediction of 0 or 1."""
+    return F.isnotnull("model_name") & is_class("label") & is_class("prediction")
+
+
 def class_entries(log: DataFrame, *columns: str) -> DataFrame:
-    """Each entry once that names its model and has a label and a prediction of 0 or 1."""
-    usable = log.where(F.isnotnull("model_name") & is_class("label") & is_class("prediction"))
+    """Each entry that :func:`has_classes`, once."""
+    usable = log.where(has_classes())
     return usable.select("score_id", "model_name", "label", "prediction", *columns).distinct()
 
 

@@ -12,8 +12,10 @@ Both helper tables are bounded by ``skew.MAX_SEGMENTS`` and are broadcast, so th
 are shuffled and sorted once. Without heavy keys the plan is exactly that of a plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,8 +30,8 @@ _SEGMENT = "_segment"
 _BORROWED = "_borrowed"
 _POSITION = "_position"
 _ORDER = "_order_"
-# Rows find their segment by descending a tree of ranges with this many branches per level.
-_FAN_OUT = 48
+# Rows find their segment by descending a tree of ranges with at most this many branches per level.
+_MAX_FAN_OUT = 16
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,19 @@ def most_frequent(value: str, frequency: str) -> Column:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by key and ordered within it. Build with :meth:`of`, finish with :meth:`rows`."""
+    """Rows grouped by key and ordered within it. Build with :meth:`of`, end with :meth:`rows`.
+
+    Attributes:
+        frame: The rows, borrowed ones included, with the columns added so far.
+        keys: The columns that name a sequence.
+        order: The columns that sort it.
+        heavy_input: The input rows of the keys that are split, if there are any.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    heavy_input: DataFrame | None = None
 
     @classmethod
     def of(
@@ -91,11 +100,17 @@ class Sequences:
         # Successive windows share one sort only if they order by the very same columns.
         names = [by if isinstance(by, str) else f"{_ORDER}{i}" for i, by in enumerate(order)]
         rows = rows.withColumns({name: by for name, by in zip(names, order) if name is not by})
-        if skew is not None:
-            placed = rows.withColumn(_POSITION, F.struct(*names))
-            segments = freeze(_cut(placed, keys, skew, lookback))
-            rows = _assign(placed, keys, segments, skew).drop(_POSITION)
-        return cls(rows, tuple(keys), tuple(names), is_split=skew is not None)
+        if skew is None:
+            return cls(rows, tuple(keys), tuple(names))
+        placed = rows.withColumn(_POSITION, F.struct(*names))
+        segments = freeze(_cut(placed, keys, skew, lookback))
+        heavy_input = rows.join(F.broadcast(segments.where("_number = 0")), _same_key(keys), "semi")
+        return cls(_assign(placed, keys, segments, skew), tuple(keys), tuple(names), heavy_input)
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any key is cut into segments."""
+        return self.heavy_input is not None
 
     @property
     def window(self) -> WindowSpec:
@@ -117,10 +132,10 @@ class Sequences:
         """Add aggregates of each key's rows to those rows.
 
         Args:
-            overall: Single aggregate functions, taken over all the key's rows.
+            overall: Single aggregate functions of input columns, over all the key's rows.
             running: Aggregates over the rows up to and including each row.
-            tally: A column whose most frequent value and number of distinct values per key are
-                added as ``<column>_mode`` and ``<column>_distinct``.
+            tally: An input column whose most frequent value and number of distinct values per key
+                are added as ``<column>_mode`` and ``<column>_distinct``.
         """
         overall, running = dict(overall or {}), dict(running or {})
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -137,14 +152,15 @@ class Sequences:
         frame = self.frame.withColumns(columns)
 
         if self.is_split:
-            heavy = self.frame.where(F.col(_SEGMENT).isNotNull() & ~F.col(_BORROWED))
+            heavy = self.heavy_input
             if overall:
                 totals = [total.alias(name) for name, total in overall.items()]
                 frame = _override(frame, heavy.groupBy(*self.keys).agg(*totals), self.keys)
             if tally:
                 frame = _override(frame, _tally(heavy, self.keys, tally), self.keys)
             if running:
-                frame = _carry_over(frame, heavy, self.keys, running)
+                segmented = self.frame.where(F.col(_SEGMENT).isNotNull() & ~F.col(_BORROWED))
+                frame = _carry_over(frame, segmented, self.keys, running)
         return replace(self, frame=frame)
 
     def rows(self) -> DataFrame:
@@ -155,10 +171,13 @@ class Sequences:
 
 def _spans(skew: Skew) -> list[int]:
     """How many segments a range covers at each level of the search tree, from the root down."""
-    spans = [1]
-    while spans[0] * _FAN_OUT < skew.most_segments:
-        spans.insert(0, spans[0] * _FAN_OUT)
-    return spans
+    levels = math.ceil(math.log(skew.most_segments, _MAX_FAN_OUT))
+    fan_out = math.ceil(skew.most_segments ** (1 / levels))
+    return [fan_out**level for level in reversed(range(levels))]
+
+
+def _same_key(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key) == F.col(f"_of_{key}") for key in keys]
 
 
 def _cut(placed: DataFrame, keys: Sequence[str], skew: Skew, lookback: int) -> DataFrame:
@@ -193,24 +212,23 @@ def _cut(placed: DataFrame, keys: Sequence[str], skew: Skew, lookback: int) -> D
 def _assign(placed: DataFrame, keys: Sequence[str], segments: DataFrame, skew: Skew) -> DataFrame:
     """Give the rows of heavy keys their segment, and copy those that later segments borrow."""
     position, number, true = F.col(_POSITION), F.col("_number"), F.lit(True)
-    same_key = [F.col(key) == F.col(f"_of_{key}") for key in keys]
     # Matching the stored type once keeps a cast out of every comparison.
     placed = placed.withColumn(_POSITION, position.cast(segments.schema["_start"].dataType))
-    for level, span in enumerate(_spans(skew)):
+    for parent_span, span in pairwise([None, *_spans(skew)]):
         match = [
-            *same_key,
+            *_same_key(keys),
             F.coalesce(position >= F.col("_borrow_from"), true),
             F.coalesce(position < F.col(f"_end_{span}"), true),
         ]
-        if level > 0:
-            match.append(F.col(_SEGMENT) == number - number % (span * _FAN_OUT))
+        if parent_span is not None:
+            match.append(F.col(_SEGMENT) == number - number % parent_span)
         borrowed = (position < F.col("_start")).eqNullSafe(true)
         placed = (
             placed.join(F.broadcast(segments.where(number % span == 0)), match, "left")
             .withColumns({_SEGMENT: number, _BORROWED: borrowed})
             .drop(*segments.columns)
         )
-    return placed
+    return placed.drop(_POSITION)
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -234,12 +252,12 @@ def _override(frame: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _carry_over(
-    frame: DataFrame, heavy: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
+    frame: DataFrame, segmented: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
     """Continue each segment's running aggregates from those of the segments before it."""
     earlier = Window.partitionBy(*keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in running}
-    per_segment = heavy.groupBy(*keys, _SEGMENT).agg(
+    per_segment = segmented.groupBy(*keys, _SEGMENT).agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in running.items()]
     )
     carries = per_segment.select(

@@ -7,14 +7,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -25,14 +26,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders into which a Spark write ran to its end."""
-    filesystem, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
+    filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
     markers = filesystem.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document as a single file, replacing an earlier one."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(json.dumps(document, indent=4).encode())
@@ -42,7 +43,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_json`."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
         return json.loads(stream.readAllBytes())

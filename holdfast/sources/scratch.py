@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import resolve
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# The folders that materialize has made within the current short_lived block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,9 +45,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers.
 
     A written table, unlike a cache, cuts the lineage, lets each reader prune columns, and gives
-    the optimizer a true size to choose joins by.
+    the optimizer a true size to choose joins by. It lies in a new folder of its own, which goes
+    when the application or the enclosing :func:`short_lived` block ends.
     """
-    return save_table(rows, new_folder(rows.sparkSession, "stage"))
+    own_folder = new_folder(rows.sparkSession, "stage")
+    table = save_table(rows, own_folder)
+    filesystem, location = resolve(rows.sparkSession, own_folder)
+    filesystem.deleteOnExit(location)
+    _made_in_block.get([]).append(own_folder)
+    return table
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Release what the block itself materializes, so that an endless stream leaves no trail."""
+    own_folders: list[str] = []
+    token = _made_in_block.set(own_folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for own_folder in own_folders:
+            filesystem, location = resolve(spark, own_folder)
+            filesystem.cancelDeleteOnExit(location)
+            filesystem.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

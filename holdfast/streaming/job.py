@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.sources.scratch import short_lived
 from holdfast.sources.stored import KeyedTable
 from holdfast.sources.tables import small_table
 
@@ -44,7 +45,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -53,9 +54,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived(batch.sparkSession):
+            self.apply(batch, batch_id + 1)
+
 
 class AggregationJob(StreamJob):
-    """A streaming aggregation whose changed groups are upserted into a table after each batch."""
+    """A streaming aggregation whose changed groups are published to a table after each batch."""
 
     output_mode = "update"
     keys: tuple[str, ...]
@@ -65,12 +70,16 @@ class AggregationJob(StreamJob):
         super().__init__(folder)
         self.table = KeyedTable(f"{folder}/state", self.keys, small_table(spark, self.schema))
 
+    def updates(self, changed: DataFrame) -> DataFrame:
+        """The rows to upsert for the groups that a batch changed."""
+        return changed
+
     def apply(self, batch: DataFrame, commit: int) -> None:
         if commit < self.table.next_commit():
             # Already published, but Spark only advances its own state if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(batch, commit)
+            self.table.upsert(self.updates(batch), commit)
 
     def result(self) -> DataFrame:
         return self.table.read()

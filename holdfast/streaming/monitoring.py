@@ -1,18 +1,21 @@
 """Watching how deployed models do as their outcomes become known."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.dates import week_start
+from holdfast.functions.measures import OUTCOMES
 from holdfast.operators.metrics import confusion_counts, with_headlines
-from holdfast.operators.score_log import class_entries
+from holdfast.operators.score_log import has_classes
 from holdfast.streaming.job import AggregationJob
 
 
 class WeeklyMetrics(AggregationJob):
     """Keeps each model's weekly confusion counts, accuracy and F1 from a stream of logged scores.
 
-    A repeat of an entry may come at any distance, so every entry seen stays in Spark's state store.
-    Use the RocksDB state store for a long log.
+    A repeat of an entry may come at any distance, so every entry seen stays in Spark's state store;
+    use the RocksDB store for a long log. Repeats are found by an aggregation, since a streaming
+    ``dropDuplicates`` would send all copies of an entry to one task instead of combining them first.
     """
 
     keys = ("model_name", "week_start")
@@ -22,5 +25,14 @@ class WeeklyMetrics(AggregationJob):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where("scored_at IS NOT NULL").withColumn("week_start", week_start("scored_at"))
-        return with_headlines(confusion_counts(class_entries(timed, "week_start"), self.keys))
+        # In a stream, current_timestamp is the batch's logged start, also when it is repeated.
+        entries = stream.where(has_classes() & F.isnotnull("scored_at")).withColumns(
+            {"week_start": week_start("scored_at"), "batch": F.current_timestamp()}
+        )
+        is_new = F.min("batch") == F.max("batch")
+        return entries.groupBy("score_id", *self.keys, "label", "prediction").agg(is_new.alias("new"))
+
+    def updates(self, changed: DataFrame) -> DataFrame:
+        added = confusion_counts(changed.where("new"), self.keys)
+        counts = self.table.read().select(added.columns).unionByName(added).groupBy(*self.keys)
+        return with_headlines(counts.agg(*[F.sum(name).alias(name) for name in OUTCOMES]))

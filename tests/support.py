@@ -4,10 +4,14 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.settings import BROADCAST_BYTES_KEY, SEGMENT_ROWS_KEY
@@ -73,6 +77,29 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_once(owner: type, method: str, on_call: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a failure just before, or after, one call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def unreliable(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("injected stop")
+
+    with patch.object(owner, method, unreliable), pytest.raises(Exception, match="injected stop"):
+        yield
+
+
+def area_under_roc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The share of positive and negative pairs that the scores put in order, pair by pair."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    gaps = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(gaps).mean() + 1) / 2)
+
+
 def as_if_huge(segment_rows: int) -> dict[str, int]:
     """Settings that send small tables down the paths meant for very large, skewed ones."""
     return {
