@@ -21,6 +21,7 @@ from holdfast.plans import (
 )
 from holdfast.session import create_session
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
+from holdfast.sources.exports import Dialect
 from holdfast.sources.scratch import save_table
 from holdfast.streaming.ingest import ExportLoader, export_stream
 
@@ -43,21 +44,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    settings = FeatureSettings(as_of=args.as_of)
+    settings, dialect = FeatureSettings(as_of=args.as_of), Dialect(args.date_format)
     predictions = workflow.run(
-        spark, args.input, args.output, args.model, settings, explained_rows=args.explain
+        spark, args.input, args.output, args.model, settings, dialect, args.explain
     )
     return class_breakdown(confusion_counts(predictions))
 
 
 def _export_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    settings = FeatureSettings(as_of=args.as_of)
-    return workflow.export_features(spark, args.input, args.output, settings)
+    settings, dialect = FeatureSettings(as_of=args.as_of), Dialect(args.date_format)
+    return workflow.export_features(spark, args.input, args.output, settings, dialect)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stream = export_stream(spark, args.input, args.files_per_batch)
-    return ExportLoader(spark, args.output).catch_up(stream)
+    return ExportLoader(spark, args.output, Dialect(args.date_format)).catch_up(stream)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,7 +94,10 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     ingest = command("ingest", _ingest, "load the exports not yet loaded", "folder of CSV exports")
-    ingest.add_argument("--files-per-batch", type=int)
+    ingest.add_argument("--files-per-batch", type=int, help="by default, all new files at once")
+    for reader in (run, export, ingest):
+        reader.add_argument("--date-format", help="such as M/d/yyyy; by default, ISO dates")
+
     job = command("job", _job, "run a ready-made job and save its result", "folder of input tables")
     job.add_argument("name", choices=list(JOBS), metavar="NAME")
     return parser

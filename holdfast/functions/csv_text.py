@@ -37,6 +37,7 @@ _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def split_fields(line: Column) -> Column:
@@ -57,9 +58,16 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """``YYYY-MM-DD``, with an optional ``HH:MM:SS`` after a space or ``T``; null otherwise."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """A zoneless timestamp written in a Spark datetime ``pattern``; null otherwise.
+
+    Without a pattern it is ``YYYY-MM-DD``, with an optional ``HH:MM:SS`` after a space or ``T``.
+    """
+    if pattern is None:
+        return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    # Read as UTC, so that the session's zone cannot move the wall-clock time.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def parse_amount(text: Column) -> Column:

@@ -38,8 +38,3 @@ def sum_or_zero(value: Column | str) -> Column:
 def is_class(value: Column | str) -> Column:
     """Whether a label or prediction is exactly 0 or 1; null for a null."""
     return as_column(value).isin(0, 1)
-
-
-def bin_of(value: Column, cuts: list[float]) -> Column:
-    """The number, from 0, of the right-closed bin that rising ``cuts`` put a value in."""
-    return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))

@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import NOISE, bin_of, denoise, finite
-from holdfast.operators.quantiles import exact_quantiles
+from holdfast.functions.numeric import NOISE, denoise
+from holdfast.operators.quantiles import exact_quantiles, stacked, stacked_bin
 from holdfast.sources.tables import small_table
 
 _MISSING_BIN = -1
@@ -50,9 +50,8 @@ def population_stability(base: DataFrame, new: DataFrame, columns: Sequence[str]
 
     The index compares shares in the base's quartile bins and in one more bin for missing values.
     """
-    cuts = exact_quantiles(base, columns, method="observed")
-    bins = [F.nvl(bin_of(finite(c), sorted(set(cuts[c]))), F.lit(_MISSING_BIN)) for c in columns]
-    binned = F.posexplode(F.array(*bins)).alias("column", "bin")
+    quartiles = exact_quantiles(base, columns, method="observed")
+    bin_ = F.nvl(stacked_bin([sorted(set(quartiles[c])) for c in columns]), F.lit(_MISSING_BIN))
     # A row of zeros per column reports it even if both sides are empty.
     placeholders = small_table(
         base.sparkSession,
@@ -60,8 +59,8 @@ def population_stability(base: DataFrame, new: DataFrame, columns: Sequence[str]
         [(i, _MISSING_BIN, 0, 0) for i in range(len(columns))],
     )
     counts = (
-        placeholders.union(base.select(binned, F.lit(1), F.lit(0)))
-        .union(new.select(binned, F.lit(0), F.lit(1)))
+        placeholders.union(stacked(base, columns).select("column", bin_, F.lit(1), F.lit(0)))
+        .union(stacked(new, columns).select("column", bin_, F.lit(0), F.lit(1)))
         .groupBy("column", "bin")
         .agg(F.sum("base").alias("base"), F.sum("new").alias("new"))
     )

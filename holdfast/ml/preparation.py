@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from holdfast.concurrency import concurrently
 from holdfast.functions.numeric import NOISE, denoise, finite
 from holdfast.ml.splits import LABEL
 from holdfast.operators.lookup import footprint, lookup
@@ -79,12 +80,17 @@ class Preprocessor:
         """Learn codes and means from ``rows``. The inputs default to :func:`input_columns`."""
         inputs = list(inputs or input_columns(rows, id_column))
         text = text_columns(rows, inputs)
-        dictionaries = materialize(build_dictionaries(rows, text))
+        dictionaries, fill_values = concurrently(
+            rows.sparkSession,
+            [
+                lambda: materialize(build_dictionaries(rows, text)),
+                lambda: _finite_means(rows, numeric_columns(rows, inputs)),
+            ],
+        )
         sizes = dictionaries.groupBy("column_name").agg(F.count("value"), footprint("value"))
         n_classes, dictionary_bytes = dict.fromkeys(text, 0), dict.fromkeys(text, 0)
         for name, classes, size in sizes.collect():
             n_classes[name], dictionary_bytes[name] = classes, size
-        fill_values = _finite_means(rows, numeric_columns(rows, inputs))
         return cls(id_column, inputs, n_classes, dictionary_bytes, fill_values, dictionaries)
 
     @classmethod

@@ -98,8 +98,9 @@ class Sequences:
         """
         skew = measure_skew(rows, keys, max(SAMPLES_PER_SEGMENT, 8 * lookback))
         # Successive windows share one sort only if they order by the very same columns.
+        computed = {f"{_ORDER}{i}": by for i, by in enumerate(order) if isinstance(by, Column)}
         names = [by if isinstance(by, str) else f"{_ORDER}{i}" for i, by in enumerate(order)]
-        rows = rows.withColumns({name: by for name, by in zip(names, order) if name is not by})
+        rows = rows.withColumns(computed)
         if skew is None:
             return cls(rows, tuple(keys), tuple(names))
         placed = rows.withColumn(_POSITION, F.struct(*names))

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import SEED
@@ -69,9 +69,8 @@ def freeze(segments: DataFrame) -> DataFrame:
 
     The size is checked here, which makes the result safe to broadcast.
     """
-    size = Observation()
-    frozen = materialize(segments.observe(size, F.count("*").alias("rows")))
-    if size.get["rows"] > 2 * MAX_SEGMENTS:
+    frozen = materialize(segments)
+    if frozen.count() > 2 * MAX_SEGMENTS:
         raise RuntimeError("The input grew while its heavy keys were being measured")
     return frozen
 

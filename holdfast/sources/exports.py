@@ -4,6 +4,8 @@ A file whose first column is ``row_id`` supplies the ids of its rows. The lines
 numbered by position, in order of file path. One folder should not mix the two kinds.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,19 +19,29 @@ ACCEPTED_SCHEMA = f"row_id bigint, file_name string, {DATA_SCHEMA}"
 REJECTED_SCHEMA = "row_id bigint, file_name string, reason string, line string"
 
 _ID_HEADER = "row_id,"
-_PARSERS = {
-    "date": csv_text.parse_timestamp,
-    "issuing_date": csv_text.parse_timestamp,
-    "transaction_amount": csv_text.parse_amount,
-    "churn": csv_text.parse_label,
-}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a set of exports departs from the usual.
+
+    Attributes:
+        date_format: A Spark datetime pattern such as ``M/d/yyyy``, if dates are not ISO dates.
+        line_sep: What ends a line, if not any of the usual line breaks.
+    """
+
+    date_format: str | None = None
+    line_sep: str | None = None
+
+
+USUAL_DIALECT = Dialect()
 
 
 def raw_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, line_sep: str | None = None
+    reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect = USUAL_DIALECT
 ) -> DataFrame:
     """The lines of a file or of all files below a folder, each with the block it was read from."""
-    text = reader.text(path, lineSep=line_sep, recursiveFileLookup=True)
+    text = reader.text(path, lineSep=dialect.line_sep, recursiveFileLookup=True)
     return text.selectExpr(
         "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS block"
     )
@@ -73,13 +85,19 @@ def bind_fields(lines: DataFrame, first_row_id: int = 1) -> DataFrame:
     return bound.withColumns({name: csv_text.null_if_missing(F.col(name)) for name in DATA_COLUMNS})
 
 
-def validate(bound: DataFrame) -> DataFrame:
-    """Type the bound fields, and give each line that breaks a rule the first ``reason`` that applies.
+def validate(bound: DataFrame, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
+    """Type the bound fields, and give a line that breaks rules the ``reason`` of the first one.
 
     The result is materialized: it feeds two outputs, and a filter on ``reason`` pushed into the
     scan would parse each line many times over.
     """
-    parsed = bound.withColumns({f"_{name}": parse(F.col(name)) for name, parse in _PARSERS.items()})
+    typed = {
+        "date": csv_text.parse_timestamp(F.col("date"), dialect.date_format),
+        "issuing_date": csv_text.parse_timestamp(F.col("issuing_date"), dialect.date_format),
+        "transaction_amount": csv_text.parse_amount(F.col("transaction_amount")),
+        "churn": csv_text.parse_label(F.col("churn")),
+    }
+    parsed = bound.withColumns({f"_{name}": value for name, value in typed.items()})
 
     def is_bad(name: str) -> Column:
         return F.isnotnull(name) & F.isnull(f"_{name}")
@@ -95,7 +113,7 @@ def validate(bound: DataFrame) -> DataFrame:
         "file_name",
         "reason",
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-        *[F.col(f"_{name}" if name in _PARSERS else name).alias(name) for name in DATA_COLUMNS],
+        *[F.col(f"_{name}" if name in typed else name).alias(name) for name in DATA_COLUMNS],
     )
     return materialize(judged)
 
@@ -110,14 +128,14 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where("reason IS NOT NULL").select("row_id", "file_name", "reason", "line")
 
 
-def scan_exports(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+def scan_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The well-formed lines of the exports, with the activity columns as untrimmed text."""
-    return accepted(bind_fields(raw_lines(spark.read, path, line_sep)))
+    return accepted(bind_fields(raw_lines(spark.read, path, dialect)))
 
 
-def read_exports(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Read and :func:`validate` the exports; see :func:`accepted` and :func:`rejected`."""
-    return validate(bind_fields(raw_lines(spark.read, path, line_sep)))
+    return validate(bind_fields(raw_lines(spark.read, path, dialect)), dialect)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

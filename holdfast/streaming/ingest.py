@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import concurrently
 from holdfast.functions.numeric import denoise, sum_or_zero
 from holdfast.sources import exports
+from holdfast.sources.exports import USUAL_DIALECT, Dialect
 from holdfast.sources.stored import AppendTable
 from holdfast.streaming.job import StreamJob
 
@@ -14,30 +15,34 @@ _IDS_PER_BATCH = 1 << 42
 
 
 def export_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_sep: str | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    dialect: Dialect = USUAL_DIALECT,
 ) -> DataFrame:
     """The lines of the export files that land in a folder."""
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return exports.raw_lines(reader, folder, line_sep)
+    return exports.raw_lines(reader, folder, dialect)
 
 
 class ExportLoader(StreamJob):
-    """Appends each :func:`export_stream` line to ``activity`` or, with a reason, to ``quarantine``.
+    """Appends the lines of an :func:`export_stream` to ``activity`` or to ``quarantine``.
 
     The checkpoint remembers the files that were read, so loading a folder again adds only its new
     files. That makes :meth:`catch_up` the way to run a scheduled batch load as well.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = USUAL_DIALECT):
         super().__init__(folder)
+        self._dialect = dialect
         self.activity = AppendTable(spark, f"{folder}/activity", exports.ACCEPTED_SCHEMA)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", exports.REJECTED_SCHEMA)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         first_row_id = (commit - 1) * _IDS_PER_BATCH + 1
-        lines = exports.validate(exports.bind_fields(batch, first_row_id))
+        lines = exports.validate(exports.bind_fields(batch, first_row_id), self._dialect)
         concurrently(
             batch.sparkSession,
             [
@@ -51,7 +56,7 @@ class ExportLoader(StreamJob):
 
 
 def load_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per export file, its accepted and rejected lines, and the total and dates of the accepted."""
+    """Per file, its accepted and rejected lines, and the total and dates of the accepted."""
     lines = accepted.unionByName(rejected, allowMissingColumns=True)
     return lines.groupBy("file_name").agg(
         F.count_if(F.isnull("reason")).alias("accepted"),

@@ -2,23 +2,31 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.files import is_complete
 
 BATCHES = 3
 
 
-def replay(table: DataFrame, landing: str, batches: int = BATCHES) -> DataFrame:
-    """Stream a table's rows, unchanged, in about ``batches`` micro-batches.
+def files_per_batch(n_files: int, batches: int = BATCHES) -> int:
+    """The most even batch size that makes at least ``batches`` batches, files permitting."""
+    return max(1, min(math.ceil(n_files / batches), (n_files - 1) // max(1, batches - 1)))
 
-    A file stream cannot split a file, so the rows are first landed in files that are small enough.
-    They are landed only once, which lets an interrupted backfill resume.
+
+def replay(
+    spark: SparkSession, path: str, schema: str, landing: str, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the rows of a Parquet table, unchanged, in about ``batches`` micro-batches.
+
+    A table of enough files is read in place. A file stream cannot split a file, so any other table
+    is first cut into smaller files under ``landing``; only once, so that a backfill can resume.
     """
-    spark = table.sparkSession
-    if not is_complete(spark, landing):
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(landing)
-    n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, round(n_files / batches))).parquet(landing)
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        if not is_complete(spark, landing):
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+            writer.parquet(landing, mode="overwrite")
+        path, table = landing, spark.read.schema(schema).parquet(landing)
+    size = files_per_batch(len(table.inputFiles()), batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", size).parquet(path)

@@ -13,22 +13,31 @@ from holdfast.operators.metrics import confusion_counts
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources import exports
 from holdfast.sources.datasets import read_csv, write_csv
+from holdfast.sources.exports import USUAL_DIALECT, Dialect
 from holdfast.sources.scratch import materialize, save_table
 
 
+def screen_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, dialect: Dialect = USUAL_DIALECT
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the exports, and their rejected lines as written to ``quarantine``."""
+    lines = exports.read_exports(spark, input_dir, dialect)
+    return exports.accepted(lines), save_table(exports.rejected(lines), f"{output_dir}/quarantine")
+
+
 def export_features(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    line_sep: str | None = None,
+    dialect: Dialect = USUAL_DIALECT,
 ) -> DataFrame:
     """Turn CSV exports into the CSV ``feature_dataset``, and return that as it was written.
 
     Lines that cannot be loaded go to ``quarantine``. A later run replaces both.
     """
-    features = model_features(_load_activity(spark, input_dir, output_dir, line_sep), settings)
-    write_csv(features, f"{output_dir}/feature_dataset")
+    activity, _ = screen_exports(spark, input_dir, output_dir, dialect)
+    write_csv(model_features(activity, settings), f"{output_dir}/feature_dataset")
     return read_csv(spark, f"{output_dir}/feature_dataset", MODEL_SCHEMA)
 
 
@@ -38,7 +47,7 @@ def run(
     output_dir: str,
     model_type: str | Learner = "boosted",
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    line_sep: str | None = None,
+    dialect: Dialect = USUAL_DIALECT,
     explained_rows: int = 1,
 ) -> DataFrame:
     """Run everything, and return the predictions for the held-out rows.
@@ -48,7 +57,7 @@ def run(
     some randomly chosen held-out rows. ``top_feature`` is set on those rows only.
     """
     learner = learner_named(model_type) if isinstance(model_type, str) else model_type
-    activity = _load_activity(spark, input_dir, output_dir, line_sep)
+    activity, _ = screen_exports(spark, input_dir, output_dir, dialect)
     features = materialize(model_features(activity, settings))
     holdout = Holdout.of(features, "row_id", MODEL_INPUTS)
 
@@ -62,19 +71,11 @@ def run(
         ],
     )
 
-    scored = holdout.predict(model).select("row_id", "customer_id", "label", "probability", "prediction")
-    predictions = save_table(scored, f"{output_dir}/predictions")
+    columns = ["row_id", "customer_id", "label", "probability", "prediction"]
+    predictions = save_table(holdout.predict(model).select(columns), f"{output_dir}/predictions")
     publish(model, confusion_counts(predictions).first(), output_dir)
 
     chosen = draw_sample(holdout.test, "row_id", explained_rows)
     explanations = save_table(explain(model, profile, chosen), f"{output_dir}/explanations")
     leading = explanations.where("rank = 1").select("row_id", F.col("feature").alias("top_feature"))
     return predictions.join(leading, "row_id", "left")
-
-
-def _load_activity(
-    spark: SparkSession, input_dir: str, output_dir: str, line_sep: str | None
-) -> DataFrame:
-    lines = exports.read_exports(spark, input_dir, line_sep)
-    save_table(exports.rejected(lines), f"{output_dir}/quarantine")
-    return exports.accepted(lines)

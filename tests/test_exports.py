@@ -75,6 +75,14 @@ def test_each_rejected_line_keeps_its_text_and_gets_the_first_reason(spark, inbo
     assert exports.accepted(lines).count() == 1
 
 
+def test_dates_may_follow_another_format(spark, inbox):
+    land(inbox, "a.csv", HEADER, "C1,3/12/2023 02:30,12/1/1969,1,Basic,0", GOOD)
+    lines = exports.read_exports(spark, str(inbox), exports.Dialect("M/d/yyyy[ HH:mm]"))
+    [row] = exports.accepted(lines).collect()
+    assert (row.date, row.issuing_date) == (datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 1))
+    assert [row.reason for row in exports.rejected(lines).collect()] == ["bad_date"]
+
+
 def test_a_leading_row_id_column_supplies_the_ids(spark, inbox):
     land(inbox, "a.csv", f"row_id,{HEADER}", f"70,{GOOD}", "-3,cut", f"x,{GOOD}")
     lines = exports.read_exports(spark, str(inbox))

@@ -77,10 +77,12 @@ def test_holdout_can_keep_customers_on_one_side(spark, awkward_tables):
     assert holdout.train.count() + holdout.test.count() == splits.labelled(accounts).count()
 
 
-@pytest.mark.parametrize(("method", "numpy_method"), [("linear",) * 2, ("observed", "inverted_cdf")])
-def test_exact_quantiles_equal_those_of_numpy(spark, method, numpy_method):
+@pytest.mark.parametrize("n", [402, 10_002, 90_003])
+@pytest.mark.parametrize("method", ["linear", "observed"])
+def test_exact_quantiles_equal_those_of_numpy(spark, method, n):
+    numpy_method = {"linear": "linear", "observed": "inverted_cdf"}[method]
     rng = np.random.default_rng(2)
-    columns = {"smooth": rng.normal(size=402), "tied": rng.integers(0, 3, 402).astype(float)}
+    columns = {"smooth": rng.normal(size=n), "tied": rng.integers(0, 3, n).astype(float)}
     rows = [(*values, None) for values in zip(*columns.values())] + [(math.nan, None, math.inf)]
     table = small_table(spark, "smooth double, tied double, absent double", rows)
     shares = [0, 0.25, 0.5, 0.9, 1]
@@ -88,7 +90,7 @@ def test_exact_quantiles_equal_those_of_numpy(spark, method, numpy_method):
         found = exact_quantiles(table, table.columns, shares, method)
     assert found["absent"] == []
     for name, values in columns.items():
-        assert found[name] == pytest.approx(np.quantile(values, shares, method=numpy_method))
+        assert found[name] == pytest.approx(np.quantile(values, shares, method=numpy_method), 1e-12)
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])

@@ -46,12 +46,12 @@ def job_named(name, spark, tables, folder):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_stops_before_and_after_a_write(spark, awkward_tables, tmp_path, name):
-    table = read_table(spark, awkward_tables, STREAMS[name])
-    reordered = table.coalesce(1).sortWithinPartitions(F.rand(3))
+    table, scrambled = STREAMS[name], str(tmp_path / "scrambled")
+    read_table(spark, awkward_tables, table).repartition(5, F.rand(3)).write.parquet(scrambled)
 
     def run():
         job = job_named(name, spark, awkward_tables, str(tmp_path / "job"))
-        return job.catch_up(replay(reordered, str(tmp_path / "landing"), batches=5))
+        return job.catch_up(replay(spark, scrambled, SCHEMAS[table], str(tmp_path / "landing"), 5))
 
     with failing_once(KeyedTable, "upsert", on_call=2):
         run()
@@ -59,6 +59,7 @@ def test_stream_survives_stops_before_and_after_a_write(spark, awkward_tables, t
         run()
     assert_matches_sql(run(), awkward_tables, getattr(updates_sql, name.upper()))
     assert len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]*"))) == 5
+    assert not (tmp_path / "landing").exists()
 
 
 def test_rescoring_equals_scoring_the_merged_rows_in_one_batch(spark, awkward_tables, tmp_path):
