@@ -37,8 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the start of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {inspect.getdoc(job)}" for name, job in JOBS.items()))
     else:
         args.action(create_session(), args).show(truncate=40)
 

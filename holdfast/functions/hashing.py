@@ -23,7 +23,9 @@ def draw(key: Column | str, seed: int | str = SEED) -> Column:
 
 def is_held_out(key: Column | str, share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """True for about ``share`` of all keys. A key keeps its side however the table grows."""
-    return draw(key, seed) < math.ceil(share * 2**32)
+    if not 0 < share < 1:
+        raise ValueError("The held-out share must lie between 0 and 1")
+    return digest(key, seed) < f"{math.ceil(share * 16**8):08x}"
 
 
 def split_name(held_out: Column) -> Column:

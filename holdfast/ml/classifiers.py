@@ -95,7 +95,8 @@ def training_matrix(train: DataFrame, id_column: str, n_rows: int) -> DataFrame:
     tasks = max(
         min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     )
-    return checkpoint(as_vectors(train.repartition(tasks, id_column).sortWithinPartitions(id_column)))
+    laid_out = train.repartition(tasks, id_column).sortWithinPartitions(id_column)
+    return checkpoint(as_vectors(laid_out))
 
 
 @dataclass(frozen=True)

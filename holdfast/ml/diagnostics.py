@@ -46,7 +46,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def population_stability(base: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How far each numeric column of ``new`` has drifted from ``base``, and how often it is missing.
+    """How far each numeric column of ``new`` has drifted from ``base``, and its missing shares.
 
     The index compares shares in the base's quartile bins and in one more bin for missing values.
     """

@@ -1,6 +1,5 @@
 """Forecasting who goes silent in a coming period, from earlier activity alone."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import LABEL
 from holdfast.operators.features import BEHAVIOUR_INPUTS, latest_features
 from holdfast.operators.history import dated
-from holdfast.settings import DEFAULT_SETTINGS
+from holdfast.settings import FeatureSettings
 from holdfast.sources.scratch import materialize
 
 FORECAST_INPUTS = (
@@ -29,7 +28,7 @@ def active_customers(activity: DataFrame, cutoff: datetime, period: timedelta) -
     ``silent`` is 1 for those without a row in the period that starts at the cut-off.
     """
     rows, when = dated(activity), F.col("date")
-    known = latest_features(rows.where(when < moment(cutoff)), replace(DEFAULT_SETTINGS, as_of=cutoff))
+    known = latest_features(rows.where(when < moment(cutoff)), FeatureSettings(as_of=cutoff))
     heard_from = (
         rows.where((when >= moment(cutoff)) & (when < moment(cutoff + period)))
         .select("customer_id", F.lit(0).alias("silent"))
@@ -53,7 +52,8 @@ def forecast_silence(
     """
     if learn_at + period > predict_at:
         raise ValueError("The period that is learned from must end by the time of the forecast")
-    past = materialize(active_customers(activity, learn_at, period).withColumnRenamed("silent", LABEL))
+    past = materialize(active_customers(activity, learn_at, period))
+    past = past.withColumnRenamed("silent", LABEL)
     model = ChurnModel.fit(past, Preprocessor.fit(past, "customer_id"), learner)
     scored = model.score(active_customers(activity, predict_at, period))
     return scored.select("customer_id", "silent", "probability", "prediction")

@@ -62,8 +62,8 @@ class Preprocessor:
     Attributes:
         id_column: The column that identifies a row.
         inputs: The input names, in order.
-        n_classes: Per text input, its number of known values; also the code of null and unseen text.
-        dictionary_bytes: Per text input, the size of its dictionary, which decides how it is joined.
+        n_classes: Per text input, its number of known values, which is the code for all others.
+        dictionary_bytes: Per text input, the size of its dictionary, to choose a join by.
         fill_values: Per numeric input, what replaces null and non-finite values.
         dictionaries: The codes, as ``DICTIONARY_SCHEMA``.
     """

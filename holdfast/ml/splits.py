@@ -1,4 +1,4 @@
-"""Dividing rows into train and test sides, repeatably and regardless of how they are partitioned."""
+"""Dividing rows into train and test sides, the same way however they are partitioned."""
 
 import math
 from fractions import Fraction
@@ -32,7 +32,7 @@ def undecided(rows: DataFrame) -> DataFrame:
 
 
 def with_split(rows: DataFrame, key: str, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``, which is ``test`` for about ``share`` of the keys. Needs no pass over the data."""
+    """Add ``split``, which is ``test`` for about ``share`` of the keys, without an extra pass."""
     return rows.withColumn("split", split_name(is_held_out(key, share, seed)))
 
 
@@ -97,7 +97,8 @@ def leakage_audit(activity: DataFrame) -> DataFrame:
         test_rows, test_churned = F.col(f"{scheme}_test_rows"), F.col(f"{scheme}_test_churned")
         train_rows, train_churned = F.col("rows") - test_rows, F.col("churned") - test_churned
         is_shared = (test_rows > 0) & (train_rows > 0)
-        for split, n, ones in (("train", train_rows, train_churned), ("test", test_rows, test_churned)):
+        counts = {"train": (train_rows, train_churned), "test": (test_rows, test_churned)}
+        for split, (n, ones) in counts.items():
             sides.append(
                 F.struct(
                     F.lit(scheme).alias("scheme"),

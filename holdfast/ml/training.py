@@ -29,21 +29,18 @@ class Holdout:
     preprocessor: Preprocessor
 
     @classmethod
-    def of(
-        cls,
-        table: DataFrame,
-        id_column: str,
-        inputs: Sequence[str] | None = None,
-        split_by: str | None = None,
-    ) -> Self:
-        """Hold out about a fifth of the rows labelled 0 or 1.
-
-        Codes and means come from the inputs of both sides; no label shapes them. Rows are split
-        by their id unless ``split_by`` names a column, such as the customer, to keep together.
+    def of(cls, table: DataFrame, id_column: str, inputs: Sequence[str] | None = None) -> Self:
+        """Hold out about a fifth of the rows labelled 0 or 1, by their id.
+
+        Codes and means come from the inputs of both sides; no label shapes them.
         """
         rows = labelled(table)
-        held_out = is_held_out(split_by or id_column)
-        preprocessor = Preprocessor.fit(rows, id_column, inputs)
+        return cls.split(rows, id_column, Preprocessor.fit(rows, id_column, inputs))
+
+    @classmethod
+    def split(cls, rows: DataFrame, key: str, preprocessor: Preprocessor) -> Self:
+        """Hold out the labelled rows of about a fifth of a key's values, such as the customers."""
+        held_out = is_held_out(key)
         return cls(rows.where(~held_out), rows.where(held_out), preprocessor)
 
     def prepared_train(self) -> DataFrame:
@@ -81,7 +78,7 @@ class Holdout:
 
 
 def publish(model: ChurnModel, counts: Sequence[int], folder: str) -> None:
-    """Save a model as ``<name>``, with ``<name>_metrics.json`` and ``<name>_confusion_matrix.json``.
+    """Save a model as ``<name>``, ``<name>_metrics.json`` and ``<name>_confusion_matrix.json``.
 
     ``counts`` are its ``tp``, ``fp``, ``fn`` and ``tn`` on held-out rows.
     """

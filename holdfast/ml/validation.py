@@ -1,4 +1,4 @@
-"""Checks that guide modelling: which learner, how many trees, which inputs, against what baseline."""
+"""Checks that guide modelling: which learner, how many trees, which inputs, and a baseline."""
 
 import math
 from collections.abc import Sequence
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import concurrently
-from holdfast.functions.hashing import SEED, draw
+from holdfast.functions.hashing import SEED, digest, draw, is_held_out
 from holdfast.ml.classifiers import BOOSTED, ChurnModel, Learner, as_vectors, training_matrix
 from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import LABEL, labelled
 from holdfast.ml.training import Holdout
-from holdfast.operators.metrics import summary
+from holdfast.operators.latest import top_rows
+from holdfast.operators.metrics import confusion_counts, summary
 from holdfast.operators.ranking import probability_measures
 from holdfast.operators.sequences import Sequences
 from holdfast.sources.scratch import checkpoint, materialize
@@ -56,11 +57,30 @@ def cross_validate(
     )
 
 
+def seen_and_unseen(
+    table: DataFrame, id_column: str, group: str, learner: Learner = BOOSTED
+) -> DataFrame:
+    """A model's accuracy and F1 on held-out rows of groups it has ``seen``, and of other groups.
+
+    A model can recognise a customer who has rows on both sides of a split; the gap between the two
+    results is how much that flatters it. Each group is tested on one row, so none dominates.
+    """
+    by_row = Holdout.of(table, id_column)
+    seen = ~is_held_out(group)
+    test = top_rows(by_row.test, [group], [digest(id_column)], 1)
+    holdout = Holdout(by_row.train.where(seen), test.withColumn("seen", seen), by_row.preprocessor)
+    counts = confusion_counts(holdout.predict(holdout.fit(learner)), ["seen"])
+    return summary(counts).select(
+        "seen", F.col("n").alias("n_test"), "accuracy", "f1", "majority_accuracy"
+    )
+
+
 def learning_curve(holdout: Holdout, learner: Learner = BOOSTED) -> DataFrame:
     """Train and test log loss after each tree of one boosted model; ``best`` is where to stop."""
     spark, preprocessor = holdout.train.sparkSession, holdout.preprocessor
     n_train, n_test = holdout.train.count(), holdout.test.count()
-    train = training_matrix(preprocessor.with_features(holdout.train), preprocessor.id_column, n_train)
+    features = preprocessor.with_features(holdout.train)
+    train = training_matrix(features, preprocessor.id_column, n_train)
     classifier = learner.fit(train)
 
     def losses(matrix: DataFrame) -> list[float]:
@@ -124,7 +144,7 @@ def shuffled_importance(model: ChurnModel, test: DataFrame, seed: int = SEED) ->
 
 
 def linear_baseline(holdout: Holdout, penalty: float = 0.005) -> DataFrame:
-    """Odds ratios of a logistic regression on the standardised train rows; none without both classes.
+    """Odds ratios of a logistic regression on the standardised train rows, given both classes.
 
     It minimises the mean log loss plus ``penalty`` times the sum of squared coefficients.
     """

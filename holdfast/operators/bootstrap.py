@@ -19,7 +19,8 @@ def bootstrap_intervals(
     between tasks. Customers with equal confusion counts are interchangeable, and m of them are
     taken Poisson(m) times in all. So the draws grow with the distinct counts, not with the log.
     """
-    customers = confusion_counts(entries.dropna(subset="customer_id"), ["model_name", "customer_id"])
+    named = entries.dropna(subset="customer_id")
+    customers = confusion_counts(named, ["model_name", "customer_id"])
     alike = customers.groupBy("model_name", *OUTCOMES).count()
 
     @F.arrow_udf("array<bigint>")

@@ -107,7 +107,7 @@ def model_features(activity: DataFrame, settings: FeatureSettings = DEFAULT_SETT
 
 
 def latest_features(activity: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each customer's newest dated row of :func:`derive_features`, or else their last undated one."""
+    """The features of each customer's newest dated row, or else of their last undated one."""
     return derive_features(activity, settings).where("is_latest")
 
 
@@ -156,7 +156,7 @@ def _composite(settings: FeatureSettings) -> dict[str, Column]:
 
 
 def _spend_level(settings: FeatureSettings) -> Column:
-    """Right-closed bins of running spend. Rounding keeps a sum on a bin's edge from drifting off."""
+    """Right-closed bins of running spend. Rounding keeps a sum on a bin's edge in that bin."""
     total = F.rint(F.col("cumulative_transaction") * 1e6) / 1e6
     widths = F.least(total / settings.level_width, F.lit(settings.top_level + 1))
     return F.when(total > 0, F.ceil(widths) - 1).cast("int")

@@ -45,7 +45,7 @@ def silence_labels(activity: DataFrame, start: datetime, end: datetime) -> DataF
 
 
 def monthly_flow(activity: DataFrame) -> DataFrame:
-    """Active, joined, retained, returned and lapsed customers in each month, empty ones included."""
+    """Active, joined, retained, returned and lapsed customers per month, empty ones included."""
     active = dated(activity).select("customer_id", month_start("date").alias("month")).distinct()
     previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
     months = (

@@ -172,6 +172,8 @@ def _report_entries() -> dict[str, Column]:
     stay, churn = of_class("tn", "fn", "fp"), of_class("tp", "fp", "fn")
     n_stay, n_churn, n = F.expr("tn + fp"), F.expr("tp + fn"), measures.total_count()
     macro = {name: (stay[name] + churn[name]) / 2 for name in stay}
-    weighted = {name: ratio_or_zero(stay[name] * n_stay + churn[name] * n_churn, n) for name in stay}
+    weighted = {
+        name: ratio_or_zero(stay[name] * n_stay + churn[name] * n_churn, n) for name in stay
+    }
     entries = (entry(stay, n_stay), entry(churn, n_churn), entry(macro, n), entry(weighted, n))
     return dict(zip(REPORT_ENTRIES, entries))

@@ -1,4 +1,4 @@
-"""Audits of the raw activity: what cleaning will have to fill, and where its key repeats."""
+"""Audits of the raw activity: what cleaning has to fill, how well, and where the key repeats."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_start
 from holdfast.functions.numeric import finite, is_class
 from holdfast.functions.tiers import TIERS
+from holdfast.operators.history import owned
+from holdfast.operators.latest import top_rows
 from holdfast.sources.tables import DATA_COLUMNS
 
 
 def monthly_defects(activity: DataFrame) -> DataFrame:
-    """Rows, customers, and missing or implausible values per month; undated rows are ``unknown``."""
+    """Rows, customers, and missing or implausible values per month, or in month ``unknown``."""
     amount = finite("transaction_amount")
     defects = {
         "no_customer": F.isnull("customer_id"),
@@ -45,3 +47,42 @@ def repeated_keys(activity: DataFrame) -> DataFrame:
         F.max("last").alias("last_row_id"),
     )
     return keys.where("n_rows > 1")
+
+
+def leave_one_out_fills(activity: DataFrame) -> DataFrame:
+    """How wrong cleaning would be about each known value, had that one been missing.
+
+    ``error`` is the root mean squared miss for amounts and the share of misses for plans. Customers
+    are banded by how many values they have, ``min_known`` or up to twice that. Nothing is actually
+    refilled: each miss follows from the customer's variance, or from their two commonest plans.
+    """
+    rows = owned(activity)
+    known, variance = F.count("transaction_amount"), F.var_pop("transaction_amount")
+    amounts = rows.groupBy("customer_id").agg(
+        F.lit("transaction_amount").alias("column_name"),
+        known.alias("known"),
+        (known * variance * F.try_divide(known, known - 1) ** 2).alias("loss"),
+    )
+
+    # Only a row on the modal plan can be guessed, and only if that plan still leads without it.
+    counts = rows.where("plan_type IS NOT NULL").groupBy("customer_id", "plan_type").count()
+    standing = F.struct(F.expr("int(rank = 1) - count"), "plan_type")
+    hits = (
+        top_rows(counts, ["customer_id"], [F.desc("count"), F.asc("plan_type")], 2)
+        .groupBy("customer_id")
+        .agg(F.min_by(F.expr("if(rank = 1, count, 0)"), standing).alias("hits"))
+    )
+    plans = (
+        counts.groupBy("customer_id")
+        .agg(F.sum("count").alias("known"))
+        .join(hits, "customer_id")
+        .selectExpr("customer_id", "'plan_type' AS column_name", "known", "known - hits AS loss")
+    )
+
+    band = F.expr("shiftleft(1L, length(bin(known)) - 1)").alias("min_known")
+    mean_loss = F.sum("loss") / F.sum("known")
+    error = F.when(F.col("column_name") == "plan_type", mean_loss).otherwise(F.sqrt(mean_loss))
+    banded = amounts.unionByName(plans).where("known > 1").groupBy("column_name", band)
+    return banded.agg(
+        F.count("*").alias("customers"), F.sum("known").alias("n_values"), error.alias("error")
+    )

@@ -264,7 +264,7 @@ def _carry_over(
     carries = per_segment.select(
         *keys,
         _SEGMENT,
-        *[spec.aggregate(name).over(earlier).alias(carried[name]) for name, spec in running.items()],
+        *[running[name].aggregate(name).over(earlier).alias(to) for name, to in carried.items()],
     )
     continued = {
         name: spec.combine(F.col(carried[name]), F.col(name)) for name, spec in running.items()

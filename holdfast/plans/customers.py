@@ -22,6 +22,11 @@ def duplicate_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.repeated_keys(read_table(spark, sf_dir, "activity"))
 
 
+def fill_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far filled amounts and plans can be trusted, by length of the customer's history."""
+    return quality.leave_one_out_fills(read_table(spark, sf_dir, "activity"))
+
+
 def churn_window_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who went silent in the churn window, and whether the supplied label says the same."""
     activity = read_table(spark, sf_dir, "activity")
@@ -44,7 +49,7 @@ def monthly_customer_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many customers of each sign-up month stay active, and what they spend, as tenure grows."""
+    """How many customers of each sign-up month stay active, and what they spend, over time."""
     return lifecycle.retention_by_cohort(read_table(spark, sf_dir, "activity"))
 
 

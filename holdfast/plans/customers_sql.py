@@ -23,6 +23,34 @@ SELECT customer_id, date, count(*) AS n_rows,
 FROM activity WHERE customer_id IS NOT NULL AND date IS NOT NULL
 GROUP BY customer_id, date HAVING count(*) > 1"""
 
+FILL_ACCURACY = f"""
+WITH amounts AS (
+    SELECT customer_id, {finite("transaction_amount")} AS x FROM activity WHERE x IS NOT NULL
+),
+plans AS (
+    SELECT customer_id, plan_type, count(*) AS n
+    FROM activity WHERE plan_type IS NOT NULL GROUP BY ALL
+),
+guesses AS (
+    SELECT customer_id, hidden.plan_type,
+        first(p.plan_type ORDER BY p.n - (p.plan_type = hidden.plan_type)::INT DESC, p.plan_type)
+            AS guess
+    FROM plans hidden JOIN plans p USING (customer_id) GROUP BY customer_id, hidden.plan_type
+),
+losses AS (
+    SELECT 'transaction_amount' AS column_name, customer_id, count(*) OVER w AS known,
+        (x - (sum(x) OVER w - x) / nullif(count(*) OVER w - 1, 0)) ** 2 AS loss
+    FROM amounts WINDOW w AS (PARTITION BY customer_id)
+    UNION ALL
+    SELECT 'plan_type', customer_id, count(*) OVER (PARTITION BY customer_id),
+        (guess <> plan_type)::INT
+    FROM activity JOIN guesses USING (customer_id, plan_type)
+)
+SELECT column_name, (2 ** floor(log2(known)))::BIGINT AS min_known,
+    count(DISTINCT customer_id) AS customers, count(*) AS n_values,
+    if(column_name = 'plan_type', avg(loss), sqrt(avg(loss))) AS error
+FROM losses WHERE customer_id IS NOT NULL AND known > 1 GROUP BY 1, 2"""
+
 CHURN_WINDOW_LABELS = f"""
 WITH {DATED}
 SELECT customer_id, max(date) FILTER (date < '2024-01-01') AS last_seen,

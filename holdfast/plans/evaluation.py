@@ -32,7 +32,9 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.class_report(_counts(spark, sf_dir), _BY_MODEL)
 
 
-def metrics_json_export(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_json_export(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a nested JSON report per model, and return every number in the written reports."""
     folder = f"{output_dir or new_folder(spark, 'metrics')}/reports"
     write_reports(_counts(spark, sf_dir), folder)
@@ -60,7 +62,7 @@ def risk_deciles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_head_to_head(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each two models compared on the same cases, to decide whether one should replace the other."""
+    """Each two models compared on the same cases, to decide if one should replace the other."""
     log = read_table(spark, sf_dir, "score_log")
     return metrics.head_to_head(class_entries(log, "customer_id", "scored_at"))
 
@@ -86,7 +88,8 @@ def retention_targets(spark: SparkSession, sf_dir: str, model_name: str = "Boost
 
 
 def _counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return metrics.confusion_counts(class_entries(read_table(spark, sf_dir, "score_log")), _BY_MODEL)
+    entries = class_entries(read_table(spark, sf_dir, "score_log"))
+    return metrics.confusion_counts(entries, _BY_MODEL)
 
 
 def _probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

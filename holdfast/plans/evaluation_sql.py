@@ -58,7 +58,8 @@ predictions AS (
     SELECT days, churn AS label, (gap_days >= days)::INT AS prediction
     FROM range(1, 121) thresholds(days) LEFT JOIN windowed ON true
 )
-SELECT days::INT AS threshold_days, {CONFUSION_COUNTS}, {HEADLINES} FROM predictions GROUP BY days"""
+SELECT days::INT AS threshold_days, {CONFUSION_COUNTS}, {HEADLINES}
+FROM predictions GROUP BY days"""
 
 PROBABILITY_QUALITY = f"""
 WITH {_PROBABILITY_ENTRIES},

@@ -6,7 +6,9 @@ from holdfast.plans.preparation_sql import PREPARED_ACCOUNTS
 QUARTILE_PROFILE = f"""
 WITH {PREPARED_ACCOUNTS},
 cells AS ({stacked("train", ACCOUNT_INPUTS)}),
-sorted AS (SELECT feature, list(value ORDER BY value) AS xs, count(*) AS total FROM cells GROUP BY 1),
+sorted AS (
+    SELECT feature, list(value ORDER BY value) AS xs, count(*) AS total FROM cells GROUP BY feature
+),
 edges AS (
     SELECT feature, total, [xs[1]] || list_sort(list_distinct([
         xs[floor(p)::BIGINT] + (p - floor(p)) * (xs[ceil(p)::BIGINT] - xs[floor(p)::BIGINT])

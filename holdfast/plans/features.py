@@ -35,7 +35,9 @@ def churn_features(
     return model_features(read_table(spark, sf_dir, "activity"), FeatureSettings(as_of=as_of))
 
 
-def full_feature_table(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_feature_table(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all 29 features beside the cleaned activity, for analysis beyond the model's inputs."""
     output_dir = output_dir or new_folder(spark, "full-features")
     features = derive_features(read_table(spark, sf_dir, "activity"))
@@ -119,7 +121,7 @@ def monthly_feature_snapshots(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_SETTINGS.as_of,
 ) -> DataFrame:
-    """Write what was known about each customer on the first of the twelve months up to ``as_of``."""
+    """Write what was known about each customer at the twelve month starts up to ``as_of``."""
     path = f"{output_dir or new_folder(spark, 'snapshots')}/snapshots"
     newest = as_of.year * 12 + as_of.month - 1
     cutoffs = [date(month // 12, month % 12 + 1, 1) for month in range(newest - 11, newest + 1)]

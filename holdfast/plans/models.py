@@ -5,7 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ml import validation
-from holdfast.ml.classifiers import COMPACT_BOOSTED, COMPACT_FOREST, ChurnModel, learner_named
+from holdfast.ml.classifiers import (
+    BOOSTED,
+    COMPACT_BOOSTED,
+    COMPACT_FOREST,
+    ChurnModel,
+    learner_named,
+)
 from holdfast.ml.forecast import forecast_silence
 from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import labelled, set_aside, undecided
@@ -23,7 +29,7 @@ _LEARNING_CUTOFF = datetime(2023, 11, 1)
 def train_churn_model(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None, model_type: str = "boosted"
 ) -> DataFrame:
-    """Train and save a model of the named type on the activity features; predict the held-out rows."""
+    """Train and save a model of the named type on the activity features; predict the test rows."""
     learner = learner_named(model_type)
     output_dir = output_dir or new_folder(spark, "training")
     features = materialize(model_features(read_table(spark, sf_dir, "activity")))
@@ -34,12 +40,16 @@ def train_churn_model(
     return holdout.predict(model).select("row_id", "label", "probability", "prediction")
 
 
-def train_boosted_trees(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_boosted_trees(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the default classifier, 100 boosted trees, and predict the held-out rows."""
     return train_churn_model(spark, sf_dir, output_dir, "boosted")
 
 
-def train_random_forest(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the alternative classifier, a forest of 100 trees, and predict the held-out rows."""
     return train_churn_model(spark, sf_dir, output_dir, "forest")
 
@@ -52,7 +62,9 @@ def evaluate_models(spark: SparkSession, sf_dir: str, output_dir: str | None = N
     return class_breakdown(counts, ["model_type"])
 
 
-def score_new_accounts(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_accounts(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save a model of all labelled accounts, and write the saved model's scores for the others."""
     output_dir = output_dir or new_folder(spark, "scoring")
     accounts = read_table(spark, sf_dir, "account_profiles")
@@ -83,6 +95,14 @@ def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.cross_validate(customers, "customer_id", BEHAVIOUR_INPUTS, learners)
 
 
+def split_leakage_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much better a model of the activity does on customers it has seen than on new ones."""
+    features = materialize(model_features(read_table(spark, sf_dir, "activity")))
+    # Deep enough to memorise customers, as the default model is, at a fifth of its cost.
+    learner = BOOSTED.with_params(maxIter=20)
+    return validation.seen_and_unseen(features, "row_id", "customer_id", learner)
+
+
 def forecast_churn_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict, from earlier activity only, which active customers go silent in the churn window."""
     activity = read_table(spark, sf_dir, "activity")

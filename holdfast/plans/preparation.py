@@ -48,11 +48,14 @@ def split_and_scale(spark: SparkSession, sf_dir: str, output_dir: str | None = N
     holdout = Holdout.of(accounts, ACCOUNT_ID)
     scaler = holdout.fit_scaler()
     scaler.save(spark, output_dir or new_folder(spark, "scaler"))
-    scaled = scaler.transform(holdout.preprocessor.transform(splits.with_split(accounts, ACCOUNT_ID)))
+    prepared = holdout.preprocessor.transform(splits.with_split(accounts, ACCOUNT_ID))
+    scaled = scaler.transform(prepared)
     return scaled.select(ACCOUNT_ID, "split", *holdout.preprocessor.inputs, LABEL)
 
 
-def preprocessor_state(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocessor_state(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the fitted encoders, imputer and scaler, and report what the saved copy holds."""
     output_dir = output_dir or new_folder(spark, "preprocessor")
     holdout = Holdout.of(read_table(spark, sf_dir, "account_profiles"), ACCOUNT_ID)
@@ -105,4 +108,5 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_quartile_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of the quartiles of every numeric input of the accounts."""
     accounts = read_table(spark, sf_dir, "account_profiles")
-    return estimate_quartiles(accounts, numeric_columns(accounts, input_columns(accounts, ACCOUNT_ID)))
+    numeric = numeric_columns(accounts, input_columns(accounts, ACCOUNT_ID))
+    return estimate_quartiles(accounts, numeric)

@@ -79,7 +79,9 @@ moments AS (
 SELECT feature, place AS input_index, n_classes, {denoise("fill")} AS fill_value,
     {denoise("mean")} AS train_mean, {denoise("deviation")} AS train_std
 FROM {listed(ACCOUNT_INPUTS)}
-LEFT JOIN texts USING (feature) LEFT JOIN numbers USING (feature) LEFT JOIN moments USING (feature)"""
+LEFT JOIN texts USING (feature)
+LEFT JOIN numbers USING (feature)
+LEFT JOIN moments USING (feature)"""
 
 _UNSEEN = " + ".join(f"(r.{n} IS NOT NULL AND {n}_codes.code IS NULL)::INT" for n in TEXT_INPUTS)
 _FILLED = " + ".join(f"({finite('r.' + n)} IS NULL)::INT" for n in NUMERIC_INPUTS)
@@ -129,7 +131,8 @@ cells AS (
 ),
 measured AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
-        if(least(stddev_pop(a.value), stddev_pop(b.value)) < 1e-9, NULL, corr(a.value, b.value)) AS r
+        if(least(stddev_pop(a.value), stddev_pop(b.value)) < 1e-9, NULL, corr(a.value, b.value))
+            AS r
     FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.feature < b.feature GROUP BY 1, 2
 ),
 names AS (SELECT feature FROM {listed(_CORRELATED)}),
@@ -169,5 +172,6 @@ raised AS (
     FROM shares
 )
 SELECT feature, sum((n - b) * ln(n / b)) AS stability_index,
-    sum(base_share * (bin = -1)::INT) AS base_missing, sum(new_share * (bin = -1)::INT) AS new_missing
+    sum(base_share * (bin = -1)::INT) AS base_missing,
+    sum(new_share * (bin = -1)::INT) AS new_missing
 FROM {listed(NUMERIC_INPUTS)} LEFT JOIN raised USING (feature) GROUP BY feature"""

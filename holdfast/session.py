@@ -12,7 +12,9 @@ _DEFAULTS = {
 }
 
 
-def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
 
     The library works with any session; it relies on none of the settings made here.

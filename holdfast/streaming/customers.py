@@ -29,7 +29,7 @@ _SPELLS_SCHEMA = (
 
 
 class CustomerState(AggregationJob):
-    """Keeps each customer's whole-history summary. Its state is a few numbers and their plan names."""
+    """Keeps each customer's whole-history summary, from a few numbers and their plan names."""
 
     keys = ("customer_id",)
     schema = (
@@ -65,9 +65,12 @@ class WarningSigns(StreamJob):
     A late row takes its place among them by date.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_SETTINGS
+    ):
         super().__init__(folder)
-        self.table = KeyedTable(f"{folder}/signs", ["customer_id"], small_table(spark, _SIGNS_SCHEMA))
+        nothing = small_table(spark, _SIGNS_SCHEMA)
+        self.table = KeyedTable(f"{folder}/signs", ["customer_id"], nothing)
         self._settings = settings
 
     def apply(self, batch: DataFrame, commit: int) -> None:
@@ -89,7 +92,8 @@ class WarningSigns(StreamJob):
             [F.desc("date"), F.desc("row_id")],
             max(2, self._settings.long_window),
         ).where("amount IS NOT NULL OR rank <= 2")
-        recent = F.sort_array(F.collect_list(F.struct("date", "row_id", "amount", "plan")), asc=False)
+        event = F.struct("date", "row_id", "amount", "plan")
+        recent = F.sort_array(F.collect_list(event), asc=False)
         customers = newest.groupBy("customer_id").agg(recent.alias("recent"))
         self.table.upsert(self._with_signs(customers), commit)
 
@@ -125,7 +129,9 @@ class ActivitySpells(StreamJob):
     in every batch. Here a batch is merged into the stored spells of the customers it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, quiet_days: int = DEFAULT_SETTINGS.risk_days):
+    def __init__(
+        self, spark: SparkSession, folder: str, quiet_days: int = DEFAULT_SETTINGS.risk_days
+    ):
         super().__init__(folder)
         nothing = small_table(spark, _SPELLS_SCHEMA)
         self.table = KeyedTable(f"{folder}/spells", ["customer_id"], nothing)

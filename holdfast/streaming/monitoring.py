@@ -15,7 +15,7 @@ class WeeklyMetrics(AggregationJob):
 
     A repeat of an entry may come at any distance, so every entry seen stays in Spark's state store;
     use the RocksDB store for a long log. Repeats are found by an aggregation, since a streaming
-    ``dropDuplicates`` would send all copies of an entry to one task instead of combining them first.
+    ``dropDuplicates`` would send all copies of an entry to one task without combining them first.
     """
 
     keys = ("model_name", "week_start")
@@ -30,7 +30,8 @@ class WeeklyMetrics(AggregationJob):
             {"week_start": week_start("scored_at"), "batch": F.current_timestamp()}
         )
         is_new = F.min("batch") == F.max("batch")
-        return entries.groupBy("score_id", *self.keys, "label", "prediction").agg(is_new.alias("new"))
+        copies = entries.groupBy("score_id", *self.keys, "label", "prediction")
+        return copies.agg(is_new.alias("new"))
 
     def updates(self, changed: DataFrame) -> DataFrame:
         added = confusion_counts(changed.where("new"), self.keys)

@@ -30,8 +30,16 @@ _INPUTS = {
 }
 SCHEMAS = {
     "activity": {"row_id": pa.int64(), **_DATA},
-    "activity_feed": {"delivery_id": pa.int64(), "arrived_at": _TIME, "row_id": pa.int64(), **_DATA},
-    "activity_csv": {"row_id": pa.int64(), **dict.fromkeys(["file_name", "header", "line"], pa.string())},
+    "activity_feed": {
+        "delivery_id": pa.int64(),
+        "arrived_at": _TIME,
+        "row_id": pa.int64(),
+        **_DATA,
+    },
+    "activity_csv": {
+        "row_id": pa.int64(),
+        **dict.fromkeys(["file_name", "header", "line"], pa.string()),
+    },
     "account_profiles": {"account_id": pa.int64(), **_INPUTS, "churn": pa.int32()},
     "score_log": {
         "score_id": pa.int64(),
@@ -48,7 +56,7 @@ SCHEMAS = {
     },
 }
 
-_ODD_TEXT = ["", " ", " C1", "c1", "é", "é", "～", "😀", 'a,"b"', "x/y=%2F+", "long " * 80]
+_ODD_TEXT = ["", " ", " C1", "c1", "é", "e\u0301", "～", "😀", 'a,"b"', "x/y=%2F+", "long " * 80]
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 # A daylight-saving gap in North America, and the edges of the churn window and of the as-of date.
 _EDGE_TIMES = [
@@ -65,13 +73,25 @@ _HEADERS = [
     'note,churn,"plan_type",issuing_date,date,transaction_amount,customer_id',
     "date,row_id,customer_id,plan_type,transaction_amount,issuing_date,churn,note,note",
 ]
-_BAD_HEADERS = ["", "customer_id,date", _HEADERS[0] + ",date", _HEADERS[0].upper(), _HEADERS[0] + ',"']
+_BAD_HEADERS = [
+    "",
+    "customer_id,date",
+    _HEADERS[0] + ",date",
+    _HEADERS[0].upper(),
+    _HEADERS[0] + ',"',
+]
 _ODD_FIELDS = {
     "date": ["2023-02-30", "2023-7-4", "2023-01-01 24:00:00", "2023-01-01T10:00", " 2023-01-01"],
-    "issuing_date": ["2023-01-01 23:59:60", "2023-01-01\n", "२०२३-01-01", "1582-10-10", "0001-01-01"],
+    "issuing_date": [
+        "2023-01-01 23:59:60",
+        "2023-01-01\n",
+        "२०२३-01-01",
+        "1582-10-10",
+        "0001-01-01",
+    ],
     "transaction_amount": ['"12,50"', "1e999", "inf", "1d", "0x10", ".5", "5.", "+1E-3", "."],
     "churn": ["yes", "2", "1.00", "1.0", "0.0", " 1"],
-    "plan_type": ['"open', 'mid"dle', '"a"b', '"two\nlines"', "a\rb", '""""', '"a\\"', "back\\slash"],
+    "plan_type": ['"open', 'mid"dle', '"a"b', '"two\nlines"', "a\rb", '""""', '"a\\"', "a\\b"],
     "customer_id": ['""', '"NA"', "na"],
     "note": ['"' + 'said ""no"", ' * 2000 + '"'],
     "row_id": ["7"],
@@ -119,7 +139,8 @@ class AwkwardRows:
     def _time(self) -> datetime | None:
         day = datetime(2023, 1, 1) + timedelta(days=self._random.randrange(0, 440, 2))
         within = self._either(timedelta(), [timedelta(hours=23), timedelta(microseconds=-1)], 0.3)
-        return self._either(self._either(day + within, [None, *_EDGE_TIMES]), [datetime(2023, 9, 1)])
+        time = self._either(day + within, [None, *_EDGE_TIMES])
+        return self._either(time, [datetime(2023, 9, 1)])
 
     def _plan(self) -> str | None:
         tier = self._random.choice(["Basic", "Standard", "Premium", None])
@@ -142,13 +163,14 @@ class AwkwardRows:
         header = self._random.choice(_HEADERS)
         fields = []
         for name in header.replace('"', "").split(","):
-            text = self._random.choice(["", "NA", "#N/A"]) if values.get(name) is None else str(values[name])
+            value = values.get(name)
+            text = self._random.choice(["", "NA", "#N/A"]) if value is None else str(value)
             if '"' in text or self._random.random() < 0.2:
                 text = '"' + text.replace('"', '""') + '"'
             fields.append(self._either(text, _ODD_FIELDS[name], 0.04))
         line = ",".join(fields)
         return (
-            self._either("export-1.csv", ["export-2.csv", "_hidden", *_ODD_TEXT[:1], *_ODD_TEXT[-4:]]),
+            self._either("export-1.csv", ["export-2.csv", "_hidden", "", *_ODD_TEXT[-4:]]),
             self._either(header, _BAD_HEADERS, 0.01),
             self._either(line, ["", " ", line + ",", line[:20], header], 0.05),
         )
@@ -186,5 +208,6 @@ class AwkwardRows:
         account_id = self._either(int(self._random.expovariate(1 / 6)), [1, 1, 1, 1, None], 0.4)
         changed = self._random.choices([*_INPUTS, "AGE", None], k=self._random.randrange(6))
         probability = 0.7 - 0.4 * ("payment_delay" in changed) + self._random.uniform(-0.1, 0.1)
-        probability = self._either(0.3 if account_id == 2 else probability, [-0.1, *_NOT_FINITE], 0.05)
+        probability = 0.3 if account_id == 2 else probability
+        probability = self._either(probability, [-0.1, *_NOT_FINITE], 0.05)
         return probe_id, account_id, self._either(changed, [None], 0.05), probability

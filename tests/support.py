@@ -35,7 +35,8 @@ def run_sql(tables_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tupl
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
         result = database.sql(sql)
-        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
+        types = [_SPARK_TYPES[str(kind)] for kind in result.types]
+        columns = list(zip(result.columns, types))
         return columns, result.fetchall()
 
 

@@ -34,7 +34,8 @@ def surrogates_probe_by_probe(probes):
     by_account = defaultdict(list)
     for _, account_id, changed, probability in probes:
         if None not in (account_id, changed, probability) and 0 <= probability <= 1:
-            by_account[account_id].append([n not in changed for n in ACCOUNT_INPUTS] + [probability])
+            unchanged = [name not in changed for name in ACCOUNT_INPUTS]
+            by_account[account_id].append([*unchanged, probability])
     for account_id, samples in by_account.items():
         z, y = np.array(samples)[:, :-1], np.array(samples)[:, -1]
         weights = np.exp(-(1 - z).sum(axis=1) / 15.75)
@@ -60,7 +61,8 @@ def test_surrogates_and_their_summary_equal_unpooled_fits(spark, request, tables
         held = [(rank, weight) for _, rank, feature, weight, *_ in expected if feature == name]
         importance = float(sum(abs(weight) for _, weight in held)) / max(1, len(expected) // 10)
         firsts = len([rank for rank, _ in held if rank == 1])
-        tallies.append((name, importance, len(held), firsts, len([w for _, w in held if w >= 1e-9])))
+        positives = len([weight for _, weight in held if weight >= 1e-9])
+        tallies.append((name, importance, len(held), firsts, positives))
     tallies.sort(key=lambda tally: -round(tally[1], 9))
     ranking = [(name, rank, *rest) for rank, (name, *rest) in enumerate(tallies, 1)]
     assert_same_rows(jobs.global_churn_drivers(spark, folder).collect(), ranking)
@@ -138,6 +140,17 @@ def test_requested_accounts_are_explained_by_payment_delay(spark, medium_tables)
     assert ((first.feature == "payment_delay") & right_sign).mean() >= 0.8
 
 
+def test_riskiest_customers_are_the_top_of_all_held_out_ones(spark, awkward_tables):
+    def risks(top):
+        rows = jobs.explain_riskiest_customers(spark, awkward_tables, top).collect()
+        assert all(row.feature in row.condition for row in rows)
+        return sorted((-row.probability, row.customer_id) for row in rows)
+
+    everyone = risks(top=1000)
+    assert len(everyone) == 10 * len(set(everyone)) > 30
+    assert risks(top=3) == everyone[:30]
+
+
 def test_shuffling_the_planted_input_leaves_only_chance(spark, planted):
     holdout, model = planted
     importances = shuffled_importance(model, holdout.test).collect()

@@ -30,7 +30,7 @@ def land(folder, name, *lines, end="\n"):
 
 
 def test_fields_bind_by_name_in_each_file(spark, inbox):
-    land(inbox, "a b+c.csv", "﻿" + HEADER, GOOD, "", end="\r\n")
+    land(inbox, "a b+c.csv", "\ufeff" + HEADER, GOOD, "", end="\r\n")
     other = 'note,churn,"plan_type",transaction_amount,issuing_date,date,customer_id'
     text = f'{other}\n"x, y",1.0,"Family, ""Plus""",-.5e1,,2023-02-01T10:00:00, Ç2 \n'
     (inbox / "d.csv.gz").write_bytes(gzip.compress(text.encode()))
@@ -96,7 +96,8 @@ def test_a_file_read_by_many_tasks_is_numbered_in_line_order(spark, inbox):
     land(inbox, "b.csv", HEADER, *[f"C1,,,{i},Basic,0" for i in range(1501, 2001)])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         rows = exports.accepted(exports.read_exports(spark, str(inbox))).collect()
-    assert sorted((r.row_id, r.transaction_amount) for r in rows) == [(i, i) for i in range(1, 2001)]
+    numbered = sorted((row.row_id, row.transaction_amount) for row in rows)
+    assert numbered == [(i, i) for i in range(1, 2001)]
 
 
 def test_loading_again_adds_only_new_files(spark, inbox, tmp_path):

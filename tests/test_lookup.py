@@ -33,7 +33,8 @@ def test_table_is_broadcast_only_if_it_measures_small(spark, rows, table):
 
 def test_heavy_keys_are_dealt_out_to_many_tasks(spark, rows, table):
     with configured(spark, {**as_if_huge(100), "spark.sql.adaptive.enabled": False}):
-        joined = lookup(rows, table, "key", spread_by="id").withColumn("task", F.spark_partition_id())
+        joined = lookup(rows, table, "key", spread_by="id")
+        joined = joined.withColumn("task", F.spark_partition_id())
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     assert min(tasks["k1"], tasks["new"], tasks[None]) >= 5
 

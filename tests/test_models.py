@@ -1,5 +1,7 @@
 import hashlib
 import json
+import math
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -14,6 +16,7 @@ from holdfast.ml.forecast import forecast_silence
 from holdfast.ml.training import Holdout
 from holdfast.plans import features_sql, models, preparation_sql
 from holdfast.sources.tables import read_table
+from tests.awkward_tables import write_tables
 from tests.planted import QUICK_LEARNERS, planted_table
 from tests.support import area_under_roc, assert_same_rows, run_sql
 
@@ -83,7 +86,7 @@ def test_default_models_beat_the_majority_class(spark, small_tables, tmp_path, j
 
 def test_evaluation_matches_the_written_reports(spark, medium_tables, tmp_path):
     rows = models.evaluate_models(spark, medium_tables, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in rows) == [(m, c) for m in ("boosted", "forest") for c in (0, 1)]
+    assert [row[:2] for row in rows] == [(m, c) for m in ("boosted", "forest") for c in (0, 1)]
     majority = max(row.support for row in rows) / (sum(row.support for row in rows) / 2)
     for row in rows:
         report = json.loads((tmp_path / f"{row.model_type}_metrics.json").read_text())
@@ -152,12 +155,27 @@ def test_cross_validation_tests_each_customer_once_per_learner(spark, medium_tab
     )
     assert len(folds) == 10
     for row in folds.itertuples():
-        assert (row.n_test - row.n_churned, row.n_churned) == (sizes[row.fold, 0], sizes[row.fold, 1])
+        assert row.n_churned == sizes[row.fold, 1]
+        assert row.n_test == sizes[row.fold, 0] + sizes[row.fold, 1]
     means = folds.groupby("model_type")[["accuracy", "f1"]].mean()
     assert means.accuracy.min() >= 0.78
     assert list(folds[folds.chosen].model_type) == [means.f1.idxmax()] * 5
 
 
+def test_a_split_by_row_flatters_a_model_that_can_only_memorise(spark, tmp_path):
+    # Each customer's label is a coin toss, so nothing carries over to a customer not seen before.
+    coin = random.Random(0)
+    labels = {f"C{i}": coin.randint(0, 1) for i in range(150)} | {"": 1, None: 1, "odd": 9}
+    rows = [
+        (i, customer, None, None, math.nan, None, labels[customer])
+        for i, customer in enumerate(list(labels) * 20)
+    ]
+    tables = write_tables(tmp_path, {"activity": rows})
+    unseen, seen = sorted(models.split_leakage_effect(spark, tables).collect())
+    assert unseen.n_test + seen.n_test <= 151
+    assert seen.accuracy > 0.9 > 0.75 > unseen.accuracy
+
+
 def test_forecast_covers_the_active_customers_and_ranks_the_silent_first(spark, medium_tables):
     forecast = models.forecast_churn_window(spark, medium_tables).toPandas()
     _, outcomes = run_sql(
@@ -172,7 +190,8 @@ def test_forecast_covers_the_active_customers_and_ranks_the_silent_first(spark,
 
 def test_forecast_sees_neither_the_label_nor_the_future(spark, small_tables):
     def scores(rows, learn_at=datetime(2023, 11, 1)):
-        result = forecast_silence(rows, learn_at, datetime(2024, 1, 1), timedelta(59), QUICK_BOOSTED)
+        predict_at, period = datetime(2024, 1, 1), timedelta(days=59)
+        result = forecast_silence(rows, learn_at, predict_at, period, QUICK_BOOSTED)
         return result.select("customer_id", "probability").collect()
 
     activity = read_table(spark, small_tables, "activity")

@@ -61,8 +61,12 @@ def test_unlabelled_accounts_are_set_aside(spark, awkward_tables, tmp_path):
     assert prepared.count() + aside.count() == total
 
 
-@pytest.mark.parametrize(("n", "share", "n_test"), [(1, 0.2, 1), (15, 0.2, 3), (30_001, 0.7, 21_001)])
-def test_exact_split_takes_the_lowest_digests_without_a_shuffle(spark, monkeypatch, n, share, n_test):
+@pytest.mark.parametrize(
+    ("n", "share", "n_test"), [(1, 0.2, 1), (15, 0.2, 3), (30_001, 0.7, 21_001)]
+)
+def test_exact_split_takes_the_lowest_digests_without_a_shuffle(
+    spark, monkeypatch, n, share, n_test
+):
     monkeypatch.setattr(splits, "_MAX_CANDIDATES", 2)
     split = splits.with_exact_split(spark.range(n), "id", share, seed=7)
     by_digest = sorted(range(n), key=lambda key: hashlib.md5(f"7:{key}".encode()).hexdigest())
@@ -71,10 +75,10 @@ def test_exact_split_takes_the_lowest_digests_without_a_shuffle(spark, monkeypat
 
 
 def test_holdout_can_keep_customers_on_one_side(spark, awkward_tables):
-    accounts = read_table(spark, awkward_tables, "account_profiles")
-    holdout = Holdout.of(accounts, "account_id", split_by="customer_id")
+    accounts = splits.labelled(read_table(spark, awkward_tables, "account_profiles"))
+    holdout = Holdout.split(accounts, "customer_id", Preprocessor.fit(accounts, "account_id"))
     assert holdout.train.join(holdout.test, "customer_id").isEmpty()
-    assert holdout.train.count() + holdout.test.count() == splits.labelled(accounts).count()
+    assert holdout.train.count() + holdout.test.count() == accounts.count()
 
 
 @pytest.mark.parametrize("n", [402, 10_002, 90_003])

@@ -60,7 +60,8 @@ def test_piled_up_changes_are_folded_into_a_full_copy(rows, tmp_path, monkeypatc
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = shared_root(spark)
     assert root == spark.conf.get(CHECKPOINT_DIR_KEY, root).rstrip("/")
-    assert all(root.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(root.removeprefix("file:") in path for path in files)
 
 
 def test_a_block_releases_only_its_own_intermediate_results(spark):

@@ -78,7 +78,8 @@ def test_rescoring_ranks_churners_above_the_rest(spark, medium_tables):
     _, rows = run_sql(medium_tables, updates_sql.RESCORED_CUSTOMERS)
     labels = {row[0]: row[-1] for row in rows}
     assert sorted(score.row_id for score in scores) == sorted(labels)
-    assert area_under_roc([labels[s.row_id] for s in scores], [s.probability for s in scores]) > 0.68
+    outcomes = [labels[score.row_id] for score in scores]
+    assert area_under_roc(outcomes, [score.probability for score in scores]) > 0.68
 
 
 @pytest.mark.parametrize("name", ["merge_activity_feed", "refresh_features"])

@@ -10,7 +10,9 @@ from holdfast.sources.tables import read_table
 from tests.planted import QUICK_LEARNERS
 from tests.support import assert_same_rows
 
-LOADABLE = "customer_id <> '' AND churn IN (0, 1) AND plan_type <> '' AND abs(transaction_amount) < 1e9"
+LOADABLE = (
+    "customer_id <> '' AND churn IN (0, 1) AND plan_type <> '' AND abs(transaction_amount) < 1e9"
+)
 
 
 @pytest.fixture(scope="module")
