@@ -147,9 +147,10 @@ class Sequences:
             own = F.when(~F.col(_BORROWED), spec.value) if self.is_split else spec.value
             columns[name] = spec.aggregate(own).over(so_far)
         if tally:
-            # These two hold a window's distinct values in memory; the segment size bounds that.
-            columns[f"{tally}_mode"] = F.mode(tally, deterministic=True).over(whole)
-            columns[f"{tally}_distinct"] = F.size(F.collect_set(tally).over(whole))
+            # These two hold a key's distinct values in memory, so heavy keys are left out of them.
+            value = F.when(F.isnull(_SEGMENT), F.col(tally)) if self.is_split else F.col(tally)
+            columns[f"{tally}_mode"] = F.mode(value, deterministic=True).over(whole)
+            columns[f"{tally}_distinct"] = F.size(F.collect_set(value).over(whole))
         frame = self.frame.withColumns(columns)
 
         if self.is_split:
