@@ -1,8 +1,9 @@
 """The churn classifiers: choosing one by name, fitting it, scoring with it, and saving it."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.ml.classification import (
@@ -15,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import concurrently
 from holdfast.functions.hashing import SEED
 from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import LABEL
@@ -110,9 +112,18 @@ class ChurnModel:
     @classmethod
     def fit(cls, train: DataFrame, preprocessor: Preprocessor, learner: Learner = BOOSTED) -> Self:
         """Fit to all of the raw, labelled ``train`` rows. Nothing is scaled."""
+        [model] = cls.fit_each(train, preprocessor, [learner])
+        return model
+
+    @classmethod
+    def fit_each(
+        cls, train: DataFrame, preprocessor: Preprocessor, learners: Sequence[Learner]
+    ) -> list[Self]:
+        """Fit several learners side by side, preparing the rows only once."""
         features = preprocessor.with_features(train)
         matrix = training_matrix(features, preprocessor.id_column, train.count())
-        return cls(learner.name, preprocessor, learner.fit(matrix))
+        fitted = concurrently(train.sparkSession, [partial(each.fit, matrix) for each in learners])
+        return [cls(each.name, preprocessor, model) for each, model in zip(learners, fitted)]
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:

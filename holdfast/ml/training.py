@@ -65,15 +65,15 @@ class Holdout:
         With a folder, each model is also saved there under its name, beside its evaluation.
         """
 
-        def assess(learner: Learner) -> tuple:
-            model = self.fit(learner)
+        def assess(model: ChurnModel) -> tuple:
             [counts] = confusion_counts(self.predict(model)).collect()
             if folder is not None:
                 publish(model, counts, folder)
-            return (learner.name, *counts)
+            return (model.name, *counts)
 
         spark = self.train.sparkSession
-        rows = concurrently(spark, [partial(assess, learner) for learner in learners])
+        models = ChurnModel.fit_each(self.train, self.preprocessor, learners)
+        rows = concurrently(spark, [partial(assess, model) for model in models])
         return small_table(spark, COUNTS_SCHEMA, rows)
 
 

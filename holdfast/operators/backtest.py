@@ -77,7 +77,7 @@ def snapshots(activity: DataFrame, cutoffs: Sequence[date], recent: int = 3) ->
     then accumulated. So no row is copied per cut-off, and a window holds at most one row for each.
     """
     midnights = [moment(datetime.combine(day, time())) for day in sorted(set(cutoffs))]
-    span = sum((F.col("date") >= midnight).cast("int") for midnight in midnights)
+    span = F.coalesce(*[F.when(F.col("date") < end, i) for i, end in enumerate(midnights)])
     rows = dated(activity).where(F.col("date") < midnights[-1]).withColumn("span", span)
 
     keys = ["customer_id", "span"]

@@ -1,5 +1,6 @@
 """Jobs that train, compare and apply churn models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from holdfast.ml.classifiers import (
     COMPACT_BOOSTED,
     COMPACT_FOREST,
     ChurnModel,
+    Learner,
     learner_named,
 )
 from holdfast.ml.forecast import forecast_silence
@@ -24,6 +26,7 @@ from holdfast.sources.tables import ACCOUNT_ID, read_table
 
 # The last first of a month whose outcome is fully known when the churn window opens.
 _LEARNING_CUTOFF = datetime(2023, 11, 1)
+_COMPACT_LEARNERS = (COMPACT_BOOSTED, COMPACT_FOREST)
 
 
 def train_churn_model(
@@ -54,22 +57,30 @@ def train_random_forest(
     return train_churn_model(spark, sf_dir, output_dir, "forest")
 
 
-def evaluate_models(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    learners: Sequence[Learner] = _COMPACT_LEARNERS,
+) -> DataFrame:
     """Evaluate both model types on held-out accounts, saving each with its report and matrix."""
     output_dir = output_dir or new_folder(spark, "evaluation")
     holdout = Holdout.of(read_table(spark, sf_dir, "account_profiles"), ACCOUNT_ID)
-    counts = holdout.compare([COMPACT_BOOSTED, COMPACT_FOREST], output_dir)
+    counts = holdout.compare(learners, output_dir)
     return class_breakdown(counts, ["model_type"])
 
 
 def score_new_accounts(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = COMPACT_BOOSTED,
 ) -> DataFrame:
     """Save a model of all labelled accounts, and write the saved model's scores for the others."""
     output_dir = output_dir or new_folder(spark, "scoring")
     accounts = read_table(spark, sf_dir, "account_profiles")
     known = labelled(accounts)
-    model = ChurnModel.fit(known, Preprocessor.fit(known, ACCOUNT_ID), COMPACT_BOOSTED)
+    model = ChurnModel.fit(known, Preprocessor.fit(known, ACCOUNT_ID), learner)
     model.save(f"{output_dir}/model")
     scored = ChurnModel.load(spark, f"{output_dir}/model").score(undecided(accounts))
     scores = scored.select(ACCOUNT_ID, "customer_id", "probability", "prediction")
@@ -88,10 +99,11 @@ def boosting_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.learning_curve(holdout)
 
 
-def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, sf_dir: str, learners: Sequence[Learner] = _COMPACT_LEARNERS
+) -> DataFrame:
     """Choose a model type by five-fold validation on customers that the model has never seen."""
     customers = latest_features(read_table(spark, sf_dir, "activity"))
-    learners = [COMPACT_BOOSTED, COMPACT_FOREST]
     return validation.cross_validate(customers, "customer_id", BEHAVIOUR_INPUTS, learners)
 
 
@@ -103,9 +115,9 @@ def split_leakage_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.seen_and_unseen(features, "row_id", "customer_id", learner)
 
 
-def forecast_churn_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forecast_churn_window(
+    spark: SparkSession, sf_dir: str, learner: Learner = COMPACT_BOOSTED
+) -> DataFrame:
     """Predict, from earlier activity only, which active customers go silent in the churn window."""
     activity = read_table(spark, sf_dir, "activity")
-    return forecast_silence(
-        activity, _LEARNING_CUTOFF, CHURN_WINDOW_START, CHURN_WINDOW, COMPACT_BOOSTED
-    )
+    return forecast_silence(activity, _LEARNING_CUTOFF, CHURN_WINDOW_START, CHURN_WINDOW, learner)

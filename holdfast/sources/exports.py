@@ -1,7 +1,8 @@
 """Reading the ledger's CSV exports: every file has a header and its own column order.
 
 A file whose first column is ``row_id`` supplies the ids of its rows. The lines of other files are
-numbered by position, in order of file path. One folder should not mix the two kinds.
+numbered by position, in order of file path. One folder should not mix the two kinds. A record is
+one line: a line break inside a quoted field makes bad lines.
 """
 
 from dataclasses import dataclass

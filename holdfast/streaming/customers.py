@@ -3,6 +3,8 @@
 Each batch is reduced ahead of the shuffle, so a customer with most of its rows is no bottleneck.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from holdfast.functions.numeric import denoise, sum_or_zero
 from holdfast.functions.tiers import is_premium, left_premium
 from holdfast.operators.history import dated, owned
 from holdfast.operators.latest import top_rows
-from holdfast.operators.lookup import having
+from holdfast.operators.lookup import having, lookup
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
+from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import KeyedTable
 from holdfast.sources.tables import small_table
 from holdfast.streaming.job import AggregationJob, StreamJob
@@ -126,7 +129,7 @@ class ActivitySpells(StreamJob):
     """Keeps each customer's spells of activity, which end after ``quiet_days`` without a row.
 
     ``session_window`` would need a watermark, which drops late rows, or would rewrite every spell
-    in every batch. Here a batch is merged into the stored spells of the customers it touches.
+    in every batch. Here a batch is merged with just the stored spells that it can reach.
     """
 
     def __init__(
@@ -134,22 +137,26 @@ class ActivitySpells(StreamJob):
     ):
         super().__init__(folder)
         nothing = small_table(spark, _SPELLS_SCHEMA)
-        self.table = KeyedTable(f"{folder}/spells", ["customer_id"], nothing)
+        self.table = KeyedTable(f"{folder}/spells", ["customer_id", "spell_start"], nothing)
         self._quiet_days = quiet_days
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         # Rows in one stretch of quiet_days always share a spell. Pooling them first bounds a
         # customer's pieces by the calendar, however many rows they have.
-        rows = dated(batch)
         stretch = F.floor(F.unix_date(F.col("date").cast("date")) / self._quiet_days)
-        pieces = rows.groupBy("customer_id", stretch.alias("stretch")).agg(
-            F.min("date").alias("spell_start"),
-            F.max("date").alias("spell_end"),
-            F.count("*").alias("n_rows"),
-            sum_or_zero("transaction_amount").alias("total_amount"),
+        pieces = (
+            dated(batch)
+            .groupBy("customer_id", stretch.alias("stretch"))
+            .agg(
+                F.min("date").alias("spell_start"),
+                F.max("date").alias("spell_end"),
+                F.count("*").alias("n_rows"),
+                sum_or_zero("transaction_amount").alias("total_amount"),
+            )
+            .drop("stretch")
         )
-        stored = self.table.read(commit - 1, having(rows, "customer_id"))
-        self.table.upsert(self._join_pieces(pieces.drop("stretch").unionByName(stored)), commit)
+        nearby = materialize(self.table.read(commit - 1, partial(self._within_reach, batch)))
+        self.table.upsert(self._join_pieces(pieces.unionByName(nearby)), commit, removed=nearby)
 
     def result(self) -> DataFrame:
         """All spells. ``went_quiet`` is measured against the latest date seen from any customer."""
@@ -162,6 +169,16 @@ class ActivitySpells(StreamJob):
             }
         )
 
+    def _within_reach(self, batch: DataFrame, spells: DataFrame) -> DataFrame:
+        gap = days(self._quiet_days)
+        reach = (
+            dated(batch)
+            .groupBy("customer_id")
+            .agg((F.min("date") - gap).alias("after"), (F.max("date") + gap).alias("before"))
+        )
+        touched = lookup(spells, reach, "customer_id", spread_by="spell_start", how="inner")
+        return touched.where("spell_end > after AND spell_start < before").drop("after", "before")
+
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("spell_start")
         reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

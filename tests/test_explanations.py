@@ -102,6 +102,18 @@ def test_neighbours_follow_the_profile(spark, awkward_tables):
         assert (same[:, :, i] == (bins == bins[:, :1])).all()
 
 
+def test_neighbours_are_the_same_to_the_bit_whatever_the_input_order(planted):
+    holdout, _ = planted
+    instances = holdout.preprocessor.with_features(holdout.test.where("id < 30"))
+
+    def neighbours(train):
+        profile = QuartileProfile.fit(train, INPUTS)
+        return sorted(profile.neighbourhoods(instances, "id", 50).collect())
+
+    train = holdout.prepared_train()
+    assert neighbours(train.repartition(3, "x0")) == neighbours(train)
+
+
 def test_planted_input_ranks_first_with_the_right_sign(planted):
     holdout, model = planted
     profile = QuartileProfile.fit(holdout.prepared_train(), INPUTS)

@@ -1,65 +1,126 @@
 """Every job that has a SQL definition returns exactly what that SQL does."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
-from holdfast.cli import JOBS
-from holdfast.plans.customers import approx_active_customers
-from holdfast.plans.customers_sql import EXACT_ACTIVE_CUSTOMERS
+from holdfast.plans import (
+    customers,
+    customers_sql,
+    evaluation,
+    evaluation_sql,
+    explanations,
+    explanations_sql,
+    features,
+    features_sql,
+    preparation,
+    preparation_sql,
+    updates,
+    updates_sql,
+)
 from tests.support import as_if_huge, assert_matches_sql, configured, physical_plan, run_sql
 
 DEFINITIONS = {
-    name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql")
+    features.clean_activity: features_sql.CLEAN_ACTIVITY,
+    features.churn_features: features_sql.CHURN_FEATURES,
+    features.full_feature_table: features_sql.FULL_FEATURE_TABLE,
+    features.latest_customer_features: features_sql.LATEST_CUSTOMER_FEATURES,
+    features.transaction_changes: features_sql.TRANSACTION_CHANGES,
+    features.inactivity_gaps: features_sql.INACTIVITY_GAPS,
+    features.recency_and_tenure: features_sql.RECENCY_AND_TENURE,
+    features.rolling_spend: features_sql.ROLLING_SPEND,
+    features.cumulative_spend_level: features_sql.CUMULATIVE_SPEND_LEVEL,
+    features.customer_modal_plan: features_sql.CUSTOMER_MODAL_PLAN,
+    features.customer_spend_stats: features_sql.CUSTOMER_SPEND_STATS,
+    features.customer_plan_profile: features_sql.CUSTOMER_PLAN_PROFILE,
+    features.point_in_time_features: features_sql.POINT_IN_TIME_FEATURES,
+    features.calendar_rolling_spend: features_sql.CALENDAR_ROLLING_SPEND,
+    features.monthly_feature_snapshots: features_sql.MONTHLY_FEATURE_SNAPSHOTS,
+    customers.activity_quality_report: customers_sql.ACTIVITY_QUALITY_REPORT,
+    customers.duplicate_key_audit: customers_sql.DUPLICATE_KEY_AUDIT,
+    customers.fill_accuracy: customers_sql.FILL_ACCURACY,
+    customers.churn_window_labels: customers_sql.CHURN_WINDOW_LABELS,
+    customers.plan_transition_matrix: customers_sql.PLAN_TRANSITION_MATRIX,
+    customers.plan_spells: customers_sql.PLAN_SPELLS,
+    customers.monthly_customer_flow: customers_sql.MONTHLY_CUSTOMER_FLOW,
+    customers.cohort_retention: customers_sql.COHORT_RETENTION,
+    customers.churn_by_segment: customers_sql.CHURN_BY_SEGMENT,
+    preparation.label_encode: preparation_sql.LABEL_ENCODE,
+    preparation.prepare_training_table: preparation_sql.PREPARE_TRAINING_TABLE,
+    preparation.split_and_scale: preparation_sql.SPLIT_AND_SCALE,
+    preparation.preprocessor_state: preparation_sql.PREPROCESSOR_STATE,
+    preparation.apply_saved_preprocessor: preparation_sql.APPLY_SAVED_PREPROCESSOR,
+    preparation.churn_design_matrix: preparation_sql.CHURN_DESIGN_MATRIX,
+    preparation.train_test_split: preparation_sql.TRAIN_TEST_SPLIT,
+    preparation.split_leakage_audit: preparation_sql.SPLIT_LEAKAGE_AUDIT,
+    preparation.feature_correlations: preparation_sql.FEATURE_CORRELATIONS,
+    preparation.feature_drift: preparation_sql.FEATURE_DRIFT,
+    evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
+    evaluation.accuracy_and_f1: evaluation_sql.ACCURACY_AND_F1,
+    evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.metrics_json_export: evaluation_sql.METRICS_JSON_EXPORT,
+    evaluation.risk_rule_evaluation: evaluation_sql.RISK_RULE_EVALUATION,
+    evaluation.probability_quality: evaluation_sql.PROBABILITY_QUALITY,
+    evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.risk_deciles: evaluation_sql.RISK_DECILES,
+    evaluation.model_head_to_head: evaluation_sql.MODEL_HEAD_TO_HEAD,
+    evaluation.metrics_by_plan: evaluation_sql.METRICS_BY_PLAN,
+    evaluation.retention_targets: evaluation_sql.RETENTION_TARGETS,
+    explanations.quartile_profile: explanations_sql.QUARTILE_PROFILE,
+    explanations.sample_instances: explanations_sql.SAMPLE_INSTANCES,
+    updates.merge_activity_feed: updates_sql.MERGE_ACTIVITY_FEED,
+    updates.refresh_features: updates_sql.REFRESH_FEATURES,
+    updates.stream_feed_upsert: updates_sql.STREAM_FEED_UPSERT,
+    updates.stream_monthly_plan_totals: updates_sql.STREAM_MONTHLY_PLAN_TOTALS,
+    updates.stream_customer_state: updates_sql.STREAM_CUSTOMER_STATE,
+    updates.stream_warning_signs: updates_sql.STREAM_WARNING_SIGNS,
+    updates.stream_inactivity_spells: updates_sql.STREAM_INACTIVITY_SPELLS,
+    updates.stream_model_metrics: updates_sql.STREAM_MODEL_METRICS,
 }
-DEFINED = [name for name, sql in DEFINITIONS.items() if sql]
 
 # The jobs that plan differently once a key is heavy or a lookup table is too large to broadcast.
 SKEW_AWARE = [
-    "clean_activity",
-    "full_feature_table",
-    "latest_customer_features",
-    "point_in_time_features",
-    "calendar_rolling_spend",
-    "plan_transition_matrix",
-    "plan_spells",
-    "churn_by_segment",
-    "label_encode",
-    "apply_saved_preprocessor",
-    "feature_drift",
-    "quartile_profile",
-    "probability_quality",
-    "risk_deciles",
-    "metrics_by_plan",
-    "retention_targets",
-    "refresh_features",
+    features.clean_activity,
+    features.full_feature_table,
+    features.latest_customer_features,
+    features.point_in_time_features,
+    features.calendar_rolling_spend,
+    customers.plan_transition_matrix,
+    customers.plan_spells,
+    customers.churn_by_segment,
+    preparation.label_encode,
+    preparation.apply_saved_preprocessor,
+    preparation.feature_drift,
+    explanations.quartile_profile,
+    evaluation.probability_quality,
+    evaluation.risk_deciles,
+    evaluation.metrics_by_plan,
+    evaluation.retention_targets,
+    updates.refresh_features,
+    updates.stream_warning_signs,
+    updates.stream_inactivity_spells,
 ]
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, tables):
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_job_matches_its_definition(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
-    result = JOBS[name](spark, folder)
+    result = job(spark, folder)
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
-    assert_matches_sql(result, folder, DEFINITIONS[name])
+    assert_matches_sql(result, folder, DEFINITIONS[job])
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE)
-def test_splitting_heavy_keys_changes_no_result(spark, awkward_tables, name):
+@pytest.mark.parametrize("job", SKEW_AWARE)
+def test_splitting_heavy_keys_changes_no_result(spark, awkward_tables, job):
     with configured(spark, as_if_huge(segment_rows=4)):
-        assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, DEFINITIONS[name])
+        assert_matches_sql(job(spark, awkward_tables), awkward_tables, DEFINITIONS[job])
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_active_customer_estimates_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    columns, exact = run_sql(folder, EXACT_ACTIVE_CUSTOMERS)
-    estimated = approx_active_customers(spark, folder)
+    columns, exact = run_sql(folder, customers_sql.EXACT_ACTIVE_CUSTOMERS)
+    estimated = customers.approx_active_customers(spark, folder)
     assert estimated.dtypes == columns
     for got, true in zip(sorted(estimated.collect()), sorted(exact), strict=True):
         assert got[:3] == true[:3]

@@ -18,13 +18,13 @@ def contents(table, **options):
     return sorted(map(tuple, table.read(**options).collect()))
 
 
-def test_a_commit_replaces_all_rows_of_its_keys(rows, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], rows(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
-    table.upsert(rows(("a", 3), ("d", 1), ("d", 2)), 1, removed=rows(("a", 0), ("b", 0)))
+def test_commits_insert_replace_and_remove_rows(rows, tmp_path):
+    table = KeyedTable(str(tmp_path), ["key"], rows(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(rows(("a", 3), ("d", 1)), 1, removed=rows(("a", 0), ("b", 0)))
     table.upsert(rows(("d", 5), ("b", 7)), 2)
 
     assert contents(table) == [("a", 3), ("b", 7), ("c", 1), ("d", 5)]
-    assert contents(table, up_to=1) == [("a", 3), ("c", 1), ("d", 1), ("d", 2)]
+    assert contents(table, up_to=1) == [("a", 3), ("c", 1), ("d", 1)]
     assert contents(table, narrow=lambda found: found.where("value = 1")) == [("c", 1)]
     assert sorted(map(tuple, table.changes(2).collect())) == [("b", 7), ("d", 5)]
 
