@@ -18,7 +18,7 @@ from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import KeyedTable
 from holdfast.sources.tables import small_table
-from holdfast.streaming.job import AggregationJob, StreamJob
+from holdfast.streaming.job import AggregationJob, StreamJob, is_new_group, stamped
 
 _SIGNS_SCHEMA = (
     "customer_id string, short_avg double, long_avg double, trend_score double, "
@@ -32,7 +32,11 @@ _SPELLS_SCHEMA = (
 
 
 class CustomerState(AggregationJob):
-    """Keeps each customer's whole-history summary, from a few numbers and their plan names."""
+    """Keeps each customer's whole-history summary.
+
+    Every entry in Spark's state has a fixed size: one per customer for the summary, and one per
+    customer and plan, which adds to ``distinct_plans`` in the batch that first sees it.
+    """
 
     keys = ("customer_id",)
     schema = (
@@ -43,9 +47,11 @@ class CustomerState(AggregationJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         amount = F.col("transaction_amount")
+        entries = F.expr("explode(if(plan_type IS NULL, array(NULL), array(NULL, plan_type)))")
         return (
-            owned(stream)
-            .groupBy("customer_id")
+            stamped(owned(stream))
+            .withColumn("plan", entries)
+            .groupBy("customer_id", "plan")
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count(amount).alias("n_amounts"),
@@ -55,11 +61,23 @@ class CustomerState(AggregationJob):
                 denoise(F.max(amount)).alias("max_amount"),
                 F.min("date").alias("first_transaction"),
                 F.max("date").alias("last_transaction_date"),
-                F.size(F.collect_set("plan_type")).alias("distinct_plans"),
                 F.avg(is_premium("plan_type").cast("int")).alias("premium_ratio"),
+                is_new_group().alias("is_new"),
             )
         )
 
+    def updates(self, changed: DataFrame) -> DataFrame:
+        changed = materialize(changed.where("plan IS NULL OR is_new"))
+        summaries = changed.where("plan IS NULL")
+        stored = self.table.read(narrow=having(summaries, "customer_id"))
+        plans = (
+            changed.select("customer_id", F.isnotnull("plan").cast("int").alias("distinct_plans"))
+            .unionByName(stored.select("customer_id", "distinct_plans"))
+            .groupBy("customer_id")
+            .agg(F.sum("distinct_plans").cast("int").alias("distinct_plans"))
+        )
+        return summaries.join(plans, "customer_id")
+
 
 class WarningSigns(StreamJob):
     """Keeps each customer's spend trend and whether they have just left Premium.

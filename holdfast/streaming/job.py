@@ -6,7 +6,8 @@ None of them sets a watermark. A booking can be corrected months later, so no ro
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources.scratch import short_lived
@@ -59,6 +60,20 @@ class StreamJob(ABC):
             self.apply(batch, batch_id + 1)
 
 
+def stamped(stream: DataFrame) -> DataFrame:
+    """Mark rows with the logged start of their batch, which stays the same if it is repeated."""
+    return stream.withColumn("_batch", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """Aggregate over a :func:`stamped` stream: whether an updated group was never seen before.
+
+    A streaming ``dropDuplicates`` tells the same, but sends all copies of a row to one task. An
+    aggregation combines them first.
+    """
+    return F.min("_batch") == F.max("_batch")
+
+
 class AggregationJob(StreamJob):
     """A streaming aggregation whose changed groups are published to a table after each batch."""
 
@@ -70,9 +85,9 @@ class AggregationJob(StreamJob):
         super().__init__(folder)
         self.table = KeyedTable(f"{folder}/state", self.keys, small_table(spark, self.schema))
 
+    @abstractmethod
     def updates(self, changed: DataFrame) -> DataFrame:
-        """The rows to upsert for the groups that a batch changed."""
-        return changed
+        """The rows to upsert for the groups that a batch changed, which may be read only once."""
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         if commit < self.table.next_commit():

@@ -7,15 +7,14 @@ from holdfast.functions.dates import week_start
 from holdfast.functions.measures import OUTCOMES
 from holdfast.operators.metrics import confusion_counts, with_headlines
 from holdfast.operators.score_log import has_classes
-from holdfast.streaming.job import AggregationJob
+from holdfast.streaming.job import AggregationJob, is_new_group, stamped
 
 
 class WeeklyMetrics(AggregationJob):
     """Keeps each model's weekly confusion counts, accuracy and F1 from a stream of logged scores.
 
     A repeat of an entry may come at any distance, so every entry seen stays in Spark's state store;
-    use the RocksDB store for a long log. Repeats are found by an aggregation, since a streaming
-    ``dropDuplicates`` would send all copies of an entry to one task without combining them first.
+    use the RocksDB store for a long log.
     """
 
     keys = ("model_name", "week_start")
@@ -25,15 +24,12 @@ class WeeklyMetrics(AggregationJob):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream, current_timestamp is the batch's logged start, also when it is repeated.
-        entries = stream.where(has_classes() & F.isnotnull("scored_at")).withColumns(
-            {"week_start": week_start("scored_at"), "batch": F.current_timestamp()}
-        )
-        is_new = F.min("batch") == F.max("batch")
-        copies = entries.groupBy("score_id", *self.keys, "label", "prediction")
-        return copies.agg(is_new.alias("new"))
+        entries = stamped(stream).where(has_classes() & F.isnotnull("scored_at"))
+        week = week_start("scored_at").alias("week_start")
+        copies = entries.groupBy("score_id", "model_name", week, "label", "prediction")
+        return copies.agg(is_new_group().alias("is_new"))
 
     def updates(self, changed: DataFrame) -> DataFrame:
-        added = confusion_counts(changed.where("new"), self.keys)
+        added = confusion_counts(changed.where("is_new"), self.keys)
         counts = self.table.read().select(added.columns).unionByName(added).groupBy(*self.keys)
         return with_headlines(counts.agg(*[F.sum(name).alias(name) for name in OUTCOMES]))
