@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from holdfast.functions.numeric import sum_or_zero
 from holdfast.operators.skew import heavy_keys
@@ -66,14 +67,16 @@ def having(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose ``key`` occurs in ``wanted``, by way of :func:`lookup`.
 
-    The range of the wanted keys is pushed into the scan, which skips most of a table that is
-    stored in key order, as a ledger is.
+    The range of the wanted keys, if they are integers, is pushed into the scan. That skips most of
+    a table that is stored in the order of its ids, as a ledger is.
     """
     keys = wanted.select(key).distinct()
-    [(size, lowest, highest)] = keys.agg(footprint(key), F.min(key), F.max(key)).collect()
+    is_integer = isinstance(keys.schema[key].dataType, IntegralType)
+    extremes = [F.min(key), F.max(key)] if is_integer else []
+    [(size, *bounds)] = keys.agg(footprint(key), *extremes).collect()
 
     def keep(rows: DataFrame) -> DataFrame:
-        near = rows.where(F.col(key).between(lowest, highest))
+        near = rows.where(F.col(key).between(*bounds)) if bounds else rows
         return lookup(near, keys, key, spread_by=spread_by or key, how="semi", table_bytes=size)
 
     return keep

@@ -4,7 +4,7 @@ import json
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,13 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def write_marked(writer: DataFrameWriter, folder: str) -> None:
+    """Write Parquet over any unfinished attempt, and mark the folder once it is complete."""
+    marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marking.parquet(folder, mode="overwrite")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
+    """Whether :func:`write_marked` ran to its end in the folder."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders into which a Spark write ran to its end."""
+    """Names of the subfolders in which :func:`write_marked` ran to its end."""
     filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
     markers = filesystem.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]

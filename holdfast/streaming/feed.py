@@ -16,7 +16,6 @@ from holdfast.sources.stored import KeyedTable
 from holdfast.sources.tables import DATA_COLUMNS, small_table
 from holdfast.streaming.job import StreamJob
 
-_TOTALS_SCHEMA = "month date, plan_group string, n_rows bigint, n_amounts bigint, revenue double"
 _SCORES_SCHEMA = (
     "customer_id string, row_id bigint, total_transactions bigint, "
     "probability double, prediction int"
@@ -44,9 +43,8 @@ class MonthlyTotals(FeedMerge):
 
     def __init__(self, folder: str, opening: DataFrame):
         super().__init__(folder, opening)
-        nothing = small_table(opening.sparkSession, _TOTALS_SCHEMA)
-        self.totals = KeyedTable(f"{folder}/totals", ["month", "plan_group"], nothing)
-        self.totals.overwrite(_add_up(_contributions(opening, +1)), commit=0)
+        opening_totals = _add_up(_contributions(opening, +1))
+        self.totals = KeyedTable(f"{folder}/totals", ["month", "plan_group"], opening_totals)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         super().apply(batch, commit)

@@ -90,7 +90,7 @@ class AggregationJob(StreamJob):
         """The rows to upsert for the groups that a batch changed, which may be read only once."""
 
     def apply(self, batch: DataFrame, commit: int) -> None:
-        if commit < self.table.next_commit():
+        if self.table.is_repeat(commit):
             # Already published, but Spark only advances its own state if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.files import is_complete
+from holdfast.sources.files import is_complete, write_marked
 
 BATCHES = 3
 
@@ -26,7 +26,7 @@ def replay(
     if len(table.inputFiles()) < batches:
         if not is_complete(spark, landing):
             writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-            writer.parquet(landing, mode="overwrite")
+            write_marked(writer, landing)
         path, table = landing, spark.read.schema(schema).parquet(landing)
     size = files_per_batch(len(table.inputFiles()), batches)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", size).parquet(path)

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators.latest import top_rows
-from holdfast.operators.lookup import lookup
+from holdfast.operators.lookup import having, lookup
+from holdfast.sources.scratch import materialize
 from tests.support import as_if_huge, assert_same_rows, configured, physical_plan
 
 
@@ -39,6 +40,12 @@ def test_heavy_keys_are_dealt_out_to_many_tasks(spark, rows, table):
     assert min(tasks["k1"], tasks["new"], tasks[None]) >= 5
 
 
+def test_the_range_of_wanted_ids_reaches_the_scan(spark, rows):
+    found = having(spark.range(40, 50, 3), "id")(materialize(rows))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in physical_plan(found)
+    assert sorted(row.id for row in found.collect()) == [40, 43, 46, 49]
+
+
 def test_top_rows_are_limited_ahead_of_the_shuffle(rows):
     top = top_rows(rows, ["key"], [F.desc("id")], 2)
     assert "Partial" in physical_plan(top).split("Exchange")[1]

@@ -3,8 +3,9 @@ import pytest
 from holdfast.sources import stored
 from holdfast.sources.files import exists
 from holdfast.sources.scratch import CHECKPOINT_DIR_KEY, materialize, shared_root, short_lived
-from holdfast.sources.stored import KeyedTable
+from holdfast.sources.stored import AppendTable, KeyedTable
 from holdfast.sources.tables import small_table
+from tests.support import configured
 
 SCHEMA = "key string, value int"
 
@@ -38,6 +39,23 @@ def test_repeating_a_finished_commit_does_nothing(rows, tmp_path):
     assert contents(table) == [("a", 1), ("b", 1)]
 
 
+def test_a_writer_that_starts_over_is_refused(spark, rows, tmp_path):
+    keyed = KeyedTable(str(tmp_path / "keyed"), ["key"], rows())
+    appended = AppendTable(spark, str(tmp_path / "appended"), SCHEMA)
+    for write in (keyed.upsert, appended.append):
+        write(rows(("a", 1)), 1)
+        write(rows(("b", 1)), 2)
+        with pytest.raises(ValueError, match="checkpoint"):
+            write(rows(("c", 1)), 1)
+
+
+def test_commits_count_even_if_the_cluster_writes_no_success_markers(spark, rows, tmp_path):
+    table = KeyedTable(str(tmp_path), ["key"], rows())
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        table.upsert(rows(("a", 1)), 1)
+    assert contents(table) == [("a", 1)]
+
+
 def test_an_unfinished_commit_is_invisible_and_can_be_repeated(rows, tmp_path):
     table = KeyedTable(str(tmp_path), ["key"], rows(("a", 1)))
     table.upsert(rows(("a", 2), ("b", 2)), 1)
