@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import backtest, profiles
 from holdfast.operators.calendar_spend import trailing_spend
@@ -16,7 +17,7 @@ from holdfast.operators.features import (
 )
 from holdfast.operators.history import orphaned
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
-from holdfast.sources.scratch import new_folder, save_table
+from holdfast.sources.scratch import new_folder, save_partitions, save_table
 from holdfast.sources.tables import DATA_COLUMNS, read_table
 
 
@@ -126,7 +127,7 @@ def monthly_feature_snapshots(
     newest = as_of.year * 12 + as_of.month - 1
     cutoffs = [date(month // 12, month % 12 + 1, 1) for month in range(newest - 11, newest + 1)]
     snapshots = backtest.snapshots(read_table(spark, sf_dir, "activity"), cutoffs)
-    return save_table(snapshots, path, partition_by=["cutoff"])
+    return save_partitions(snapshots, path, by="cutoff").where(F.col("cutoff").isin(cutoffs))
 
 
 def _features(spark: SparkSession, sf_dir: str, *names: str) -> DataFrame:

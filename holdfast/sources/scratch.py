@@ -34,11 +34,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write rows as Parquet, replacing what was there, and return the written table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.select(*rows.columns) if partition_by else written
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet, replacing an earlier save, and return the written table."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def save_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Replace just the partitions that the rows belong to, and return the whole table."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -165,8 +165,13 @@ def test_rows_without_a_customer_are_quarantined(spark, awkward_tables, tmp_path
     assert cleaned.count() + quarantined.count() == total
 
 
-def test_a_rerun_replaces_the_snapshots(spark, awkward_tables, tmp_path):
+def test_a_rerun_replaces_its_snapshots_and_keeps_older_ones(spark, awkward_tables, tmp_path):
     first = jobs.monthly_feature_snapshots(spark, awkward_tables, str(tmp_path)).collect()
     again = jobs.monthly_feature_snapshots(spark, awkward_tables, str(tmp_path)).collect()
     assert_same_rows(again, first)
     assert len(list((tmp_path / "snapshots").glob("cutoff=*"))) == 12
+
+    next_month = datetime(2024, 4, 1)
+    later = jobs.monthly_feature_snapshots(spark, awkward_tables, str(tmp_path), next_month)
+    assert later.select("cutoff").distinct().count() == 12
+    assert len(list((tmp_path / "snapshots").glob("cutoff=*"))) == 13

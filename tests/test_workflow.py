@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,8 @@ def test_command_line_lists_and_runs_jobs(spark, small_tables, tmp_path, capsys)
     cli.main(["job", "label_encode", "--input", small_tables, "--output", str(tmp_path)])
     assert sorted(path.name for path in tmp_path.iterdir()) == ["encoders", "result"]
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
