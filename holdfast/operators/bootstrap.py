@@ -11,17 +11,20 @@ from holdfast.operators.metrics import confusion_counts, with_headlines
 
 
 def bootstrap_intervals(
-    entries: DataFrame, replicates: int = 1000, confidence: float = 0.95, seed: int = SEED
+    entries: DataFrame, replicates: int = 4000, confidence: float = 0.95, seed: int = SEED
 ) -> DataFrame:
     """Each model's exact accuracy and F1, with percentile intervals from a Poisson bootstrap.
 
     A replicate takes each customer a Poisson(1) number of times, which needs no coordination
     between tasks. Customers with equal confusion counts are interchangeable, and m of them are
     taken Poisson(m) times in all. So the draws grow with the distinct counts, not with the log.
+    A customer with much of the log makes the distribution lumpy, which takes many replicates.
     """
     named = entries.dropna(subset="customer_id")
     customers = confusion_counts(named, ["model_name", "customer_id"])
-    alike = customers.groupBy("model_name", *OUTCOMES).count()
+    # Each row is about to become thousands, which Spark cannot know when it sizes tasks.
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    alike = customers.groupBy("model_name", *OUTCOMES).count().repartition(cores, *OUTCOMES)
 
     @F.arrow_udf("array<bigint>")
     def redraw(means: pa.Array, seeds: pa.Array) -> pa.Array:
