@@ -7,6 +7,7 @@ ids. Here a dictionary is a table: built by a distributed ranking, saved as Parq
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from holdfast.functions.numeric import NOISE, denoise, finite
 from holdfast.ml.splits import LABEL
 from holdfast.operators.lookup import footprint, lookup
 from holdfast.operators.sequences import Sequences, running_count
-from holdfast.sources.files import read_json, write_json
+from holdfast.sources.files import lies_in, read_json, write_json
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
 
@@ -101,9 +102,13 @@ class Preprocessor:
 
     def save(self, folder: str) -> None:
         """Write ``encoders`` and ``imputer.json`` into a folder, replacing an earlier save."""
-        self.dictionaries.write.mode("overwrite").parquet(f"{folder}/encoders")
+        spark, encoders = self.dictionaries.sparkSession, f"{folder}/encoders"
+        # Dictionaries loaded from this very folder are still read from it, and must stay.
+        sources = self.dictionaries.inputFiles()[:1]
+        if not any(lies_in(spark, unquote(source), encoders) for source in sources):
+            self.dictionaries.write.parquet(encoders, mode="overwrite")
         state = {name: value for name, value in vars(self).items() if name != "dictionaries"}
-        write_json(self.dictionaries.sparkSession, f"{folder}/imputer.json", state)
+        write_json(spark, f"{folder}/imputer.json", state)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each input with a finite double, leaving the other columns as they are."""

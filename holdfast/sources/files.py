@@ -19,6 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies below it, however the two are spelled."""
+
+    def qualified(spelling: str) -> str:
+        filesystem, location = resolve(spark, spelling)
+        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def write_marked(writer: DataFrameWriter, folder: str) -> None:
     """Write Parquet over any unfinished attempt, and mark the folder once it is complete."""
     marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -14,6 +14,7 @@ from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources import exports
 from holdfast.sources.datasets import read_csv, write_csv
 from holdfast.sources.exports import USUAL_DIALECT, Dialect
+from holdfast.sources.files import lies_in
 from holdfast.sources.scratch import materialize, save_table
 
 
@@ -21,6 +22,8 @@ def screen_exports(
     spark: SparkSession, input_dir: str, output_dir: str, dialect: Dialect = USUAL_DIALECT
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of the exports, and their rejected lines as written to ``quarantine``."""
+    if lies_in(spark, output_dir, input_dir):
+        raise ValueError("The output folder must not lie in the folder of exports")
     lines = exports.read_exports(spark, input_dir, dialect)
     return exports.accepted(lines), save_table(exports.rejected(lines), f"{output_dir}/quarantine")
 

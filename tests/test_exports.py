@@ -12,7 +12,7 @@ from holdfast.sources.datasets import read_csv, write_csv
 from holdfast.sources.stored import AppendTable
 from holdfast.sources.tables import small_table
 from holdfast.streaming.ingest import ExportLoader, export_stream
-from tests.support import configured, failing_once
+from tests.support import as_if_huge, configured, failing_once
 
 HEADER = "customer_id,date,issuing_date,transaction_amount,plan_type,churn"
 GOOD = "C1,2023-01-31,2022-01-01,19.5,Basic,0"
@@ -91,10 +91,11 @@ def test_a_leading_row_id_column_supplies_the_ids(spark, inbox):
     assert rejected == {(-3, "cut"), (None, f"x,{GOOD}")}
 
 
-def test_a_file_read_by_many_tasks_is_numbered_in_line_order(spark, inbox):
+@pytest.mark.parametrize("settings", [{}, as_if_huge(4)], ids=["broadcast", "shuffled"])
+def test_a_file_read_by_many_tasks_is_numbered_in_line_order(spark, inbox, settings):
     land(inbox, "a.csv", HEADER, *[f"C1,,,{i},Basic,0" for i in range(1, 1501)])
     land(inbox, "b.csv", HEADER, *[f"C1,,,{i},Basic,0" for i in range(1501, 2001)])
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+    with configured(spark, {**settings, "spark.sql.files.maxPartitionBytes": 2000}):
         rows = exports.accepted(exports.read_exports(spark, str(inbox))).collect()
     numbered = sorted((row.row_id, row.transaction_amount) for row in rows)
     assert numbered == [(i, i) for i in range(1, 2001)]

@@ -32,6 +32,16 @@ def test_saved_preparation_handles_unseen_and_missing_values(spark, tmp_path):
     ]
 
 
+def test_a_loaded_preparation_can_be_saved_over_itself(spark, tmp_path):
+    rows = small_table(spark, SCHEMA, [(1, "A", 1.0, 0), (2, "B", 2.0, 1)])
+    folder = str(tmp_path / "my model")
+    Preprocessor.fit(rows, "id").save(folder)
+    loaded = Preprocessor.load(spark, folder)
+    loaded.save(f"file://{folder}/")
+    for preprocessor in (loaded, Preprocessor.load(spark, folder)):
+        assert sorted(row.owner for row in preprocessor.transform(rows).collect()) == [0, 1]
+
+
 @pytest.mark.parametrize(("inputs", "expected"), [(["owner"], [0.0]), (["fee"], [0.1])])
 def test_inputs_may_be_all_text_or_all_numbers(spark, inputs, expected):
     rows = small_table(spark, SCHEMA, [(i, "C1", 0.1 if i else None, 0) for i in range(4)])

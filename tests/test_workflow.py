@@ -67,6 +67,18 @@ def test_unknown_model_is_refused_before_anything_is_written(spark, export, tmp_
     assert not list(tmp_path.iterdir())
 
 
+def test_outputs_may_not_land_among_the_exports(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not lie in"):
+        workflow.export_features(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_command_line_loads_exports_and_writes_features(spark, export, tmp_path, capsys):
+    for command, shown in (("ingest", "activity.csv"), ("features", "loyalty_score")):
+        folders = ["--input", str(Path(export).parent), "--output", str(tmp_path / command)]
+        cli.main([command, *folders])
+        assert shown in capsys.readouterr().out
+
+
 def test_command_line_lists_and_runs_jobs(spark, small_tables, tmp_path, capsys):
     cli.main(["list"])
     assert "churn_features" in capsys.readouterr().out
