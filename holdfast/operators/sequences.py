@@ -9,7 +9,11 @@ segments of about equal size, and the window runs per segment. Three things make
 * A whole-key aggregate of a heavy key comes from a grouped aggregation, one row per heavy key.
 
 Both helper tables are bounded by ``skew.MAX_SEGMENTS`` and are broadcast, so the rows themselves
-are shuffled and sorted once. Without heavy keys the plan is exactly that of a plain window.
+are shuffled and sorted once. Without heavy keys the plan is exactly that of a plain window::
+
+    history = Sequences.of(rows, ["customer_id"], ["date", "row_id"], lookback=1)
+    history = history.aggregate(running={"balance": running_sum("amount")})
+    history.with_columns({"previous": F.lag("amount").over(history.window)}).rows()
 """
 
 import math

@@ -69,7 +69,7 @@ def is_new_group() -> Column:
     """Aggregate over a :func:`stamped` stream: whether an updated group was never seen before.
 
     A streaming ``dropDuplicates`` tells the same, but sends all copies of a row to one task. An
-    aggregation combines them first.
+    aggregation combines them first. This relies on no two batches starting in the same millisecond.
     """
     return F.min("_batch") == F.max("_batch")
 

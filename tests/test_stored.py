@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from holdfast.sources import stored
@@ -82,6 +84,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(root.removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_KEY):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_block_releases_only_its_own_intermediate_results(spark):
     outside = materialize(spark.range(3)).inputFiles()
     with short_lived(spark):

@@ -1,5 +1,8 @@
 """Stored tables end up the same whatever the batches, the arrival order and the restarts."""
 
+import math
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from holdfast.sources.tables import SCHEMAS, read_table, small_table
 from holdfast.streaming.customers import ActivitySpells, CustomerState, WarningSigns
 from holdfast.streaming.feed import FeedMerge, MonthlyTotals
 from holdfast.streaming.monitoring import WeeklyMetrics
-from holdfast.streaming.replay import replay
+from holdfast.streaming.replay import files_per_batch, replay
 from tests.support import (
     area_under_roc,
     assert_matches_sql,
@@ -62,6 +65,41 @@ def test_stream_survives_stops_before_and_after_a_write(spark, awkward_tables, t
     assert not (tmp_path / "landing").exists()
 
 
+def test_a_late_row_joins_two_spells_and_exactly_28_days_parts_them(spark, tmp_path):
+    def day(number):
+        return datetime(2023, 3, 1) + timedelta(days=number)
+
+    def batch(*numbers):
+        rows = [(n, "A", day(n), None, 1.0, None, None) for n in numbers]
+        return small_table(spark, SCHEMAS["activity"], rows)
+
+    job = ActivitySpells(spark, str(tmp_path))
+    job.apply(batch(0, 50, 78), commit=1)
+    assert job.result().count() == 3
+    job.apply(batch(27), commit=2)
+    assert sorted(map(tuple, job.result().collect())) == [
+        ("A", day(0), day(50), 3, 3.0, True),
+        ("A", day(78), day(78), 1, 1.0, False),
+    ]
+
+
+def test_a_correction_empties_its_old_month_and_an_older_version_is_ignored(spark, tmp_path):
+    def delivery(day, month, amount):
+        row = (day, datetime(2024, 3, day), 1, "A", datetime(2023, month, 5), None, amount, "x", 0)
+        return small_table(spark, SCHEMAS["activity_feed"], [row, row])
+
+    booked = [(1, "A", datetime(2023, 1, 5), None, 10.0, "Basic", 0)]
+    job = MonthlyTotals(str(tmp_path), small_table(spark, SCHEMAS["activity"], booked))
+    job.apply(delivery(day=9, month=2, amount=20.0), commit=1)
+    job.apply(delivery(day=8, month=3, amount=30.0), commit=2)
+    [total] = job.result().collect()
+    assert (total.month.month, *total[1:]) == (2, "Other", 1, 1, 20.0)
+
+
+def test_a_replay_has_several_batches_whatever_the_number_of_files():
+    assert {math.ceil(n / files_per_batch(n)) for n in range(3, 200)} == {3, 4}
+
+
 def test_rescoring_equals_scoring_the_merged_rows_in_one_batch(spark, awkward_tables, tmp_path):
     with failing_once(KeyedTable, "upsert", on_call=4):
         updates.stream_customer_rescoring(spark, awkward_tables, str(tmp_path))
