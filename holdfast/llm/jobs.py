@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.decontamination import find_leaks, flag_contamination
+from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.language_id import fit_language_identifier, identify_languages
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.personal_data import find_personal_data
+from holdfast.llm.repeats import remove_repeats
 from holdfast.sources.tables import read_table
 
 # What the reports count separately: the commonest licence names and kinds of personal data.
@@ -47,6 +50,29 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    docs = read_table(spark, tables_dir, "documents")
+    return flag_contamination(docs, find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, with a digest of what is left of it."""
+    return remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near copies: those that share 85% of their four-word shingles."""
+    docs = read_table(spark, tables_dir, "documents")
+    return JaccardJoin.of(docs, shingle_words=4, threshold=0.85).classes()
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, by a model learned from three quarters of the documents."""
     docs = read_table(spark, tables_dir, "documents")
