@@ -54,11 +54,14 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches that hold at most ``max_bytes`` of ``text``, plus one more row."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most so many bytes or list items in a column, plus one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
-        for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit)):
             yield batch.slice(start, stop - start)
 
 

@@ -8,19 +8,22 @@ stored byte plane by byte plane so that they compress to little more than their
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import SEED
 from holdfast.llm.arrays import chunks, mix, run_bounds
-from holdfast.llm.corpus import CHUNK_BYTES
+from holdfast.llm.corpus import CHUNK_BYTES, settle
 
 BLOCKS = "bucket long, size int, block binary"
+PARTS = f"{BLOCKS}, part int"
 MAX_HOT_KEYS = 1 << 19
 
 _ARROW_BLOCKS = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.binary()})
@@ -75,6 +78,30 @@ def unpack(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     return records.reshape(-1).view(dtype)
 
 
+def as_parts(*tables: pa.Table) -> pa.Table:
+    """Several tables of ``BLOCKS`` as one of ``PARTS``, for a step that has several results."""
+    numbers = [pa.array(np.full(len(table), part, np.int32)) for part, table in enumerate(tables)]
+    return pa.concat_tables(table.append_column("part", n) for table, n in zip(tables, numbers))
+
+
+def settle_parts(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Write a table of ``PARTS`` once, and return its parts."""
+    written = settle(rows)
+    return [written.where(F.col("part") == part).drop("part") for part in range(count)]
+
+
+def by_bucket(function: Callable[..., pa.Table], schema: str, *tables: DataFrame) -> DataFrame:
+    """Call a function with each bucket's number and its rows from each table of ``BLOCKS``."""
+    count = len(tables)
+
+    def apply(key: tuple, rows: pa.Table) -> pa.Table:
+        parts = [rows.filter(pc.equal(rows["part"], part)) for part in range(count)]
+        return function(key[0].as_py(), *parts)
+
+    tagged = [table.withColumn("part", F.lit(part)) for part, table in enumerate(tables)]
+    return reduce(DataFrame.unionByName, tagged).groupBy("bucket").applyInArrow(apply, schema)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys, at most ``MAX_HOT_KEYS``, that are too common to meet in one bucket.

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm import blocks
 from holdfast.llm.arrays import (
     chunks,
     list_array,
@@ -30,6 +29,17 @@ from holdfast.llm.arrays import (
     run_bounds,
     split_words,
 )
+from holdfast.llm.blocks import (
+    BLOCKS,
+    HotKeys,
+    bucket_count,
+    bucket_keys,
+    bucket_of,
+    pack,
+    packed_table,
+    records_of,
+    unpack,
+)
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import CHUNK_BYTES, identified, settle, text_bytes
 from holdfast.operators.lookup import lookup
@@ -229,13 +239,13 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
     Only shingles that several documents hold travel back to them. Each document's size goes along
     as the negative token ``-1 - size``. Shingles whose tokens collide merely add candidates.
     """
-    buckets = blocks.bucket_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
+    buckets = bucket_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
 
     def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, owners = _shingle_hashes(texts, shingle_words)
-        return blocks.bucket_keys(hashes, buckets), owners
+        return bucket_keys(hashes, buckets), owners
 
-    hot = blocks.HotKeys.find(docs, lambda texts: tokens_of(texts)[0], _HOT_COPIES)
+    hot = HotKeys.find(docs, lambda texts: tokens_of(texts)[0], _HOT_COPIES)
 
     def to_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -243,21 +253,21 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
             tokens, owners = tokens_of(chunk["text"])
             sizes = np.bincount(owners, minlength=len(ids))
             records = np.r_[tokens, -1 - sizes], np.r_[ids[owners], ids]
-            homes = np.r_[hot.buckets(tokens, ids[owners], buckets), blocks.bucket_of(ids, buckets)]
-            yield blocks.pack(blocks.records_of(_OCCURRENCE, *records), homes)
+            homes = np.r_[hot.buckets(tokens, ids[owners], buckets), bucket_of(ids, buckets)]
+            yield pack(records_of(_OCCURRENCE, *records), homes)
 
     def to_documents(bucket: pa.Table) -> pa.Table:
-        found = blocks.unpack(bucket, _OCCURRENCE)
+        found = unpack(bucket, _OCCURRENCE)
         tokens, places, counts = np.unique(found["token"], return_inverse=True, return_counts=True)
         counts[hot.holds(tokens)] = most = np.iinfo(_COUNTED["frequency"]).max
         counts[tokens < 0] = 0
         frequencies = np.minimum(counts, most)[places]
         found, frequencies = found[frequencies != 1], frequencies[frequencies != 1]
-        records = blocks.records_of(_COUNTED, found["token"], found["doc_id"], frequencies)
-        return blocks.packed_table(records, blocks.bucket_of(found["doc_id"], buckets))
+        records = records_of(_COUNTED, found["token"], found["doc_id"], frequencies)
+        return packed_table(records, bucket_of(found["doc_id"], buckets))
 
     def cut_prefixes(bucket: pa.Table) -> pa.Table:
-        found = blocks.unpack(bucket, _COUNTED)
+        found = unpack(bucket, _COUNTED)
         found = found[np.lexsort((found["token"], found["frequency"], found["doc_id"]))]
         bounds = run_bounds(found["doc_id"])
         heads = found[bounds[:-1]]
@@ -268,9 +278,9 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
         return pa.table({"doc_id": heads["doc_id"].copy(), "size": sizes, "prefix": prefixes})
 
     return (
-        docs.mapInArrow(to_tokens, blocks.BLOCKS)
+        docs.mapInArrow(to_tokens, BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(to_documents, blocks.BLOCKS)
+        .applyInArrow(to_documents, BLOCKS)
         .groupBy("bucket")
         .applyInArrow(cut_prefixes, "doc_id long, size long, prefix array<long>")
     )

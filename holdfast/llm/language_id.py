@@ -137,6 +137,23 @@ def identify_languages(
     return map_texts(docs, model.predict, "lang_pred string, score double", keep, _CHUNK_BYTES)
 
 
+def keep_identified(docs: DataFrame, model: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
+    """The rows whose language is told with at least this probability, with all their columns.
+
+    A model that has learned no language cannot judge, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            names, scores = model.predict(chunk["text"].cast(pa.string()).fill_null(""))
+            yield chunk.filter((names != UNDETERMINED) & (scores >= min_score))
+
+    rows = docs.withColumn("text", F.make_valid_utf8("text"))
+    return rows.mapInArrow(select, rows.schema)
+
+
 def _count_ngrams(texts: pa.Array) -> _Sparse:
     """Hashed n-grams of the lower-cased letters, with one space for whatever lies between words."""
     points, offsets = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))

@@ -23,8 +23,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm import blocks
 from holdfast.llm.arrays import chunks, flat_bytes, mix, octets, owners_of, ranges, run_bounds
+from holdfast.llm.blocks import (
+    BLOCKS,
+    HotKeys,
+    bucket_count,
+    bucket_keys,
+    bucket_of,
+    pack,
+    packed_table,
+    records_of,
+    unpack,
+)
 from holdfast.llm.corpus import CHUNK_BYTES, identified, settle, text_bytes
 from holdfast.llm.suffix_arrays import Run, RunMerger, common_prefixes, suffix_array
 
@@ -62,7 +72,7 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     docs = identified(docs)
-    buckets = blocks.bucket_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
+    buckets = bucket_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
     stretches = _deal_to_shards(settle(_stretches(docs, min_bytes, buckets)), shard_bytes)
 
     by_document = stretches.groupBy("doc_id").agg(
@@ -78,7 +88,7 @@ def remove_repeats(
     )
     search = _Search(min_bytes, shard_bytes, buckets)
     repeated = (
-        sharded.mapInArrow(search.within_shards, blocks.BLOCKS)
+        sharded.mapInArrow(search.within_shards, BLOCKS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(search.across_shards, "doc_id long, start int, count int")
@@ -125,19 +135,19 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
 
     def anchors_of(texts: pa.Array) -> tuple[np.ndarray, ...]:
         hashes, *rest = _anchors(texts, min_bytes)
-        return blocks.bucket_keys(hashes, buckets), *rest
+        return bucket_keys(hashes, buckets), *rest
 
-    hot = blocks.HotKeys.find(docs, lambda texts: anchors_of(texts)[0], _HOT_COPIES)
+    hot = HotKeys.find(docs, lambda texts: anchors_of(texts)[0], _HOT_COPIES)
 
     def to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
             keys, owners, starts, counts = anchors_of(chunk["text"])
             ids = chunk["doc_id"].to_numpy()[owners]
-            records = blocks.records_of(_ANCHORED, keys, ids, starts, counts)
-            yield blocks.pack(records, hot.buckets(keys, ids, buckets))
+            records = records_of(_ANCHORED, keys, ids, starts, counts)
+            yield pack(records, hot.buckets(keys, ids, buckets))
 
     def find_homes(bucket: pa.Table) -> pa.Table:
-        found = blocks.unpack(bucket, _ANCHORED)
+        found = unpack(bucket, _ANCHORED)
         keys, anchors = np.unique(found["key"], return_inverse=True)
         ids = found["doc_id"].copy()
         places = ids + (found["start"] // _SECTION_BYTES).astype(np.int64) * (1 << 44)
@@ -146,10 +156,10 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         is_hot = hot.holds(keys)
         found["key"] = np.where(is_hot, _HOT_HOME, _smallest(places, anchors))[anchors]
         found = found[(is_shared | is_hot)[anchors]]
-        return blocks.packed_table(found, blocks.bucket_of(found["doc_id"], buckets))
+        return packed_table(found, bucket_of(found["doc_id"], buckets))
 
     def join_up(bucket: pa.Table) -> pa.Table:
-        found = blocks.unpack(bucket, _ANCHORED)
+        found = unpack(bucket, _ANCHORED)
         found = found[np.lexsort((found["start"], found["doc_id"]))]
         skipped = found["start"] + found["count"] - np.cumsum(found["count"])
         heads = run_bounds(found["doc_id"], found["key"], skipped)[:-1]
@@ -158,9 +168,9 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         return pa.table([*columns, sizes], ["doc_id", "home", "start", "size"])
 
     return (
-        docs.mapInArrow(to_anchors, blocks.BLOCKS)
+        docs.mapInArrow(to_anchors, BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(find_homes, blocks.BLOCKS)
+        .applyInArrow(find_homes, BLOCKS)
         .groupBy("bucket")
         .applyInArrow(join_up, "doc_id long, home long, start int, size int")
     )
@@ -209,7 +219,7 @@ class _Search:
                     beaten += merger.settle()
                     merger, current = RunMerger(), bucket
                 beaten += merger.add(self._unpack_run(runs.slice(row, 1)))
-            yield _as_batch(blocks.unpack(batch.filter(is_known), _STARTS))
+            yield _as_batch(unpack(batch.filter(is_known), _STARTS))
             yield _as_batch(_consecutive(beaten))
         yield _as_batch(_consecutive(merger.settle()))
 
@@ -261,19 +271,19 @@ class _Search:
             by_string = np.argsort(run.owners)
             owners = run.owners[by_string]
             columns = run.strings[owners], run.firsts[owners], run.positions[by_string]
-            buckets = blocks.bucket_of(hashes, self.buckets)[owners]
-            yield blocks.pack(blocks.records_of(self.entry, *columns), buckets)
+            buckets = bucket_of(hashes, self.buckets)[owners]
+            yield pack(records_of(self.entry, *columns), buckets)
 
     def _unpack_run(self, block: pa.RecordBatch) -> Run:
-        entries = blocks.unpack(block, self.entry)
+        entries = unpack(block, self.entry)
         bounds = run_bounds(entries["string"])
         strings, firsts = (entries[name][bounds[:-1]] for name in ("string", "doc_id"))
         return Run(strings, firsts, owners_of(bounds), entries["start"])
 
     def _pack_starts(self, places: Iterable[_Places]) -> pa.RecordBatch:
         starts = _consecutive(places)
-        anywhere = blocks.bucket_of(starts["doc_id"].sum(keepdims=True), self.buckets)
-        packed = blocks.pack(starts, anywhere[0])
+        anywhere = bucket_of(starts["doc_id"].sum(keepdims=True), self.buckets)
+        packed = pack(starts, anywhere[0])
         return packed.set_column(0, "bucket", pc.bit_wise_not(packed["bucket"]))
 
 
@@ -284,7 +294,7 @@ def _consecutive(places: Iterable[_Places]) -> np.ndarray:
     order = np.lexsort((positions, ids))
     ids, positions = ids[order], positions[order]
     bounds = run_bounds(ids, positions - np.arange(len(ids)))
-    return blocks.records_of(_STARTS, ids[bounds[:-1]], positions[bounds[:-1]], np.diff(bounds))
+    return records_of(_STARTS, ids[bounds[:-1]], positions[bounds[:-1]], np.diff(bounds))
 
 
 def _as_batch(starts: np.ndarray) -> pa.RecordBatch:
