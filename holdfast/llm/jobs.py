@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import find_leaks, flag_contamination
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.language_id import fit_language_identifier, identify_languages
+from holdfast.llm.language_model import PitmanYorModel
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.personal_data import find_personal_data
+from holdfast.llm.pieces import decode_documents, encode_documents, load_transducer
 from holdfast.llm.repeats import remove_repeats
+from holdfast.llm.toxicity import fit_toxicity, score_toxicity
 from holdfast.sources.tables import read_table
 
 # What the reports count separately: the commonest licence names and kinds of personal data.
@@ -16,6 +19,31 @@ BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
 BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model learned from the labels of four fifths of them."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def tokenized_documents(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    transducer = load_transducer(spark, model_path)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, tables_dir, "documents").withColumn("digest", digest)
+    encoded = encode_documents(docs, transducer, keep=["doc_id", "digest"])
+    return decode_documents(encoded, transducer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("digest") == digest).alias("round_trip"),
+    )
+
+
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names or reproduces, and where the commonest are named."""
     found = scan_licenses(read_table(spark, tables_dir, "documents"))
@@ -73,6 +101,23 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JaccardJoin.of(docs, shingle_words=4, threshold=0.85).classes()
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability and perplexity, by a model of nine tenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _fold(10) == 0
+    model = PitmanYorModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.shared.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, by a model learned from three quarters of the documents."""
     docs = read_table(spark, tables_dir, "documents")
