@@ -16,7 +16,7 @@ as one word. Inserted letters are left to the kernel.
 
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import list_array, offsets_of, owners_of, ranges, run_bounds
 from holdfast.llm.corpus import CHUNK_BYTES, balanced_sample, map_texts
+from holdfast.llm.fingerprints import sketch
 from holdfast.llm.string_kernel import SubsequenceKernel
+from holdfast.operators.latest import top_rows
 from holdfast.sources.scratch import materialize
 
 # Longer sentences and words are cut into pieces of these sizes, all of which are scored.
@@ -36,7 +38,7 @@ SENTENCE_WORDS = 24
 WORD_CHARS = 20
 MIN_WORD_CHARS = 3
 # A text of n times n times this many sentences is judged by its n worst ones.
-POOLING_SENTENCES = 6
+POOLING_SENTENCES = 2
 
 _CHUNK_BYTES = 2 * CHUNK_BYTES
 # Turns a margin of 1 into a score of about 0.95.
@@ -46,50 +48,67 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: a sentence's margin is ``bias`` plus its words' weighted kernel rows."""
+    """A fitted machine.
+
+    Attributes:
+        weights: What a word's kernel with each landmark adds to the margin of its sentence.
+        brevity_weight: What a text's shortness adds, since one bad word says more in a short text.
+    """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
-    bias: float
+    brevity_weight: float = 0.0
+    bias: float = -1.0
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's score, and its worst sentences as lists of words, the worst first."""
-        sentences = _split_sentences(texts)
-        harm = self.kernel.weighted_sums(sentences.vocabulary, self.weights)
-        sums = np.bincount(sentences.numbers, harm[sentences.words], sentences.offsets[-1])
-        pooled = np.sqrt(np.diff(sentences.offsets) / POOLING_SENTENCES).astype(int).clip(1)
-        ranked = np.lexsort((-sums, owners_of(sentences.offsets)))
-        worst, texts_at = ranked[ranges(sentences.offsets[:-1], pooled)], offsets_of(pooled)
-        margins = np.add.reduceat(sums[worst], texts_at[:-1]) / pooled + self.bias
-
-        first, stop = (np.searchsorted(sentences.numbers, worst, side) for side in ("left", "right"))
-        words, words_at = sentences.words[ranges(first, stop - first)], offsets_of(stop - first)
-        words = sentences.vocabulary.take(words[np.lexsort((-harm[words], owners_of(words_at)))])
-        scores = (1 + np.tanh(_SCORE_SLOPE / 2 * margins)) / 2
-        return scores, list_array(list_array(words, words_at), texts_at)
+        harm, brevity, evidence = self._assess(texts)
+        margins = harm + self.brevity_weight * brevity + self.bias
+        return (1 + np.tanh(_SCORE_SLOPE / 2 * margins)) / 2, evidence
 
-    def kernel_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The mean kernel row of each text's worst sentences: as they are, and disguised.
+    def kernel_rows(self, texts: pa.Array) -> list[np.ndarray]:
+        """The mean kernel row of each text's worst sentences, and then its brevity.
 
-        The disguise is a letter slipped into the worst word of each sentence.
+        The rows come twice: as they are, and with a letter slipped into each sentence's worst word.
         """
-        evidence = self.score(texts)[1]
+        _, brevity, evidence = self._assess(texts)
         sentences, texts_at = evidence.values, evidence.offsets.to_numpy()
         matrix = self.kernel.matrix(sentences.values)
         own = [matrix[a:b] for a, b in pairwise(sentences.offsets.to_pylist())]
         altered = self.kernel.matrix(pa.array(map(_disguise, sentences.to_pylist()), pa.string()))
         plain = np.array([rows.sum(axis=0) for rows in own])
         disguised = np.array([rows[1:].sum(axis=0) for rows in own]) + altered
-        pooled = np.diff(texts_at).astype(np.float32)[:, None]
-        return tuple(np.add.reduceat(rows, texts_at[:-1]) / pooled for rows in (plain, disguised))
+        pooled = np.diff(texts_at)[:, None]
+        means = (np.add.reduceat(rows, texts_at[:-1]) / pooled for rows in (plain, disguised))
+        return [np.column_stack([rows, brevity]).astype(np.float32) for rows in means]
+
+    def _assess(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The mean harm of each text's worst sentences, its brevity, and those sentences."""
+        sentences = _split_sentences(texts)
+        harm = self.kernel.weighted_sums(sentences.vocabulary, self.weights)
+        sums = np.bincount(sentences.numbers, harm[sentences.words], sentences.offsets[-1])
+        pooled = np.sqrt(np.diff(sentences.offsets) / POOLING_SENTENCES).astype(int).clip(1)
+        ranked = np.lexsort((-sums, owners_of(sentences.offsets)))
+        worst, texts_at = ranked[ranges(sentences.offsets[:-1], pooled)], offsets_of(pooled)
+
+        starts = np.searchsorted(sentences.numbers, np.arange(len(sums) + 1))
+        sizes = starts[worst + 1] - starts[worst]
+        words, words_at = sentences.words[ranges(starts[worst], sizes)], offsets_of(sizes)
+        words = sentences.vocabulary.take(words[np.lexsort((-harm[words], owners_of(words_at)))])
+        n_words = np.diff(starts[sentences.offsets])
+        return (
+            np.add.reduceat(sums[worst], texts_at[:-1]) / pooled,
+            (n_words > 0) * 2 / np.sqrt(1 + n_words / SENTENCE_WORDS),
+            list_array(list_array(words, words_at), texts_at),
+        )
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 6000,
-    landmarks: int = 384,
-    cost: float = 3.0,
+    max_rows: int = 5000,
+    landmarks: int = 448,
+    cost: float = 10.0,
     rounds: int = 3,
 ) -> ToxicityModel:
     """Learn from labelled sentences or documents. Without both classes, every text scores as clean.
@@ -98,26 +117,29 @@ def fit_toxicity(
         docs: The texts.
         labels: ``doc_id`` and ``toxic``. Values other than 0 and 1 are ignored.
         max_rows: The bound on the sample of labelled texts that is learned from.
-        landmarks: Words that span the feature space: two thirds typical of toxic texts, and a third
-            the harmless words that look most like those.
+        landmarks: Words that span the feature space: half of them typical of toxic texts, and
+            half the harmless words that look most like those.
         cost: The weight of squared margin violations against that of the model's norm.
         rounds: How often the texts' worst sentences are picked anew and the machine refitted.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    sample = materialize(balanced_sample(docs, known, max_rows))
+    sample = _without_copies(balanced_sample(docs, known, max_rows))
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return ToxicityModel(SubsequenceKernel([]), np.zeros(0), -1.0)
+        return ToxicityModel(SubsequenceKernel([]), np.zeros(0))
 
     model = _first_guess(sample, sizes[1] / (sizes[0] + sizes[1]), landmarks)
     values, vectors = np.linalg.eigh(model.kernel.matrix(pa.array(model.kernel.landmarks, "string")))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    clean = np.zeros((1, whitening.shape[1]), np.float32)
+    clean = np.zeros((1, whitening.shape[1] + 1), np.float32)
     for _ in range(rounds):
-        found = _examples(sample, model)
-        clean, toxic = np.vstack([clean, found[0] @ whitening]), found[1] @ whitening
-        weights, bias = _fit_machine(clean, toxic, cost)
-        model = replace(model, weights=whitening @ weights, bias=bias)
+        hardest, toxic = (
+            np.column_stack([rows[:, :-1] @ whitening, rows[:, -1]])
+            for rows in _examples(sample, model)
+        )
+        clean = np.vstack([clean, hardest])
+        *weights, brevity_weight, bias = _fit_machine(clean, toxic, cost).tolist()
+        model = ToxicityModel(model.kernel, whitening @ np.array(weights), brevity_weight, bias)
     return model
 
 
@@ -203,6 +225,14 @@ def _cut_words(forms: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), counts
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text for each label and sketch, lest all words of a much-copied text seem typical."""
+    tasks = sample.sparkSession.sparkContext.defaultParallelism
+    sketched = sample.repartition(tasks).withColumn("sketch", sketch(F.col("text"), k=2))
+    firsts = top_rows(sketched, ["label", "sketch"], [F.asc("doc_id")], 1)
+    return materialize(firsts.select(sample.columns).repartition(tasks))
+
+
 def _first_guess(sample: DataFrame, toxic_share: float, landmarks: int) -> ToxicityModel:
     """Choose the landmarks, and weigh the toxic ones by how strongly they go with the label."""
 
@@ -219,7 +249,7 @@ def _first_guess(sample: DataFrame, toxic_share: float, landmarks: int) -> Toxic
     )
     odds = (F.col("toxic") / toxic_share + 2) / (F.col("clean") / (1 - toxic_share) + 2)
     usage = materialize(usage.withColumn("lean", F.log(odds)))
-    typical = usage.where("lean > 0").orderBy(F.desc("lean"), "text").limit(2 * landmarks // 3)
+    typical = usage.where("lean > 0").orderBy(F.desc("lean"), "text").limit(landmarks // 2)
     typical = typical.toArrow()
     kernel = SubsequenceKernel(typical["text"].to_pylist())
     leans = np.exp(typical["lean"].to_numpy())
@@ -229,9 +259,9 @@ def _first_guess(sample: DataFrame, toxic_share: float, landmarks: int) -> Toxic
 
     alike = map_texts(usage.where("lean <= 0"), likeness, "likeness double", ["text", "clean"])
     nuisance = F.col("likeness") * F.log1p("clean")
-    harmless = alike.orderBy(nuisance.desc(), "text").limit(landmarks // 3).collect()
+    harmless = alike.orderBy(nuisance.desc(), "text").limit(landmarks // 2).collect()
     kernel = SubsequenceKernel(kernel.landmarks + [row["text"] for row in harmless])
-    return ToxicityModel(kernel, np.append(leans, np.zeros(len(harmless))), 0.0)
+    return ToxicityModel(kernel, np.append(leans, np.zeros(len(harmless))))
 
 
 def _examples(sample: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
@@ -241,7 +271,7 @@ def _examples(sample: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
         return [[row.tobytes() for row in rows] for rows in model.kernel_rows(texts)]
 
     schema, keep = "plain binary, disguised binary", ["doc_id", "label"]
-    found = map_texts(sample, as_bytes, schema, keep, CHUNK_BYTES // 4).toArrow()
+    found = map_texts(sample, as_bytes, schema, keep, CHUNK_BYTES // 2).toArrow()
     clean, toxic = (found.filter(pc.field("label") == label).sort_by("doc_id") for label in (0, 1))
     rows = clean["plain"].to_pylist(), toxic["plain"].to_pylist() + toxic["disguised"].to_pylist()
     width = len(model.kernel.landmarks)
@@ -257,8 +287,8 @@ def _disguise(words: list[str]) -> str:
     return word[:cut] + chr(ord("a") + (draw >> 8) % 26) + word[cut:]
 
 
-def _fit_machine(clean: np.ndarray, toxic: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss in the primal, by Newton's method with step halving."""
+def _fit_machine(clean: np.ndarray, toxic: np.ndarray, cost: float) -> np.ndarray:
+    """The weights and bias with the least squared hinge loss, by Newton's method in the primal."""
     rows = np.pad(np.vstack([clean, toxic]), [(0, 0), (0, 1)], constant_values=1)
     rows[: len(clean)] *= -1
 
@@ -277,4 +307,4 @@ def _fit_machine(clean: np.ndarray, toxic: np.ndarray, cost: float) -> tuple[np.
         if better is None:
             break
         weights = better
-    return weights[:-1].astype(float), float(weights[-1])
+    return weights
