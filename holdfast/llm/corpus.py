@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from holdfast.functions.numeric import named
 from holdfast.llm.arrays import chunks
 from holdfast.operators.lookup import lookup
 from holdfast.sources.scratch import materialize
@@ -25,6 +26,7 @@ def map_texts(
     schema: str,
     keep: Sequence[str] = ("doc_id",),
     chunk_bytes: int = CHUNK_BYTES,
+    source: str = "text",
 ) -> DataFrame:
     """Compute columns from each row's text, without a shuffle and in chunks of bounded size.
 
@@ -34,21 +36,26 @@ def map_texts(
         schema: The new columns.
         keep: Columns of ``docs`` to put first. A new column replaces one of the same name.
         chunk_bytes: About how much text ``compute`` gets at once.
+        source: The column with the texts, which may also be lists of token ids.
     """
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     kept = [docs.schema[name] for name in keep if name not in added.names]
-    names = [field.name for field in kept] + added.names
+    inputs = list(dict.fromkeys([source, *[field.name for field in kept]]))
+    places = [inputs.index(field.name) for field in kept]
+    output = StructType(kept + added.fields)
+    is_text = isinstance(docs.schema[source].dataType, StringType)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
-            results = compute(chunk["text"].cast(pa.string()).fill_null(""))
+        for chunk in chunks(batches, chunk_bytes, "column_0"):
+            results = compute(chunk[0].cast(pa.string()).fill_null("") if is_text else chunk[0])
             columns = [pa.array(result, kind) for result, kind in zip(results, types, strict=True)]
-            yield pa.record_batch(chunk.columns[1:] + columns, names)
+            yield pa.record_batch([chunk[place] for place in places] + columns, output.names)
 
-    carried = [F.col(f"`{field.name}`").alias(f"kept_{i}") for i, field in enumerate(kept)]
-    rows = docs.select(F.make_valid_utf8("text").alias("text"), *carried)
-    return rows.mapInArrow(apply, StructType(kept + added.fields))
+    rows = docs.select(*map(named, inputs)).toDF(*[f"column_{i}" for i in range(len(inputs))])
+    if is_text:
+        rows = rows.withColumn("column_0", F.make_valid_utf8("column_0"))
+    return rows.mapInArrow(apply, output)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -68,6 +75,7 @@ def identified(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     Rows without an id are left out. Rows that share an id are one document, and the row with the
     greatest text stands for it. Only such rows have their texts shuffled.
     """
+    others = [named(name) for name in others]
     rows = docs.select(F.col("doc_id").cast("long"), "text", *others).dropna(subset="doc_id")
     repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():

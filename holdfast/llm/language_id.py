@@ -145,13 +145,13 @@ def keep_identified(docs: DataFrame, model: LanguageIdentifier, min_score: float
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            names, scores = model.predict(chunk["text"].cast(pa.string()).fill_null(""))
-            yield chunk.filter((names != UNDETERMINED) & (scores >= min_score))
+    def is_identified(texts: pa.Array) -> list[np.ndarray]:
+        names, scores = model.predict(texts)
+        return [(names != UNDETERMINED) & (scores >= min_score)]
 
-    rows = docs.withColumn("text", F.make_valid_utf8("text"))
-    return rows.mapInArrow(select, rows.schema)
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    judged = map_texts(docs, is_identified, f"{unused_name} boolean", docs.columns, _CHUNK_BYTES)
+    return judged.where(unused_name).drop(unused_name)
 
 
 def _count_ngrams(texts: pa.Array) -> _Sparse:

@@ -97,14 +97,17 @@ class PieceTransducer:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids, known = lists.flatten().fill_null(-1).to_numpy(), len(self._opens_word)
         ids = np.where((ids >= 0) & (ids < known), ids, self._unknown)
+        is_control = (pc.binary_length(self._surfaces).to_numpy() == 0)[ids]
         if self._adds_prefix or self._squeezes_spaces:
-            visible = np.flatnonzero((pc.binary_length(self._surfaces).to_numpy() > 0)[ids])
+            visible = np.flatnonzero(~is_control)
             firsts = np.searchsorted(visible, offsets)
             firsts = visible[firsts[:-1][np.diff(firsts) > 0]]
             ids[firsts] += known * self._opens_word[ids[firsts]]
         data, starts = flat_bytes(self._surfaces.take(ids))
-        raw = binary_array(data, starts[offsets]).to_pylist()
-        return pa.array(map(_as_text, raw), pa.string())
+        # The bytes on the two sides of a control piece never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(is_control))
+        parts = pa.array(map(_as_text, binary_array(data, starts[cuts]).to_pylist()), pa.string())
+        return pc.binary_join(list_array(parts, np.searchsorted(cuts, offsets)), "")
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
         if self._squeezes_spaces:

@@ -1,13 +1,10 @@
 """SentencePiece encoding and decoding of documents, without a shuffle."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import chunks
 from holdfast.llm.corpus import CHUNK_BYTES, map_texts
 from holdfast.llm.piece_model import PieceModel
 from holdfast.llm.piece_transducer import PieceTransducer
@@ -45,11 +42,7 @@ def decode_documents(encoded: DataFrame, transducer: PieceTransducer) -> DataFra
     empty lists and control pieces give no text. An id that is null or not in the vocabulary reads as
     the unknown piece, and each byte that forms no character as U+FFFD.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, CHUNK_BYTES // 4, "token_ids"):
-            yield chunk.append_column("text", transducer.decode(chunk["token_ids"]))
-
-    rows = encoded.drop("text")
-    schema = rows.withColumn("text", F.lit(None).cast("string")).schema
-    return rows.mapInArrow(decode, schema)
+    keep, chunk_ids = encoded.columns, CHUNK_BYTES // 4
+    return map_texts(
+        encoded, lambda ids: [transducer.decode(ids)], "text string", keep, chunk_ids, "token_ids"
+    )

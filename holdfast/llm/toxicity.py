@@ -274,8 +274,7 @@ def _examples(sample: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
     found = map_texts(sample, as_bytes, schema, keep, CHUNK_BYTES // 2).toArrow()
     clean, toxic = (found.filter(pc.field("label") == label).sort_by("doc_id") for label in (0, 1))
     rows = clean["plain"].to_pylist(), toxic["plain"].to_pylist() + toxic["disguised"].to_pylist()
-    width = len(model.kernel.landmarks)
-    return [np.frombuffer(b"".join(own), np.float32).reshape(len(own), width) for own in rows]
+    return [np.frombuffer(b"".join(own), np.float32).reshape(len(own), -1) for own in rows]
 
 
 def _disguise(words: list[str]) -> str:
