@@ -7,6 +7,7 @@ All but the last return the columns they were given. An empty table passes throu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.numeric import named
 from holdfast.llm.corpus import identified
 from holdfast.llm.decontamination import find_leaks
 from holdfast.llm.jaccard import JaccardJoin
@@ -65,4 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = materialize(unwanted.select("doc_id").distinct())
     rows = identified(docs, [name for name in docs.columns if name not in ("doc_id", "text")])
-    return lookup(rows, ids, "doc_id", spread_by="doc_id", how="anti").select(*docs.columns)
+    kept = lookup(rows, ids, "doc_id", spread_by="doc_id", how="anti")
+    return kept.select(*map(named, docs.columns))
