@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double, or null where it is null, NaN or infinite."""
     number = as_column(value).cast("double")

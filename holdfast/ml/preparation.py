@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from holdfast.concurrency import concurrently
-from holdfast.functions.numeric import NOISE, denoise, finite
+from holdfast.functions.numeric import NOISE, denoise, finite, named
 from holdfast.ml.splits import LABEL
 from holdfast.operators.lookup import footprint, lookup
 from holdfast.operators.sequences import Sequences, running_count
@@ -49,7 +49,8 @@ def build_dictionaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Code each distinct value of each column by its rank in code-point order, null last."""
     if not columns:
         return small_table(rows.sparkSession, DICTIONARY_SCHEMA)
-    values = rows.unpivot([], list(columns), "column_name", "value")
+    cells = [part for name in columns for part in (F.lit(name), named(name))]
+    values = rows.select(F.explode(F.create_map(*cells)).alias("column_name", "value"))
     counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
     ranked = Sequences.of(materialize(counts), ["column_name"], [F.isnull("value"), "value"])
     numbered = ranked.aggregate(running={"place": running_count()}).rows()
@@ -112,34 +113,35 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each input with a finite double, leaving the other columns as they are."""
-        return self._with_codes(rows).withColumns(self._values()).select(*rows.columns)
+        return self._with_codes(rows).withColumns(self._values()).select(*map(named, rows.columns))
 
     def transform_and_count(self, rows: DataFrame) -> DataFrame:
         """:meth:`transform`, adding how many texts were unseen and how many numbers were filled."""
-        unseen = [F.isnotnull(name) & F.isnull(f"_code_{name}") for name in self.n_classes]
-        filled = [finite(name).isNull() for name in self.fill_values]
+        unseen = [named(name).isNotNull() & _code(name).isNull() for name in self.n_classes]
+        filled = [finite(named(name)).isNull() for name in self.fill_values]
         counts = {"n_unseen": _count_true(unseen), "n_filled": _count_true(filled)}
         prepared = self._with_codes(rows).withColumns({**self._values(), **counts})
-        return prepared.select(*rows.columns, *counts)
+        return prepared.select(*map(named, rows.columns), *counts)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the prepared inputs as one array, ``features``, with their names as its metadata."""
         features = F.array(*self._values().values())
-        named = features.alias("features", metadata={"inputs": self.inputs})
-        return self._with_codes(rows).select(*rows.columns, named)
+        described = features.alias("features", metadata={"inputs": self.inputs})
+        return self._with_codes(rows).select(*map(named, rows.columns), described)
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:
         for name, size in self.dictionary_bytes.items():
             entries = self.dictionaries.where(F.col("column_name") == name)
-            codes = entries.select("value", "code").toDF(name, f"_code_{name}")
-            rows = lookup(rows, codes, name, spread_by=self.id_column, table_bytes=size)
+            codes = entries.select("value", "code").toDF("_value", f"_code_{name}")
+            keyed = rows.withColumn("_value", named(name))
+            rows = lookup(keyed, codes, "_value", spread_by=self.id_column, table_bytes=size)
         return rows
 
     def _values(self) -> dict[str, Column]:
         return {
-            name: F.coalesce(f"_code_{name}", F.lit(self.n_classes[name])).cast("double")
+            name: F.coalesce(_code(name), F.lit(self.n_classes[name])).cast("double")
             if name in self.n_classes
-            else F.coalesce(finite(name), F.lit(self.fill_values[name]))
+            else F.coalesce(finite(named(name)), F.lit(self.fill_values[name]))
             for name in self.inputs
         }
 
@@ -154,7 +156,8 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> Self:
         """Measure the prepared train rows."""
-        moments = F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
+        columns = [named(name) for name in inputs]
+        moments = F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
         [(means, deviations)] = train.agg(*moments).collect()
         return cls(dict(zip(inputs, means)), dict(zip(inputs, deviations)))
 
@@ -172,7 +175,7 @@ class Scaler:
         scores = {}
         for name, deviation in self.deviations.items():
             scale = deviation if deviation and deviation >= NOISE else 1.0
-            scores[name] = denoise((F.col(name) - F.lit(self.means[name])) / scale)
+            scores[name] = denoise((named(name) - F.lit(self.means[name])) / scale)
         return prepared.withColumns(scores)
 
 
@@ -198,10 +201,14 @@ def _finite_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     if not columns:
         return {}
     # Held between the extremes, so that rounding cannot make a constant column vary.
-    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in columns]
-    [values] = rows.select(*[finite(name).alias(name) for name in columns]).agg(*means).collect()
+    means = [F.least(F.greatest(F.avg(c), F.min(c)), F.max(c)) for c in map(named, columns)]
+    [values] = rows.select(*[finite(named(c)).alias(c) for c in columns]).agg(*means).collect()
     return {name: value or 0.0 for name, value in zip(columns, values)}
 
 
+def _code(name: str) -> Column:
+    return named(f"_code_{name}")
+
+
 def _count_true(conditions: Sequence[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
