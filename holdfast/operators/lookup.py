@@ -12,6 +12,7 @@ from holdfast.settings import broadcast_limit
 
 # What a row costs in a hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
+_MAX_PUSHED_KEYS = 200
 
 
 def footprint(*columns: str) -> Column:
@@ -67,16 +68,19 @@ def having(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose ``key`` occurs in ``wanted``, by way of :func:`lookup`.
 
-    The range of the wanted keys, if they are integers, is pushed into the scan. That skips most of
-    a table that is stored in the order of its ids, as a ledger is.
+    The keys themselves are pushed into the scan if they are few, and their range if they are
+    integers. That skips most of a file that is sorted by the key.
     """
     keys = wanted.select(key).distinct()
     is_integer = isinstance(keys.schema[key].dataType, IntegralType)
     extremes = [F.min(key), F.max(key)] if is_integer else []
-    [(size, *bounds)] = keys.agg(footprint(key), *extremes).collect()
+    [(size, count, *bounds)] = keys.agg(footprint(key), F.count(key), *extremes).collect()
+    listed = [value for (value,) in keys.dropna().collect()] if count <= _MAX_PUSHED_KEYS else None
 
     def keep(rows: DataFrame) -> DataFrame:
         near = rows.where(F.col(key).between(*bounds)) if bounds else rows
+        if listed is not None:
+            return near.where(F.col(key).isin(listed))
         return lookup(near, keys, key, spread_by=spread_by or key, how="semi", table_bytes=size)
 
     return keep

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SEGMENT_ROWS_KEY = "spark.holdfast.segmentRows"
 BROADCAST_BYTES_KEY = "spark.holdfast.broadcastBytes"
+MIN_BUCKETS_KEY = "spark.holdfast.minBuckets"
 
 
 @dataclass(frozen=True)
@@ -47,3 +48,8 @@ def min_segment_rows(spark: SparkSession) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size, in bytes, up to which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(64 << 20)))
+
+
+def min_buckets(spark: SparkSession) -> int:
+    """The fewest buckets that a new stored table gets; by default, one per shuffle partition."""
+    return int(spark.conf.get(MIN_BUCKETS_KEY, spark.conf.get("spark.sql.shuffle.partitions")))

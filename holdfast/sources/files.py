@@ -40,6 +40,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as :func:`write_marked` does, in one step that cannot be left half done."""
+    filesystem, marker = resolve(spark, f"{folder}/_SUCCESS")
+    filesystem.create(marker, True).close()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a table's partition folders."""
+    filesystem, pattern = resolve(spark, f"{folder}/*=*")
+    return [status.getPath().getName() for status in filesystem.globStatus(pattern) or []]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders in which :func:`write_marked` ran to its end."""
     filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")

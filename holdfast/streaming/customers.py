@@ -3,8 +3,6 @@
 Each batch is reduced ahead of the shuffle, so a customer with most of its rows is no bottleneck.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +11,17 @@ from holdfast.functions.numeric import denoise, sum_or_zero
 from holdfast.functions.tiers import is_premium, left_premium
 from holdfast.operators.history import dated, owned
 from holdfast.operators.latest import top_rows
-from holdfast.operators.lookup import having, lookup
+from holdfast.operators.lookup import lookup
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import KeyedTable
-from holdfast.sources.tables import small_table
-from holdfast.streaming.job import AggregationJob, StreamJob, is_new_group, stamped
+from holdfast.streaming.job import StreamJob
 
+_STATE_SCHEMA = (
+    "customer_id string, n_rows bigint, n_amounts bigint, mean double, squares double, "
+    "min_amount double, max_amount double, first_transaction timestamp_ntz, "
+    "last_transaction_date timestamp_ntz, distinct_plans bigint, n_premium bigint"
+)
 _SIGNS_SCHEMA = (
     "customer_id string, short_avg double, long_avg double, trend_score double, "
     "last_plan string, previous_plan string, is_downgraded int, "
@@ -31,52 +33,58 @@ _SPELLS_SCHEMA = (
 )
 
 
-class CustomerState(AggregationJob):
-    """Keeps each customer's whole-history summary.
+class CustomerState(StreamJob):
+    """Keeps each customer's whole-history summary, by merging each batch's summary into it.
 
-    Every entry in Spark's state has a fixed size: one per customer for the summary, and one per
-    customer and plan, which adds to ``distinct_plans`` in the batch that first sees it.
+    Every stored row has a fixed size. The plans that a customer has had are a table of their own.
     """
 
-    keys = ("customer_id",)
-    schema = (
-        "customer_id string, n_rows bigint, n_amounts bigint, avg_amount double, "
-        "std_amount double, min_amount double, max_amount double, first_transaction timestamp_ntz, "
-        "last_transaction_date timestamp_ntz, distinct_plans int, premium_ratio double"
-    )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self.table = KeyedTable(spark, f"{folder}/state", _STATE_SCHEMA, ["customer_id"])
+        self._pair = ["customer_id", "plan_type"]
+        self.plans = KeyedTable(
+            spark, f"{folder}/plans", "customer_id string, plan_type string", self._pair
+        )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        amount = F.col("transaction_amount")
-        entries = F.expr("explode(if(plan_type IS NULL, array(NULL), array(NULL, plan_type)))")
-        return (
-            stamped(owned(stream))
-            .withColumn("plan", entries)
-            .groupBy("customer_id", "plan")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count(amount).alias("n_amounts"),
-                denoise(F.avg(amount)).alias("avg_amount"),
-                denoise(F.nvl(F.stddev_samp(amount), F.lit(0.0))).alias("std_amount"),
-                denoise(F.min(amount)).alias("min_amount"),
-                denoise(F.max(amount)).alias("max_amount"),
-                F.min("date").alias("first_transaction"),
-                F.max("date").alias("last_transaction_date"),
-                F.avg(is_premium("plan_type").cast("int")).alias("premium_ratio"),
-                is_new_group().alias("is_new"),
-            )
+    def apply(self, batch: DataFrame, commit: int) -> None:
+        rows, amount = owned(batch), F.col("transaction_amount")
+        known = self.plans.read(commit - 1, only=rows)
+        pairs = rows.select(self._pair).dropna().distinct()
+        self.plans.upsert(pairs.join(known, self._pair, "anti"), commit)
+
+        new_plans = self.plans.changes(commit).groupBy("customer_id")
+        arrived = rows.groupBy("customer_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count(amount).alias("n_amounts"),
+            F.avg(amount).alias("mean"),
+            (F.var_pop(amount) * F.count(amount)).alias("squares"),
+            F.min(amount).alias("min_amount"),
+            F.max(amount).alias("max_amount"),
+            F.min("date").alias("first_transaction"),
+            F.max("date").alias("last_transaction_date"),
+            F.count_if(is_premium("plan_type")).alias("n_premium"),
         )
+        summaries = self.table.read(commit - 1, only=rows)
+        for part in (arrived, new_plans.agg(F.count("*").alias("distinct_plans"))):
+            summaries = summaries.unionByName(part, allowMissingColumns=True)
+        self.table.upsert(_merge_summaries(summaries), commit)
 
-    def updates(self, changed: DataFrame) -> DataFrame:
-        changed = materialize(changed.where("plan IS NULL OR is_new"))
-        summaries = changed.where("plan IS NULL")
-        stored = self.table.read(narrow=having(summaries, "customer_id"))
-        plans = (
-            changed.select("customer_id", F.isnotnull("plan").cast("int").alias("distinct_plans"))
-            .unionByName(stored.select("customer_id", "distinct_plans"))
-            .groupBy("customer_id")
-            .agg(F.sum("distinct_plans").cast("int").alias("distinct_plans"))
+    def result(self) -> DataFrame:
+        deviation = F.expr("if(n_amounts > 1, sqrt(squares / (n_amounts - 1)), 0)")
+        return self.table.read().select(
+            "customer_id",
+            "n_rows",
+            "n_amounts",
+            denoise("mean").alias("avg_amount"),
+            denoise(deviation).alias("std_amount"),
+            denoise("min_amount").alias("min_amount"),
+            denoise("max_amount").alias("max_amount"),
+            "first_transaction",
+            "last_transaction_date",
+            F.col("distinct_plans").cast("int"),
+            F.expr("n_premium / n_rows AS premium_ratio"),
         )
-        return summaries.join(plans, "customer_id")
 
 
 class WarningSigns(StreamJob):
@@ -90,8 +98,7 @@ class WarningSigns(StreamJob):
         self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_SETTINGS
     ):
         super().__init__(folder)
-        nothing = small_table(spark, _SIGNS_SCHEMA)
-        self.table = KeyedTable(f"{folder}/signs", ["customer_id"], nothing)
+        self.table = KeyedTable(spark, f"{folder}/signs", _SIGNS_SCHEMA, ["customer_id"])
         self._settings = settings
 
     def apply(self, batch: DataFrame, commit: int) -> None:
@@ -102,7 +109,7 @@ class WarningSigns(StreamJob):
             "row_id",
             "stack(2, transaction_amount, NULL, NULL, plan_type) AS (amount, plan)",
         )
-        stored = self.table.read(commit - 1, having(rows, "customer_id"))
+        stored = self.table.read(commit - 1, only=rows)
         events = arrived.unionByName(stored.select("customer_id", F.inline("recent")))
 
         # Events without a value are a kind of their own, so a customer with no others still shows.
@@ -154,8 +161,8 @@ class ActivitySpells(StreamJob):
         self, spark: SparkSession, folder: str, quiet_days: int = DEFAULT_SETTINGS.risk_days
     ):
         super().__init__(folder)
-        nothing = small_table(spark, _SPELLS_SCHEMA)
-        self.table = KeyedTable(f"{folder}/spells", ["customer_id", "spell_start"], nothing)
+        keys = ["customer_id", "spell_start"]
+        self.table = KeyedTable(spark, f"{folder}/spells", _SPELLS_SCHEMA, keys)
         self._quiet_days = quiet_days
 
     def apply(self, batch: DataFrame, commit: int) -> None:
@@ -173,7 +180,7 @@ class ActivitySpells(StreamJob):
             )
             .drop("stretch")
         )
-        nearby = materialize(self.table.read(commit - 1, partial(self._within_reach, batch)))
+        nearby = materialize(self._within_reach(batch, self.table.read(commit - 1, only=batch)))
         self.table.upsert(self._join_pieces(pieces.unionByName(nearby)), commit, removed=nearby)
 
     def result(self) -> DataFrame:
@@ -212,3 +219,21 @@ class ActivitySpells(StreamJob):
                 F.sum("total_amount").alias("total_amount"),
             )
         )
+
+
+def _merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per customer, from rows of which at most two describe amounts.
+
+    ``squares`` sums the squared deviations from the mean. Two such sums are joined by the distance
+    between their means, which loses no precision to cancellation.
+    """
+    n = F.col("n_amounts")
+    between = (F.max("mean") - F.min("mean")) ** 2 * F.min(n) * F.try_divide(F.max(n), F.sum(n))
+    counts = ("n_rows", "n_amounts", "distinct_plans", "n_premium")
+    return summaries.groupBy("customer_id").agg(
+        *[sum_or_zero(name).alias(name) for name in counts],
+        F.try_divide(F.sum(n * F.col("mean")), F.sum(n)).alias("mean"),
+        (F.sum("squares") + between).alias("squares"),
+        *[F.min(name).alias(name) for name in ("min_amount", "first_transaction")],
+        *[F.max(name).alias(name) for name in ("max_amount", "last_transaction_date")],
+    )

@@ -9,19 +9,21 @@ from holdfast.functions.tiers import plan_group
 from holdfast.ml.classifiers import ChurnModel
 from holdfast.operators.features import latest_features
 from holdfast.operators.ledger import Ledger
-from holdfast.operators.lookup import having
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import KeyedTable
-from holdfast.sources.tables import DATA_COLUMNS, small_table
+from holdfast.sources.tables import DATA_COLUMNS
 from holdfast.streaming.job import StreamJob
 
 _SCORES_SCHEMA = (
     "customer_id string, row_id bigint, total_transactions bigint, "
     "probability double, prediction int"
 )
-# Adding amounts and taking them back leaves more rounding residue than one sum does.
-_RETRACTION_NOISE = 1e-6
+_CELL = ["month", "plan_group", "exponent"]
+_TOTALS_SCHEMA = (
+    "month date, plan_group string, exponent bigint, n_rows bigint, units decimal(38, 0)"
+)
+_SMALLEST_REVENUE = 1e-6
 
 
 class FeedMerge(StreamJob):
@@ -39,12 +41,18 @@ class FeedMerge(StreamJob):
 
 
 class MonthlyTotals(FeedMerge):
-    """Keeps rows and revenue per month and plan group, taking back what a correction replaces."""
+    """Keeps rows and revenue per month and plan group, taking back what a correction replaces.
+
+    Subtracting doubles would let a corrected typo spoil a month for good. So each amount is stored
+    as a whole number of units of a power of two, and those numbers are summed exactly.
+    """
 
     def __init__(self, folder: str, opening: DataFrame):
         super().__init__(folder, opening)
-        opening_totals = _add_up(_contributions(opening, +1))
-        self.totals = KeyedTable(f"{folder}/totals", ["month", "plan_group"], opening_totals)
+        self.totals = KeyedTable(
+            opening.sparkSession, f"{folder}/totals", _TOTALS_SCHEMA, _CELL, buckets=1
+        )
+        self.totals.overwrite(_add_up(_contributions(self.ledger.rows(up_to=0), +1)), commit=0)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         super().apply(batch, commit)
@@ -57,7 +65,13 @@ class MonthlyTotals(FeedMerge):
         self.totals.overwrite(_add_up(entries), commit)
 
     def result(self) -> DataFrame:
-        return self.totals.read().withColumn("revenue", denoise("revenue", _RETRACTION_NOISE))
+        revenue = sum_or_zero(F.expr("double(units) * pow(2, exponent)"))
+        months = self.totals.read().groupBy("month", "plan_group")
+        return months.agg(
+            F.sum("n_rows").alias("n_rows"),
+            sum_or_zero(F.when(F.isnotnull("exponent"), F.col("n_rows"))).alias("n_amounts"),
+            denoise(revenue, _SMALLEST_REVENUE).alias("revenue"),
+        )
 
 
 class Rescoring(FeedMerge):
@@ -71,8 +85,8 @@ class Rescoring(FeedMerge):
         settings: FeatureSettings = DEFAULT_SETTINGS,
     ):
         super().__init__(folder, opening)
-        nothing = small_table(opening.sparkSession, _SCORES_SCHEMA)
-        self.scores = KeyedTable(f"{folder}/scores", ["customer_id"], nothing)
+        spark = opening.sparkSession
+        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES_SCHEMA, ["customer_id"])
         self._model = model
         self._settings = settings
 
@@ -80,7 +94,7 @@ class Rescoring(FeedMerge):
         super().apply(batch, commit)
         # A scored customer also changes when a correction moves one of their rows to someone else.
         former_owners = self.ledger.changes(commit).select("replaced.customer_id")
-        losing = self.scores.read(commit - 1, having(former_owners, "customer_id"))
+        losing = self.scores.read(commit - 1, only=former_owners)
         named = batch.select("customer_id").dropna()
         touched = materialize(named.union(losing.select("customer_id")).distinct())
 
@@ -94,20 +108,19 @@ class Rescoring(FeedMerge):
 def _contributions(activity: DataFrame, sign: int) -> DataFrame:
     """What each dated row adds to the totals, or with a negative sign takes from them."""
     amount = finite("transaction_amount")
+    # Amounts within a factor of 256 share a unit, which is finer than their last binary digit.
+    magnitude = F.floor(F.coalesce(F.log2(F.abs(amount)), F.lit(0)) / 8) * 8
+    exponent = F.when(amount.isNotNull(), F.greatest(magnitude - 53, F.lit(-1074)))
+    units = (amount / F.pow(2, exponent)).cast("long") * sign
     return activity.where("date IS NOT NULL").select(
         month_start("date").alias("month"),
         plan_group("plan_type").alias("plan_group"),
+        exponent.alias("exponent"),
         F.lit(sign).alias("n_rows"),
-        F.when(amount.isNotNull(), sign).alias("n_amounts"),
-        (amount * sign).alias("revenue"),
+        units.cast("decimal(38, 0)").alias("units"),
     )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    n_amounts = sum_or_zero("n_amounts")
-    totals = entries.groupBy("month", "plan_group").agg(
-        F.sum("n_rows").alias("n_rows"),
-        n_amounts.alias("n_amounts"),
-        F.when(n_amounts > 0, F.sum("revenue")).otherwise(0.0).alias("revenue"),
-    )
+    totals = entries.groupBy(_CELL).agg(*[F.sum(name).alias(name) for name in ("n_rows", "units")])
     return totals.where("n_rows > 0")

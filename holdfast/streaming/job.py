@@ -1,18 +1,16 @@
 """What the streaming jobs share: their folder, their checkpoint, and numbered idempotent writes.
 
-None of them sets a watermark. A booking can be corrected months later, so no row is too late.
+A booking can be corrected months later, so no row is too late and no state may ever expire. The jobs
+therefore keep none in Spark's state store. They merge each batch into stored tables instead.
 """
 
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources.scratch import short_lived
-from holdfast.sources.stored import KeyedTable
-from holdfast.sources.tables import small_table
 
 
 class StreamJob(ABC):
@@ -23,15 +21,9 @@ class StreamJob(ABC):
     completes exactly the writes that are missing.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: str):
         self.folder = folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs as a streaming plan."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, commit: int) -> None:
         """Write one batch. Calling it again with the same commit changes nothing."""
@@ -42,12 +34,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger, batches follow each other at once."""
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-        )
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.foreachBatch(self._on_batch)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -58,43 +46,3 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived(batch.sparkSession):
             self.apply(batch, batch_id + 1)
-
-
-def stamped(stream: DataFrame) -> DataFrame:
-    """Mark rows with the logged start of their batch, which stays the same if it is repeated."""
-    return stream.withColumn("_batch", F.current_timestamp())
-
-
-def is_new_group() -> Column:
-    """Aggregate over a :func:`stamped` stream: whether an updated group was never seen before.
-
-    A streaming ``dropDuplicates`` tells the same, but sends all copies of a row to one task. An
-    aggregation combines them first. This relies on no two batches starting in the same millisecond.
-    """
-    return F.min("_batch") == F.max("_batch")
-
-
-class AggregationJob(StreamJob):
-    """A streaming aggregation whose changed groups are published to a table after each batch."""
-
-    output_mode = "update"
-    keys: tuple[str, ...]
-    schema: str
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.table = KeyedTable(f"{folder}/state", self.keys, small_table(spark, self.schema))
-
-    @abstractmethod
-    def updates(self, changed: DataFrame) -> DataFrame:
-        """The rows to upsert for the groups that a batch changed, which may be read only once."""
-
-    def apply(self, batch: DataFrame, commit: int) -> None:
-        if self.table.is_repeat(commit):
-            # Already published, but Spark only advances its own state if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(self.updates(batch), commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

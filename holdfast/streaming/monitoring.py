@@ -1,35 +1,43 @@
 """Watching how deployed models do as their outcomes become known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import week_start
 from holdfast.functions.measures import OUTCOMES
 from holdfast.operators.metrics import confusion_counts, with_headlines
-from holdfast.operators.score_log import has_classes
-from holdfast.streaming.job import AggregationJob, is_new_group, stamped
+from holdfast.operators.score_log import class_entries
+from holdfast.sources.stored import KeyedTable
+from holdfast.streaming.job import StreamJob
 
+_KEYS = ["model_name", "week_start"]
+_ENTRY_SCHEMA = "score_id bigint, model_name string, week_start date, label double, prediction double"
+_METRICS_SCHEMA = (
+    "model_name string, week_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "accuracy double, f1 double"
+)
 
-class WeeklyMetrics(AggregationJob):
+
+class WeeklyMetrics(StreamJob):
     """Keeps each model's weekly confusion counts, accuracy and F1 from a stream of logged scores.
 
-    A repeat of an entry may come at any distance, so every entry seen stays in Spark's state store;
-    use the RocksDB store for a long log.
+    A repeat of an entry may come at any distance, so every entry that was counted is stored by id.
     """
 
-    keys = ("model_name", "week_start")
-    schema = (
-        "model_name string, week_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
-        "accuracy double, f1 double"
-    )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        entries = stamped(stream).where(has_classes() & F.isnotnull("scored_at"))
-        week = week_start("scored_at").alias("week_start")
-        copies = entries.groupBy("score_id", "model_name", week, "label", "prediction")
-        return copies.agg(is_new_group().alias("is_new"))
-
-    def updates(self, changed: DataFrame) -> DataFrame:
-        added = confusion_counts(changed.where("is_new"), self.keys)
-        counts = self.table.read().select(added.columns).unionByName(added).groupBy(*self.keys)
-        return with_headlines(counts.agg(*[F.sum(name).alias(name) for name in OUTCOMES]))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self.counted = KeyedTable(spark, f"{folder}/counted", _ENTRY_SCHEMA, ["score_id"])
+        self.table = KeyedTable(spark, f"{folder}/metrics", _METRICS_SCHEMA, _KEYS, buckets=1)
+
+    def apply(self, batch: DataFrame, commit: int) -> None:
+        weekly = batch.withColumn("week_start", week_start("scored_at")).dropna(subset="week_start")
+        seen = self.counted.read(commit - 1, only=batch)
+        self.counted.upsert(class_entries(weekly, "week_start").join(seen, "score_id", "anti"), commit)
+
+        added = confusion_counts(self.counted.changes(commit), _KEYS)
+        counts = self.table.read(commit - 1).select(added.columns).unionByName(added)
+        totals = counts.groupBy(_KEYS).agg(*[F.sum(name).alias(name) for name in OUTCOMES])
+        self.table.overwrite(with_headlines(totals), commit)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from holdfast.sources.files import exists
 from holdfast.sources.scratch import CHECKPOINT_DIR_KEY, materialize, shared_root, short_lived
 from holdfast.sources.stored import AppendTable, KeyedTable
 from holdfast.sources.tables import small_table
-from tests.support import configured
+from tests.support import configured, physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -17,23 +18,39 @@ def rows(spark):
     return lambda *values: small_table(spark, SCHEMA, values)
 
 
+@pytest.fixture
+def keyed(spark, rows, tmp_path):
+    def starting_with(*values):
+        table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"])
+        if values:
+            table.overwrite(rows(*values), 0)
+        return table
+
+    return starting_with
+
+
+def folders_read(rows):
+    return {tuple(path.split("/")[-3:-1]) for path in rows.inputFiles()}
+
+
 def contents(table, **options):
     return sorted(map(tuple, table.read(**options).collect()))
 
 
-def test_commits_insert_replace_and_remove_rows(rows, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], rows(("a", 1), ("b", 1), ("c", 1)))
+def test_commits_insert_replace_and_remove_rows(rows, keyed):
+    table = keyed(("a", 1), ("b", 1), ("c", 1))
     table.upsert(rows(("a", 3), ("d", 1)), 1, removed=rows(("a", 0), ("b", 0)))
     table.upsert(rows(("d", 5), ("b", 7)), 2)
 
     assert contents(table) == [("a", 3), ("b", 7), ("c", 1), ("d", 5)]
     assert contents(table, up_to=1) == [("a", 3), ("c", 1), ("d", 1)]
-    assert contents(table, narrow=lambda found: found.where("value = 1")) == [("c", 1)]
+    assert contents(table, only=rows(("c", 0), ("d", 0), (None, 0))) == [("c", 1), ("d", 5)]
+    assert contents(table, up_to=1, only=rows(("b", 0))) == []
     assert sorted(map(tuple, table.changes(2).collect())) == [("b", 7), ("d", 5)]
 
 
-def test_repeating_a_finished_commit_does_nothing(rows, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], rows())
+def test_repeating_a_finished_commit_does_nothing(rows, keyed):
+    table = keyed()
     table.overwrite(rows(("a", 1)), 0)
     table.upsert(rows(("b", 1)), 1)
     table.overwrite(rows(("a", 2)), 0)
@@ -41,40 +58,58 @@ def test_repeating_a_finished_commit_does_nothing(rows, tmp_path):
     assert contents(table) == [("a", 1), ("b", 1)]
 
 
-def test_a_writer_that_starts_over_is_refused(spark, rows, tmp_path):
-    keyed = KeyedTable(str(tmp_path / "keyed"), ["key"], rows())
+def test_a_writer_that_starts_over_is_refused(spark, rows, keyed, tmp_path):
     appended = AppendTable(spark, str(tmp_path / "appended"), SCHEMA)
-    for write in (keyed.upsert, appended.append):
+    for write in (keyed().upsert, appended.append):
         write(rows(("a", 1)), 1)
         write(rows(("b", 1)), 2)
         with pytest.raises(ValueError, match="checkpoint"):
             write(rows(("c", 1)), 1)
 
 
-def test_commits_count_even_if_the_cluster_writes_no_success_markers(spark, rows, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], rows())
+def test_commits_count_even_if_the_cluster_writes_no_success_markers(spark, rows, keyed):
+    table = keyed()
     with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
         table.upsert(rows(("a", 1)), 1)
     assert contents(table) == [("a", 1)]
 
 
-def test_an_unfinished_commit_is_invisible_and_can_be_repeated(rows, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], rows(("a", 1)))
+def test_an_unfinished_commit_is_invisible_and_can_be_repeated(rows, keyed, tmp_path):
+    table = keyed(("a", 1))
     table.upsert(rows(("a", 2), ("b", 2)), 1)
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
-    assert (contents(table), table.next_commit()) == ([("a", 1)], 0)
+    next(tmp_path.glob("keyed/*-changes/_SUCCESS")).unlink()
+    assert (contents(table), table.next_commit()) == ([("a", 1)], 1)
     table.upsert(rows(("a", 3)), 1)
     assert contents(table) == [("a", 3)]
 
 
-def test_piled_up_changes_are_folded_into_a_full_copy(rows, tmp_path, monkeypatch):
+def test_a_lookup_reads_one_bucket_and_pushes_its_key_into_the_scan(rows, keyed):
+    table = keyed(*[(f"k{i}", i) for i in range(200)])
+    found = table.read(only=rows(("k7", 0)))
+    assert (len(folders_read(found)), len(folders_read(table.read()))) == (1, 8)
+    assert "EqualTo(key,k7)" in physical_plan(found)
+    assert found.collect() == [("k7", 7)]
+
+
+def test_only_the_bucket_with_piled_up_changes_is_merged(rows, keyed, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 3)
-    table = KeyedTable(str(tmp_path), ["key"], rows(("a", 0), ("z", 0)))
+    others = [(f"k{i:03d}", 0) for i in range(200)]
+    table = keyed(("a", 0), *others)
     for commit in range(1, 5):
-        table.upsert(rows(("a", commit), (f"k{commit}", 0)), commit, removed=rows(("k2", 0)))
-    assert contents(table) == [("a", 4), ("k1", 0), ("k3", 0), ("k4", 0), ("z", 0)]
-    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders == {"0000000003-full", "0000000004-changes"}
+        table.upsert(rows(("a", commit)), commit)
+    assert contents(table) == [("a", 4), *others]
+    assert contents(table, up_to=2) == [("a", 2), *others]
+    commits = Counter(commit for commit, _ in folders_read(table.read()))
+    assert commits == {"0000000000-full": 7, "0000000003-merged": 1, "0000000004-changes": 1}
+    expired = [path.split("/")[-2] for path in table.expired(keep_from=3)]
+    assert expired == ["0000000000-full", "0000000001-changes", "0000000002-changes"]
+
+
+def test_a_bucket_that_merges_to_nothing_stays_empty(rows, keyed, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 1)
+    table = keyed(("a", 0))
+    table.upsert(rows(), 1, removed=rows(("a", 0)))
+    assert (contents(table), table.read().inputFiles()) == ([], [])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -96,6 +96,48 @@ def test_a_correction_empties_its_old_month_and_an_older_version_is_ignored(spar
     assert (total.month.month, *total[1:]) == (2, "Other", 1, 1, 20.0)
 
 
+@pytest.mark.parametrize("typo", [1e12, 1e18, -1e300, 5e-324])
+def test_a_corrected_typo_leaves_no_trace_in_the_revenue(spark, tmp_path, typo):
+    def deliveries(*versions):
+        rows = [(n, datetime(2024, 3, n), 2, "A", may, None, amount, "x", 0) for n, amount in versions]
+        return small_table(spark, SCHEMAS["activity_feed"], rows)
+
+    may = datetime(2023, 5, 5)
+    booked = small_table(spark, SCHEMAS["activity"], [(1, "A", may, None, 19.99, "x", 0)])
+    job = MonthlyTotals(str(tmp_path), booked)
+    job.apply(deliveries((1, typo)), commit=1)
+    assert job.result().first().revenue == typo + 19.99
+    job.apply(deliveries((2, 10.0)), commit=2)
+    assert job.result().first()[2:] == (2, 2, 19.99 + 10.0)
+
+
+def test_one_customers_history_is_read_from_one_bucket(spark, small_tables, tmp_path, monkeypatch):
+    activity = read_table(spark, small_tables, "activity")
+    moved = activity.where("customer_id = 'C7'").first()
+    ledger = Ledger(str(tmp_path), activity)
+    delivery = (1, datetime(2024, 3, 1), moved.row_id, "newcomer", *moved[2:])
+    ledger.merge(small_table(spark, SCHEMAS["activity_feed"], [delivery]))
+
+    monkeypatch.setattr("holdfast.operators.ledger.materialize", lambda rows: rows)
+    history = ledger.histories_of(small_table(spark, "customer_id string", [("C7",)]), up_to=1)
+    assert len({path.split("/")[-2] for path in history.inputFiles()}) == 1
+    assert len(list(tmp_path.glob("by_customer/*-full/bucket=*"))) == 8
+    assert history.count() == activity.where("customer_id = 'C7'").count() - 1
+
+
+def test_an_entry_repeated_after_a_restart_counts_once_without_a_state_store(spark, tmp_path):
+    def deliver(*entries):
+        rows = [(i, "M", "A", datetime(2024, 1, 3), None, said, 1.0) for i, said in entries]
+        small_table(spark, SCHEMAS["score_log"], rows).write.parquet(landing, mode="append")
+        stream = spark.readStream.schema(SCHEMAS["score_log"]).parquet(landing)
+        return WeeklyMetrics(spark, str(tmp_path / "job")).catch_up(stream).first()[2:6]
+
+    landing = str(tmp_path / "landing")
+    assert deliver((1, 1.0), (1, 1.0)) == (1, 0, 0, 0)
+    assert deliver((1, 1.0), (2, 0.0)) == (1, 0, 1, 0)
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_a_replay_has_several_batches_whatever_the_number_of_files():
     assert {math.ceil(n / files_per_batch(n)) for n in range(3, 200)} == {3, 4}
 
