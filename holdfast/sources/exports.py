@@ -1,8 +1,9 @@
 """Reading the ledger's CSV exports: every file has a header and its own column order.
 
-A file whose first column is ``row_id`` supplies the ids of its rows. The lines of other files are
-numbered by position, in order of file path. One folder should not mix the two kinds. A record is
-one line: a line break inside a quoted field makes bad lines.
+A file's header is its first line that is not empty. Every later line is accounted for: it is
+accepted, rejected with a reason, or empty. A file with a ``row_id`` column supplies the ids of its
+rows. The lines of other files are numbered by position, in order of file path. One folder should not
+mix the two kinds. A record is one line: a line break inside a quoted field makes bad lines.
 """
 
 from dataclasses import dataclass
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.functions import csv_text
-from holdfast.operators.lookup import footprint, lookup
+from holdfast.operators.lookup import lookup
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import DATA_COLUMNS, DATA_SCHEMA
 
-ACCEPTED_SCHEMA = f"row_id bigint, file_name string, {DATA_SCHEMA}"
-REJECTED_SCHEMA = "row_id bigint, file_name string, reason string, line string"
+EMPTY_SCHEMA = "file_name string, line_no bigint"
+ACCEPTED_SCHEMA = f"row_id bigint, {EMPTY_SCHEMA}, {DATA_SCHEMA}"
+REJECTED_SCHEMA = f"row_id bigint, {EMPTY_SCHEMA}, reason string, line string"
 
-_ID_HEADER = "row_id,"
+_EMPTY = "empty"
+_ORIGIN = ("row_id", "file_name", "line_no")
 
 
 @dataclass(frozen=True)
@@ -29,10 +32,12 @@ class Dialect:
     Attributes:
         date_format: A Spark datetime pattern such as ``M/d/yyyy``, if dates are not ISO dates.
         line_sep: What ends a line, if not any of the usual line breaks.
+        own_ids: Whether a ``row_id`` column supplies ids. If not, it is ignored like any other.
     """
 
     date_format: str | None = None
     line_sep: str | None = None
+    own_ids: bool = True
 
 
 USUAL_DIALECT = Dialect()
@@ -48,50 +53,79 @@ def raw_lines(
     )
 
 
-def bind_fields(lines: DataFrame, first_row_id: int = 1) -> DataFrame:
-    """Bind the fields of each non-empty data line to the activity columns, by name, as text.
+def load_lines(
+    lines: DataFrame, dialect: Dialect = USUAL_DIALECT, first_row_id: int = 1
+) -> DataFrame:
+    """Parse and judge :func:`raw_lines`; see :func:`accepted`, :func:`rejected` and :func:`empty`.
 
-    ``reason`` is ``bad_header`` or ``bad_line`` where that fails, and null otherwise. Headers are
-    gathered in a first pass and joined to the lines, so a large file is still read by many tasks.
+    The result is written once. It feeds several outputs, and a filter on ``reason`` pushed into the
+    scan would parse each line many times over.
     """
-    layouts = materialize(_layouts(lines))
-    [(size, unnumbered)] = layouts.agg(
-        footprint(*layouts.columns), F.count_if(~F.col("has_ids"))
-    ).collect()
-    if unnumbered:
-        lines = _number(lines, first_row_id)
-    else:
-        lines = lines.withColumn("number", F.lit(None).cast("long"))
-
-    has_ids, line = F.col("has_ids"), F.col("line")
-    own_id = F.substring_index(line, ",", 1).try_cast("long")
-    after_id = F.substr(line, F.instr(line, ",") + 1)
-    is_header = F.when(has_ids, line == F.col("header")).otherwise(F.isnull("number"))
-    data = (
-        lookup(lines, layouts, "path", spread_by="block", table_bytes=size)
-        .where(~is_header)
-        .withColumn("row_id", F.when(has_ids, own_id).otherwise(F.col("number")))
-        .withColumn("line", F.when(has_ids & F.isnotnull("row_id"), after_id).otherwise(line))
-        .where(line != "")
-        .withColumn("fields", csv_text.split_fields(line))
-    )
+    return _number(_validate(_bind_fields(lines, dialect), dialect), first_row_id)
 
-    fits = F.size("fields").eqNullSafe(F.col("width")) & F.isnotnull("row_id")
-    reason = F.when(F.isnull("places"), "bad_header").when(~fits, "bad_line")
-    texts = [
-        csv_text.unquote(F.expr(f"get(fields, places[{i}])")).alias(name)
-        for i, name in enumerate(DATA_COLUMNS)
-    ]
-    bound = data.select("row_id", "file_name", "line", reason.alias("reason"), *texts)
-    return bound.withColumns({name: csv_text.null_if_missing(F.col(name)) for name in DATA_COLUMNS})
+
+def accepted(loaded: DataFrame) -> DataFrame:
+    """The typed activity rows, as ``ACCEPTED_SCHEMA``."""
+    return loaded.where("reason IS NULL").select(*_ORIGIN, *DATA_COLUMNS)
 
 
-def validate(bound: DataFrame, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
-    """Type the bound fields, and give a line that breaks rules the ``reason`` of the first one.
+def rejected(loaded: DataFrame) -> DataFrame:
+    """The lines that could not be loaded, less a leading id, as ``REJECTED_SCHEMA``."""
+    return loaded.where(F.col("reason") != _EMPTY).select(*_ORIGIN, "reason", "line")
 
-    The result is materialized: it feeds two outputs, and a filter on ``reason`` pushed into the
-    scan would parse each line many times over.
+
+def empty(loaded: DataFrame) -> DataFrame:
+    """The lines without any character, as ``EMPTY_SCHEMA``."""
+    return loaded.where(F.col("reason") == _EMPTY).select("file_name", "line_no")
+
+
+def scan_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
+    """The well-formed lines of the exports, with the activity columns as untrimmed text."""
+    bound = _bind_fields(raw_lines(spark.read, path, dialect), dialect)
+    return accepted(_number(bound, first_row_id=1))
+
+
+def read_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
+    """:func:`load_lines` of a file, or of all files below a folder."""
+    return load_lines(raw_lines(spark.read, path, dialect), dialect)
+
+
+def _bind_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Bind the fields of every line to the activity columns, by name, as text.
+
+    ``reason`` says where that fails, and is null otherwise. Headers are gathered in a first pass
+    and joined to the lines, so a large file is still read by many tasks.
     """
+    line, id_place = F.col("line"), F.col("id_place") if dialect.own_ids else F.lit(-1)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    split = lookup(placed, materialize(_layouts(placed)), "path", spread_by="place")
+    split = split.withColumn("fields", csv_text.split_fields(line))
+
+    # A leading id can be told even where the rest of the line is damaged.
+    id_text = F.when(id_place == 0, F.substring_index(line, ",", 1))
+    own_id = csv_text.unquote(id_text.otherwise(F.get("fields", id_place))).try_cast("long")
+    has_id = F.isnotnull("own_id")
+    fits = F.size("fields").eqNullSafe(F.col("width")) & (has_id | (id_place < 0))
+    reason = F.when(line == "", _EMPTY).when(F.isnull("places"), "bad_header").when(~fits, "bad_line")
+    after_id = F.when(has_id & (id_place == 0), F.substr(line, F.instr(line, ",") + 1))
+    bound = split.withColumn("own_id", own_id).select(
+        F.struct("path", "block").alias("split"),
+        "place",
+        "own_id",
+        (id_place >= 0).alias("has_ids"),
+        "file_name",
+        F.coalesce(after_id, line).alias("line"),
+        reason.alias("reason"),
+        *[
+            csv_text.unquote(F.expr(f"get(fields, places[{i}])")).alias(name)
+            for i, name in enumerate(DATA_COLUMNS)
+        ],
+    )
+    return bound.withColumns({name: csv_text.null_if_missing(F.col(name)) for name in DATA_COLUMNS})
+
+
+def _validate(bound: DataFrame, dialect: Dialect) -> DataFrame:
+    """Type the bound fields, and give a line that breaks rules the ``reason`` of the first one."""
     typed = {
         "date": csv_text.parse_timestamp(F.col("date"), dialect.date_format),
         "issuing_date": csv_text.parse_timestamp(F.col("issuing_date"), dialect.date_format),
@@ -109,60 +143,34 @@ def validate(bound: DataFrame, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
         .when(is_bad("transaction_amount"), "bad_amount")
         .when(is_bad("churn"), "bad_label")
     )
-    judged = parsed.withColumn("reason", F.coalesce("reason", broken_rule)).select(
-        "row_id",
-        "file_name",
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-        *[F.col(f"_{name}" if name in typed else name).alias(name) for name in DATA_COLUMNS],
-    )
-    return materialize(judged)
-
-
-def accepted(validated: DataFrame) -> DataFrame:
-    """The typed activity rows, as ``ACCEPTED_SCHEMA``."""
-    return validated.where("reason IS NULL").select("row_id", "file_name", *DATA_COLUMNS)
-
-
-def rejected(validated: DataFrame) -> DataFrame:
-    """The unchanged lines that could not be loaded, as ``REJECTED_SCHEMA``."""
-    return validated.where("reason IS NOT NULL").select("row_id", "file_name", "reason", "line")
+    judged = parsed.withColumn("reason", F.coalesce("reason", broken_rule))
+    return judged.withColumns({name: F.col(f"_{name}") for name in typed}).select(bound.columns)
 
 
-def scan_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
-    """The well-formed lines of the exports, with the activity columns as untrimmed text."""
-    return accepted(bind_fields(raw_lines(spark.read, path, dialect)))
-
-
-def read_exports(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
-    """Read and :func:`validate` the exports; see :func:`accepted` and :func:`rejected`."""
-    return validate(bind_fields(raw_lines(spark.read, path, dialect)), dialect)
-
-
-def _layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its header, its field count, and where each activity column stands."""
-    # Lines that cannot be a usable header fall into one group per file, which keeps this a small
+def _layouts(placed: DataFrame) -> DataFrame:
+    """One row per file that has a header: its field count, and where each known column stands."""
+    # Lines that cannot be a usable header fall into one group per block, which keeps this a small
     # hash aggregation instead of a sort of every line.
-    line, header = F.col("line"), F.col("header")
-    candidate = F.when(line.startswith(_ID_HEADER) | line.contains(DATA_COLUMNS[0]), line)
+    line = F.col("line")
+    candidate = F.when(line.contains("row_id") | line.contains(DATA_COLUMNS[0]), line)
     headers = (
-        lines.where("block = 0")
-        .select("path", candidate.alias("header"), F.monotonically_increasing_id().alias("place"))
-        .groupBy("path", "header")
+        placed.where(line != "")
+        .groupBy("path", "block", candidate.alias("header"))
         .agg(F.min("place").alias("place"))
         .groupBy("path")
-        .agg(F.min_by("header", "place").alias("header"))
+        .agg(F.min_by("header", F.struct("block", "place")).alias("header"))
     )
 
-    own_columns = csv_text.split_fields(F.regexp_replace(header, rf"\A{_ID_HEADER}", ""))
-    named = headers.withColumn("names", F.transform(own_columns, csv_text.unquote))
+    names = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote)
     found = F.sort_array(F.filter("names", lambda name: name.isin(*DATA_COLUMNS)))
     places = F.array(*[F.array_position("names", name) - 1 for name in DATA_COLUMNS])
-    return named.select(
+    id_place = F.when(F.col("header").startswith("row_id,"), 0).otherwise(
+        F.coalesce(F.array_position("names", "row_id") - 1, F.lit(-1))
+    )
+    return headers.withColumn("names", names).select(
         "path",
-        "header",
         _export_name(F.col("path")).alias("file_name"),
-        header.startswith(_ID_HEADER).eqNullSafe(True).alias("has_ids"),
+        id_place.cast("int").alias("id_place"),
         F.size("names").alias("width"),
         F.when(found == F.lit(sorted(DATA_COLUMNS)), places.cast("array<int>")).alias("places"),
     )
@@ -174,21 +182,32 @@ def _export_name(uri: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _number(lines: DataFrame, first_row_id: int) -> DataFrame:
-    """Add the ``number`` of each line across all files, null for headers, without a shuffle.
+def _number(judged: DataFrame, first_row_id: int) -> DataFrame:
+    """Keep the lines after each header, with their ``line_no`` and ``row_id``, without a shuffle.
 
     Read order is pinned in a table first, since a second scan may split the files differently.
-    The window holds one row per input split, a list that Spark plans on one machine anyway.
+    The windows hold one row per input split, a list that Spark plans on one machine anyway.
     """
-    pinned = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    placed = pinned.withColumn("split", F.struct("path", "block"))
-    headers = (F.col("split.block") == 0).cast("int")
-    splits = placed.groupBy("split").agg(
-        (F.min("place") + headers).alias("first_place"), (F.count("*") - headers).alias("n")
+    pinned = materialize(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    is_filled = ~F.col("reason").eqNullSafe(_EMPTY)
+    in_file = Window.partitionBy("split.path")
+    splits = (
+        pinned.groupBy("split")
+        .agg(
+            F.count("*").alias("n"),
+            F.max("place").alias("last_place"),
+            F.min(F.when(is_filled, F.col("place"))).alias("first_filled"),
+        )
+        .withColumn("last_no", F.sum("n").over(in_file.orderBy("split.block")))
+        .withColumn("header_no", F.min(F.expr("last_no - last_place + first_filled")).over(in_file))
+        .withColumn("n_data", F.expr("if(last_no > header_no, least(n, last_no - header_no), 0)"))
+        .withColumn("last_id", first_row_id - 1 + F.sum("n_data").over(Window.orderBy("split")))
+        .select("split", "last_place", "last_no", "header_no", "last_id")
+    )
+    numbered = lookup(pinned, materialize(splits), "split", spread_by="place").withColumns(
+        {
+            "line_no": F.expr("last_no - last_place + place"),
+            "row_id": F.expr("if(has_ids, own_id, last_id - last_place + place)"),
+        }
     )
-    earlier = F.sum("n").over(Window.orderBy("split")) - F.col("n")
-    offsets = materialize(splits.select("split", "first_place", earlier.alias("earlier")))
-    within = F.col("place") - F.col("first_place")
-    number = F.when(within >= 0, first_row_id + F.col("earlier") + within)
-    joined = lookup(placed, offsets, "split", spread_by="place")
-    return joined.select(*lines.columns, number.alias("number"))
+    return numbered.where("line_no > header_no").select(*_ORIGIN, "reason", "line", *DATA_COLUMNS)

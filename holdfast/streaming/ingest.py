@@ -8,6 +8,7 @@ from holdfast.functions.numeric import denoise, sum_or_zero
 from holdfast.sources import exports
 from holdfast.sources.exports import USUAL_DIALECT, Dialect
 from holdfast.sources.stored import AppendTable
+from holdfast.sources.tables import DATA_COLUMNS
 from holdfast.streaming.job import StreamJob
 
 # Lines without ids of their own are numbered within a range set aside for their batch.
@@ -28,7 +29,7 @@ def export_stream(
 
 
 class ExportLoader(StreamJob):
-    """Appends the lines of an :func:`export_stream` to ``activity`` or to ``quarantine``.
+    """Appends the lines of an :func:`export_stream` to ``activity``, ``quarantine`` or ``empty``.
 
     The checkpoint remembers the files that were read, so loading a folder again adds only its new
     files. That makes :meth:`catch_up` the way to run a scheduled batch load as well.
@@ -39,21 +40,34 @@ class ExportLoader(StreamJob):
         self._dialect = dialect
         self.activity = AppendTable(spark, f"{folder}/activity", exports.ACCEPTED_SCHEMA)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", exports.REJECTED_SCHEMA)
+        self.empty = AppendTable(spark, f"{folder}/empty", exports.EMPTY_SCHEMA)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         first_row_id = (commit - 1) * _IDS_PER_BATCH + 1
-        lines = exports.validate(exports.bind_fields(batch, first_row_id), self._dialect)
+        lines = exports.load_lines(batch, self._dialect, first_row_id)
         concurrently(
             batch.sparkSession,
             [
                 lambda: self.activity.append(exports.accepted(lines), commit),
                 lambda: self.quarantine.append(exports.rejected(lines), commit),
+                lambda: self.empty.append(exports.empty(lines), commit),
             ],
         )
 
     def result(self) -> DataFrame:
         return load_report(self.activity.read(), self.quarantine.read())
 
+    def reconciliation(self) -> DataFrame:
+        """Every line after a header: its ``status``, and its typed values if it was accepted."""
+        lines = self.activity.read().withColumn("status", F.lit("accepted"))
+        for others in (
+            self.quarantine.read().withColumnRenamed("reason", "status"),
+            self.empty.read().withColumn("status", F.lit("empty")),
+        ):
+            lines = lines.unionByName(others, allowMissingColumns=True)
+        source_file = F.col("file_name").alias("source_file")
+        return lines.select(source_file, "line_no", "status", *DATA_COLUMNS)
+
 
 def load_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per file, its accepted and rejected lines, and the total and dates of the accepted."""

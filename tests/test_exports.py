@@ -3,6 +3,7 @@
 import csv
 import gzip
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from holdfast.functions.csv_text import MISSING_TOKENS
 from holdfast.sources import exports
 from holdfast.sources.datasets import read_csv, write_csv
 from holdfast.sources.stored import AppendTable
-from holdfast.sources.tables import small_table
+from holdfast.sources.tables import DATA_COLUMNS, small_table
 from holdfast.streaming.ingest import ExportLoader, export_stream
 from tests.support import as_if_huge, configured, failing_once
 
@@ -37,15 +38,15 @@ def test_fields_bind_by_name_in_each_file(spark, inbox):
 
     rows = exports.accepted(exports.read_exports(spark, str(inbox))).orderBy("row_id").collect()
     assert [tuple(row) for row in rows] == [
-        (1, "a b+c.csv", "C1", datetime(2023, 1, 31), datetime(2022, 1, 1), 19.5, "Basic", 0),
-        (3, "d.csv.gz", " Ç2 ", datetime(2023, 2, 1, 10), None, -5.0, 'Family, "Plus"', 1),
+        (1, "a b+c.csv", 2, "C1", datetime(2023, 1, 31), datetime(2022, 1, 1), 19.5, "Basic", 0),
+        (3, "d.csv.gz", 2, " Ç2 ", datetime(2023, 2, 1, 10), None, -5.0, 'Family, "Plus"', 1),
     ]
 
 
 def test_missing_tokens_are_null_whether_quoted_or_not(spark, inbox):
     lines = [f'C1,{token},"{token}",{token},{token},{token}' for token in MISSING_TOKENS]
     land(inbox, "a.csv", HEADER, *lines, "C2,na,NONE, NA,Null,-")
-    scanned = exports.scan_exports(spark, str(inbox)).drop("row_id", "file_name").distinct()
+    scanned = exports.scan_exports(spark, str(inbox)).select(*DATA_COLUMNS).distinct()
     assert sorted(map(tuple, scanned.collect())) == [
         ("C1", None, None, None, None, None),
         ("C2", "na", "NONE", " NA", "Null", "-"),
@@ -91,6 +92,35 @@ def test_a_leading_row_id_column_supplies_the_ids(spark, inbox):
     assert rejected == {(-3, "cut"), (None, f"x,{GOOD}")}
 
 
+def test_a_row_id_column_may_stand_anywhere(spark, inbox):
+    land(inbox, "a.csv", f"{HEADER},row_id", f"{GOOD},70", f"{GOOD},x")
+    lines = exports.read_exports(spark, str(inbox))
+    assert [row.row_id for row in exports.accepted(lines).collect()] == [70]
+    assert [row.reason for row in exports.rejected(lines).collect()] == ["bad_line"]
+
+
+@pytest.mark.parametrize(("name", "value"), [("", ""), ("row_id,", "5,")], ids=["plain", "ids"])
+def test_every_line_after_the_header_is_accounted_for(spark, inbox, tmp_path, name, value):
+    land(inbox, "a.csv", "", "", name + HEADER, value + GOOD, name + HEADER, "", "2,")
+    land(inbox, "blank.csv", "", "")
+    loader = ExportLoader(spark, str(tmp_path / "store"))
+    loader.catch_up(export_stream(spark, str(inbox)))
+    assert sorted(row[:4] for row in loader.reconciliation().collect()) == [
+        ("a.csv", 4, "accepted", "C1"),
+        ("a.csv", 5, "bad_line" if name else "bad_date", None),
+        ("a.csv", 6, "empty", None),
+        ("a.csv", 7, "bad_line", None),
+    ]
+
+
+def test_the_lines_are_written_once_and_without_the_text_of_good_ones(spark, inbox):
+    land(inbox, "a.csv", HEADER, *[GOOD] * 9)
+    with patch.object(exports, "materialize", wraps=exports.materialize) as writes:
+        exports.read_exports(spark, str(inbox))
+    [lines] = [call.args[0] for call in writes.call_args_list if call.args[0].count() > 1]
+    assert [row.line for row in lines.collect()] == [HEADER, *[None] * 9]
+
+
 @pytest.mark.parametrize("settings", [{}, as_if_huge(4)], ids=["broadcast", "shuffled"])
 def test_a_file_read_by_many_tasks_is_numbered_in_line_order(spark, inbox, settings):
     land(inbox, "a.csv", HEADER, *[f"C1,,,{i},Basic,0" for i in range(1, 1501)])
