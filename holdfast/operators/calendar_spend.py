@@ -1,14 +1,14 @@
 """Moving averages of spend over elapsed time rather than over rows.
 
 A sliding frame re-adds its rows for every output row, which is quadratic for a busy customer. Here
-a span's total is the difference of two running totals instead. Whole units and fractions are
-totalled apart: the first are exact up to 2**53 and the second stay small, so a huge amount leaves
-no trace once it has dropped out of the span.
+time is cut into blocks as long as the span. A row's span is then the start of its own block and the
+end of the block before, so its total is a forward running sum plus a backward one. Nothing is ever
+subtracted, and a huge amount leaves no trace once it has dropped out of the span.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import MICROS_PER_DAY, epoch_micros
@@ -17,7 +17,7 @@ from holdfast.operators.history import dated
 from holdfast.operators.sequences import Sequences, running_sum
 from holdfast.operators.skew import heavy_keys
 
-_PARTS = ("n", "units", "fractions")
+_PARTS = ("n", "amount")
 
 
 def trailing_spend(activity: DataFrame, short_days: int = 90, long_days: int = 180) -> DataFrame:
@@ -26,14 +26,12 @@ def trailing_spend(activity: DataFrame, short_days: int = 90, long_days: int = 1
     A span leaves out its first instant and takes in all rows at its last. ``trend`` is the short
     mean minus the long one.
     """
-    amount = F.coalesce("transaction_amount", F.lit(0.0))
     rows = dated(activity).select(
         "row_id",
         "customer_id",
         epoch_micros("date").alias("at"),
         F.isnotnull("transaction_amount").cast("int").alias("n"),
-        F.rint(amount).alias("units"),
-        (amount - F.rint(amount)).alias("fractions"),
+        F.coalesce("transaction_amount", F.lit(0.0)).alias("amount"),
     )
 
     spans = (short_days, long_days)
@@ -46,7 +44,7 @@ def trailing_spend(activity: DataFrame, short_days: int = 90, long_days: int = 1
         busy = _totals_by_events(rows.join(F.broadcast(heavy), is_heavy, "left_semi"), spans)
         totals = ordinary.unionByName(busy)
 
-    short, long = (F.expr(f"try_divide(units_{d}d + fractions_{d}d, n_{d}d)") for d in spans)
+    short, long = (F.expr(f"try_divide(amount_{d}d, n_{d}d)") for d in spans)
     return totals.select(
         "row_id",
         "customer_id",
@@ -58,35 +56,52 @@ def trailing_spend(activity: DataFrame, short_days: int = 90, long_days: int = 1
     )
 
 
+def _block_and_offset(span: Column) -> tuple[Column, Column]:
+    """A row's block for a span of so many days, and how far into that block it lies."""
+    length = span * MICROS_PER_DAY
+    offset = F.pmod("at", length)
+    return F.round((F.col("at") - offset) / length).cast("long"), offset
+
+
 def _totals_by_frames(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """For histories that fit one task: two growing frames per span, and no copies of rows."""
-    timeline = Window.partitionBy("customer_id").orderBy("at")
-    until = {
-        d: timeline.rangeBetween(Window.unboundedPreceding, -d * MICROS_PER_DAY)
-        for d in (0, *spans)
-    }
-    totals = {
-        f"{part}_{d}d": F.sum(part).over(until[0]) - F.nvl(F.sum(part).over(until[d]), F.lit(0))
-        for d in spans
-        for part in _PARTS
-    }
-    return rows.withColumns(totals).select("row_id", "customer_id", *totals)
+    """For histories that fit one task: each row is lent to the next block, within one shuffle."""
+    rows, is_lent = rows.repartition("customer_id"), F.col("lent") == 1
+    for days in spans:
+        block, offset = _block_and_offset(F.lit(days))
+        rows = rows.withColumn("lent", F.explode(F.lit([0, 1])))
+        rows = rows.withColumns({"block": block + F.col("lent"), "offset": offset})
+        in_block = Window.partitionBy("customer_id", "block")
+        so_far = in_block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
+        later = in_block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+        totals = {
+            f"{part}_{days}d": F.sum(F.when(~is_lent, F.col(part))).over(so_far)
+            + F.nvl(F.sum(F.when(is_lent, F.col(part))).over(later), F.lit(0))
+            for part in _PARTS
+        }
+        rows = rows.withColumns(totals).where(~is_lent)
+    return rows.select("row_id", "customer_id", *[f"{p}_{d}d" for d in spans for p in _PARTS])
 
 
 def _totals_by_events(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """For histories that must be split: running sums over a timeline of events.
+    """For histories that must be split: running sums over each block, forwards and backwards.
 
-    Each row enters all spans at its own time (``age`` 0) and leaves each one when it is that old.
-    It reads the totals (null ``age``) after everything else that happens at its own time.
+    A row is in both sums of its own block. It reads the forward one there, and the backward one of
+    the block before, where it counts only what lies strictly later than itself.
     """
-    age = F.col("age")
-    events = rows.withColumn("age", F.explode(F.array(*map(F.lit, (None, 0, *spans)))))
-    happens_at = F.col("at") + F.nvl(age, F.lit(0)) * MICROS_PER_DAY
-    totals = {
-        f"{part}_{d}d": running_sum(F.when(age == 0, F.col(part)).when(age == d, -F.col(part)))
-        for d in spans
-        for part in _PARTS
-    }
-    timeline = Sequences.of(events, ["customer_id"], [happens_at, age.isNull(), "row_id"])
-    readings = timeline.aggregate(running=totals).rows().where(age.isNull())
-    return readings.select("row_id", "customer_id", *totals)
+    block, offset = _block_and_offset(F.col("span"))
+    backward, reads = F.col("backward"), F.col("reads")
+    events = rows
+    for name, values in (("span", list(spans)), ("backward", [0, 1]), ("reads", [0, 1])):
+        events = events.withColumn(name, F.explode(F.lit(values)))
+    events = events.withColumn("block", block - backward * reads)
+    order = [offset * (1 - 2 * backward), reads != backward, "row_id"]
+    sums = {f"sum_{part}": running_sum(F.when(reads == 0, F.col(part))) for part in _PARTS}
+    timelines = Sequences.of(events, ["customer_id", "span", "block", "backward"], order)
+    readings = timelines.aggregate(running=sums).rows().where(reads == 1)
+    return readings.groupBy("row_id", "customer_id").agg(
+        *[
+            F.sum(F.when(F.col("span") == days, F.col(f"sum_{part}"))).alias(f"{part}_{days}d")
+            for days in spans
+            for part in _PARTS
+        ]
+    )

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import SEED
 from holdfast.functions.numeric import as_column
-from holdfast.operators.skew import SAMPLES_PER_SEGMENT, Skew, freeze, measure_skew
+from holdfast.operators.skew import SAMPLES_PER_SEGMENT, Skew, freeze, sizing_rate, skew_in_sample
+from holdfast.sources.scratch import materialize
 
 # Null for the rows of keys that are not split.
 _SEGMENT = "_segment"
@@ -92,7 +93,10 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], lookback: int = 0
     ) -> Self:
-        """Lay rows out for window functions. Runs one narrow scan, or two if a key is heavy.
+        """Lay rows out for window functions.
+
+        One narrow scan draws a sample, which both sizes the keys and places the cuts. If a key is
+        heavy, a second sets its rows aside, so that the helper tables need no scan of their own.
 
         Args:
             rows: The input. It is read more than once, so materialize one that is costly.
@@ -100,17 +104,30 @@ class Sequences:
             order: Ascending sort expressions, unique within a key.
             lookback: How many earlier rows an expression over :attr:`window` may look at.
         """
-        skew = measure_skew(rows, keys, max(SAMPLES_PER_SEGMENT, 8 * lookback))
         # Successive windows share one sort only if they order by the very same columns.
         computed = {f"{_ORDER}{i}": by for i, by in enumerate(order) if isinstance(by, Column)}
         names = [by if isinstance(by, str) else f"{_ORDER}{i}" for i, by in enumerate(order)]
         rows = rows.withColumns(computed)
-        if skew is None:
-            return cls(rows, tuple(keys), tuple(names))
         placed = rows.withColumn(_POSITION, F.struct(*names))
-        segments = freeze(_cut(placed, keys, skew, lookback))
-        heavy_input = rows.join(F.broadcast(segments.where("_number = 0")), _same_key(keys), "semi")
-        return cls(_assign(placed, keys, segments, skew), tuple(keys), tuple(names), heavy_input)
+
+        density = max(SAMPLES_PER_SEGMENT, 8 * lookback)
+        rate = sizing_rate(rows.sparkSession, density)
+        sample = placed.select(*keys, _POSITION).sample(rate, SEED).persist()
+        try:
+            skew = skew_in_sample(sample, keys, density)
+            if skew is None:
+                return cls(rows, tuple(keys), tuple(names))
+            thinned = sample.sample(skew.sample_rate / rate, SEED + 1)
+            segments = freeze(_cut(thinned, keys, skew, lookback))
+        finally:
+            sample.unpersist()
+
+        heavy_keys = F.broadcast(segments.where("_number = 0"))
+        heavy = placed.join(heavy_keys, _same_key(keys), "semi")
+        heavy = materialize(_assign(heavy, keys, segments, skew))
+        ordinary = rows.join(heavy_keys, _same_key(keys), "anti").withColumn(_BORROWED, F.lit(False))
+        frame = ordinary.unionByName(heavy, allowMissingColumns=True)
+        return cls(frame, tuple(keys), tuple(names), heavy.where(~F.col(_BORROWED)))
 
     @property
     def is_split(self) -> bool:
@@ -186,7 +203,7 @@ def _same_key(keys: Sequence[str]) -> list[Column]:
     return [F.col(key) == F.col(f"_of_{key}") for key in keys]
 
 
-def _cut(placed: DataFrame, keys: Sequence[str], skew: Skew, lookback: int) -> DataFrame:
+def _cut(sample: DataFrame, keys: Sequence[str], skew: Skew, lookback: int) -> DataFrame:
     """One row per segment of a heavy key, with the positions that bound it; null is an open end.
 
     Borrowing starts ``lookback`` sampled rows ahead of the segment. Sampled rows are real rows, so
@@ -194,7 +211,6 @@ def _cut(placed: DataFrame, keys: Sequence[str], skew: Skew, lookback: int) -> D
     """
     in_order = Window.partitionBy(*keys).orderBy(_POSITION)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sample = placed.select(*keys, _POSITION).sample(skew.sample_rate, SEED)
     numbered = sample.withColumns(
         {
             "_place": F.row_number().over(in_order) - 1,

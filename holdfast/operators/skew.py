@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import SEED
@@ -47,13 +47,23 @@ class Skew:
         return HEAVY_SEGMENTS * self.samples_per_segment
 
 
-def measure_skew(
-    rows: DataFrame, keys: Sequence[str], samples_per_segment: int = SAMPLES_PER_SEGMENT
-) -> Skew | None:
+def sizing_rate(spark: SparkSession, samples_per_segment: int = SAMPLES_PER_SEGMENT) -> float:
+    """The share of rows to sample before the table's size is known; never below ``sample_rate``."""
+    return min(1.0, samples_per_segment / min_segment_rows(spark))
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """Size up the keys in one pass over their columns; ``None`` if no key is heavy."""
-    smallest = min_segment_rows(rows.sparkSession)
-    rate = min(1.0, SAMPLES_PER_SEGMENT / smallest)
-    sizes = rows.select(*keys).sample(rate, SEED).groupBy(*keys).agg(F.count("*").alias("_size"))
+    return skew_in_sample(rows.select(*keys).sample(sizing_rate(rows.sparkSession), SEED), keys)
+
+
+def skew_in_sample(
+    sample: DataFrame, keys: Sequence[str], samples_per_segment: int = SAMPLES_PER_SEGMENT
+) -> Skew | None:
+    """:func:`measure_skew`, from a sample that was drawn at the :func:`sizing_rate`."""
+    smallest = min_segment_rows(sample.sparkSession)
+    rate = sizing_rate(sample.sparkSession, samples_per_segment)
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
     [(sampled, largest)] = sizes.agg(F.sum("_size"), F.max("_size")).collect()
     if sampled is None:
         return None
