@@ -20,29 +20,19 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant over those rows.
     """
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    firsts, seconds = (F.lit(list(side)) for side in zip(*pairs))
-    values, pair = F.col("values"), F.col("pair")
-    points = (
-        rows.select(F.array(*[F.col(name).cast("double") for name in names]).alias("values"))
-        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
-        .select("pair", values[firsts[pair]].alias("a"), values[seconds[pair]].alias("b"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-    )
-    spread_a, spread_b = F.stddev_pop("a"), F.stddev_pop("b")
-    pearson = F.try_divide(F.covar_pop("a", "b"), spread_a * spread_b)
-    bounded = denoise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
-    measured = points.groupBy("pair").agg(
-        F.count("*").alias("n_rows"),
-        F.when(F.least(spread_a, spread_b) >= NOISE, bounded).alias("correlation"),
-    )
-    named = small_table(
-        rows.sparkSession,
-        "pair int, feature_a string, feature_b string",
-        [(i, names[a], names[b]) for i, (a, b) in enumerate(pairs)],
-    )
-    return named.join(measured, "pair", "left").drop("pair").fillna(0, subset="n_rows")
+    pairs = [
+        f"""struct(
+            '{a}' AS feature_a, '{b}' AS feature_b, regr_count({a}, {b}) AS n_rows,
+            regr_syy({a}, {b}) AS squares_a, regr_sxx({a}, {b}) AS squares_b,
+            regr_sxy({a}, {b}) AS products
+        )"""
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    moments = rows.agg(F.expr(f"array({', '.join(pairs)}) AS pairs")).select(F.inline("pairs"))
+    pearson = F.expr("greatest(-1, least(1, products / sqrt(squares_a) / sqrt(squares_b)))")
+    varies = F.expr("sqrt(try_divide(least(squares_a, squares_b), n_rows))") >= NOISE
+    correlation = F.when(varies, denoise(pearson)).alias("correlation")
+    return moments.select("feature_a", "feature_b", "n_rows", correlation)
 
 
 def population_stability(base: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.tiers import plan_group
 from holdfast.operators.history import dated, histories, owned
+from holdfast.operators.lookup import having
 from holdfast.operators.sequences import Sequences, running_count, running_max
 
 
@@ -54,7 +55,7 @@ def with_plan_group_at(events: DataFrame, activity: DataFrame, at: str, event_id
     """
     is_placed = F.col("customer_id").isNotNull() & F.col(at).isNotNull()
     plans = (
-        dated(activity)
+        having(events, "customer_id", spread_by="row_id")(dated(activity))
         .where("plan_type IS NOT NULL")
         .select(
             "customer_id",
