@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment, whole_days
 from holdfast.functions.numeric import denoise, ratio_or_zero, sum_or_zero
 from holdfast.functions.tiers import is_premium
+from holdfast.operators.features import BEHAVIOUR_INPUTS, model_features
 from holdfast.operators.history import dated, histories
 from holdfast.operators.latest import last_known, recent_amounts
 from holdfast.operators.sequences import Sequences, running_count, running_min, running_sum
 from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import small_table
 
 
 def as_known_then(activity: DataFrame) -> DataFrame:
@@ -118,3 +120,50 @@ def snapshots(activity: DataFrame, cutoffs: Sequence[date], recent: int = 3) ->
         whole_days("last_date", "midnight").alias("days_since_last_txn"),
         "last_plan",
     )
+
+
+def hindsight_changes(activity: DataFrame, cutoff: datetime, tolerance: float = 1e-7) -> DataFrame:
+    """For each model input, how many values from before the cutoff the later activity changes.
+
+    The features are derived with and without the rows dated from the cutoff on. Numbers count as
+    changed if they differ by more than ``tolerance`` times the largest of 1 and their sizes. The
+    shares of changed rows are given for customers who churned and who stayed.
+    """
+    is_early = F.col("date") < moment(cutoff)
+    known_then = activity.where(is_early | F.isnull("date"))
+    then, now = (
+        model_features(rows).select("row_id", F.struct("*").alias(name))
+        for name, rows in (("then", known_then), ("now", activity))
+    )
+    both = now.join(then, "row_id").join(activity.where(is_early), "row_id", "semi")
+
+    def has_changed(name: str) -> Column:
+        old, new = F.col("then")[name], F.col("now")[name]
+        if name == "plan_type":
+            return ~old.eqNullSafe(new)
+        differs = F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new), F.lit(1))
+        return F.coalesce(differs, old.isNull() != new.isNull())
+
+    def counts(is_counted: Column) -> Column:
+        kinds = {"n": F.lit(True), "churned": F.col("now.churn") == 1, "stayed": F.col("now.churn") == 0}
+        return F.struct(*[F.count_if(is_counted & kind).alias(name) for name, kind in kinds.items()])
+
+    customers = both.groupBy("now.customer_id").agg(
+        counts(F.lit(True)).alias("compared"),
+        F.array(*[counts(has_changed(name)) for name in BEHAVIOUR_INPUTS]).alias("changed"),
+    )
+    by_input = F.explode(F.map_from_arrays(F.lit(list(BEHAVIOUR_INPUTS)), "changed"))
+    totals = (
+        customers.select("compared", by_input.alias("feature", "changed"))
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(compared.n) AS n_rows"),
+            F.expr("sum(changed.n) AS n_changed"),
+            F.expr("count_if(changed.n > 0) AS customers_changed"),
+            F.expr("try_divide(sum(changed.churned), sum(compared.churned)) AS share_churned"),
+            F.expr("try_divide(sum(changed.stayed), sum(compared.stayed)) AS share_stayed"),
+        )
+    )
+    inputs = small_table(activity.sparkSession, "feature string", zip(BEHAVIOUR_INPUTS))
+    listed = inputs.join(totals, "feature", "left")
+    return listed.fillna(0, subset=["n_rows", "n_changed", "customers_changed"])

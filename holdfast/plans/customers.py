@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import lifecycle, plan_moves, quality
+from holdfast.operators.survival import survival_curves
 from holdfast.sources.tables import read_table
 
 # The period that churn is measured over: 1 January through 28 February 2024.
@@ -53,6 +54,11 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lifecycle.retention_by_cohort(read_table(spark, sf_dir, "activity"))
 
 
+def tenure_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of customers still active after each month of tenure, per plan."""
+    return survival_curves(read_table(spark, sf_dir, "activity"))
+
+
 def churn_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Churn rates by current plan and spend level."""
     return lifecycle.segment_churn(read_table(spark, sf_dir, "activity"))

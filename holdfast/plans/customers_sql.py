@@ -1,6 +1,6 @@
 """The results of ``plans.customers``, stated in DuckDB SQL."""
 
-from holdfast.plans.common_sql import DATED, denoise, finite, plan_group
+from holdfast.plans.common_sql import DATED, denoise, finite, plan_group, whole_days
 from holdfast.plans.features_sql import features_of
 
 ACTIVITY_QUALITY_REPORT = f"""
@@ -142,3 +142,29 @@ SELECT c.month, c.plan_group, n_rows,
     count(DISTINCT customer_id) FILTER (g.month > c.month - INTERVAL 3 MONTH) AS active_3m,
     count(DISTINCT customer_id) FILTER (g.month > c.month - INTERVAL 6 MONTH) AS active_6m
 FROM cells c JOIN grouped g ON c.plan_group = g.plan_group AND g.month <= c.month GROUP BY ALL"""
+
+TENURE_SURVIVAL = f"""
+WITH {DATED},
+customers AS (
+    SELECT min(issuing_date) AS issued, min(date) AS first_date, max(date) AS last_date,
+        coalesce(last(churn ORDER BY date, row_id) FILTER (churn IN (0, 1)), 0) = 1 AS gone,
+        first(plan_type ORDER BY date, row_id) FILTER (plan_type IS NOT NULL) AS plan
+    FROM dated GROUP BY customer_id HAVING issued IS NOT NULL
+),
+stays AS (
+    SELECT {plan_group("plan")} AS plan_group, gone,
+        if(gone, last_date, greatest(last_date, TIMESTAMP '2024-03-01')) AS followed_to,
+        greatest({whole_days("issued", "first_date")}, 0) // 30 AS entry,
+        greatest({whole_days("issued", "followed_to")}, 0) // 30 AS exit
+    FROM customers
+),
+months AS (SELECT plan_group, unnest(range(max(exit) + 1))::INT AS m FROM stays GROUP BY 1),
+counted AS (
+    SELECT plan_group, m AS tenure_month, count(*) FILTER (m BETWEEN entry AND exit) AS at_risk,
+        count(*) FILTER (m = exit AND gone) AS churned,
+        count(*) FILTER (m = exit AND NOT gone) AS censored
+    FROM months JOIN stays USING (plan_group) GROUP BY ALL
+)
+SELECT *, product(1 - churned / greatest(at_risk, 1))
+    OVER (PARTITION BY plan_group ORDER BY tenure_month) AS survival
+FROM counted"""

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import metrics, ranking
 from holdfast.operators.bootstrap import bootstrap_intervals
+from holdfast.operators.calibration import calibrated_after
 from holdfast.operators.campaign import revenue_at_risk
 from holdfast.operators.features import derive_features
 from holdfast.operators.plan_moves import with_plan_group_at
 from holdfast.operators.score_log import class_entries, probability_entries
+from holdfast.plans.customers import CHURN_WINDOW_START
 from holdfast.sources.reports import read_reports, write_reports
 from holdfast.sources.scratch import materialize, new_folder
 from holdfast.sources.tables import read_table
@@ -51,6 +53,11 @@ def probability_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranking.probability_measures(_probabilities(spark, sf_dir), _BY_MODEL)
 
 
+def calibrated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recalibrate each model's probabilities on earlier outcomes, and judge that on later ones."""
+    return calibrated_after(read_table(spark, sf_dir, "score_log"), CHURN_WINDOW_START)
+
+
 def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and F1 at every decision threshold, with each model's best marked."""
     return ranking.threshold_curve(_probabilities(spark, sf_dir), _BY_MODEL)

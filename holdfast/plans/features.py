@@ -16,6 +16,7 @@ from holdfast.operators.features import (
     model_features,
 )
 from holdfast.operators.history import orphaned
+from holdfast.plans.customers import CHURN_WINDOW_START
 from holdfast.settings import DEFAULT_SETTINGS, FeatureSettings
 from holdfast.sources.scratch import new_folder, save_partitions, save_table
 from holdfast.sources.tables import DATA_COLUMNS, read_table
@@ -127,7 +128,12 @@ def monthly_feature_snapshots(
     newest = as_of.year * 12 + as_of.month - 1
     cutoffs = [date(month // 12, month % 12 + 1, 1) for month in range(newest - 11, newest + 1)]
     snapshots = backtest.snapshots(read_table(spark, sf_dir, "activity"), cutoffs)
-    return save_partitions(snapshots, path, by="cutoff").where(F.col("cutoff").isin(cutoffs))
+    return save_partitions(snapshots, path, "cutoff", cutoffs).where(F.col("cutoff").isin(cutoffs))
+
+
+def lookahead_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each input's earlier values change once later transactions are known."""
+    return backtest.hindsight_changes(read_table(spark, sf_dir, "activity"), CHURN_WINDOW_START)
 
 
 def _features(spark: SparkSession, sf_dir: str, *names: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +41,13 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Replace just the partitions that the rows belong to, and return the whole table."""
+def save_partitions(rows: DataFrame, path: str, by: str, days: Iterable[date]) -> DataFrame:
+    """Replace the partitions of the given days, even those without rows; return the whole table."""
+    rows = materialize(rows)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=by)
+    for day in set(days) - {day for (day,) in rows.select(by).distinct().collect()}:
+        rows.drop(by).limit(0).write.parquet(f"{path}/{by}={day}", mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

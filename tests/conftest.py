@@ -23,12 +23,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +39,9 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -10,7 +10,8 @@ from holdfast.operators.features import ALL_FEATURES, MODEL_SCHEMA, derive_featu
 from holdfast.plans import features as jobs
 from holdfast.settings import FeatureSettings
 from holdfast.sources.tables import SCHEMAS, read_table, small_table
-from tests.support import assert_same_rows, physical_plan
+from tests.awkward_tables import write_tables
+from tests.support import as_if_huge, assert_same_rows, configured, physical_plan
 
 NEW_YEAR = datetime(2023, 1, 1)
 
@@ -150,11 +151,29 @@ def test_backtest_features_ignore_later_rows(spark, awkward_tables):
     assert_same_rows(snapshots(activity, cutoffs).collect(), snapshots(earlier, cutoffs).collect())
 
 
-def test_a_huge_amount_leaves_no_trace_once_out_of_the_span(spark):
-    spend = columns_of(trailing_spend(history(spark, [4e15, 0.25, 0.01, 0.03], days_apart=90)))
-    assert spend["n_90d"] == [1, 1, 1, 1]
-    assert spend["avg_90d"][1:] == pytest.approx([0.25, 0.01, 0.03], abs=1e-12)
-    assert spend["avg_180d"][2:] == pytest.approx([0.13, 0.02], abs=1e-12)
+@pytest.mark.parametrize("settings", [{}, as_if_huge(1)], ids=["whole", "split"])
+@pytest.mark.parametrize("huge", [4e15, 1e18, 1e300])
+def test_a_huge_amount_leaves_no_trace_once_out_of_the_span(spark, huge, settings):
+    amounts = [0.25, 0.01, 0.03, 19.99, 49.0, 1.0]
+    with configured(spark, settings):
+        spend = columns_of(trailing_spend(history(spark, [huge, *amounts], days_apart=90)))
+    assert spend["n_90d"] == [1] * 7
+    assert spend["avg_90d"] == [huge, *amounts]
+    assert spend["avg_180d"][2:] == pytest.approx([0.13, 0.02, 10.01, 34.495, 25], abs=1e-12)
+
+
+def test_a_split_plan_reads_the_activity_three_times(spark, awkward_tables):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    activity = read_table(spark, awkward_tables, "activity")
+    with configured(spark, as_if_huge(4)):
+        derive_features(activity.mapInArrow(count_reads, activity.schema)).collect()
+    assert reads.value == 3 * activity.count()
 
 
 def test_rows_without_a_customer_are_quarantined(spark, awkward_tables, tmp_path):
@@ -175,3 +194,11 @@ def test_a_rerun_replaces_its_snapshots_and_keeps_older_ones(spark, awkward_tabl
     later = jobs.monthly_feature_snapshots(spark, awkward_tables, str(tmp_path), next_month)
     assert later.select("cutoff").distinct().count() == 12
     assert len(list((tmp_path / "snapshots").glob("cutoff=*"))) == 13
+
+
+def test_a_rerun_empties_the_snapshots_that_no_longer_have_rows(spark, tmp_path):
+    for month, expected in ((3, 12), (9, 6)):
+        (folder := tmp_path / f"tables-{month}").mkdir()
+        row = (1, "A", datetime(2023, month, 15), None, 1.0, None, 0)
+        tables = write_tables(folder, {"activity": [row]})
+        assert jobs.monthly_feature_snapshots(spark, tables, str(tmp_path)).count() == expected

@@ -42,6 +42,7 @@ DEFINITIONS = {
     customers.plan_spells: customers_sql.PLAN_SPELLS,
     customers.monthly_customer_flow: customers_sql.MONTHLY_CUSTOMER_FLOW,
     customers.cohort_retention: customers_sql.COHORT_RETENTION,
+    customers.tenure_survival: customers_sql.TENURE_SURVIVAL,
     customers.churn_by_segment: customers_sql.CHURN_BY_SEGMENT,
     preparation.label_encode: preparation_sql.LABEL_ENCODE,
     preparation.prepare_training_table: preparation_sql.PREPARE_TRAINING_TABLE,
