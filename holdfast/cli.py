@@ -50,6 +50,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return class_breakdown(confusion_counts(predictions))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = spark.read.load(args.input, args.format, header=True, inferSchema=True, escape='"')
+    rows = workflow.train_on_table(table, args.output, args.model, args.explain)
+    tested = rows.where("split = 'test'").withColumnRenamed("churn", "label")
+    return class_breakdown(confusion_counts(tested))
+
+
 def _export_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings, dialect = FeatureSettings(as_of=args.as_of), Dialect(args.date_format)
     return workflow.export_features(spark, args.input, args.output, settings, dialect)
@@ -81,8 +88,12 @@ def _parser() -> argparse.ArgumentParser:
 
     csv = "a CSV export, or a folder of them"
     run = command("run", _run, "derive features, then train, evaluate and explain a model", csv)
-    run.add_argument("--model", type=str.lower, choices=list(LEARNERS), default="boosted")
-    run.add_argument("--explain", type=int, default=1, help="held-out rows to explain")
+    labelled = "any table with a churn column"
+    train = command("train", _train, "train, evaluate and explain a model of a table", labelled)
+    train.add_argument("--format", default="parquet", help="parquet, csv, json or orc")
+    for trainer in (run, train):
+        trainer.add_argument("--model", type=str.lower, choices=list(LEARNERS), default="boosted")
+        trainer.add_argument("--explain", type=int, default=1, help="held-out rows to explain")
     export = command("features", _export_features, "write the feature dataset as CSV", csv)
     for dated in (run, export):
         dated.add_argument(

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, Self
 
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import concurrently
 from holdfast.functions.hashing import SEED
-from holdfast.ml.preparation import Preprocessor
+from holdfast.ml.preparation import Preprocessor, Scaler
 from holdfast.ml.splits import LABEL
-from holdfast.sources.files import exists, read_json, write_json
+from holdfast.sources.files import complete_subfolders, mark_complete, read_json, write_json
 from holdfast.sources.scratch import checkpoint
 
 DECISION_THRESHOLD = 0.5
@@ -66,9 +66,8 @@ FOREST = Learner(
 )
 LEARNERS = {learner.name: learner for learner in (BOOSTED, FOREST)}
 # For tables with one row per customer or account. On those, 100 deep boosted trees overfit (see
-# ``validation.learning_curve``), and a deeper forest gains about a point of accuracy at most.
+# ``validation.learning_curve``).
 COMPACT_BOOSTED = BOOSTED.with_params(maxIter=20, maxDepth=4)
-COMPACT_FOREST = FOREST.with_params(maxDepth=7)
 
 
 def learner_named(model_type: str) -> Learner:
@@ -90,6 +89,7 @@ def training_matrix(train: DataFrame, id_column: str, n_rows: int) -> DataFrame:
     """Checkpoint about ``n_rows`` train rows :func:`as_vectors`, in tasks of a useful size.
 
     Rows are placed and ordered by id, so the same data gives the same model however it was stored.
+    MLlib seeds each task, though, so the model can differ between clusters of different sizes.
     """
     if n_rows == 0:
         raise ValueError("There are no labelled rows to train on")
@@ -105,10 +105,15 @@ def training_matrix(train: DataFrame, id_column: str, n_rows: int) -> DataFrame:
 class ChurnModel:
     """A fitted classifier together with the preparation of its inputs."""
 
-    name: str
+    learner: Learner
     preprocessor: Preprocessor
     classifier: Classifier
 
+    @property
+    def name(self) -> str:
+        """The model type."""
+        return self.learner.name
+
     @classmethod
     def fit(cls, train: DataFrame, preprocessor: Preprocessor, learner: Learner = BOOSTED) -> Self:
         """Fit to all of the raw, labelled ``train`` rows. Nothing is scaled."""
@@ -123,26 +128,43 @@ class ChurnModel:
         features = preprocessor.with_features(train)
         matrix = training_matrix(features, preprocessor.id_column, train.count())
         fitted = concurrently(train.sparkSession, [partial(each.fit, matrix) for each in learners])
-        return [cls(each.name, preprocessor, model) for each, model in zip(learners, fitted)]
+        return [cls(each, preprocessor, model) for each, model in zip(learners, fitted)]
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether a :meth:`save` into the folder ran to its end."""
-        return exists(spark, f"{folder}/model.json")
+        return bool(complete_subfolders(spark, folder))
+
+    @staticmethod
+    def saved_version(spark: SparkSession, folder: str) -> str:
+        """The subfolder of the last :meth:`save` into the folder that ran to its end."""
+        versions = complete_subfolders(spark, folder)
+        if not versions:
+            raise FileNotFoundError(f"No model has been saved in {folder}")
+        return f"{folder}/{max(versions)}"
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Load what :meth:`save` wrote. The training data is not needed."""
-        name = read_json(spark, f"{folder}/model.json")["model_type"]
-        classifier = _READERS[name].read().session(spark).load(f"{folder}/classifier")
-        return cls(name, Preprocessor.load(spark, folder), classifier)
+        """Load the :meth:`saved_version`. The training data is not needed."""
+        version = cls.saved_version(spark, folder)
+        learner = Learner(**read_json(spark, f"{version}/model.json"))
+        classifier = _READERS[learner.name].read().session(spark).load(f"{version}/classifier")
+        return cls(learner, Preprocessor.load(spark, version), classifier)
+
+    def save(self, folder: str, scaler: Scaler | None = None) -> None:
+        """Write the preparation, classifier and settings as the next version in a folder.
 
-    def save(self, folder: str) -> None:
-        """Write the preparation and the classifier into a folder, replacing an earlier save."""
+        A version is marked complete last. Until then, loading gives the whole of the one before.
+        """
         spark = self.preprocessor.dictionaries.sparkSession
-        self.preprocessor.save(folder)
-        self.classifier.write().session(spark).overwrite().save(f"{folder}/classifier")
-        write_json(spark, f"{folder}/model.json", {"model_type": self.name})
+        number = max(map(int, complete_subfolders(spark, folder)), default=0) + 1
+        version = f"{folder}/{number:06d}"
+        self.preprocessor.save(version)
+        if scaler is not None:
+            scaler.save(spark, version)
+        self.classifier.write().session(spark).overwrite().save(f"{version}/classifier")
+        write_json(spark, f"{version}/model.json", asdict(self.learner))
+        mark_complete(spark, version)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn and the 0 or 1 ``prediction`` to raw rows."""

@@ -77,7 +77,9 @@ class Holdout:
         return small_table(spark, COUNTS_SCHEMA, rows)
 
 
-def publish(model: ChurnModel, counts: Sequence[int], folder: str) -> None:
+def publish(
+    model: ChurnModel, counts: Sequence[int], folder: str, scaler: Scaler | None = None
+) -> None:
     """Save a model as ``<name>``, ``<name>_metrics.json`` and ``<name>_confusion_matrix.json``.
 
     ``counts`` are its ``tp``, ``fp``, ``fn`` and ``tn`` on held-out rows.
@@ -86,6 +88,6 @@ def publish(model: ChurnModel, counts: Sequence[int], folder: str) -> None:
     table = small_table(spark, COUNTS_SCHEMA, [(model.name, *counts)])
     [report] = nested_report(table).collect()
     cells = [cell.asDict() for cell in confusion_cells(table).collect()]
-    model.save(f"{folder}/{model.name}")
+    model.save(f"{folder}/{model.name}", scaler)
     write_json(spark, f"{folder}/{model.name}_metrics.json", report.asDict(recursive=True))
     write_json(spark, f"{folder}/{model.name}_confusion_matrix.json", cells)

@@ -1,15 +1,19 @@
 """Checks that guide modelling: which learner, how many trees, which inputs, and a baseline."""
 
+import json
 import math
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import concurrently
 from holdfast.functions.hashing import SEED, digest, draw, is_held_out
+from holdfast.functions.measures import log_loss
 from holdfast.ml.classifiers import BOOSTED, ChurnModel, Learner, as_vectors, training_matrix
 from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import LABEL, labelled
@@ -18,7 +22,7 @@ from holdfast.operators.latest import top_rows
 from holdfast.operators.metrics import confusion_counts, summary
 from holdfast.operators.ranking import probability_measures
 from holdfast.operators.sequences import Sequences
-from holdfast.sources.scratch import checkpoint, materialize
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
 
 
@@ -83,14 +87,11 @@ def learning_curve(holdout: Holdout, learner: Learner = BOOSTED) -> DataFrame:
     train = training_matrix(features, preprocessor.id_column, n_train)
     classifier = learner.fit(train)
 
-    def losses(matrix: DataFrame) -> list[float]:
-        # MLlib reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in classifier.evaluateEachIteration(matrix)]
-
-    train_losses = losses(train)
+    train_losses = _losses_by_round(classifier, train)
     test_losses, best = [None] * len(train_losses), 0
     if n_test:
-        test_losses = losses(checkpoint(as_vectors(preprocessor.with_features(holdout.test))))
+        test = as_vectors(preprocessor.with_features(holdout.test))
+        test_losses = _losses_by_round(classifier, test)
         best = test_losses.index(min(test_losses))
     return small_table(
         spark,
@@ -165,3 +166,23 @@ def linear_baseline(holdout: Holdout, penalty: float = 0.005) -> DataFrame:
     loss = fitted.summary.objectiveHistory[-1] - penalty * sum(c * c for c in coefficients)
     terms = [*zip(inputs, coefficients), ("intercept", fitted.intercept)]
     return small_table(spark, schema, [(term, math.exp(c), n_train, loss) for term, c in terms])
+
+
+def _losses_by_round(classifier: GBTClassificationModel, matrix: DataFrame) -> list[float]:
+    """The mean log loss after each tree, from the leaves that each row reaches.
+
+    MLlib numbers a tree's leaves in the order in which it prints them.
+    """
+    gains = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
+        for tree, weight in zip(classifier.trees, classifier.treeWeights)
+    ]
+    table = F.from_json(F.lit(json.dumps(gains)), "array<array<double>>")
+    steps = F.zip_with(table, vector_to_array("leaves"), lambda own, leaf: own[leaf.cast("int")])
+    margins = F.aggregate(
+        steps, F.lit([0.0]), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step)
+    )
+    reached = classifier.copy().setLeafCol("leaves").transform(matrix)
+    rounds = reached.select("label", F.posexplode(margins).alias("round_no", "margin"))
+    loss = log_loss(F.expr("1 / (1 + exp(2 * (1 - 2 * label) * margin))"))
+    return [mean for _, mean in sorted(rounds.groupBy("round_no").agg(F.avg(loss)).collect())[1:]]

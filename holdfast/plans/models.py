@@ -5,20 +5,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.ml import validation
+from holdfast.ml import selection, validation
 from holdfast.ml.classifiers import (
     BOOSTED,
     COMPACT_BOOSTED,
-    COMPACT_FOREST,
+    FOREST,
     ChurnModel,
     Learner,
     learner_named,
 )
 from holdfast.ml.forecast import forecast_silence
 from holdfast.ml.preparation import Preprocessor
-from holdfast.ml.splits import labelled, set_aside, undecided
+from holdfast.ml.splits import LABEL, labelled, set_aside, undecided
 from holdfast.ml.training import Holdout
 from holdfast.operators.features import BEHAVIOUR_INPUTS, latest_features, model_features
+from holdfast.operators.ledger import Ledger
 from holdfast.operators.metrics import class_breakdown
 from holdfast.plans.customers import CHURN_WINDOW, CHURN_WINDOW_START
 from holdfast.sources.scratch import materialize, new_folder, save_table
@@ -26,7 +27,8 @@ from holdfast.sources.tables import ACCOUNT_ID, read_table
 
 # The last first of a month whose outcome is fully known when the churn window opens.
 _LEARNING_CUTOFF = datetime(2023, 11, 1)
-_COMPACT_LEARNERS = (COMPACT_BOOSTED, COMPACT_FOREST)
+# Tree depth, and learning rate in percent.
+_BOOSTING_SETTINGS = ((3, 10), (3, 30), (6, 10), (6, 30))
 
 
 def train_churn_model(
@@ -61,7 +63,7 @@ def evaluate_models(
     spark: SparkSession,
     sf_dir: str,
     output_dir: str | None = None,
-    learners: Sequence[Learner] = _COMPACT_LEARNERS,
+    learners: Sequence[Learner] = (BOOSTED, FOREST),
 ) -> DataFrame:
     """Evaluate both model types on held-out accounts, saving each with its report and matrix."""
     output_dir = output_dir or new_folder(spark, "evaluation")
@@ -100,18 +102,16 @@ def boosting_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cross_validate_models(
-    spark: SparkSession, sf_dir: str, learners: Sequence[Learner] = _COMPACT_LEARNERS
+    spark: SparkSession, sf_dir: str, learners: Sequence[Learner] = (BOOSTED, FOREST)
 ) -> DataFrame:
     """Choose a model type by five-fold validation on customers that the model has never seen."""
     customers = latest_features(read_table(spark, sf_dir, "activity"))
     return validation.cross_validate(customers, "customer_id", BEHAVIOUR_INPUTS, learners)
 
 
-def split_leakage_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_leakage_effect(spark: SparkSession, sf_dir: str, learner: Learner = BOOSTED) -> DataFrame:
     """How much better a model of the activity does on customers it has seen than on new ones."""
     features = materialize(model_features(read_table(spark, sf_dir, "activity")))
-    # Deep enough to memorise customers, as the default model is, at a fifth of its cost.
-    learner = BOOSTED.with_params(maxIter=20)
     return validation.seen_and_unseen(features, "row_id", "customer_id", learner)
 
 
@@ -121,3 +121,40 @@ def forecast_churn_window(
     """Predict, from earlier activity only, which active customers go silent in the churn window."""
     activity = read_table(spark, sf_dir, "activity")
     return forecast_silence(activity, _LEARNING_CUTOFF, CHURN_WINDOW_START, CHURN_WINDOW, learner)
+
+
+def tune_boosted_trees(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    settings: Sequence[tuple[int, int]] = _BOOSTING_SETTINGS,
+    learner: Learner = BOOSTED,
+) -> DataFrame:
+    """Choose tree depth and learning rate on validation accounts; save and judge the best."""
+    output_dir = output_dir or new_folder(spark, "tuning")
+    holdout = Holdout.of(read_table(spark, sf_dir, "account_profiles"), ACCOUNT_ID)
+    return selection.tune_boosting(holdout, settings, output_dir, learner)
+
+
+def retrain_and_promote(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, learner: Learner = BOOSTED
+) -> DataFrame:
+    """Retrain after the feed is merged, and serve the new model only if it beats the old."""
+    output_dir = output_dir or new_folder(spark, "retraining")
+    activity = read_table(spark, sf_dir, "activity")
+    ledger = Ledger(f"{output_dir}/ledger", activity)
+    ledger.merge(read_table(spark, sf_dir, "activity_feed"))
+    old, new = (
+        latest_features(rows).select("customer_id", "row_id", *BEHAVIOUR_INPUTS, LABEL)
+        for rows in (activity, materialize(ledger.rows().select(activity.columns)))
+    )
+    judged = selection.challenge(old, new, "customer_id", BEHAVIOUR_INPUTS, output_dir, learner)
+    return judged.select(
+        "customer_id",
+        "row_id",
+        "label",
+        "probability_v1",
+        "probability_v2",
+        "serving_version",
+        "served_probability",
+    )

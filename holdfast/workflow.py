@@ -1,4 +1,6 @@
-"""The whole way from CSV exports to a trained, evaluated and explained churn model."""
+"""The whole way from CSV exports, or any labelled table, to an evaluated and explained model."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import concurrently
 from holdfast.ml.classifiers import Learner, learner_named
 from holdfast.ml.explain import QuartileProfile, explain
-from holdfast.ml.splits import draw_sample
+from holdfast.ml.preparation import Preprocessor
+from holdfast.ml.splits import draw_sample, labelled, set_aside, with_exact_split
 from holdfast.ml.training import Holdout, publish
 from holdfast.operators.features import MODEL_INPUTS, MODEL_SCHEMA, model_features
 from holdfast.operators.metrics import confusion_counts
@@ -17,6 +20,10 @@ from holdfast.sources.exports import USUAL_DIALECT, Dialect
 from holdfast.sources.files import lies_in
 from holdfast.sources.scratch import materialize, save_table
 
+EXAMPLE_ID = "example_id"
+# The columns that training adds to a table, which its own columns must not be called.
+_ADDED_COLUMNS = {EXAMPLE_ID, "split", "features", "label", "probability", "prediction"}
+
 
 def screen_exports(
     spark: SparkSession, input_dir: str, output_dir: str, dialect: Dialect = USUAL_DIALECT
@@ -63,22 +70,70 @@ def run(
     activity, _ = screen_exports(spark, input_dir, output_dir, dialect)
     features = materialize(model_features(activity, settings))
     holdout = Holdout.of(features, "row_id", MODEL_INPUTS)
-
-    model, profile, *_ = concurrently(
+    (predictions, explanations), _ = concurrently(
         spark,
         [
-            lambda: holdout.fit(learner),
-            lambda: QuartileProfile.fit(holdout.prepared_train(), MODEL_INPUTS),
-            lambda: holdout.fit_scaler().save(spark, f"{output_dir}/{learner.name}"),
+            lambda: _train(holdout, learner, output_dir, explained_rows, ["customer_id"]),
             lambda: write_csv(features, f"{output_dir}/feature_dataset"),
         ],
     )
+    leading = explanations.where("rank = 1").select("row_id", F.col("feature").alias("top_feature"))
+    return predictions.join(leading, "row_id", "left")
+
 
-    columns = ["row_id", "customer_id", "label", "probability", "prediction"]
+def train_on_table(
+    table: DataFrame,
+    output_dir: str,
+    model_type: str | Learner = "boosted",
+    explained_rows: int = 1,
+) -> DataFrame:
+    """Train, evaluate and explain a model of any table with a ``churn`` column.
+
+    All other columns are inputs and keep their names. The table needs no id: its rows are numbered
+    as they are read and saved as ``examples``, and a random fifth of them, rounded up, is held out.
+    Rows without a 0 or 1 label go to ``set_aside``. The other outputs are those of :func:`run`.
+
+    Returns:
+        The labelled rows with their ``example_id`` and ``split``. Held-out rows also have their
+        ``probability`` and ``prediction``, and the explained ones their ``top_features``.
+    """
+    learner = learner_named(model_type) if isinstance(model_type, str) else model_type
+    if clashes := _ADDED_COLUMNS & {name.lower() for name in table.columns}:
+        raise ValueError(f"Rename these columns, which training adds: {', '.join(sorted(clashes))}")
+    save_table(set_aside(table), f"{output_dir}/set_aside")
+    numbered = labelled(table).withColumn(EXAMPLE_ID, F.monotonically_increasing_id())
+    examples = save_table(numbered, f"{output_dir}/examples")
+
+    rows = with_exact_split(examples, EXAMPLE_ID)
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    holdout = Holdout(train, test, Preprocessor.fit(examples, EXAMPLE_ID))
+    predictions, explanations = _train(holdout, learner, output_dir, explained_rows)
+
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "feature")))
+    leading = explanations.groupBy(EXAMPLE_ID).agg(ranked["feature"].alias("top_features"))
+    return rows.join(predictions.drop("label"), EXAMPLE_ID, "left").join(leading, EXAMPLE_ID, "left")
+
+
+def _train(
+    holdout: Holdout,
+    learner: Learner,
+    output_dir: str,
+    explained_rows: int,
+    shown: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Fit and publish a model; return its written ``predictions`` and ``explanations``."""
+    id_column, inputs = holdout.preprocessor.id_column, holdout.preprocessor.inputs
+    model, profile, scaler = concurrently(
+        holdout.train.sparkSession,
+        [
+            lambda: holdout.fit(learner),
+            lambda: QuartileProfile.fit(holdout.prepared_train(), inputs),
+            holdout.fit_scaler,
+        ],
+    )
+    columns = [id_column, *shown, "label", "probability", "prediction"]
     predictions = save_table(holdout.predict(model).select(columns), f"{output_dir}/predictions")
-    publish(model, confusion_counts(predictions).first(), output_dir)
+    publish(model, confusion_counts(predictions).first(), output_dir, scaler)
 
-    chosen = draw_sample(holdout.test, "row_id", explained_rows)
-    explanations = save_table(explain(model, profile, chosen), f"{output_dir}/explanations")
-    leading = explanations.where("rank = 1").select("row_id", F.col("feature").alias("top_feature"))
-    return predictions.join(leading, "row_id", "left")
+    chosen = draw_sample(holdout.test, id_column, explained_rows)
+    return predictions, save_table(explain(model, profile, chosen), f"{output_dir}/explanations")

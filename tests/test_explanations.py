@@ -13,6 +13,7 @@ from holdfast.plans import explanations as jobs
 from holdfast.plans import explanations_sql, preparation_sql
 from holdfast.plans.common_sql import ACCOUNT_INPUTS
 from holdfast.sources.tables import read_table
+from tests.awkward_tables import write_tables
 from tests.planted import INPUTS, QUICK_LEARNERS, planted_table
 from tests.support import area_under_roc, as_if_huge, assert_same_rows, configured, run_sql
 
@@ -163,6 +164,16 @@ def test_riskiest_customers_are_the_top_of_all_held_out_ones(spark, awkward_tabl
     assert risks(top=3) == everyone[:30]
 
 
+def test_the_riskiest_customers_are_explained_by_what_sets_them_apart(spark, tmp_path):
+    # Exactly those who pay 90 churn. Rows without dates or plans leave the other inputs constant.
+    rows = [(i, f"C{i}", None, None, 10.0 + 80 * (i % 8 == 0), None, int(i % 8 == 0)) for i in range(400)]
+    explained = jobs.explain_riskiest_customers(spark, write_tables(tmp_path, {"activity": rows}), 2)
+    for row in explained.collect():
+        assert int(row.customer_id[1:]) % 8 == 0
+        assert (row.condition == "transaction_amount > 10.00") == (row.rank == 1)
+        assert row.weight == pytest.approx((2 * row.probability - 1) * (row.rank == 1), abs=0.01)
+
+
 def test_shuffling_the_planted_input_leaves_only_chance(spark, planted):
     holdout, model = planted
     importances = shuffled_importance(model, holdout.test).collect()

@@ -1,24 +1,28 @@
 import hashlib
+import inspect
 import json
 import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import is_held_out
-from holdfast.ml import validation
-from holdfast.ml.classifiers import ChurnModel, learner_named
+from holdfast.ml import classifiers, selection, validation
+from holdfast.ml.classifiers import BOOSTED, FOREST, ChurnModel, learner_named
 from holdfast.ml.forecast import forecast_silence
+from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.training import Holdout
-from holdfast.plans import features_sql, models, preparation_sql
+from holdfast.plans import explanations, features_sql, models, preparation_sql
 from holdfast.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.planted import QUICK_LEARNERS, planted_table
-from tests.support import area_under_roc, assert_same_rows, run_sql
+from tests.planted import INPUTS, QUICK_LEARNERS, planted_table
+from tests.support import area_under_roc, assert_same_rows, failing_once, run_sql
 
 QUICK_BOOSTED = QUICK_LEARNERS[0]
 
@@ -47,6 +51,76 @@ def test_planted_signal_is_learned_and_survives_a_reload(spark, tmp_path, learne
     assert_same_rows(probabilities(holdout, reloaded), probabilities(holdout, model))
 
 
+def test_the_jobs_that_judge_the_default_models_fit_the_default_models():
+    def default(job, name="learner"):
+        return inspect.signature(job).parameters[name].default
+
+    assert (BOOSTED.params["maxIter"], BOOSTED.params["maxDepth"]) == (100, 6)
+    assert (FOREST.params["numTrees"], FOREST.params["maxDepth"]) == (100, 10)
+    for job in (models.evaluate_models, models.cross_validate_models):
+        assert default(job, "learners") == (BOOSTED, FOREST)
+    for job in (
+        models.split_leakage_effect,
+        models.tune_boosted_trees,
+        models.retrain_and_promote,
+        explanations.explain_predictions,
+    ):
+        assert default(job) == BOOSTED
+
+
+def test_a_save_that_is_stopped_at_any_step_leaves_the_old_model(spark, tmp_path):
+    table = planted_table(spark).withColumn("x3", F.expr("if(churn = 1, 'b', 'c')"))
+    old, new = (Holdout.of(rows, "id") for rows in (table, table.replace("c", "a")))
+    old_model, new_model = old.fit(QUICK_BOOSTED), new.fit(QUICK_BOOSTED)
+    old_model.save(str(tmp_path))
+    for owner, step in ((Preprocessor, "save"), (classifiers, "write_json")):
+        with failing_once(owner, step, on_call=1, after=True):
+            new_model.save(str(tmp_path))
+        loaded = ChurnModel.load(spark, str(tmp_path))
+        assert_same_rows(probabilities(old, loaded), probabilities(old, old_model))
+    new_model.save(str(tmp_path))
+    loaded = ChurnModel.load(spark, str(tmp_path))
+    assert_same_rows(probabilities(new, loaded), probabilities(new, new_model))
+
+
+def test_tuning_picks_the_depth_that_can_learn_the_label(spark, tmp_path):
+    table = planted_table(spark).withColumn("churn", F.expr("int(x3 > 0.5 AND x4 > 0.5)"))
+    settings = [(2, 30), (1, 30), (2, 10)]
+    tried = selection.tune_boosting(Holdout.of(table, "id"), settings, str(tmp_path), QUICK_BOOSTED)
+    stump, slow, best = tried.collect()
+    assert [row.chosen for row in (stump, slow, best)] == [False, False, True]
+    assert stump.validation_log_loss > slow.validation_log_loss > best.validation_log_loss
+    assert slow.test_log_loss is None
+
+    digests = [hashlib.md5(f"42:{i}".encode()).hexdigest() for i in range(3000)]
+    sides = Counter((digest < "33333334") + (digest < "66666667") for digest in digests)
+    assert (best.n_fit, best.n_validation, best.n_test) == (sides[0], sides[1], sides[2])
+    report = json.loads((tmp_path / "boosted_metrics.json").read_text())
+    assert report["accuracy"] == best.test_accuracy > 0.97
+    assert ChurnModel.load(spark, str(tmp_path / "boosted")).learner.params["maxDepth"] == 2
+
+
+@pytest.mark.parametrize(("old_label", "serving"), [("int(x4 > 0.75)", 2), ("churn", 1)])
+def test_a_retrained_model_is_served_only_if_strictly_better(spark, tmp_path, old_label, serving):
+    new = planted_table(spark)
+    old = new.withColumn("churn", F.expr(old_label))
+    judged = selection.challenge(old, new, "id", INPUTS, str(tmp_path), QUICK_BOOSTED).toPandas()
+    assert len(judged) == new.where(is_held_out("id")).count()
+    assert set(judged.serving_version) == {serving}
+    assert judged.served_probability.equals(judged[f"probability_v{serving}"])
+    assert json.loads((tmp_path / "decision.json").read_text())["serving_version"] == serving
+    assert all(ChurnModel.is_saved(spark, str(tmp_path / v / "boosted")) for v in ("v1", "v2"))
+
+
+def test_a_confident_miss_costs_a_bounded_loss(spark):
+    table = planted_table(spark).withColumn("x3", F.col("churn"))
+    wrong = table.withColumn("churn", 1 - F.col("churn"))
+    holdout = Holdout(table, wrong, Preprocessor.fit(table, "id"))
+    with patch.object(GBTClassificationModel, "treeWeights", [50.0]):
+        [only] = validation.learning_curve(holdout, QUICK_BOOSTED.with_params(maxIter=1)).collect()
+    assert only.test_log_loss == pytest.approx(-math.log(1e-15))
+
+
 def test_neither_test_labels_nor_input_layout_reach_the_fit(spark):
     table = planted_table(spark)
     flipped = F.when(is_held_out("id"), 1 - F.col("churn")).otherwise(F.col("churn"))
@@ -96,7 +170,8 @@ def test_evaluation_matches_the_written_reports(spark, medium_tables, tmp_path):
         written = list(report[f"{row.actual}.0"].values())
         assert written == [row.precision, row.recall, row.f1, row.support]
         assert report["accuracy"] == row.accuracy >= majority + 0.05
-        assert ChurnModel.is_saved(spark, str(tmp_path / row.model_type))
+        saved = ChurnModel.load(spark, str(tmp_path / row.model_type))
+        assert saved.learner == learner_named(row.model_type)
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])

@@ -2,13 +2,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import cli, workflow
-from holdfast.ml.classifiers import ChurnModel
+from holdfast.ml.classifiers import LEARNERS, ChurnModel
 from holdfast.ml.preparation import Scaler
 from holdfast.operators.features import MODEL_INPUTS, model_features
 from holdfast.sources.tables import read_table
-from tests.planted import QUICK_LEARNERS
+from tests.planted import QUICK_LEARNERS, planted_table
 from tests.support import assert_same_rows
 
 LOADABLE = (
@@ -57,10 +58,42 @@ def test_workflow_writes_what_it_returns(spark, export, tmp_path, learner):
 
     folder = str(tmp_path / learner.name)
     assert tuple(ChurnModel.load(spark, folder).preprocessor.inputs) == MODEL_INPUTS
-    assert tuple(Scaler.load(spark, folder).means) == MODEL_INPUTS
+    assert tuple(Scaler.load(spark, ChurnModel.saved_version(spark, folder)).means) == MODEL_INPUTS
     assert list((tmp_path / "feature_dataset").glob("*.csv"))
 
 
+def test_any_labelled_table_is_trained_on_under_its_own_names(spark, tmp_path):
+    names = {"x3": "usage.hours", "x4": "days `late`", "id": "plan.type"}
+    planted = planted_table(spark).withColumn("id", F.expr("string(id % 3)"))
+    table = planted.union(planted.limit(2)).union(planted.limit(4).withColumn("churn", F.lit(9)))
+    table = table.withColumnsRenamed(names)
+    rows = workflow.train_on_table(table, str(tmp_path), QUICK_LEARNERS[0]).toPandas()
+
+    test = rows[rows.split == "test"]
+    assert (len(rows), len(test), rows.probability.count()) == (3002, 601, 601)
+    report = json.loads((tmp_path / "boosted_metrics.json").read_text())
+    assert report["accuracy"] == pytest.approx((test.churn == test.prediction).mean())
+    assert report["accuracy"] > 0.97
+    [features] = rows.top_features.dropna()
+    assert (features[0], len(set(features))) == ("usage.hours", 10)
+    assert spark.read.parquet(str(tmp_path / "set_aside")).count() == 4
+    assert "plan.type" in ChurnModel.load(spark, str(tmp_path / "boosted")).preprocessor.n_classes
+
+    with pytest.raises(ValueError, match="probability"):
+        workflow.train_on_table(table.withColumnRenamed("x0", "Probability"), str(tmp_path))
+
+
+def test_command_line_trains_on_a_csv_table(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setitem(LEARNERS, "boosted", QUICK_LEARNERS[0])
+    path = tmp_path / "table.csv"
+    planted_table(spark).drop("id").toPandas().add_prefix("a.b ").rename(
+        columns={"a.b churn": "churn"}
+    ).to_csv(path, index=False)
+    cli.main(["train", "--input", str(path), "--format", "csv", "--output", str(tmp_path / "out")])
+    assert "precision" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "out/explanations")).count() == 10
+
+
 def test_unknown_model_is_refused_before_anything_is_written(spark, export, tmp_path):
     with pytest.raises(ValueError, match="Unknown model type"):
         workflow.run(spark, export, str(tmp_path), "perceptron")
