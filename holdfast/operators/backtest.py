@@ -145,8 +145,10 @@ def hindsight_changes(activity: DataFrame, cutoff: datetime, tolerance: float =
         return F.coalesce(differs, old.isNull() != new.isNull())
 
     def counts(is_counted: Column) -> Column:
-        kinds = {"n": F.lit(True), "churned": F.col("now.churn") == 1, "stayed": F.col("now.churn") == 0}
-        return F.struct(*[F.count_if(is_counted & kind).alias(name) for name, kind in kinds.items()])
+        kinds = {"n": "true", "churned": "now.churn = 1", "stayed": "now.churn = 0"}
+        return F.struct(
+            *[F.count_if(is_counted & F.expr(kind)).alias(name) for name, kind in kinds.items()]
+        )
 
     customers = both.groupBy("now.customer_id").agg(
         counts(F.lit(True)).alias("compared"),

@@ -78,7 +78,7 @@ def calibrated_after(log: DataFrame, cutoff: datetime) -> DataFrame:
     mapped = materialize(mapped)
     scores = {"brier_before": "probability", "brier_after": "calibrated"}
     briers = mapped.groupBy("model_name").agg(
-        *[denoise(F.avg((F.col(p) - F.col("label")) ** 2)).alias(name) for name, p in scores.items()]
+        *[denoise(F.expr(f"avg(pow({p} - label, 2))")).alias(name) for name, p in scores.items()]
     )
     judged = lookup(mapped, materialize(briers), "model_name", spread_by="score_id")
     return judged.select(*mapped.columns, *scores)

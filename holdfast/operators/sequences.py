@@ -125,7 +125,8 @@ class Sequences:
         heavy_keys = F.broadcast(segments.where("_number = 0"))
         heavy = placed.join(heavy_keys, _same_key(keys), "semi")
         heavy = materialize(_assign(heavy, keys, segments, skew))
-        ordinary = rows.join(heavy_keys, _same_key(keys), "anti").withColumn(_BORROWED, F.lit(False))
+        ordinary = rows.join(heavy_keys, _same_key(keys), "anti")
+        ordinary = ordinary.withColumn(_BORROWED, F.lit(False))
         frame = ordinary.unionByName(heavy, allowMissingColumns=True)
         return cls(frame, tuple(keys), tuple(names), heavy.where(~F.col(_BORROWED)))
 

@@ -18,9 +18,9 @@ def survival_curves(activity: DataFrame, as_of: datetime = DEFAULT_SETTINGS.as_o
     """The Kaplan-Meier share of customers left after each month of tenure, by their first plan.
 
     Tenure counts whole 30-day periods since the earliest issuing date. A customer is at risk from
-    their first transaction, as nothing is known of the time before it. If their last label says they
-    churned they leave with their last transaction; otherwise they are followed until ``as_of``.
-    Only counts per plan and month are ever put in order.
+    their first transaction, as nothing is known of the time before it. If their last label says
+    that they churned, they leave with their last transaction; otherwise they are followed until
+    ``as_of``. Only counts per plan and month are ever put in order.
     """
 
     def tenure(at: Column) -> Column:

@@ -2,8 +2,8 @@
 
 A file's header is its first line that is not empty. Every later line is accounted for: it is
 accepted, rejected with a reason, or empty. A file with a ``row_id`` column supplies the ids of its
-rows. The lines of other files are numbered by position, in order of file path. One folder should not
-mix the two kinds. A record is one line: a line break inside a quoted field makes bad lines.
+rows. The lines of other files are numbered by position, in order of file path. One folder should
+not mix the two kinds. A record is one line: a line break inside a quoted field makes bad lines.
 """
 
 from dataclasses import dataclass
@@ -106,7 +106,9 @@ def _bind_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     own_id = csv_text.unquote(id_text.otherwise(F.get("fields", id_place))).try_cast("long")
     has_id = F.isnotnull("own_id")
     fits = F.size("fields").eqNullSafe(F.col("width")) & (has_id | (id_place < 0))
-    reason = F.when(line == "", _EMPTY).when(F.isnull("places"), "bad_header").when(~fits, "bad_line")
+    reason = (
+        F.when(line == "", _EMPTY).when(F.isnull("places"), "bad_header").when(~fits, "bad_line")
+    )
     after_id = F.when(has_id & (id_place == 0), F.substr(line, F.instr(line, ",") + 1))
     bound = split.withColumn("own_id", own_id).select(
         F.struct("path", "block").alias("split"),

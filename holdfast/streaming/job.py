@@ -1,7 +1,7 @@
 """What the streaming jobs share: their folder, their checkpoint, and numbered idempotent writes.
 
-A booking can be corrected months later, so no row is too late and no state may ever expire. The jobs
-therefore keep none in Spark's state store. They merge each batch into stored tables instead.
+A booking can be corrected months later, so no row is too late and no state may ever expire. The
+jobs therefore keep none in Spark's state store. They merge each batch into stored tables instead.
 """
 
 from abc import ABC, abstractmethod

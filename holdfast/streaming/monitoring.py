@@ -11,7 +11,9 @@ from holdfast.sources.stored import KeyedTable
 from holdfast.streaming.job import StreamJob
 
 _KEYS = ["model_name", "week_start"]
-_ENTRY_SCHEMA = "score_id bigint, model_name string, week_start date, label double, prediction double"
+_ENTRY_SCHEMA = (
+    "score_id bigint, model_name string, week_start date, label double, prediction double"
+)
 _METRICS_SCHEMA = (
     "model_name string, week_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
     "accuracy double, f1 double"
@@ -32,7 +34,8 @@ class WeeklyMetrics(StreamJob):
     def apply(self, batch: DataFrame, commit: int) -> None:
         weekly = batch.withColumn("week_start", week_start("scored_at")).dropna(subset="week_start")
         seen = self.counted.read(commit - 1, only=batch)
-        self.counted.upsert(class_entries(weekly, "week_start").join(seen, "score_id", "anti"), commit)
+        new = class_entries(weekly, "week_start").join(seen, "score_id", "anti")
+        self.counted.upsert(new, commit)
 
         added = confusion_counts(self.counted.changes(commit), _KEYS)
         counts = self.table.read(commit - 1).select(added.columns).unionByName(added)

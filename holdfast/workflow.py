@@ -111,7 +111,8 @@ def train_on_table(
 
     ranked = F.sort_array(F.collect_list(F.struct("rank", "feature")))
     leading = explanations.groupBy(EXAMPLE_ID).agg(ranked["feature"].alias("top_features"))
-    return rows.join(predictions.drop("label"), EXAMPLE_ID, "left").join(leading, EXAMPLE_ID, "left")
+    predicted = rows.join(predictions.drop("label"), EXAMPLE_ID, "left")
+    return predicted.join(leading, EXAMPLE_ID, "left")
 
 
 def _train(

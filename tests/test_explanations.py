@@ -166,8 +166,10 @@ def test_riskiest_customers_are_the_top_of_all_held_out_ones(spark, awkward_tabl
 
 def test_the_riskiest_customers_are_explained_by_what_sets_them_apart(spark, tmp_path):
     # Exactly those who pay 90 churn. Rows without dates or plans leave the other inputs constant.
-    rows = [(i, f"C{i}", None, None, 10.0 + 80 * (i % 8 == 0), None, int(i % 8 == 0)) for i in range(400)]
-    explained = jobs.explain_riskiest_customers(spark, write_tables(tmp_path, {"activity": rows}), 2)
+    labels = [int(i % 8 == 0) for i in range(400)]
+    rows = [(i, f"C{i}", None, None, 10.0 + 80 * y, None, y) for i, y in enumerate(labels)]
+    tables = write_tables(tmp_path, {"activity": rows})
+    explained = jobs.explain_riskiest_customers(spark, tables, top=2)
     for row in explained.collect():
         assert int(row.customer_id[1:]) % 8 == 0
         assert (row.condition == "transaction_amount > 10.00") == (row.rank == 1)

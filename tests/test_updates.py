@@ -99,7 +99,7 @@ def test_a_correction_empties_its_old_month_and_an_older_version_is_ignored(spar
 @pytest.mark.parametrize("typo", [1e12, 1e18, -1e300, 5e-324])
 def test_a_corrected_typo_leaves_no_trace_in_the_revenue(spark, tmp_path, typo):
     def deliveries(*versions):
-        rows = [(n, datetime(2024, 3, n), 2, "A", may, None, amount, "x", 0) for n, amount in versions]
+        rows = [(n, datetime(2024, 3, n), 2, "A", may, None, paid, "x", 0) for n, paid in versions]
         return small_table(spark, SCHEMAS["activity_feed"], rows)
 
     may = datetime(2023, 5, 5)

@@ -254,7 +254,7 @@ def test_calibration_pools_violators_and_interpolates(run):
     # The outcomes 0, 1, 0, 1 are fitted by 0, 0.5, 0.5, 1.
     log = [entry(i, i % 2, 0.2 * (i + 1)) for i in range(4)]
     later = (10, 0, 0.1), (11, 1, 0.3), (12, -1, 0.5), (13, None, 0.9), (14, 1, math.nan)
-    log += [*(entry(*row, when=NEW_YEAR) for row in later), entry(15, 1, 0.4, 0, "N", "A", NEW_YEAR)]
+    log += [entry(*row, when=NEW_YEAR) for row in (*later, (15, 1, 0.4, 0, "N"))]
     assert_same_rows(
         run(evaluation.calibrated_scores, score_log=log + log),
         [
@@ -274,10 +274,10 @@ def test_calibration_in_many_tasks_equals_the_min_max_formula(spark, run):
     log = [entry(i, y, x) for i, (x, y) in enumerate(zip(xs, ys))]
     log += [entry(100 + i, None, x, when=NEW_YEAR) for i, x in enumerate(xs)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        fitted = [row.calibrated for row in sorted(run(evaluation.calibrated_scores, score_log=log))]
-    assert fitted == pytest.approx(
-        [max(min(ys[a : b + 1].mean() for b in range(i, 60)) for a in range(i + 1)) for i in range(60)]
-    )
+        fitted = sorted(run(evaluation.calibrated_scores, score_log=log))
+    for i, row in zip(range(60), fitted, strict=True):
+        least_means = [min(ys[a : b + 1].mean() for b in range(i, 60)) for a in range(i + 1)]
+        assert row.calibrated == pytest.approx(max(least_means))
 
 
 def test_models_meet_on_their_last_entry_for_a_case(run):
