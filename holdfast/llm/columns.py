@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of letters, marks and digits. In scripts written without spaces, each character is a word.
+# A word is a run of letters, marks and digits, or one character of a script written without spaces.
+# Listing the Latin-1 characters one by one lets the matcher pass over them with a table lookup.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[{_UNSPACED}]"
+_PLAIN = "".join(filter(str.isalnum, map(chr, range(256))))
+_BREAK = rf"(?![{_PLAIN} ])(?:([{_UNSPACED}])|[^\p{{L}}\p{{M}}\p{{N}}])"
 _SCAN_BLOCK = 128
 
 
@@ -54,7 +56,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash of each word of a text. Case, punctuation and spacing make no difference."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _BREAK, " $1 ")
+    words = F.array_remove(F.split(spaced, " "), "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 

@@ -10,19 +10,19 @@
 Windows advance by a few words at a time and come in rounded sizes. To make up for that, an item is
 indexed by all its own windows of the largest size that fits at any alignment, so a verbatim copy
 always has a window at distance 0. Its halves are indexed too, which carries that guarantee over to
-a copy that was edited or cut short in one place. Case, punctuation and spacing are ignored.
+a copy that was edited or cut short in one place. An item longer than ``MAX_WINDOW`` is found by any
+of its windows, and verified whole. Case, punctuation and spacing are ignored.
 """
 
 import math
-import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.columns import accumulate, bind, shingle_hashes, steps, word_hashes
+from holdfast.llm.columns import shingle_hashes, steps, word_hashes
 from holdfast.llm.corpus import identified
 from holdfast.settings import broadcast_limit
 from holdfast.sources.scratch import materialize
@@ -32,17 +32,16 @@ MAX_STRIDE = 4
 MIN_HALF_WINDOW = 8
 INDEX_BLOCKS = 4
 
-# The vote for each bit is counted in a field of ten bits, six fields to a long, so that one addition
-# counts six votes. That makes 60-bit fingerprints, of windows of fewer than 1024 words.
-_FIELD_BITS = 10
-FINGERPRINT_BITS = 6 * _FIELD_BITS
-_MAX_WINDOW = (1 << _FIELD_BITS) - 1
+# The vote for each bit is counted in a field of six bits, ten fields to a long, so one addition
+# counts ten votes. That makes 60-bit fingerprints, of windows of up to 63 words.
+_FIELD_BITS = 6
+FINGERPRINT_BITS = 10 * _FIELD_BITS
+MAX_WINDOW = (1 << _FIELD_BITS) - 1
 _FIELD_ONES = sum(1 << shift for shift in range(0, FINGERPRINT_BITS, _FIELD_BITS))
-_ALL_FIELDS = (1 << FINGERPRINT_BITS) - 1
 _LANES = [f"lane_{shift}" for shift in range(_FIELD_BITS)]
 _BLOCK_BITS = FINGERPRINT_BITS // INDEX_BLOCKS
 
-_SEGMENT_STEPS = 128
+_WORDS_PER_STEP = 8
 _INDEX_ROW_BYTES = 64
 _MIN_PORTION_BYTES = 1 << 20
 
@@ -92,7 +91,7 @@ def find_leaks(
 
 
 def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each id: whether it is ``contaminated``, by which ``item_ids``, and the ``similarity``."""
+    """For each id: whether it is ``contaminated``, by which ``item_ids``, and ``similarity``."""
     summary = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("similarity").alias("similarity"),
@@ -125,34 +124,43 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return materialize(weighted.select("item", "item_id", "shingle", share.alias("weight")))
 
 
-def _votes(words: Column, stride: int) -> Column:
-    """Running counts of the set bits of the word hashes, before every ``stride``-th word.
+def _windows(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
+    """Repeat each row for every window of its ``words``: ``position``, ``size``, ``fingerprint``.
 
-    Fields may overflow into each other. The difference of two entries is right all the same.
+    The window at a position grows through all sizes, so no vote is counted twice. Each step is a
+    generator of one row. Spark compiles that as a method of its own, which keeps the generated code
+    small enough for the JVM to optimise.
     """
-
-    def count_in(totals: Column, start: Column) -> Column:
-        hashes = [words[start + offset] for offset in range(stride)]
-        lanes = []
-        for shift, lane in enumerate(_LANES):
-            bits = [F.shiftright(value, shift).bitwiseAND(_FIELD_ONES) for value in hashes]
-            lanes.append(reduce(operator.add, bits, totals[lane]).bitwiseAND(_ALL_FIELDS))
-        return F.struct(*[total.alias(lane) for total, lane in zip(lanes, _LANES)])
-
-    zeros = F.struct(*[F.lit(0).cast("long").alias(lane) for lane in _LANES])
-    return accumulate(steps(F.size(words) - stride + 1, stride), zeros, count_in)
-
-
-def _simhash(before: Column, after: Column, size: Column) -> Column:
-    """The bits that most of the ``size`` words between two entries of :func:`_votes` have set."""
+    kept = [*rows.columns, "position"]
+    growing = rows.withColumn("position", F.explode(steps(F.size("words"), stride)))
+    growing = growing.withColumns({lane: F.lit(0).cast("long") for lane in _LANES})
+    lengths = sorted({*sizes, *range(0, max(sizes), _WORDS_PER_STEP)})
+    for shorter, length in pairwise(lengths):
+        added = [f"word_{offset}" for offset in range(shorter, length)]
+        fetched = [F.get("words", F.col("position") + offset) for offset in range(shorter, length)]
+        growing = growing.select("*", F.inline(F.array(F.struct(*fetched))).alias(*added))
+        counted = [
+            lane + "".join(f" + (shiftright({word}, {shift}) & {_FIELD_ONES})" for word in added)
+            for shift, lane in enumerate(_LANES)
+        ]
+        growing = growing.selectExpr(*kept, *counted).toDF(*kept, *_LANES)
+        if length in sizes:
+            kept.append(f"fingerprint_{length}")
+            growing = growing.withColumn(kept[-1], _majorities(length))
+    sized = [F.expr(f"struct({size} AS size, fingerprint_{size} AS fingerprint)") for size in sizes]
+    windows = growing.select(*rows.columns, "position", F.inline(F.array(*sized)))
+    return windows.where("fingerprint IS NOT NULL")
+
+
+def _majorities(size: int) -> Column:
+    """The bits that got more than half of ``size`` votes. A bias carries those to a field's top."""
     top = _FIELD_BITS - 1
-    bias = ((1 << top) - 1 - F.shiftright(size, 1)) * F.lit(_FIELD_ONES)
-    majorities = [
-        F.shiftright((after[lane] - before[lane] + bias).bitwiseAND(_FIELD_ONES << top), top - shift)
+    bias = ((1 << top) - 1 - size // 2) * _FIELD_ONES
+    bits = [
+        f"shiftright(({lane} + {bias}) & {_FIELD_ONES << top}, {top - shift})"
         for shift, lane in enumerate(_LANES)
     ]
-    # A column that cannot be null keeps joins from evaluating it a second time, to test for null.
-    return F.coalesce(reduce(lambda a, b: a.bitwiseOR(b), majorities), F.lit(0))
+    return F.expr(" | ".join(bits))
 
 
 def _block_keys(fingerprint: Column, size: Column) -> Column:
@@ -175,7 +183,7 @@ def _window_size(length: Column, stride: int) -> Column:
 
     The rounding leaves four window sizes for each doubling of the items' length.
     """
-    strides = F.floor(F.least(length - stride + 1, F.lit(_MAX_WINDOW)) / stride)
+    strides = F.floor(F.least(length - stride + 1, F.lit(MAX_WINDOW)) / stride)
     unit = F.pow(2, F.greatest(F.length(F.bin(strides)) - 3, F.lit(0)))
     return (F.floor(strides / unit) * unit * stride).cast("int")
 
@@ -192,78 +200,52 @@ def _item_windows(items: DataFrame, stride: int) -> DataFrame:
     has_halves = half >= MIN_HALF_WINDOW + stride - 1
     parts = F.when(has_halves, F.array(whole, *halves)).otherwise(F.array(whole))
 
-    def fingerprint(offset: Column) -> Column:
-        votes = bind(F.slice("words", offset + 1, F.col("size")), lambda own: _votes(own, stride))
-        simhash = bind(votes, lambda v: _simhash(v[0], F.element_at(v, -1), F.col("size")))
-        return F.struct(offset.alias("offset"), simhash.alias("item_fingerprint"))
-
-    offsets = F.sequence("first", F.col("first") + F.col("count") - F.col("size"))
     sized = items.select("item", "words", F.inline(parts))
-    return sized.withColumn("size", _window_size(F.col("count"), stride)).select(
-        "item", length.alias("length"), "size", F.inline(F.transform(offsets, fingerprint))
+    sized = sized.withColumn("wanted", _window_size(F.col("count"), stride))
+    [(sizes,)] = sized.agg(F.sort_array(F.collect_set("wanted"))).collect()
+    fitting = "size = wanted AND position BETWEEN first AND first + count - size"
+    windows = _windows(sized, sizes, stride=1).where(fitting)
+    return windows.selectExpr(
+        "item", "size(words) AS length", "size", "position AS offset", "fingerprint AS target"
     )
 
 
 def _passages(
     docs: DataFrame, windows: DataFrame, stride: int, flips: Sequence[int], radius: int
 ) -> DataFrame:
-    """The words around each window that is near an item's, a quarter wider on both sides."""
-    [(sizes, longest)] = windows.agg(F.collect_set("size"), F.max("length")).collect()
-    keys = _block_keys(F.col("item_fingerprint"), F.col("size"))
+    """The documents' ``words``, with the ``start`` of each item that one of its windows is near.
+
+    The index holds nothing but keys and fingerprints, in order, since it is probed for every block.
+    """
+    [(sizes,)] = windows.agg(F.sort_array(F.collect_set("size"))).collect()
+    keys = _block_keys(F.col("target"), F.col("size"))
     index = (
-        windows.select("*", F.explode(keys).alias("key"))
+        windows.select("target", F.explode(keys).alias("key"))
+        .distinct()
         .withColumn("flip", F.explode(F.lit(flips)))
-        .withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
-        .drop("size", "flip")
+        .selectExpr("key ^ flip AS key", "target")
+        .sortWithinPartitions("key")
     )
-    probes = _document_windows(docs, sorted(sizes) or [stride], stride, 2 * (longest or stride))
+    worded = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    probes = _windows(worded, sizes or [stride], stride)
     probes = probes.withColumn("key", F.explode(_block_keys(F.col("fingerprint"), F.col("size"))))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     near = probes.join(F.broadcast(index), "key").where(distance <= radius)
-
-    start, slack = F.col("position") - F.col("offset"), F.shiftright("length", 2)
-    first, end = F.greatest(start - slack, F.lit(0)), start + F.col("length") + slack
-    passage = F.slice("words", first + 1, end - first).alias("passage")
-    return near.select("doc_id", "item", "length", passage).distinct()
+    found = near.join(F.broadcast(windows), ["target", "size"])
+    return found.selectExpr("doc_id", "words", "item", "length", "position - offset AS start")
 
 
-def _document_windows(docs: DataFrame, sizes: Sequence[int], stride: int, margin: int) -> DataFrame:
-    """A row for each window, with its ``position`` in a segment of the document's ``words``.
+def _similarities(passages: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's best passage in a document, taken a quarter wider on both sides.
 
-    Segments bound the work in a row, however long the text. Each has ``margin`` words of its
-    neighbours on both sides.
+    Only the shingles that match reach a shuffle.
     """
-    length = _SEGMENT_STEPS * stride
-
-    def segments(words: Column) -> Column:
-        def segment(start: Column) -> Column:
-            lead = F.least(start, F.lit(margin))
-            own = F.slice(words, start - lead + 1, lead + length + margin)
-            return F.struct(lead.alias("lead"), own.alias("words"))
-
-        return F.transform(steps(F.size(words), length), segment)
-
-    cut = docs.select("doc_id", F.inline(bind(word_hashes(F.col("text")), segments)))
-    covered = F.slice("words", F.col("lead") + 1, length - stride + max(sizes))
-    voted = cut.withColumn("votes", bind(covered, lambda words: _votes(words, stride)))
-
-    votes, step, span = F.col("votes"), F.col("step"), F.col("span")
-    spanned = voted.withColumn("span", F.explode(F.lit([size // stride for size in sizes])))
-    starts = steps(F.least(F.size(votes) - span, F.lit(_SEGMENT_STEPS)))
-    return spanned.withColumn("step", F.explode(starts)).select(
-        "doc_id",
-        "words",
-        (F.col("lead") + step * stride).alias("position"),
-        (span * stride).alias("size"),
-        _simhash(votes[step], votes[step + span], span * stride).alias("fingerprint"),
-    )
-
-
-def _similarities(passages: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
-    shingles = shingle_hashes(F.col("passage"), F.least("length", F.lit(shingle_words)))
-    held = passages.select(
-        "doc_id", "item", F.xxhash64("passage").alias("place"), F.explode(shingles).alias("shingle")
-    )
-    shared = held.join(F.broadcast(weights), ["item", "shingle"])
-    sums = shared.groupBy("doc_id", "item", "item_id", "place").agg(F.sum("weight").alias("sum"))
+    width, slack = F.least("length", F.lit(shingle_words)), F.shiftright("length", 2)
+    first = F.greatest(F.col("start") - slack, F.lit(0))
+    end = F.least(F.col("start") + F.col("length") + slack, F.size("words"))
+    places = passages.withColumn("skip", F.explode(steps(end - first - width + 1)))
+    shingle = F.xxhash64(F.slice("words", first + F.col("skip") + 1, width))
+    held = places.select("doc_id", "item", "start", shingle.alias("shingle"))
+    shared = held.join(F.broadcast(weights), ["item", "shingle"]).distinct()
+    sums = shared.groupBy("doc_id", "item", "item_id", "start").agg(F.sum("weight").alias("sum"))
     return sums.groupBy("doc_id", "item_id").agg(F.round(F.max("sum"), 9).alias("similarity"))
