@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -11,15 +11,29 @@ from pyspark.sql.types import StringType, StructType
 from holdfast.functions.numeric import named
 from holdfast.llm.arrays import chunks
 from holdfast.operators.lookup import lookup
+from holdfast.sources.files import resolve
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import small_table
+from holdfast.sources.tables import read_table, small_table, table_path
 
 CHUNK_BYTES = 4 << 20
 MAX_CLASSES = 1000
 
+_BYTES_PER_TASK = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``documents`` table. One small file, which one task would read, is dealt to several."""
+    docs = read_table(spark, tables_dir, "documents")
+    filesystem, location = resolve(spark, table_path(tables_dir, "documents"))
+    status = filesystem.getFileStatus(location)
+    if not status.isFile() or not _BYTES_PER_TASK < status.getLen() <= _ROW_GROUP_BYTES:
+        return docs
+    tasks = min(spark.sparkContext.defaultParallelism, status.getLen() // _BYTES_PER_TASK + 1)
+    return docs.repartition(tasks, "doc_id")
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -112,6 +126,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     )
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     drawn = labels.join(F.broadcast(rates), "label").where(draw < F.col("rate"))
-    chosen = drawn.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(draw).limit(max_rows)
+    chosen = drawn.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = chosen.orderBy(draw).limit(max_rows)
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return identified(sample, ["label"])

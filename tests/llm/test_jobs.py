@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from holdfast.llm import jobs
+from holdfast.llm.__main__ import main
 from holdfast.llm.license_texts import NAMES
 from holdfast.llm.pieces import decode_documents, load_transducer
 from holdfast.sources.tables import small_table
@@ -129,6 +130,11 @@ def test_held_out_documents_get_their_language(spark, small_tables, docs):
     assert sum(row.lang_pred == docs.lang[row.doc_id] for row in tested) >= 0.97 * len(tested)
 
 
+def test_the_command_line_writes_a_jobs_result(spark, small_tables, docs, tmp_path):
+    main(["license_report", "--input", small_tables, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(docs)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, clean = prose(99, 30), {doc_id: prose(doc_id, 120) for doc_id in range(20)}
     # The address is made up for the test.
