@@ -137,7 +137,9 @@ def identify_languages(
     return map_texts(docs, model.predict, "lang_pred string, score double", keep, _CHUNK_BYTES)
 
 
-def keep_identified(docs: DataFrame, model: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageIdentifier, min_score: float = 0.5
+) -> DataFrame:
     """The rows whose language is told with at least this probability, with all their columns.
 
     A model that has learned no language cannot judge, and keeps every text that has a letter.

@@ -101,7 +101,9 @@ class Prior:
         return 1 + random.binomial(customers - 1, np.minimum(mean / customers, 1))
 
 
-def _draw_few(log_stirling: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _draw_few(
+    log_stirling: np.ndarray, pull: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     logits = log_stirling[:, None] + np.arange(len(log_stirling))[:, None] * np.log(pull)
     cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
     return 1 + (cumulative < random.random(len(pull)) * cumulative[-1]).sum(axis=0)

@@ -57,7 +57,7 @@ class SubsequenceKernel:
         return values
 
     def weighted_sums(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """``matrix(words) @ weights``, at a cost that does not depend on the number of landmarks."""
+        """``matrix(words) @ weights``, at the same cost for any number of landmarks."""
         worth = np.add.reduceat(self._strengths * weights[self._holders], self._bounds[:-1])
         sums = np.zeros(len(words))
         for numbers, rows, shared, own in self._shared(words):

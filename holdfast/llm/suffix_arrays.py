@@ -36,7 +36,8 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         still = np.repeat(sizes > 1, sizes)
         tied, suffixes = tied[still], suffixes[still]
         further = suffixes + depth
-        second = np.where(further < ends[suffixes], size + rank.take(further, mode="clip"), suffixes)
+        goes_on = further < ends[suffixes]
+        second = np.where(goes_on, size + rank.take(further, mode="clip"), suffixes)
         keys, depth = groups[still] * 2 * size + second, 2 * depth
     return order
 

@@ -59,7 +59,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest substring is that of ``state`` plus the token, split off if new."""
+        """The state whose longest substring is that of ``state`` plus the token; made if new."""
         target, length = self._moves[state][token], self._lengths[state] + 1
         if self._lengths[target] == length:
             return target

@@ -2,9 +2,9 @@
 
 The kernel of two sentences is the sum of the string kernel over their distinct words. It is
 approximated through landmark words (Williams and Seeger, "Using the Nystroem Method to Speed Up
-Kernel Machines", 2001), so scoring costs one kernel row for each distinct word of a batch. A text is
-as toxic as its worst sentence, or if it is long as its few worst ones, since a long text is bound to
-hold some word that resembles an insult.
+Kernel Machines", 2001), so scoring costs one kernel row for each distinct word of a batch. A text
+is as toxic as its worst sentence, or if it is long as its few worst ones, since a long text is
+bound to hold some word that resembles an insult.
 
 Labels may be given for single sentences or for longer texts. A text's label then goes to the
 sentences that the model so far finds worst (Andrews, Tsochantaridis and Hofmann, "Support Vector
@@ -129,7 +129,8 @@ def fit_toxicity(
         return ToxicityModel(SubsequenceKernel([]), np.zeros(0))
 
     model = _first_guess(sample, sizes[1] / (sizes[0] + sizes[1]), landmarks)
-    values, vectors = np.linalg.eigh(model.kernel.matrix(pa.array(model.kernel.landmarks, "string")))
+    among_landmarks = model.kernel.matrix(pa.array(model.kernel.landmarks, pa.string()))
+    values, vectors = np.linalg.eigh(among_landmarks)
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
     clean = np.zeros((1, whitening.shape[1] + 1), np.float32)
     for _ in range(rounds):

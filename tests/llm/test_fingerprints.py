@@ -23,7 +23,8 @@ def test_small_sets_are_measured_exactly(spark):
 
 def test_large_sets_are_estimated_closely(spark):
     shared, own, other = (prose(seed, 10_000) for seed in range(3))
-    halves, part = compare(spark, (f"{shared} {own}", f"{shared} {other}"), (own, f"{own} {other}"), k=512)
+    pairs = (f"{shared} {own}", f"{shared} {other}"), (own, f"{own} {other}")
+    halves, part = compare(spark, *pairs, k=512)
     assert halves == pytest.approx((1 / 3, 1 / 2, 20_000), rel=0.15)
     assert part == pytest.approx((1 / 2, 1, 10_000), rel=0.15)
 

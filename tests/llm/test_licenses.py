@@ -53,7 +53,8 @@ def test_each_template_is_told_from_its_relatives(spark):
 def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_out_of_order(spark):
     words = prose(2, 100).split()
     head, tail = " ".join(words[:40]), " ".join(words[60:])
-    texts = [f"a b {edited(' '.join(words), 10, 50, 51)}", f"{head} {'x ' * 30} {tail}", f"{tail} {head}"]
+    altered = edited(" ".join(words), 10, 50, 51)
+    texts = [f"a b {altered}", f"{head} {'x ' * 30} {tail}", f"{tail} {head}"]
     docs = documents(spark, [*enumerate(texts), (None, texts[0])])
     found = by_id(scan_licenses(docs, names={}, templates={"own": " ".join(words)}))
     assert found[0][1:] == found[None][1:]

@@ -17,7 +17,7 @@ def spans_in(spark, texts):
 
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
-    parts = [CARD, "a@b.co", "+", "1.2", ".", "255", "256", "007", "-", " ", "(55)", "@", "😀", "5555"]
+    parts = [CARD, " ", *"a@b.co + 1.2 . 255 256 007 - (55) @ 😀 5555".split()]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(1500)] + ODD_TEXTS
     texts += ["a@b.co+c@d.eu", "1.2.3.4.5.6.7.8", "version 1.2.3.4", f"order {CARD}"]
@@ -54,7 +54,7 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 def test_masking_tags_each_span_once_and_leaves_the_rest(spark):
     masked = {
-        f"😀 a@b.co,﻿ {CARD}.": "😀 <EMAIL>,﻿ <CARD>.",
+        f"😀 a@b.co,\ufeff {CARD}.": "😀 <EMAIL>,\ufeff <CARD>.",
         "call +1 (212) 555-0100 now": "call <PHONE> now",
         "x@10.0.0.1 " * 300: "<EMAIL> " * 300,
     }
@@ -62,7 +62,8 @@ def test_masking_tags_each_span_once_and_leaves_the_rest(spark):
     docs = documents(spark, rows)
     result = mask_personal_data(docs)
     assert result.dtypes == docs.dtypes
-    assert [row.text for row in result.collect()] == [*masked.values(), *ODD_TEXTS, *["<EMAIL>"] * 2]
+    expected = [*masked.values(), *ODD_TEXTS, "<EMAIL>", "<EMAIL>"]
+    assert [row.text for row in result.collect()] == expected
 
 
 def test_the_plan_has_no_shuffle_and_no_python(spark):

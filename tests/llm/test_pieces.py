@@ -15,7 +15,8 @@ from holdfast.llm.piece_transducer import PieceTransducer
 from holdfast.llm.pieces import DEFAULT_MODEL, decode_documents, encode_documents, load_transducer
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [" ", "   ", " " * 15, "the", "ing", "a", "=", "--", "\n", "\r", SPACE_MARK, "<s>", "12"]
+FRAGMENTS = [" ", "   ", " " * 15, "\n", "\r", SPACE_MARK, *"the ing a = -- <s> 12".split()]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def unigram_model(scores, trainer=b"\x98\x02\x01"):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_byte_pair_encoding_equals_the_librarys(transducer, library, texts):
     assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -72,7 +73,8 @@ def test_the_shortest_path_of_a_unigram_model_equals_the_librarys():
     stems = ["".join(letters) for n in range(4) for letters in itertools.product("abc", repeat=n)]
     pieces = [prefix + stem for stem in stems for prefix in ("", SPACE_MARK) if prefix + stem]
     content = unigram_model({piece: -draw.uniform(2, 12) for piece in pieces})
-    library, transducer = SentencePieceProcessor(model_proto=content), PieceTransducer(PieceModel.parse(content))
+    library = SentencePieceProcessor(model_proto=content)
+    transducer = PieceTransducer(PieceModel.parse(content))
     texts = ["".join(draw.choices("aabbcc  é", k=i % 30)) for i in range(500)]
     encoded = transducer.encode(pa.array(texts))
     for ours, theirs in zip(encoded.to_pylist(), library.encode(texts)):

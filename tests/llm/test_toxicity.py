@@ -28,7 +28,8 @@ def model(spark):
 
 
 def flagged(spark, model, texts):
-    return [row.score >= 0.5 for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return [row.score >= 0.5 for row in scored.collect()]
 
 
 def test_the_kernel_equals_its_sum_over_all_subsequences():
@@ -64,7 +65,8 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
 def test_the_end_of_a_very_long_text_counts(spark, model):
     start = ". ".join(prose(seed, 8) for seed in range(2000))
     end = ". ".join(f"{prose(seed, 7)} buffoon" for seed in range(30))
-    clean, toxic = score_toxicity(documents(spark, {1: start, 2: f"{start}. {end}"}), model).collect()
+    docs = documents(spark, {1: start, 2: f"{start}. {end}"})
+    clean, toxic = score_toxicity(docs, model).collect()
     assert clean.score < 0.5 < toxic.score
     assert toxic.evidence[0][0] == "buffoon"
 
