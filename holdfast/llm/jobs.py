@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.corpus import read_documents
 from holdfast.llm.decontamination import find_leaks, flag_contamination
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.language_id import fit_language_identifier, identify_languages
 from holdfast.llm.language_model import PitmanYorModel
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.personal_data import find_personal_data
-from holdfast.llm.pieces import decode_documents, encode_documents, load_transducer
+from holdfast.llm.pieces import encode_and_verify, load_transducer
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.toxicity import fit_toxicity, score_toxicity
 from holdfast.sources.tables import read_table
@@ -21,32 +22,28 @@ BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, by a model learned from the labels of four fifths of them."""
-    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
     held_out = _fold(5) == 0
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def tokenized_documents(
     spark: SparkSession, tables_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    transducer = load_transducer(spark, model_path)
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    docs = read_table(spark, tables_dir, "documents").withColumn("digest", digest)
-    encoded = encode_documents(docs, transducer, keep=["doc_id", "digest"])
-    return decode_documents(encoded, transducer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("digest") == digest).alias("round_trip"),
-    )
+    docs = read_documents(spark, tables_dir)
+    encoded = encode_and_verify(docs, load_transducer(spark, model_path))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names or reproduces, and where the commonest are named."""
-    found = scan_licenses(read_table(spark, tables_dir, "documents"))
+    found = scan_licenses(read_documents(spark, tables_dir))
     base = F.filter("mentions", lambda mention: mention["phrase"].isin(*BASE_LICENSE_NAMES))
     return found.withColumn("base", base).select(
         "doc_id",
@@ -70,7 +67,7 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return find_personal_data(read_table(spark, tables_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, tables_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PERSONAL_KINDS],
         F.sha2(listed(of_kinds(*BASE_PERSONAL_KINDS)), 256).alias("base_sha256"),
@@ -80,13 +77,13 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     return flag_contamination(docs, find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, with a digest of what is left of it."""
-    return remove_repeats(read_table(spark, tables_dir, "documents")).select(
+    return remove_repeats(read_documents(spark, tables_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -97,13 +94,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies: those that share 85% of their four-word shingles."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     return JaccardJoin.of(docs, shingle_words=4, threshold=0.85).classes()
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability and perplexity, by a model of nine tenths of the documents."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     held_out = _fold(10) == 0
     model = PitmanYorModel.fit(docs.where(~held_out))
     return model.score(docs).select(
@@ -120,7 +117,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, by a model learned from three quarters of the documents."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     held_out = _fold(4) == 2
     predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -5,7 +5,7 @@ a piece and writes its id, or reads any other character and writes the ids of it
 them with a text gives a lattice, whose shortest path in the tropical semiring is the encoding.
 
 In a unigram model a piece weighs its negated score. Byte-pair scores are only a merge order, but a
-sequence of pieces is what merging yields exactly if every two neighbours would stay as they are when
+sequence of pieces is what merging yields exactly if every two neighbours stay as they are when
 merged alone (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). So
 there the state is the last piece, and an arc weighs 0 if its piece may follow and infinity if not.
 """
@@ -34,6 +34,7 @@ _CODE_POINTS = 0x110000
 # How much less likely than the rarest piece a unigram model takes a fallback character to be.
 _FALLBACK_PENALTY = 10.0
 _REMEMBERED_PAIRS = 2_000_003
+_SEGMENTS_AT_ONCE = 16_384
 _LONE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
@@ -89,8 +90,11 @@ class PieceTransducer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_segments(segments.dictionary.view(pa.string())).take(segments.indices)
-        return list_array(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+        distinct = segments.dictionary.view(pa.string())
+        starts = range(0, len(distinct) + 1, _SEGMENTS_AT_ONCE)
+        encoded = [self._encode_segments(distinct.slice(i, _SEGMENTS_AT_ONCE)) for i in starts]
+        ids = pa.concat_arrays(encoded).take(segments.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids, by the inverse transducer, which is deterministic."""

@@ -3,6 +3,8 @@
 import os
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.corpus import CHUNK_BYTES, map_texts
@@ -35,12 +37,25 @@ def encode_documents(
     return map_texts(docs, lambda texts: [transducer.encode(texts)], "token_ids array<int>", keep)
 
 
+def encode_and_verify(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``round_trip``: whether decoding those gives the text back.
+
+    One Python worker does both, so the ids are handed over only once.
+    """
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = transducer.encode(texts)
+        return [ids, pc.equal(transducer.decode(ids), texts)]
+
+    return map_texts(docs, there_and_back, "token_ids array<int>, round_trip boolean")
+
+
 def decode_documents(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """The rows with the ``text`` that their ``token_ids`` stand for.
 
     That is the encoded text, except that the vocabulary's space mark comes back as a space. Null or
-    empty lists and control pieces give no text. An id that is null or not in the vocabulary reads as
-    the unknown piece, and each byte that forms no character as U+FFFD.
+    empty lists and control pieces give no text. An id that is null or not in the vocabulary reads
+    as the unknown piece, and each byte that forms no character as U+FFFD.
     """
     keep, chunk_ids = encoded.columns, CHUNK_BYTES // 4
     return map_texts(
