@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import named
-from holdfast.llm.corpus import identified
+from holdfast.llm.corpus import identified, read_documents
 from holdfast.llm.decontamination import find_leaks
 from holdfast.llm.jaccard import JaccardJoin
 from holdfast.llm.language_id import fit_language_identifier, keep_identified
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
