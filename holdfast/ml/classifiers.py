@@ -182,4 +182,5 @@ class ChurnModel:
             .setProbabilityCol("_chances")
         )
         scored = classifier.transform(rows.withColumn("_vector", array_to_vector(features)))
-        return scored.select(*rows.columns, vector_to_array("_chances")[1].alias("probability"))
+        probability = vector_to_array("_chances")[1]
+        return scored.withColumn("probability", probability).drop("_vector", "_chances")
