@@ -15,7 +15,7 @@ of its windows, and verified whole. Case, punctuation and spacing are ignored.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations, pairwise
 
@@ -124,20 +124,23 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return materialize(weighted.select("item", "item_id", "shingle", share.alias("weight")))
 
 
-def _windows(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
+def _windows(rows: DataFrame, strides: Mapping[int, int]) -> DataFrame:
     """Repeat each row for every window of its ``words``: ``position``, ``size``, ``fingerprint``.
 
+    ``strides`` has the distance between windows for each size, a multiple of that for smaller ones.
     The window at a position grows through all sizes, so no vote is counted twice. Each step is a
     generator of one row. Spark compiles that as a method of its own, which keeps the generated code
     small enough for the JVM to optimise.
     """
-    kept = [*rows.columns, "position"]
-    growing = rows.withColumn("position", F.explode(steps(F.size("words"), stride)))
+    kept, sizes = [*rows.columns, "position"], sorted(strides)
+    growing = rows.withColumn("position", F.explode(steps(F.size("words"), strides[sizes[0]])))
     growing = growing.withColumns({lane: F.lit(0).cast("long") for lane in _LANES})
     lengths = sorted({*sizes, *range(0, max(sizes), _WORDS_PER_STEP)})
     for shorter, length in pairwise(lengths):
         added = [f"word_{offset}" for offset in range(shorter, length)]
-        fetched = [F.get("words", F.col("position") + offset) for offset in range(shorter, length)]
+        stride = strides[min(size for size in sizes if size >= length)]
+        growing = growing.selectExpr("*", f"if(position % {stride} = 0, position, NULL) AS at")
+        fetched = [F.get("words", F.col("at") + offset) for offset in range(shorter, length)]
         growing = growing.select("*", F.inline(F.array(F.struct(*fetched))).alias(*added))
         counted = [
             lane + "".join(f" + (shiftright({word}, {shift}) & {_FIELD_ONES})" for word in added)
@@ -178,14 +181,16 @@ def _bit_flips(most: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for choice in choices for bits in choice]
 
 
-def _window_size(length: Column, stride: int) -> Column:
-    """The most strides that lie within so many words at any alignment, kept to three binary digits.
+def _ladder(stride: int) -> dict[int, int]:
+    """The window sizes, four for each doubling, with strides as wide as the gaps between them."""
+    units = {n: 1 << max(n.bit_length() - 3, 0) for n in range(1, MAX_WINDOW // stride + 1)}
+    return {n * stride: unit * stride for n, unit in units.items() if n % unit == 0}
 
-    The rounding leaves four window sizes for each doubling of the items' length.
-    """
-    strides = F.floor(F.least(length - stride + 1, F.lit(MAX_WINDOW)) / stride)
-    unit = F.pow(2, F.greatest(F.length(F.bin(strides)) - 3, F.lit(0)))
-    return (F.floor(strides / unit) * unit * stride).cast("int")
+
+def _window_size(length: Column, stride: int) -> Column:
+    """The largest size of which one window lies within so many words, wherever they start."""
+    fits = [F.when(length >= size + step - 1, size) for size, step in _ladder(stride).items()]
+    return F.greatest(*fits)
 
 
 def _item_windows(items: DataFrame, stride: int) -> DataFrame:
@@ -204,7 +209,7 @@ def _item_windows(items: DataFrame, stride: int) -> DataFrame:
     sized = sized.withColumn("wanted", _window_size(F.col("count"), stride))
     [(sizes,)] = sized.agg(F.sort_array(F.collect_set("wanted"))).collect()
     fitting = "size = wanted AND position BETWEEN first AND first + count - size"
-    windows = _windows(sized, sizes, stride=1).where(fitting)
+    windows = _windows(sized, dict.fromkeys(sizes, 1)).where(fitting)
     return windows.selectExpr(
         "item", "size(words) AS length", "size", "position AS offset", "fingerprint AS target"
     )
@@ -227,7 +232,7 @@ def _passages(
         .sortWithinPartitions("key")
     )
     worded = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    probes = _windows(worded, sizes or [stride], stride)
+    probes = _windows(worded, {size: _ladder(stride)[size] for size in sizes or [stride]})
     probes = probes.withColumn("key", F.explode(_block_keys(F.col("fingerprint"), F.col("size"))))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     near = probes.join(F.broadcast(index), "key").where(distance <= radius)

@@ -20,13 +20,14 @@ def test_windows_get_the_bits_that_most_of_their_words_have(spark):
     draw = random.Random(0)
     words = [draw.getrandbits(64) - 2**63 for _ in range(70)]
     rows = small_table(spark, "words array<long>", [(words,)])
-    found = decontamination._windows(rows, [3, 20, 63], stride=4).drop("words").collect()
+    strides = {3: 2, 20: 4, 63: 4}
+    found = decontamination._windows(rows, strides).drop("words").collect()
 
     def simhash(window):
         votes = [sum(word >> bit & 1 for word in window) for bit in range(FINGERPRINT_BITS)]
         return sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(window))
 
-    places = [(start, size) for size in (3, 20, 63) for start in range(0, 71 - size, 4)]
+    places = [(start, size) for size in strides for start in range(0, 71 - size, strides[size])]
     assert sorted(found) == sorted((a, n, simhash(words[a : a + n])) for a, n in places)
 
 
