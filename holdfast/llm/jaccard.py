@@ -56,11 +56,12 @@ class JaccardJoin:
     """The self-join of a table of documents, prepared by :meth:`of`.
 
     Attributes:
-        profiles: Every document's ``size`` and ``prefix``, less the tokens that no other has.
+        profiles: Every document's ``size`` and ``prefix``, less the tokens that no other has, and
+            its ``rarity``: the mean of 1 / frequency over the whole prefix.
         copies: ``doc_id`` and the smaller id, ``original``, of documents that repeat a text.
         members: The first document of each text that may have links, with its ``group``.
-        postings: A row for each ``token`` of each group's prefix, with the group's ``size``, its
-            first member (``leader``) and how many tokens are ``left`` from this one on.
+        postings: A row for each ``token`` of each group's prefix, with the group's ``size``,
+            ``rarity``, first member (``leader``) and how many tokens are ``left`` from this one on.
     """
 
     shingle_words: int
@@ -87,13 +88,16 @@ class JaccardJoin:
         copies = texts.join(originals, "digest").where("doc_id > original")
         members = texts.join(originals, F.col("doc_id") == F.col("original"), "semi")
 
-        groups = candidates.groupBy("size", "prefix").agg(F.min("doc_id").alias("leader"))
+        groups = candidates.groupBy("size", "prefix").agg(
+            F.min("doc_id").alias("leader"), F.min("rarity").alias("rarity")
+        )
         past_prefix = F.expr(f"(size * {ratio.numerator} - 1) div {ratio.denominator}")
         postings = groups.select("*", F.posexplode("prefix").alias("place", "token")).select(
             "token",
             F.xxhash64("size", "prefix").alias("group"),
             "size",
             "leader",
+            "rarity",
             (past_prefix + F.size("prefix") - F.col("place")).alias("left"),
         )
         return cls(
@@ -108,7 +112,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-        A first round tries each group against one other for each token, which joins up nearly all
+        A first round tries each text against one other for each token, which joins up nearly all
         of a large set of near copies in linear time. The second tries every remaining candidate
         pair that could still join two classes, so no link that matters is lost.
         """
@@ -131,40 +135,40 @@ class JaccardJoin:
         )
 
     def _star_pairs(self) -> DataFrame:
-        """Members with their leader, and groups with the group that has a token earliest."""
-        earliest = F.struct((F.col("size") - F.col("left")).alias("place"), "leader", "size", "left")
-        centres = self.postings.groupBy("token").agg(F.min(earliest).alias("centre"))
+        """Each member with its own leader, and with that of each token's most ordinary group.
+
+        Among near copies, that is the one with the fewest edits, to which the most others link.
+        """
+        centre = F.min(F.struct("rarity", "leader", "size", "left")).alias("centre")
+        centres = self.postings.groupBy("token").agg(centre)
         met = self.postings.join(settle(centres), "token")
         likely = met.where(self._may_link("size", "left", "centre.size", "centre.left"))
-        leaders = settle(self.postings.select("group", "leader").distinct())
-        within = self.members.join(leaders, "group").select("doc_id", "leader")
-        pairs = within.union(likely.select("leader", "centre.leader")).toDF("a", "b")
-        return pairs.where("a != b").distinct()
+        own, central = self.postings.select("group", "leader"), likely["group", "centre.leader"]
+        pairs = self.members.join(settle(own.union(central).distinct()), "group")
+        return pairs.selectExpr("doc_id AS a", "leader AS b").where("a != b")
 
     def _pairs_across(self, placed: DataFrame) -> DataFrame:
         """All candidate pairs whose members have a different ``component_id`` in ``placed``.
 
-        A token's groups meet component by component, so no pair inside a component is ever formed.
+        A token's groups first meet in cells of one component and size. Only cells that pass the
+        filter are opened, so no pair of groups inside a component is ever formed.
         """
         entries = self.postings.join(placed.select("group", "component_id").distinct(), "group")
-        entries = settle(entries.drop("leader"))
-        cells = entries.groupBy("token", "component_id").agg(
-            F.min("size").alias("least_size"),
-            F.max("left").alias("most_left"),
-            F.bool_or(self._may_link("size", "left", "size", "left")).alias("may_be_smaller"),
-        )
+        entries = settle(entries.drop("leader", "rarity"))
+        cells = entries.groupBy("token", "component_id", "size").agg(F.max("left").alias("most"))
+        may_be_smaller = self._may_link("size", "most", "size", "most")
         cells = settle(cells)
-        is_first = F.expr("component_id_a < component_id_b OR NOT may_be_smaller_b")
         cell_pairs = (
-            _side(cells.where("may_be_smaller"), "a")
+            _side(cells.where(may_be_smaller), "a")
             .join(_side(cells, "b"), "token")
-            .where(is_first)
-            .where(self._may_link("least_size_a", "most_left_a", "least_size_b", "most_left_b"))
+            .where("component_id_a != component_id_b")
+            .where("size_a < size_b OR size_a = size_b AND component_id_a < component_id_b")
+            .where(self._may_link("size_a", "most_a", "size_b", "most_b"))
         )
         group_pairs = (
-            cell_pairs.join(_side(entries, "a"), ["token", "component_id_a"])
-            .where(self._may_link("size_a", "left_a", "least_size_b", "most_left_b"))
-            .join(_side(entries, "b"), ["token", "component_id_b"])
+            cell_pairs.join(_side(entries, "a"), ["token", "component_id_a", "size_a"])
+            .where(self._may_link("size_a", "left_a", "size_b", "most_b"))
+            .join(_side(entries, "b"), ["token", "component_id_b", "size_b"])
             .where(self._may_link("size_a", "left_a", "size_b", "left_b"))
             .select("group_a", "component_id_a", "group_b", "component_id_b")
             .distinct()
@@ -274,13 +278,17 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
         sizes = -1 - heads["token"]
         past_prefix = np.maximum(sizes * threshold.numerator - 1, 0) // threshold.denominator
         lengths = np.maximum(np.diff(bounds) - 1 - past_prefix, 0)
-        prefixes = list_array(found["token"][ranges(bounds[:-1] + 1, lengths)], offsets_of(lengths))
-        return pa.table({"doc_id": heads["doc_id"].copy(), "size": sizes, "prefix": prefixes})
+        shared, offsets = found[ranges(bounds[:-1] + 1, lengths)], offsets_of(lengths)
+        commonness = np.bincount(owners_of(offsets), 1 - 1 / shared["frequency"], len(heads))
+        rarities = 1 - commonness / np.maximum(sizes - past_prefix, 1)
+        prefixes = list_array(shared["token"].copy(), offsets)
+        ids = heads["doc_id"].copy()
+        return pa.table({"doc_id": ids, "size": sizes, "prefix": prefixes, "rarity": rarities})
 
     return (
         docs.mapInArrow(to_tokens, BLOCKS)
         .groupBy("bucket")
         .applyInArrow(to_documents, BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(cut_prefixes, "doc_id long, size long, prefix array<long>")
+        .applyInArrow(cut_prefixes, "doc_id long, size long, prefix array<long>, rarity double")
     )

@@ -56,7 +56,10 @@ def test_many_near_copies_take_a_linear_number_of_comparisons(spark, monkeypatch
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    texts = {i: edited(prose(1, 200), i % 200, word=f"w{i // 2}") for i in range(1000)}
+    # Each copy is near enough to the original, but most are too far from each other.
+    original, draw = prose(1, 200), random.Random(0)
+    texts = {i: edited(original, *draw.sample(range(200), 4), word=f"w{i}") for i in range(1, 1000)}
+    texts[0] = original
     classes = JaccardJoin.of(documents(spark, texts)).classes()
     assert {row.component_id for row in classes.collect()} == {0}
     assert sum(compared) < 5 * len(texts)
