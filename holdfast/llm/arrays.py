@@ -63,6 +63,7 @@ def chunks(
         sizes = length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit)):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

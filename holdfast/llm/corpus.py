@@ -20,6 +20,9 @@ MAX_CLASSES = 1000
 
 _BYTES_PER_TASK = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
+# Just under two chunks, so that no sliver is left over when a batch is cut.
+_BATCH_BYTES = 2 * CHUNK_BYTES - (256 << 10)
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +37,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.repartition(tasks, "doc_id")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has set their size itself.
+
+    Spark's default suits short rows. A batch of documents is held several times over outside the
+    executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -52,6 +65,7 @@ def map_texts(
         chunk_bytes: About how much text ``compute`` gets at once.
         source: The column with the texts, which may also be lists of token ids.
     """
+    bound_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     kept = [docs.schema[name] for name in keep if name not in added.names]

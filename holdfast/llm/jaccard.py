@@ -41,7 +41,7 @@ from holdfast.llm.blocks import (
     unpack,
 )
 from holdfast.llm.components import connected_components
-from holdfast.llm.corpus import CHUNK_BYTES, identified, settle, text_bytes
+from holdfast.llm.corpus import CHUNK_BYTES, bound_batches, identified, settle, text_bytes
 from holdfast.operators.lookup import lookup
 
 _TEXT_BYTES_PER_BUCKET = 5 << 20
@@ -77,6 +77,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
         ratio = Fraction(threshold).limit_denominator(10**6)
+        bound_batches(docs.sparkSession)
         docs = identified(docs)
         profiles = settle(_profiles(docs, shingle_words, ratio))
 

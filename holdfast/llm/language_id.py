@@ -110,13 +110,16 @@ def fit_language_identifier(
     idf = _inverse_frequencies(labelled)
     examples = _examples(balanced_sample(labelled, labelled, max_rows), idf)
     languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    seen, features = np.unique(pc.list_flatten(examples["features"]), return_inverse=True)
+    features = pc.list_flatten(examples["features"])
+    seen = pc.unique(features).sort()
+    seen, features = seen.to_numpy(), pc.index_in(features, seen).to_numpy()
     sizes = pc.list_value_length(examples["features"]).to_numpy()
     rows = _Sparse(features, pc.list_flatten(examples["values"]).to_numpy(), offsets_of(sizes))
 
     held = _calibration_part(examples["doc_id"].to_numpy(), classes)
+    order = np.lexsort((examples["view"].to_numpy(), examples["doc_id"].to_numpy()))
     shape = len(seen), max(len(languages), 1)
-    weights = _follow_leader(rows, classes, np.flatnonzero(~held), shape, settings, seed)
+    weights = _follow_leader(rows, classes, order[~held[order]], shape, settings, seed)
     temperature = _best_temperature(rows.take(np.flatnonzero(held)).times(weights), classes[held])
 
     used = weights.any(axis=1)
@@ -207,7 +210,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _examples(sample: DataFrame, idf: np.ndarray) -> pa.Table:
-    """The vectors of the sampled texts and of their excerpts, in a fixed order."""
+    """The vectors of the sampled texts and of their excerpts."""
 
     def excerpt(chars: int) -> Column:
         room = F.greatest(F.length("text") - chars + 1, F.lit(1))
@@ -221,7 +224,7 @@ def _examples(sample: DataFrame, idf: np.ndarray) -> pa.Table:
     views = F.posexplode(F.array("text", *map(excerpt, EXCERPT_CHARS))).alias("view", "text")
     schema, keep = "features array<int>, values array<float>", ("doc_id", "view", "label")
     rows = map_texts(sample.select("doc_id", "label", views), vectors, schema, keep, _CHUNK_BYTES)
-    return rows.toArrow().sort_by([("doc_id", "ascending"), ("view", "ascending")])
+    return rows.toArrow()
 
 
 def _calibration_part(doc_ids: np.ndarray, classes: np.ndarray) -> np.ndarray:

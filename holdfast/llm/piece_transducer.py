@@ -34,7 +34,7 @@ _CODE_POINTS = 0x110000
 # How much less likely than the rarest piece a unigram model takes a fallback character to be.
 _FALLBACK_PENALTY = 10.0
 _REMEMBERED_PAIRS = 2_000_003
-_SEGMENTS_AT_ONCE = 16_384
+_SEGMENTS_AT_ONCE = 8192
 _LONE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 

@@ -34,7 +34,8 @@ def encode_documents(
     docs: DataFrame, transducer: PieceTransducer, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The ``keep`` columns and the ``token_ids`` of every row; none for a null or empty text."""
-    return map_texts(docs, lambda texts: [transducer.encode(texts)], "token_ids array<int>", keep)
+    schema = "token_ids array<int>"
+    return map_texts(docs, lambda texts: [transducer.encode(texts)], schema, keep, CHUNK_BYTES // 2)
 
 
 def encode_and_verify(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
