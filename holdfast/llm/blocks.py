@@ -32,9 +32,8 @@ _SAMPLED_COPIES = 8
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: float) -> int:
-    """Enough buckets to bound each one's load, and to keep every shuffle partition busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, math.ceil(load / load_per_bucket))
+    """Enough buckets to bound each one's load, and to keep every core busy."""
+    return max(2 * spark.sparkContext.defaultParallelism, math.ceil(load / load_per_bucket))
 
 
 def bucket_of(keys: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
