@@ -18,6 +18,7 @@ is also the context of a text's first word. Words are told apart by a 64-bit has
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -39,17 +40,20 @@ from holdfast.llm.blocks import (
     settle_parts,
     unpack,
 )
-from holdfast.llm.corpus import CHUNK_BYTES, identified, settle, text_bytes
+from holdfast.llm.corpus import CHUNK_BYTES, bound_batches, identified, settle, text_bytes
 from holdfast.llm.seating import Prior
 from holdfast.sources.scratch import checkpoint, short_lived
 
 HEAD_WORDS = 1 << 18
-BUCKET_TOKENS = 700_000
+BUCKET_TOKENS = 600_000
+# The buckets are scored in this many turns, which divides the shuffle that is on disk at a time.
+SCORING_TURNS = 2
 
 _BYTES_PER_TOKEN = 6
 _END_HASH = 0
 _PAIR = np.dtype([("context", "<i8"), ("word", "<i8"), ("count", "<i8")])
 _COUNT = np.dtype([("word", "<i8"), ("count", "<i8")])
+_LOAD = np.dtype("<i8")
 _REQUEST = np.dtype([("word", "<i8"), ("asker", "<i8")])
 # Customers who opened no table of their own: as eaters of a word, and in its restaurant.
 _JOINERS = np.dtype([("word", "<i8"), ("eating", "<i8"), ("visiting", "<i8")])
@@ -151,11 +155,15 @@ class _Shared:
     tables: np.ndarray
     round: int = 0
 
-    def words(self, others: pa.Table | None = None) -> np.ndarray:
-        """The head in order of rank, any other words, and lastly zeros for an unknown word."""
+    @cached_property
+    def ranked_head(self) -> np.ndarray:
         head = unpack(self.head, self.gibbs.word)
-        rest = [] if others is None else [unpack(others, self.gibbs.word)]
-        return np.concatenate([head.take(np.argsort(head["word"])), *rest, np.zeros(1, head.dtype)])
+        return head.take(np.argsort(head["word"]))
+
+    def words(self, others: pa.Table) -> np.ndarray:
+        """The head in order of rank, some other words, and lastly zeros for an unknown word."""
+        parts = self.ranked_head, unpack(others, self.gibbs.word), np.zeros(1, self.gibbs.word)
+        return np.concatenate([part.view(np.uint8) for part in parts]).view(self.gibbs.word)
 
     def unigram_log10(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.n_tokens + 0.1 * (self.n_words + 1)))
@@ -201,7 +209,8 @@ class _Shared:
         )
         _append_sample(words["customers"], customers)
         _append_sample(words["tables"], tables)
-        _append_sample(words["hosted"], words["count"] - _totals(places, news["visiting"], len(words)))
+        hosted = words["count"] - _totals(places, news["visiting"], len(words))
+        _append_sample(words["hosted"], hosted)
         expected = self._parent_chances(words, -1) * self.customers[-1]
         words["weight"] = random.gamma(expected)
 
@@ -233,7 +242,8 @@ class _Shared:
         restaurant, word = restaurants[n_pairs:], _places(words, tokens["word"])
 
         counts = np.concatenate([dishes["count"], singles["count"], [0]])
-        visitors, in_head = _totals(restaurants[:n_pairs], counts[:-1], len(contexts)), contexts >= 0
+        visitors = _totals(restaurants[:n_pairs], counts[:-1], len(contexts))
+        in_head = contexts >= 0
         visitors[in_head] = words["count"][contexts[in_head]]
         chances, tables = np.zeros(len(tokens)), counts.copy()
         for sample in range(self.gibbs.samples):
@@ -264,7 +274,8 @@ class _Shared:
 
     def _draws(self, bucket: int, level: int) -> tuple[int, np.random.Generator]:
         """The number of sweeps, and a generator that a repeated task starts in the same state."""
-        return self.gibbs.sweeps, np.random.default_rng([self.gibbs.seed, self.round, level, bucket])
+        seed = [self.gibbs.seed, self.round, level, bucket]
+        return self.gibbs.sweeps, np.random.default_rng(seed)
 
 
 @dataclass(frozen=True)
@@ -294,12 +305,13 @@ class PitmanYorModel:
 
         ``head_words`` and ``bucket_tokens`` decide where work is done, not what is learned.
         """
+        bound_batches(docs.sparkSession)
         with short_lived(docs.sparkSession):
             docs = identified(docs).select("text")
             shared, words = _count_words(docs, gibbs, head_words, bucket_tokens)
             singles, dishes, requests = _count_all_pairs(docs, shared)
             for number in range(gibbs.burn_in + gibbs.samples):
-                others = by_bucket(shared.answer, BLOCKS, words, requests)
+                others = _fetch(shared, words, requests)
                 reseated = by_bucket(shared.reseat_contexts, PARTS, dishes, others)
                 dishes, news = settle_parts(reseated, 2)
                 reseated = by_bucket(shared.reseat_parent, PARTS, words, news)
@@ -322,25 +334,32 @@ class PitmanYorModel:
             log10 probability as unigrams with 0.1 added to each count; ``score``, their log10
             probability in the model; and the model's ``perplexity``.
         """
-        docs, shared = identified(docs), self.shared
-        requests, head_sums, loads = _preview_tokens(docs, shared)
-
-        # A bucket with too many tokens, as a very common pair makes it, is scored in several copies.
-        needed = F.ceil(F.sum("size") / (2 * bucket_tokens)).alias("copies")
-        crowded = settle(loads.groupBy("bucket").agg(needed).where("copies > 1"))
-
-        def copied(table: DataFrame) -> DataFrame:
-            joined = table.join(crowded, "bucket", "left")
-            last = F.col("bucket") + (F.coalesce("copies", F.lit(1)) - 1) * shared.layout.buckets
-            numbers = F.sequence("bucket", last, F.lit(shared.layout.buckets))
-            return joined.select(F.explode(numbers).alias("bucket"), "size", "block")
-
-        tokens = _deal_tokens(docs, shared.layout, crowded.toArrow())
-        others = by_bucket(shared.answer, BLOCKS, self.words, requests)
-        model = map(copied, (self.singles, self.dishes, others))
-        shares = by_bucket(shared.score, BLOCKS, tokens, *model)
+        docs, shared, buckets = identified(docs), self.shared, self.shared.layout.buckets
+        requests, shares, loads = _preview_tokens(docs, shared)
+        others = settle(_fetch(shared, self.words, requests))
+
+        def copies_needed(bucket: int, own: pa.Table) -> pa.Table:
+            load = unpack(own, _LOAD).sum()
+            return pa.table({"bucket": [bucket], "copies": [round(load / bucket_tokens)]})
+
+        # A bucket that a very common pair crowds with tokens is scored in several copies.
+        needs = by_bucket(copies_needed, "bucket long, copies long", loads)
+        crowded = settle(needs.where("copies > 1"))
+
+        def copied(table: DataFrame, turn: int) -> DataFrame:
+            due = table.where(F.col("bucket") % SCORING_TURNS == turn)
+            joined = due.join(crowded, "bucket", "left")
+            last = F.col("bucket") + (F.coalesce("copies", F.lit(1)) - 1) * buckets
+            numbers = F.sequence("bucket", last, F.lit(buckets))
+            return joined.withColumn("bucket", F.explode(numbers)).drop("copies")
+
+        for turn in range(SCORING_TURNS):
+            tokens = _deal_tokens(docs, shared.layout, crowded.toArrow(), turn)
+            model = [copied(table, turn) for table in (self.singles, self.dishes, others)]
+            scored = by_bucket(shared.score, BLOCKS, tokens, *model)
+            shares = shares.unionByName(settle(scored))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        sums = by_bucket(_add_shares, schema, shares.unionByName(head_sums))
+        sums = by_bucket(_add_shares, schema, shares)
         return sums.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -370,7 +389,9 @@ def _append_sample(samples: np.ndarray, newest: np.ndarray) -> None:
     samples[:] = np.column_stack([samples[:, 1:], newest])
 
 
-def _count_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+def _count_pairs(
+    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | int = 1
+) -> np.ndarray:
     """The distinct pairs with their total counts, sorted."""
     rows, contexts = pd.factorize(contexts, sort=True)
     columns, words = pd.factorize(words, sort=True)
@@ -387,7 +408,7 @@ def _count_words(
     buckets = bucket_count(docs.sparkSession, load, bucket_tokens)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 2 * CHUNK_BYTES):
+        for chunk in chunks(batches, CHUNK_BYTES):
             hashes, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
             yield pack(records_of(_COUNT, hashes, counts), bucket_of(hashes, buckets))
 
@@ -441,15 +462,20 @@ def _count_all_pairs(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
         )
 
     tallies = docs.mapInArrow(tally, BLOCKS)
-    return settle_parts(by_bucket(total, PARTS, tallies), 3)
+    singles, dishes, requests = settle_parts(by_bucket(total, PARTS, tallies), 3)
+    return [singles, dishes, requests]
+
+
+def _fetch(shared: _Shared, words: DataFrame, requests: DataFrame) -> DataFrame:
+    return by_bucket(shared.answer, BLOCKS, words, requests)
 
 
 def _preview_tokens(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
-    """Requests for rare words, unigram sums of the others, and each bucket's tokens as ``size``."""
+    """Requests for rare words, unigram sums of the others, and each bucket's number of tokens."""
     layout = shared.layout
 
     def preview(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.words()["count"].copy()
+        counts = shared.ranked_head["count"].copy()
         for chunk in chunks(batches, CHUNK_BYTES):
             contexts, words, owners = layout.pairs(chunk["text"])
             buckets, in_head = layout.pair_buckets(contexts, words), words >= 0
@@ -457,24 +483,27 @@ def _preview_tokens(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
             yield from as_parts(
                 layout.requests(words, buckets),
                 layout.by_document(records_of(_SUMS, chunk["doc_id"].to_numpy(), *sums, 0)),
-                packed_table(np.zeros(len(buckets), np.uint8), buckets),
+                packed_table(*reversed(np.unique(buckets, return_counts=True))),
             ).to_batches()
 
-    return settle_parts(docs.mapInArrow(preview, PARTS), 3)
+    parts = settle_parts(docs.mapInArrow(preview, PARTS), 3)
+    return parts
 
 
-def _deal_tokens(docs: DataFrame, layout: _Layout, crowded: pa.Table) -> DataFrame:
+def _deal_tokens(docs: DataFrame, layout: _Layout, crowded: pa.Table, turn: int) -> DataFrame:
     numbers = pd.Index(crowded["bucket"].to_numpy())
     copies = np.append(crowded["copies"].to_numpy(), 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
             contexts, words, owners = layout.pairs(chunk["text"])
-            # Long codes compress better side by side.
-            order = np.argsort((contexts < 0) * np.uint8(2) + (words < 0), kind="stable")
-            contexts, words = contexts[order], words[order]
-            ids = chunk["doc_id"].to_numpy()[owners[order]]
             buckets = layout.pair_buckets(contexts, words)
+            due = np.flatnonzero(buckets % SCORING_TURNS == turn)
+            # Long codes compress better side by side.
+            long_codes = (contexts[due] < 0) * np.uint8(2) + (words[due] < 0)
+            due = due[np.argsort(long_codes, kind="stable")]
+            contexts, words, buckets = contexts[due], words[due], buckets[due]
+            ids = chunk["doc_id"].to_numpy()[owners[due]]
             buckets += layout.buckets * bucket_of(ids, copies[numbers.get_indexer(buckets)])
             yield pack(records_of(_TOKEN, contexts, words, ids), buckets)
 
