@@ -3,6 +3,9 @@
 Some operators move a record for every word or so of the corpus. A Spark row for each would cost
 several times the corpus. Here the records that one chunk of text sends to one bucket share a row,
 stored byte plane by byte plane so that they compress to little more than their information.
+
+A chunk never makes more than ``MAX_FAN_OUT`` rows, or they would shrink to single records as the
+corpus grows. With more buckets, a row goes to a ``span`` of them, and :func:`deliver` deals it out.
 """
 
 import math
@@ -22,11 +25,14 @@ from holdfast.functions.hashing import SEED
 from holdfast.llm.arrays import chunks, mix, run_bounds
 from holdfast.llm.corpus import CHUNK_BYTES, settle
 
-BLOCKS = "bucket long, size int, block binary"
+BLOCKS = "bucket long, span long, size long, width long, block binary"
 PARTS = f"{BLOCKS}, part int"
+MAX_FAN_OUT = 512
 MAX_HOT_KEYS = 1 << 19
 
-_ARROW_BLOCKS = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.binary()})
+_ARROW_BLOCKS = pa.schema(
+    dict.fromkeys(["bucket", "span", "size", "width"], pa.int64()) | {"block": pa.binary()}
+)
 # A key is taken for hot if the sample holds it this often.
 _SAMPLED_COPIES = 8
 
@@ -51,14 +57,8 @@ def records_of(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 def pack(records: np.ndarray, buckets: np.ndarray | int) -> pa.RecordBatch:
     """A row of ``BLOCKS`` for each bucket, holding its records in their order."""
-    buckets = np.broadcast_to(buckets, len(records))
-    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(buckets, kind="stable")
-    bounds = run_bounds(buckets[order])
-    rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    codec = pa.Codec("zstd", 1)
-    blocks = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(bounds)]
-    return pa.record_batch([buckets[order[bounds[:-1]]], np.diff(bounds), blocks], _ARROW_BLOCKS)
+    matrix = records.view(np.uint8).reshape(-1, records.itemsize)
+    return _pack_matrix(matrix, np.broadcast_to(buckets, len(records)))
 
 
 def packed_table(records: np.ndarray, buckets: np.ndarray | int) -> pa.Table:
@@ -68,13 +68,29 @@ def packed_table(records: np.ndarray, buckets: np.ndarray | int) -> pa.Table:
 
 def unpack(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """All records in rows of ``BLOCKS``."""
-    codec, width, sizes = pa.Codec("zstd"), dtype.itemsize, rows["size"].to_pylist()
-    records, filled = np.empty((sum(sizes), width), np.uint8), 0
-    for size, block in zip(sizes, rows["block"].to_pylist()):
-        planes = np.frombuffer(codec.decompress(block, size * width), np.uint8)
-        records[filled : filled + size] = planes.reshape(width, size).T
-        filled += size
-    return records.reshape(-1).view(dtype)
+    return _unpack_matrix(rows, dtype.itemsize).reshape(-1).view(dtype)
+
+
+def deliver(rows: DataFrame, buckets: int) -> DataFrame:
+    """Deal out rows of ``BLOCKS`` until each is for one bucket; nothing to do if those are few.
+
+    The rows of a span meet in as many lots as it has buckets, so a lot is about as large as one.
+    """
+
+    def relay(lot: pa.Table) -> pa.Table:
+        first, span, width = (lot[name][0].as_py() for name in ("bucket", "span", "width"))
+        if span == 1:
+            return lot.drop_columns("lot")
+        matrix = _unpack_matrix(lot, width)
+        places = matrix[:, -4:].copy().view("<u4").ravel().astype(np.int64)
+        return pa.Table.from_batches([_pack_matrix(matrix[:, :-4], first + places)])
+
+    reach = MAX_FAN_OUT
+    while reach < buckets:
+        lots = rows.withColumn("lot", F.pmod(F.xxhash64("block"), "span"))
+        rows = lots.groupBy("bucket", "span", "lot").applyInArrow(relay, BLOCKS)
+        reach *= MAX_FAN_OUT
+    return rows
 
 
 def as_parts(*tables: pa.Table) -> pa.Table:
@@ -106,26 +122,36 @@ class HotKeys:
     """The keys, at most ``MAX_HOT_KEYS``, that are too common to meet in one bucket.
 
     They are found in a sample. That decides where work is done, and never what its result is.
+
+    Attributes:
+        keys: The hot keys.
+        holders: For each, the smallest id of a sampled document that has it.
     """
 
     keys: pd.Index
+    holders: np.ndarray
 
     @classmethod
-    def find(
-        cls, docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], copies: int
-    ) -> "HotKeys":
-        """The keys that ``keys_of`` gives about ``copies`` times or more over all texts."""
+    def find(cls, docs: DataFrame, keys_of: Callable[[pa.Array], tuple], copies: int) -> "HotKeys":
+        """The keys that occur about ``copies`` times or more over all texts.
+
+        ``keys_of`` gives the keys of some texts, and next the number of the text that has each.
+        """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, CHUNK_BYTES):
-                keys, counts = np.unique(keys_of(chunk["text"]), return_counts=True)
-                yield pa.record_batch({"key": keys, "n": counts})
-
-        sample = docs.select("text").sample(min(1.0, _SAMPLED_COPIES / copies), SEED)
-        counts = sample.mapInArrow(count, "key long, n long").groupBy("key")
-        hot = counts.agg(F.sum("n").alias("n")).where(F.col("n") >= _SAMPLED_COPIES)
+                chunk = chunk.sort_by("doc_id")
+                keys, owners, *_ = keys_of(chunk["text"])
+                keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+                holders = chunk["doc_id"].take(owners[firsts])
+                yield pa.record_batch({"key": keys, "n": counts, "holder": holders})
+
+        sample = docs.sample(min(1.0, _SAMPLED_COPIES / copies), SEED)
+        counts = sample.mapInArrow(count, "key long, n long, holder long").groupBy("key")
+        totals = counts.agg(F.sum("n").alias("n"), F.min("holder").alias("holder"))
+        hot = totals.where(F.col("n") >= _SAMPLED_COPIES)
         hottest = hot.orderBy(F.desc("n"), "key").limit(MAX_HOT_KEYS).toArrow()
-        return cls(pd.Index(hottest["key"].to_numpy()))
+        return cls(pd.Index(hottest["key"].to_numpy()), hottest["holder"].to_numpy())
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Which of the keys are hot."""
@@ -141,3 +167,30 @@ class HotKeys:
 def bucket_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Hashes shortened to a bucket's number and 32 more bits, which is all that a block stores."""
     return (((hashes >> 32) * buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
+
+
+def _pack_matrix(matrix: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """Pack records that are rows of bytes. For a span, four more bytes say where in it they go."""
+    span = 1
+    while buckets.max(initial=0) >= MAX_FAN_OUT and len(pd.unique(buckets // span)) > MAX_FAN_OUT:
+        span *= MAX_FAN_OUT
+    if span > 1:
+        buckets, places = np.divmod(buckets, span)
+        matrix = np.hstack([matrix, places.astype("<u4")[:, None].view(np.uint8)])
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    matrix, bounds = matrix.take(order, axis=0), run_bounds(buckets[order])
+    codec = pa.Codec("zstd", 1)
+    blocks = [codec.compress(matrix[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    spans, widths = np.full(len(blocks), span), np.full(len(blocks), matrix.shape[1])
+    firsts = buckets[order[bounds[:-1]]] * span
+    return pa.record_batch([firsts, spans, np.diff(bounds), widths, blocks], _ARROW_BLOCKS)
+
+
+def _unpack_matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    codec, sizes = pa.Codec("zstd"), rows["size"].to_pylist()
+    matrix, filled = np.empty((sum(sizes), width), np.uint8), 0
+    for size, block in zip(sizes, rows["block"].to_pylist()):
+        planes = np.frombuffer(codec.decompress(block, size * width), np.uint8)
+        matrix[filled : filled + size] = planes.reshape(width, size).T
+        filled += size
+    return matrix

@@ -35,6 +35,7 @@ from holdfast.llm.blocks import (
     bucket_count,
     bucket_keys,
     bucket_of,
+    deliver,
     pack,
     packed_table,
     records_of,
@@ -250,7 +251,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
         hashes, owners = _shingle_hashes(texts, shingle_words)
         return bucket_keys(hashes, buckets), owners
 
-    hot = HotKeys.find(docs, lambda texts: tokens_of(texts)[0], _HOT_COPIES)
+    hot = HotKeys.find(docs, tokens_of, _HOT_COPIES)
 
     def to_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -288,8 +289,10 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
 
     return (
         docs.mapInArrow(to_tokens, BLOCKS)
+        .transform(deliver, buckets)
         .groupBy("bucket")
         .applyInArrow(to_documents, BLOCKS)
+        .transform(deliver, buckets)
         .groupBy("bucket")
         .applyInArrow(cut_prefixes, "doc_id long, size long, prefix array<long>, rarity double")
     )

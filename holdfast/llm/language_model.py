@@ -34,6 +34,7 @@ from holdfast.llm.blocks import (
     bucket_count,
     bucket_of,
     by_bucket,
+    deliver,
     pack,
     packed_table,
     records_of,
@@ -314,6 +315,7 @@ class PitmanYorModel:
                 others = _fetch(shared, words, requests)
                 reseated = by_bucket(shared.reseat_contexts, PARTS, dishes, others)
                 dishes, news = settle_parts(reseated, 2)
+                news = deliver(news, shared.layout.buckets)
                 reseated = by_bucket(shared.reseat_parent, PARTS, words, news)
                 words, head, totals = settle_parts(reseated, 3)
                 totals = unpack(totals.toArrow(), gibbs.word)
@@ -356,7 +358,7 @@ class PitmanYorModel:
         for turn in range(SCORING_TURNS):
             tokens = _deal_tokens(docs, shared.layout, crowded.toArrow(), turn)
             model = [copied(table, turn) for table in (self.singles, self.dishes, others)]
-            scored = by_bucket(shared.score, BLOCKS, tokens, *model)
+            scored = deliver(by_bucket(shared.score, BLOCKS, tokens, *model), buckets)
             shares = shares.unionByName(settle(scored))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         sums = by_bucket(_add_shares, schema, shares)
@@ -417,7 +419,7 @@ def _count_words(
         groups, hashes = pd.factorize(tallies["word"])
         return pa.table({"hash": hashes, "count": _totals(groups, tallies["count"], len(hashes))})
 
-    tallies = docs.mapInArrow(tally, BLOCKS)
+    tallies = deliver(docs.mapInArrow(tally, BLOCKS), buckets)
     counts = settle(by_bucket(total, "hash long, count long", tallies))
     [(n_words, n_tokens)] = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).collect()
     top = counts.orderBy(F.desc("count"), "hash").limit(head_words).toArrow()
@@ -435,7 +437,7 @@ def _count_words(
 
     overall = np.full(gibbs.samples, n_tokens), np.full(gibbs.samples, n_words)
     shared = _Shared(gibbs, layout, n_tokens, n_words, packed_table(seated(top), 0), *overall)
-    return shared, settle(counts.mapInArrow(seat, BLOCKS))
+    return shared, settle(deliver(counts.mapInArrow(seat, BLOCKS), layout.buckets))
 
 
 def _count_all_pairs(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
@@ -461,13 +463,13 @@ def _count_all_pairs(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
             layout.requests(word, np.full(len(word), bucket)),
         )
 
-    tallies = docs.mapInArrow(tally, BLOCKS)
+    tallies = deliver(docs.mapInArrow(tally, BLOCKS), layout.buckets)
     singles, dishes, requests = settle_parts(by_bucket(total, PARTS, tallies), 3)
-    return [singles, dishes, requests]
+    return [singles, dishes, deliver(requests, layout.buckets)]
 
 
 def _fetch(shared: _Shared, words: DataFrame, requests: DataFrame) -> DataFrame:
-    return by_bucket(shared.answer, BLOCKS, words, requests)
+    return deliver(by_bucket(shared.answer, BLOCKS, words, requests), shared.layout.buckets)
 
 
 def _preview_tokens(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
@@ -487,7 +489,7 @@ def _preview_tokens(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
             ).to_batches()
 
     parts = settle_parts(docs.mapInArrow(preview, PARTS), 3)
-    return parts
+    return [deliver(part, layout.buckets) for part in parts]
 
 
 def _deal_tokens(docs: DataFrame, layout: _Layout, crowded: pa.Table, turn: int) -> DataFrame:
@@ -507,7 +509,7 @@ def _deal_tokens(docs: DataFrame, layout: _Layout, crowded: pa.Table, turn: int)
             buckets += layout.buckets * bucket_of(ids, copies[numbers.get_indexer(buckets)])
             yield pack(records_of(_TOKEN, contexts, words, ids), buckets)
 
-    return docs.mapInArrow(deal, BLOCKS)
+    return deliver(docs.mapInArrow(deal, BLOCKS), layout.buckets * int(copies.max()))
 
 
 def _add_shares(_: int, shares: pa.Table) -> pa.Table:

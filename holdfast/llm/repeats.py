@@ -30,12 +30,13 @@ from holdfast.llm.blocks import (
     bucket_count,
     bucket_keys,
     bucket_of,
+    deliver,
     pack,
     packed_table,
     records_of,
     unpack,
 )
-from holdfast.llm.corpus import CHUNK_BYTES, identified, settle, text_bytes
+from holdfast.llm.corpus import CHUNK_BYTES, bound_batches, identified, settle, text_bytes
 from holdfast.llm.suffix_arrays import Run, RunMerger, common_prefixes, suffix_array
 
 MIN_BYTES = 50
@@ -46,8 +47,6 @@ _HASHING_WINDOW = 1 << 16
 _HOT_COPIES = 2000
 # Homes and stretches of text end at multiples of this offset, which bounds them in long documents.
 _SECTION_BYTES = 1 << 14
-# All hot anchors share one home. It is dealt over as many shards as it needs, like any other.
-_HOT_HOME = -1
 _MAX_HELD_STRINGS = 1 << 18
 
 _ANCHORED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4")])
@@ -71,6 +70,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
+    bound_batches(docs.sparkSession)
     docs = identified(docs)
     buckets = bucket_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
     stretches = _deal_to_shards(settle(_stretches(docs, min_bytes, buckets)), shard_bytes)
@@ -78,10 +78,10 @@ def remove_repeats(
     by_document = stretches.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size", "home", "shard", "is_split")).alias("stretches")
     )
-    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
+    piece = F.substring("text", F.col("start") + 1, F.col("size"))
     sharded = (
         docs.join(settle(by_document), "doc_id")
-        .select("doc_id", "text", F.inline("stretches"))
+        .select("doc_id", F.col("text").cast("binary"), F.inline("stretches"))
         .select("doc_id", "start", "home", "shard", "is_split", piece.alias("text"))
         .repartition("home", "shard")
         .sortWithinPartitions("is_split", "home", "shard")
@@ -89,6 +89,7 @@ def remove_repeats(
     search = _Search(min_bytes, shard_bytes, buckets)
     repeated = (
         sharded.mapInArrow(search.within_shards, BLOCKS)
+        .transform(deliver, buckets)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(search.across_shards, "doc_id long, start int, count int")
@@ -137,7 +138,7 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         hashes, *rest = _anchors(texts, min_bytes)
         return bucket_keys(hashes, buckets), *rest
 
-    hot = HotKeys.find(docs, lambda texts: anchors_of(texts)[0], _HOT_COPIES)
+    hot = HotKeys.find(docs, anchors_of, _HOT_COPIES)
 
     def to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -153,8 +154,10 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         places = ids + (found["start"] // _SECTION_BYTES).astype(np.int64) * (1 << 44)
         is_shared = np.zeros(len(keys), bool)
         is_shared[anchors[ids != _smallest(ids, anchors)[anchors]]] = True
-        is_hot = hot.holds(keys)
-        found["key"] = np.where(is_hot, _HOT_HOME, _smallest(places, anchors))[anchors]
+        # A hot anchor is spread over the buckets, which agree on a home that the sample named.
+        homes, is_hot = _smallest(places, anchors), hot.holds(keys)
+        homes[is_hot] = hot.holders[hot.keys.get_indexer(keys[is_hot])]
+        found["key"] = homes[anchors]
         found = found[(is_shared | is_hot)[anchors]]
         return packed_table(found, bucket_of(found["doc_id"], buckets))
 
@@ -162,15 +165,18 @@ def _stretches(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         found = unpack(bucket, _ANCHORED)
         found = found[np.lexsort((found["start"], found["doc_id"]))]
         skipped = found["start"] + found["count"] - np.cumsum(found["count"])
-        heads = run_bounds(found["doc_id"], found["key"], skipped)[:-1]
+        sections = found["start"] // _SECTION_BYTES
+        heads = run_bounds(found["doc_id"], found["key"], skipped, sections)[:-1]
         sizes = np.add.reduceat(found["count"], heads, dtype=np.int32) + (min_bytes - 1)
         columns = [found[name][heads] for name in ("doc_id", "key", "start")]
         return pa.table([*columns, sizes], ["doc_id", "home", "start", "size"])
 
     return (
         docs.mapInArrow(to_anchors, BLOCKS)
+        .transform(deliver, buckets)
         .groupBy("bucket")
         .applyInArrow(find_homes, BLOCKS)
+        .transform(deliver, buckets)
         .groupBy("bucket")
         .applyInArrow(join_up, "doc_id long, home long, start int, size int")
     )
@@ -218,7 +224,8 @@ class _Search:
                 if bucket != current:
                     beaten += merger.settle()
                     merger, current = RunMerger(), bucket
-                beaten += merger.add(self._unpack_run(runs.slice(row, 1)))
+                lost, run = self._unpack_run(runs.slice(row, 1))
+                beaten += [lost, *merger.add(run)]
             yield _as_batch(unpack(batch.filter(is_known), _STARTS))
             yield _as_batch(_consecutive(beaten))
         yield _as_batch(_consecutive(merger.settle()))
@@ -274,11 +281,15 @@ class _Search:
             buckets = bucket_of(hashes, self.buckets)[owners]
             yield pack(records_of(self.entry, *columns), buckets)
 
-    def _unpack_run(self, block: pa.RecordBatch) -> Run:
+    def _unpack_run(self, block: pa.RecordBatch) -> tuple[_Places, Run]:
+        """A block's losers and its run. One that was relayed holds parts of several runs."""
         entries = unpack(block, self.entry)
+        entries = entries[np.argsort(entries["string"], kind="stable")]
         bounds = run_bounds(entries["string"])
-        strings, firsts = (entries[name][bounds[:-1]] for name in ("string", "doc_id"))
-        return Run(strings, firsts, owners_of(bounds), entries["start"])
+        owners, firsts = owners_of(bounds), np.minimum.reduceat(entries["doc_id"], bounds[:-1])
+        wins = entries["doc_id"] == firsts[owners]
+        run = Run(entries["string"][bounds[:-1]], firsts, owners[wins], entries["start"][wins])
+        return (entries["doc_id"][~wins], entries["start"][~wins]), run
 
     def _pack_starts(self, places: Iterable[_Places]) -> pa.RecordBatch:
         starts = _consecutive(places)
@@ -321,4 +332,4 @@ def _cut(text: bytes, cuts: list[dict[str, int]] | None) -> tuple[list[dict[str,
         else:
             spans.append(cut)
     edges = [{"end": 0}, *spans, {"start": len(text)}]
-    return spans, b"".join(text[before["end"] : after["start"]] for before, after in pairwise(edges))
+    return spans, b"".join(text[a["end"] : b["start"]] for a, b in pairwise(edges))

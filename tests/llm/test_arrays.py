@@ -2,10 +2,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import chunks, split_words
-from holdfast.llm.blocks import pack, records_of, unpack
+from holdfast.llm.blocks import BLOCKS, deliver, pack, packed_table, records_of, unpack
 from holdfast.llm.corpus import balanced_sample, identified
 from tests.llm.brute_force import spaced_words
 from tests.llm.samples import documents
@@ -36,6 +35,17 @@ def test_records_come_back_from_their_buckets_in_order():
     assert len(unpack(pack(records[:0], 0), kind)) == 0
 
 
+def test_many_buckets_are_reached_through_relays_of_bounded_fan_out(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.blocks.MAX_FAN_OUT", 4)
+    keys = np.arange(1000)
+    packed = packed_table(keys, keys % 50)
+    assert len(packed) == 4
+    delivered = deliver(spark.createDataFrame(packed, BLOCKS), buckets=50).toArrow()
+    assert sorted(delivered["bucket"].to_pylist()) == list(range(50))
+    for row, bucket in enumerate(delivered["bucket"].to_pylist()):
+        assert (unpack(delivered[row : row + 1], keys.dtype) == keys[bucket::50]).all()
+
+
 def test_each_id_stands_for_its_greatest_text(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")])
     assert sorted(identified(docs).collect()) == [(1, "b"), (2, None)]
@@ -43,7 +53,7 @@ def test_each_id_stands_for_its_greatest_text(spark):
 
 def test_a_sample_is_bounded_and_keeps_the_rare_class(spark):
     docs = documents(spark, dict.fromkeys(range(1000), "text"))
-    labels = docs.withColumn("label", F.expr("CASE WHEN doc_id < 10 THEN 1 WHEN doc_id > 20 THEN 0 END"))
+    labels = docs.selectExpr("doc_id", "if(doc_id < 10, 1, if(doc_id > 20, 0, NULL)) AS label")
     sizes = dict(balanced_sample(docs, labels, 100).groupBy("label").count().collect())
     assert sizes.keys() == {0, 1}
     assert sizes[1] == 10 and 30 < sizes[0] < 70

@@ -86,19 +86,18 @@ def test_the_layout_changes_neither_the_counts_nor_what_is_learned(spark):
     assert perplexities[0] == pytest.approx(perplexities[1], rel=0.02)
 
 
-def test_the_chances_after_a_split_context_add_up_to_one(spark):
+def test_the_chances_after_a_split_context_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.blocks.MAX_FAN_OUT", 8)
     train = documents(spark, {seed: chain(seed, 40 + seed) for seed in range(40)})
     model = PitmanYorModel.fit(train, QUICK, head_words=4, bucket_tokens=200)
 
-    # After an unknown word the parent alone decides, which lets each chance be isolated.
-    texts = {"", "?", "? ?", *WORDS, *(f"{a} {b}" for a in [*WORDS, "?"] for b in [*WORDS, "?"])}
-    texts = sorted(texts)
+    tokens = [*WORDS, "unknown"]
+    texts = ["", *tokens, *(f"{a} {b}" for a in tokens for b in tokens)]
     scored = by_id(model.score(documents(spark, enumerate(texts))))
     chance = {text: 10 ** scored[i].score for i, text in enumerate(texts)}
 
     # With p(a) = start(a) end(a) and p(a b) = start(a) next(a, b) end(b), every context's chances
     # add up to one exactly if the ends solve this system, and the starts must then do so too.
-    tokens = [*WORDS, "?"]
     ratios = np.array([[chance[f"{a} {b}"] / chance[a] for b in tokens] for a in tokens])
     inverse_ends = np.linalg.solve(np.eye(len(tokens)) - ratios, np.ones(len(tokens)))
     starts = np.array([chance[token] for token in tokens]) * inverse_ends

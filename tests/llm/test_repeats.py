@@ -22,7 +22,7 @@ def assert_exact(spark, texts, extra_rows=(), **options):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"\0\xff" * 9]), max_size=20), max_size=4))
+@given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"\0\xff" * 9])), max_size=4))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(parts):
     texts = [b"".join(own) for own in parts]
     suffixes = [text[start:] for text in texts for start in range(len(text))]
@@ -68,13 +68,14 @@ def test_a_common_passage_is_merged_across_many_shards(spark, monkeypatch, hot_c
     monkeypatch.setattr(repeats, "_HOT_COPIES", hot_copies)
     passage, draw = prose(1, 30), random.Random(0)
     texts = {
-        doc_id: f"{prose(doc_id % 40, 3)} {passage} {prose(doc_id, 5)} {passage[: draw.randrange(99)]}"
-        for doc_id in draw.sample(range(10**6), 150)
+        i: f"{prose(i % 40, 3)} {passage} {prose(i, 5)} {passage[: draw.randrange(99)]}"
+        for i in draw.sample(range(10**6), 150)
     }
     assert_exact(spark, texts, shard_bytes=1000)
 
 
-def test_chance_repeats_of_a_small_alphabet_are_all_found(spark):
+def test_chance_repeats_of_a_small_alphabet_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.blocks.MAX_FAN_OUT", 4)
     draw = random.Random(1)
     texts = {i: "".join(draw.choices("a\0é", k=draw.randrange(150))) for i in range(150)}
     assert_exact(spark, texts, min_bytes=13, shard_bytes=500)
