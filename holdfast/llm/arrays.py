@@ -113,13 +113,20 @@ class Words(NamedTuple):
         return binary_array(self.data[self.data != _SPACE], offsets_of(self.sizes))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, however long."""
-        parts = (self.sizes + 7) // 8
-        skipped = 8 * ranges(0, parts)
-        left = (np.repeat(self.sizes, parts) - skipped).astype(np.uint64)
-        values = octets(self.data)[np.repeat(self.starts, parts) + skipped]
-        values <<= 64 - 8 * np.minimum(left, 8)
-        return np.add.reduceat(mix(mix(values) + left), offsets_of(parts)[:-1])
+        """A 64-bit hash of each word, however long: the sum over its parts of eight bytes."""
+        eight_bytes = octets(self.data)
+
+        def of_parts(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            left = bytes_left.astype(np.uint64)
+            return mix(mix(eight_bytes[starts] << (64 - 8 * np.minimum(left, 8))) + left)
+
+        hashes = of_parts(self.starts, self.sizes)
+        long = np.flatnonzero(self.sizes > 8)
+        further = (self.sizes[long] - 1) // 8
+        owners, skipped = np.repeat(long, further), 8 * ranges(1, further)
+        rest = of_parts(self.starts[owners] + skipped, self.sizes[owners] - skipped)
+        np.add.at(hashes, owners, rest)
+        return hashes
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:

@@ -392,13 +392,17 @@ def _append_sample(samples: np.ndarray, newest: np.ndarray) -> None:
 
 
 def _count_pairs(
-    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | int = 1
+    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None
 ) -> np.ndarray:
-    """The distinct pairs with their total counts, sorted."""
+    """The distinct pairs with their total counts, sorted. Without ``counts``, each counts once."""
     rows, contexts = pd.factorize(contexts, sort=True)
     columns, words = pd.factorize(words, sort=True)
-    keys, groups = np.unique(rows << 32 | columns, return_inverse=True)
-    totals = _totals(groups, counts, len(keys))
+    occurrences = rows << 32 | columns
+    if counts is None:
+        keys, totals = np.unique(occurrences, return_counts=True)
+    else:
+        keys, groups = np.unique(occurrences, return_inverse=True)
+        totals = _totals(groups, counts, len(keys))
     return records_of(_PAIR, contexts[keys >> 32], words[keys & 0xFFFFFFFF], totals)
 
 

@@ -21,6 +21,14 @@ def test_words_hash_alike_exactly_if_they_are_alike(texts):
     assert len(set(zip(flat, words.hashes()))) == len(set(flat)) == len(set(words.hashes()))
 
 
+def test_every_byte_of_a_long_word_counts_in_its_hash():
+    words = ["a" * size for size in range(1, 35)]
+    words += [f"{word[:place]}b{word[place + 1 :]}" for word in words for place in range(len(word))]
+    hashes = split_words(pa.array([" ".join(words), " ".join(reversed(words))])).hashes().tolist()
+    assert len(set(hashes)) == len(words)
+    assert hashes == hashes[::-1]
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     batch = pa.record_batch({"text": ["x" * 500, None, "x" * 5000, "x" * 500, "x" * 500]})
     assert [len(chunk) for chunk in chunks([batch, batch[:0]], 1000)] == [3, 1, 1]
