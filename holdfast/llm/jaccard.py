@@ -15,6 +15,7 @@ from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -235,8 +236,8 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     hashes = np.zeros(len(starts), np.uint64)
     for skip in range(shingle_words):
         hashes = mix(hashes + word_hashes[starts + skip] * np.repeat(n_words > skip, counts))
-    firsts = np.sort(np.unique(hashes + mix(owners), return_index=True)[1])
-    return hashes[firsts], owners[firsts]
+    is_first = ~pd.Index(hashes + mix(owners)).duplicated()
+    return hashes[is_first], owners[is_first]
 
 
 def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
