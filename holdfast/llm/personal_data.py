@@ -162,7 +162,7 @@ RECOGNIZERS = (
     Recognizer(
         "secret",
         r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
-        needs="[=:]",
+        needs="[0-9]",
         score=0.2,
         support="token|secret|password|passwd|key|apikey|bearer",
     ),
@@ -217,16 +217,17 @@ def mask_personal_data(
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
-    """One recognizer's spans, or null. The gaps between matches give both offsets and context."""
+    """One recognizer's spans, or null. The gaps between matches give their offsets."""
 
-    def locate(matches: Column, gaps: Column) -> Column:
+    def locate(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
             confirmed = recognizer.confirm(matches[i]) if recognizer.confirm else F.lit(True)
+            start = end - F.length(matches[i])
             fields = {
                 "kind": F.lit(recognizer.kind),
-                "start": end - F.length(matches[i]),
+                "start": start,
                 "end": end,
-                "score": _score(recognizer, gaps[i], gaps[i + 1]),
+                "score": _score(recognizer, _context(wide, start, end)),
             }
             return F.when(confirmed, F.struct(*[c.alias(name) for name, c in fields.items()]))
 
@@ -234,15 +235,32 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
         return F.array_compact(F.transform(running(advances, operator.add), span))
 
     def if_any(matches: Column) -> Column:
-        gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(matches) > 0, bind(gaps, lambda bound: locate(matches, bound)))
+        both = F.struct(F.split(text, recognizer.pattern).alias("gaps"), _widen(text).alias("wide"))
+        spans = bind(both, lambda bound: locate(matches, bound["gaps"], bound["wide"]))
+        return F.when(F.size(matches) > 0, spans)
 
     return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _widen(text: Column) -> Column:
+    """The text in UTF-32, where an offset is found without reading all the text before it."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """The characters of a widened text from one offset up to another."""
+    byte_order_mark = F.lit(b"\x00\x00\xfe\xff")
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(byte_order_mark, piece), "UTF-32")
+
+
+def _context(wide: Column, start: Column, end: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters on each side of a span, other matches among them."""
+    before = _between(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    return F.concat_ws(" ", before, _between(wide, end, end + CONTEXT_CHARS))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     score = F.lit(recognizer.score)
     for words, change in ((recognizer.support, SUPPORT_BONUS), (recognizer.doubt, -DOUBT_PENALTY)):
         if words:
@@ -252,25 +270,17 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 
 
 def _replace(text: Column, spans: Column) -> Column:
-    """The text with tags for spans that are in order of their starts.
-
-    It is cut in UTF-32, where an offset is found without reading all the text before it.
-    """
-    byte_order_mark = F.lit(b"\x00\x00\xfe\xff")
+    """The text with tags for spans that are in order of their starts."""
 
     def rewrite(wide: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(byte_order_mark, piece), "UTF-32")
-
         def up_to(span: Column, i: Column) -> Column:
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             is_first = span["start"] >= covered[i]
-            return F.when(is_first, F.concat(between(covered[i], span["start"]), tag))
+            return F.when(is_first, F.concat(_between(wide, covered[i], span["start"]), tag))
 
-        rest = between(F.element_at(covered, -1), F.length(text))
+        rest = _between(wide, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     covered = F.array_prepend(running(spans["end"], F.greatest), 0)
-    both = F.struct(F.encode(text, "UTF-32").alias("wide"), covered.alias("covered"))
+    both = F.struct(_widen(text).alias("wide"), covered.alias("covered"))
     return bind(both, lambda bound: rewrite(bound["wide"], bound["covered"]))

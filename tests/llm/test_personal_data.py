@@ -46,6 +46,29 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert dict(zip(expected, found)) == expected
 
 
+def test_a_secret_needs_no_colon_or_equals_sign(spark):
+    secret = "Xk29fj48dk20sl38aa"
+    texts = [f"my password is {secret}", f"Bearer {secret}", f"commit {secret}"]
+    assert spans_in(spark, texts) == [[("secret", 15, 33, 0.5)], [("secret", 7, 25, 0.5)], []]
+    masked = mask_personal_data(documents(spark, {1: texts[0]}))
+    assert masked.first().text == "my password is <SECRET>"
+
+
+def test_context_reaches_across_neighbouring_matches_and_no_further(spark):
+    pair, tag = "555-123-4567 or 555-987-6543", "<LOCAL_PHONE>"
+    masked = {
+        f"call {pair}": f"call {tag} or {tag}",
+        f"{pair} by phone": f"{tag} or {tag} by phone",
+        "SSN 123-45-6789, 234-56-7890": "SSN <SSN>, <SSN>",
+        f"call{'😀' * 20}{pair}": f"call{'😀' * 20}{tag} or {tag}",
+        f"call{'😀' * 21}{pair}": f"call{'😀' * 21}{tag} or 555-987-6543",
+        f"{pair}{'😀' * 20}call": f"{tag} or {tag}{'😀' * 20}call",
+        f"{pair}{'😀' * 21}call": f"555-123-4567 or {tag}{'😀' * 21}call",
+    }
+    result = mask_personal_data(documents(spark, enumerate(masked)))
+    assert [row.text for row in result.collect()] == list(masked.values())
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs, many = spans_in(spark, ["1" * 300_000 + " @ " + "a." * 100_000, "é a@b.co " * 20_000])
     assert runs == []
