@@ -9,9 +9,14 @@
 
 Windows advance by a few words at a time and come in rounded sizes. To make up for that, an item is
 indexed by all its own windows of the largest size that fits at any alignment, so a verbatim copy
-always has a window at distance 0. Its halves are indexed too, which carries that guarantee over to
-a copy that was edited or cut short in one place. An item longer than ``MAX_WINDOW`` is found by any
-of its windows, and verified whole. Case, punctuation and spacing are ignored.
+always has a window at distance 0. The halves of an item of 22 words or more are indexed too, so a
+copy that keeps one half intact is always a candidate. An item longer than ``MAX_WINDOW`` is found
+by any of its windows, and verified whole. Case, punctuation and spacing are ignored.
+
+A candidate must still reach the threshold. With the defaults, and distinct shingles of equal
+weight, a copy of an item of n words may lose a fifth of the n - 4 shingles. One changed word costs
+up to five, so it is tolerated at every place only from 29 words on. A cut costs one for each word.
+Under 22 words, only a verbatim copy is sure to be found.
 """
 
 import math

@@ -76,6 +76,22 @@ def test_near_copies_are_verified_by_the_weight_of_their_shingles(spark):
     assert found[104].item_ids == [1, 2]
 
 
+def test_a_changed_copy_of_a_short_item_may_lose_a_fifth_of_its_shingles(spark):
+    items, copies = {n: prose(n, n) for n in range(15, 31)}, {}
+    for n, text in items.items():
+        words, spare = text.split(), (n - 4) // 5
+        copies[n, "verbatim"] = text, True
+        copies[n, "edited"] = edited(text, n // 2), n >= 29
+        copies[n, "cut too far"] = " ".join(words[: -spare - 1]), False
+        if n >= 22:
+            copies[n, "end cut"] = " ".join(words[:-spare]), True
+            copies[n, "start cut"] = " ".join(words[spare:]), True
+    cases = [(key, before) for key in copies for before in range(4)]
+    docs = documents(spark, enumerate(f"{prose(0, skip)} {copies[key][0]}" for key, skip in cases))
+    found = by_id(find_leaks(docs, benchmark(spark, items.items())))
+    assert {cases[i] for i in found} == {case for case in cases if copies[case[0]][1]}
+
+
 def test_an_item_shorter_than_a_shingle_must_stand_whole(spark):
     docs = documents(spark, {1: "so red fox runs", 2: "fox red runs", 3: "標準的な文"})
     leaks = find_leaks(docs, benchmark(spark, [(7, "Red fox."), (8, "準的な")]))
