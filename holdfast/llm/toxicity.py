@@ -3,19 +3,20 @@
 The kernel of two sentences is the sum of the string kernel over their distinct words. It is
 approximated through landmark words (Williams and Seeger, "Using the Nystroem Method to Speed Up
 Kernel Machines", 2001), so scoring costs one kernel row for each distinct word of a batch. A text
-is as toxic as its worst sentence, or if it is long as its few worst ones, since a long text is
-bound to hold some word that resembles an insult.
+is as toxic as its worst sentence, however long it is.
 
 Labels may be given for single sentences or for longer texts. A text's label then goes to the
-sentences that the model so far finds worst (Andrews, Tsochantaridis and Hofmann, "Support Vector
-Machines for Multiple-Instance Learning", 2002).
+sentence that the model so far finds worst (Andrews, Tsochantaridis and Hofmann, "Support Vector
+Machines for Multiple-Instance Learning", 2002). A long text is bound to hold words that resemble an
+insult, so each of a clean text's few worst sentences is learned as clean. A sentence's worst word
+is also learned on its own, so that the verdict does not lean on the harmless words around it.
 
 Words are compared by their lower-cased letters and digits, and letters set apart by spaces are read
 as one word. Inserted letters are left to the kernel.
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,8 +38,8 @@ from holdfast.sources.scratch import materialize
 SENTENCE_WORDS = 24
 WORD_CHARS = 20
 MIN_WORD_CHARS = 3
-# A text of n times n times this many sentences is judged by its n worst ones.
-POOLING_SENTENCES = 2
+# Each refit adds this many of every clean text's worst sentences to the clean examples.
+HARD_NEGATIVES = 4
 
 _CHUNK_BYTES = 2 * CHUNK_BYTES
 # Turns a margin of 1 into a score of about 0.95.
@@ -52,55 +53,56 @@ class ToxicityModel:
 
     Attributes:
         weights: What a word's kernel with each landmark adds to the margin of its sentence.
-        brevity_weight: What a text's shortness adds, since one bad word says more in a short text.
     """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
-    brevity_weight: float = 0.0
     bias: float = -1.0
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """Each text's score, and its worst sentences as lists of words, the worst first."""
-        harm, brevity, evidence = self._assess(texts)
-        margins = harm + self.brevity_weight * brevity + self.bias
-        return (1 + np.tanh(_SCORE_SLOPE / 2 * margins)) / 2, evidence
+        """Each text's score, and a list that holds its worst sentence as a list of words."""
+        harm, evidence = self._assess(texts, 1)
+        return (1 + np.tanh(_SCORE_SLOPE / 2 * (harm + self.bias))) / 2, evidence
 
-    def kernel_rows(self, texts: pa.Array) -> list[np.ndarray]:
-        """The mean kernel row of each text's worst sentences, and then its brevity.
+    def clean_rows(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each clean text, the kernel rows of its worst sentences and of their worst words."""
+        worst = self._assess(texts, HARD_NEGATIVES)[1].to_pylist()
+        return self._kernel_rows([own + [words[:1] for words in own] for own in worst])
 
-        The rows come twice: as they are, and with a letter slipped into each sentence's worst word.
+    def toxic_rows(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each toxic text, the kernel rows of its worst sentence and of that one's worst word.
+
+        The rows come twice: as they are, and with a letter slipped into the worst word.
         """
-        _, brevity, evidence = self._assess(texts)
-        sentences, texts_at = evidence.values, evidence.offsets.to_numpy()
-        matrix = self.kernel.matrix(sentences.values)
-        own = [matrix[a:b] for a, b in pairwise(sentences.offsets.to_pylist())]
-        altered = self.kernel.matrix(pa.array(map(_disguise, sentences.to_pylist()), pa.string()))
-        plain = np.array([rows.sum(axis=0) for rows in own])
-        disguised = np.array([rows[1:].sum(axis=0) for rows in own]) + altered
-        pooled = np.diff(texts_at)[:, None]
-        means = (np.add.reduceat(rows, texts_at[:-1]) / pooled for rows in (plain, disguised))
-        return [np.column_stack([rows, brevity]).astype(np.float32) for rows in means]
-
-    def _assess(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The mean harm of each text's worst sentences, its brevity, and those sentences."""
+        examples = []
+        for [words] in self._assess(texts, 1)[1].to_pylist():
+            disguised = [_disguise(words), *words[1:]]
+            examples.append([words, words[:1], disguised, disguised[:1]])
+        return self._kernel_rows(examples)
+
+    def _kernel_rows(self, examples: list[list[list[str]]]) -> list[np.ndarray]:
+        """For each text's examples, which are lists of words, a matrix with a row for each."""
+        texts = pa.array(examples, pa.list_(pa.list_(pa.string())))
+        words = texts.values.values.dictionary_encode()
+        matrix, places = self.kernel.matrix(words.dictionary), words.indices.to_numpy()
+        bounds = pairwise(texts.values.offsets.to_pylist())
+        rows = np.array([matrix[places[a:b]].sum(axis=0) for a, b in bounds])
+        return np.split(rows, texts.offsets.to_numpy()[1:-1])
+
+    def _assess(self, texts: pa.Array, most: int) -> tuple[np.ndarray, pa.Array]:
+        """The harm of each text's worst sentence, and up to so many sentences, the worst first."""
         sentences = _split_sentences(texts)
         harm = self.kernel.weighted_sums(sentences.vocabulary, self.weights)
         sums = np.bincount(sentences.numbers, harm[sentences.words], sentences.offsets[-1])
-        pooled = np.sqrt(np.diff(sentences.offsets) / POOLING_SENTENCES).astype(int).clip(1)
+        taken = np.minimum(np.diff(sentences.offsets), most)
         ranked = np.lexsort((-sums, owners_of(sentences.offsets)))
-        worst, texts_at = ranked[ranges(sentences.offsets[:-1], pooled)], offsets_of(pooled)
+        worst, texts_at = ranked[ranges(sentences.offsets[:-1], taken)], offsets_of(taken)
 
         starts = np.searchsorted(sentences.numbers, np.arange(len(sums) + 1))
         sizes = starts[worst + 1] - starts[worst]
         words, words_at = sentences.words[ranges(starts[worst], sizes)], offsets_of(sizes)
         words = sentences.vocabulary.take(words[np.lexsort((-harm[words], owners_of(words_at)))])
-        n_words = np.diff(starts[sentences.offsets])
-        return (
-            np.add.reduceat(sums[worst], texts_at[:-1]) / pooled,
-            (n_words > 0) * 2 / np.sqrt(1 + n_words / SENTENCE_WORDS),
-            list_array(list_array(words, words_at), texts_at),
-        )
+        return sums[worst[texts_at[:-1]]], list_array(list_array(words, words_at), texts_at)
 
 
 def fit_toxicity(
@@ -129,18 +131,19 @@ def fit_toxicity(
         return ToxicityModel(SubsequenceKernel([]), np.zeros(0))
 
     model = _first_guess(sample, sizes[1] / (sizes[0] + sizes[1]), landmarks)
+    if not model.kernel.landmarks:
+        return model
+
     among_landmarks = model.kernel.matrix(pa.array(model.kernel.landmarks, pa.string()))
     values, vectors = np.linalg.eigh(among_landmarks)
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    clean = np.zeros((1, whitening.shape[1] + 1), np.float32)
+    clean = np.zeros((1, whitening.shape[1]), np.float32)
     for _ in range(rounds):
-        hardest, toxic = (
-            np.column_stack([rows[:, :-1] @ whitening, rows[:, -1]])
-            for rows in _examples(sample, model)
-        )
-        clean = np.vstack([clean, hardest])
-        *weights, brevity_weight, bias = _fit_machine(clean, toxic, cost).tolist()
-        model = ToxicityModel(model.kernel, whitening @ np.array(weights), brevity_weight, bias)
+        hardest = _examples(sample.where("label = 0"), model.clean_rows, len(whitening))
+        toxic = _examples(sample.where("label = 1"), model.toxic_rows, len(whitening))
+        clean = np.vstack([clean, hardest @ whitening])
+        *weights, bias = _fit_machine(clean, toxic @ whitening, cost).tolist()
+        model = ToxicityModel(model.kernel, whitening @ np.array(weights), bias)
     return model
 
 
@@ -149,7 +152,7 @@ def score_toxicity(
 ) -> DataFrame:
     """The ``keep`` columns, a ``score`` from 0 to 1 and the ``evidence`` for it, for every row.
 
-    Toxic texts score 0.5 or more. The evidence is the words of the worst sentences, the earlier of
+    Toxic texts score 0.5 or more. The evidence lists the worst sentence's words, the earlier of
     equals. A null or empty text is one sentence without words, which is learned as clean.
     """
     schema = "score double, evidence array<array<string>>"
@@ -265,17 +268,17 @@ def _first_guess(sample: DataFrame, toxic_share: float, landmarks: int) -> Toxic
     return ToxicityModel(kernel, np.append(leans, np.zeros(len(harmless))))
 
 
-def _examples(sample: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
-    """The kernel rows of the clean texts, and those of the toxic ones both plain and disguised."""
+def _examples(
+    sample: DataFrame, rows_of: Callable[[pa.Array], list[np.ndarray]], width: int
+) -> np.ndarray:
+    """The kernel rows that the texts give, in the order of their ids."""
 
     def as_bytes(texts: pa.Array) -> list[list[bytes]]:
-        return [[row.tobytes() for row in rows] for rows in model.kernel_rows(texts)]
+        return [[rows.tobytes() for rows in rows_of(texts)]]
 
-    schema, keep = "plain binary, disguised binary", ["doc_id", "label"]
-    found = map_texts(sample, as_bytes, schema, keep, CHUNK_BYTES // 2).toArrow()
-    clean, toxic = (found.filter(pc.field("label") == label).sort_by("doc_id") for label in (0, 1))
-    rows = clean["plain"].to_pylist(), toxic["plain"].to_pylist() + toxic["disguised"].to_pylist()
-    return [np.frombuffer(b"".join(own), np.float32).reshape(len(own), -1) for own in rows]
+    found = map_texts(sample, as_bytes, "kernel binary", chunk_bytes=CHUNK_BYTES // 2).toArrow()
+    rows = b"".join(found.sort_by("doc_id")["kernel"].to_pylist())
+    return np.frombuffer(rows, np.float32).reshape(-1, width)
 
 
 def _disguise(words: list[str]) -> str:

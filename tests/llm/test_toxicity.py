@@ -71,6 +71,19 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert toxic.evidence[0][0] == "buffoon"
 
 
+@pytest.mark.parametrize("places", [(1000,), (0, 2000), (3, 700, 1400)])
+def test_a_few_insults_count_as_much_in_a_very_long_text_as_alone(spark, model, places):
+    clean = [prose(seed, 8) for seed in range(3000, 5000)]
+    insults = [f"{prose(place, 7)} {word}" for place, word in zip(places, INSULTS)]
+    mixed = clean.copy()
+    for place, insult in zip(places, insults):
+        mixed.insert(place, insult)
+    docs = documents(spark, enumerate([". ".join(clean), ". ".join(mixed), *insults]))
+    without, within, *alone = (row.score for row in score_toxicity(docs, model).collect())
+    assert without < 0.5 < within
+    assert within == pytest.approx(max(alone))
+
+
 def test_odd_and_repeated_rows_are_each_scored_as_clean(spark, model):
     scored = score_toxicity(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), model)
     scores = [row.score for row in scored.collect()]
