@@ -3,15 +3,16 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.ml import binned, boosting
-from holdfast.ml.classifiers import BOOSTED, ChurnModel, Learner
+from holdfast.ml import binned, boosting, histograms
+from holdfast.ml.classifiers import BOOSTED, FOREST, ChurnModel, Learner
 from holdfast.ml.training import Holdout
 from holdfast.settings import BINNED_ROWS_KEY
 from tests.planted import planted_table
-from tests.support import assert_same_rows, configured
+from tests.support import area_under_roc, assert_same_rows, configured
 
 SHORT_BOOSTED = BOOSTED.with_params(maxIter=5, maxDepth=3)
 
@@ -21,8 +22,9 @@ def on_bins(spark):
     """Treat small tables as large ones, of several tasks and blocks, and rule out row objects."""
     with (
         configured(spark, {BINNED_ROWS_KEY: 1}),
-        patch.multiple(binned, _BLOCK_ROWS=500, _MIN_CELLS_PER_TASK=15_000),
-        patch.object(boosting, "_ROUNDS_PER_CHECKPOINT", 2),
+        patch.object(binned, "_BLOCK_ROWS", 500),
+        patch.multiple(boosting, _ROUNDS_PER_CHECKPOINT=2, MIN_TASK_ROWS=1000),
+        patch("holdfast.ml.forest.MIN_TASK_ROWS", 1000),
         patch.object(Learner, "fit", side_effect=AssertionError("fitted on row objects")),
     ):
         yield
@@ -55,3 +57,34 @@ def test_other_parameters_are_left_to_the_estimator():
     assert BOOSTED.suits_bins()
     for params in ({"subsamplingRate": 0.5}, {"maxBins": 300}, {"maxDepth": 0}, {"maxDepth": 20}):
         assert not BOOSTED.with_params(**params).suits_bins()
+
+
+def test_a_forest_on_bins_predicts_like_that_of_the_estimator(spark, noisy, tmp_path):
+    learner = FOREST.with_params(maxDepth=7)
+    expected = noisy.predict(noisy.fit(learner)).orderBy("id").toPandas()
+    with on_bins(spark):
+        noisy.fit(learner).save(str(tmp_path))
+    model = ChurnModel.load(spark, str(tmp_path))
+    actual = noisy.predict(model).orderBy("id").toPandas()
+    assert model.classifier.getNumTrees == 100
+    assert max(tree.depth for tree in model.classifier.trees) == 7
+    assert (actual.probability - expected.probability).abs().mean() < 0.03
+    areas = [area_under_roc(each.label, each.probability) for each in (actual, expected)]
+    assert areas[0] == pytest.approx(areas[1], abs=0.01)
+
+
+def test_a_bootstrap_sample_is_the_same_at_every_level():
+    rng = np.random.default_rng(0)
+    block = np.vstack([rng.integers(0, 8, (3, 50_000)), rng.integers(0, 2, 50_000)]).astype("u1")
+    levels = [(rng.integers(0, 3, 2**d), rng.integers(0, 7, 2**d).astype("u1")) for d in range(9)]
+    nodes = np.zeros(50_000, int)
+    for inputs, cuts in levels:
+        nodes = 2 * nodes + (block[inputs[nodes], np.arange(50_000)] > cuts[nodes])
+    assert (histograms.descend(block, levels) == nodes).all()
+
+    def counted(depth):
+        tried, seeded = np.tile([2, 0], (2**depth, 1)), np.random.default_rng(1)
+        return histograms.class_counts([block], levels[:depth], tried, 8, seeded).sum(axis=1)
+
+    assert (counted(0) == counted(9)).all()
+    assert counted(0)[:, 0].sum() == pytest.approx(50_000, rel=0.02)
