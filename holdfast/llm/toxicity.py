@@ -16,7 +16,7 @@ as one word. Inserted letters are left to the kernel.
 """
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -45,6 +45,9 @@ _CHUNK_BYTES = 2 * CHUNK_BYTES
 # Turns a margin of 1 into a score of about 0.95.
 _SCORE_SLOPE = 3.0
 _NEWTON_STEPS = 50
+# The examples are held once. Whatever else is derived from them is made in pieces of these sizes.
+_TEXTS_AT_ONCE = 512
+_EXAMPLES_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -137,12 +140,23 @@ def fit_toxicity(
     among_landmarks = model.kernel.matrix(pa.array(model.kernel.landmarks, pa.string()))
     values, vectors = np.linalg.eigh(among_landmarks)
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    clean = np.zeros((1, whitening.shape[1]), np.float32)
+    most = 1 + rounds * 2 * HARD_NEGATIVES * sizes[0] + 4 * sizes[1]
+    rows = np.zeros((most, whitening.shape[1] + 1), np.float32)
+
+    def fill(start: int, label: int, rows_of: Callable[[pa.Array], list[np.ndarray]]) -> int:
+        for piece in _examples(sample.where(F.col("label") == label), rows_of, len(whitening)):
+            own = rows[start : start + len(piece)]
+            own[:, :-1], own[:, -1] = piece @ whitening, 1
+            own *= 2 * label - 1
+            start += len(piece)
+        return start
+
+    # The first clean example is the sentence without words. Toxic ones are replaced in each round.
+    rows[0, -1], n_clean = -1, 1
     for _ in range(rounds):
-        hardest = _examples(sample.where("label = 0"), model.clean_rows, len(whitening))
-        toxic = _examples(sample.where("label = 1"), model.toxic_rows, len(whitening))
-        clean = np.vstack([clean, hardest @ whitening])
-        *weights, bias = _fit_machine(clean, toxic @ whitening, cost).tolist()
+        n_clean = fill(n_clean, 0, model.clean_rows)
+        n_examples = fill(n_clean, 1, model.toxic_rows)
+        *weights, bias = _fit_machine(rows[:n_examples], cost).tolist()
         model = ToxicityModel(model.kernel, whitening @ np.array(weights), bias)
     return model
 
@@ -270,15 +284,19 @@ def _first_guess(sample: DataFrame, toxic_share: float, landmarks: int) -> Toxic
 
 def _examples(
     sample: DataFrame, rows_of: Callable[[pa.Array], list[np.ndarray]], width: int
-) -> np.ndarray:
-    """The kernel rows that the texts give, in the order of their ids."""
+) -> Iterator[np.ndarray]:
+    """The kernel rows that the texts give, in the order of their ids, a few texts at a time.
+
+    They are mostly zeros, and so are sent compressed.
+    """
 
     def as_bytes(texts: pa.Array) -> list[list[bytes]]:
-        return [[rows.tobytes() for rows in rows_of(texts)]]
+        return [[zlib.compress(rows.tobytes(), 1) for rows in rows_of(texts)]]
 
     found = map_texts(sample, as_bytes, "kernel binary", chunk_bytes=CHUNK_BYTES // 2).toArrow()
-    rows = b"".join(found.sort_by("doc_id")["kernel"].to_pylist())
-    return np.frombuffer(rows, np.float32).reshape(-1, width)
+    for batch in found.sort_by("doc_id").to_batches(_TEXTS_AT_ONCE):
+        rows = b"".join(map(zlib.decompress, batch["kernel"].to_pylist()))
+        yield np.frombuffer(rows, np.float32).reshape(-1, width)
 
 
 def _disguise(words: list[str]) -> str:
@@ -290,10 +308,11 @@ def _disguise(words: list[str]) -> str:
     return word[:cut] + chr(ord("a") + (draw >> 8) % 26) + word[cut:]
 
 
-def _fit_machine(clean: np.ndarray, toxic: np.ndarray, cost: float) -> np.ndarray:
-    """The weights and bias with the least squared hinge loss, by Newton's method in the primal."""
-    rows = np.pad(np.vstack([clean, toxic]), [(0, 0), (0, 1)], constant_values=1)
-    rows[: len(clean)] *= -1
+def _fit_machine(rows: np.ndarray, cost: float) -> np.ndarray:
+    """The weights and bias with the least squared hinge loss, by Newton's method in the primal.
+
+    Each row is an example followed by a 1 for the bias, all negated if the example is clean.
+    """
 
     def objective(weights: np.ndarray) -> float:
         violations = np.maximum(1 - rows @ weights, 0).astype(float)
@@ -301,9 +320,13 @@ def _fit_machine(clean: np.ndarray, toxic: np.ndarray, cost: float) -> np.ndarra
 
     weights = np.zeros(rows.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
-        support = rows[rows @ weights < 1]
-        curvature = np.eye(len(weights)) / cost + support.T @ support
-        step = np.linalg.solve(curvature, support.sum(axis=0, dtype=float)) - weights
+        violating = np.flatnonzero(rows @ weights < 1)
+        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
+        for start in range(0, len(violating), _EXAMPLES_AT_ONCE):
+            support = rows[violating[start : start + _EXAMPLES_AT_ONCE]]
+            curvature += support.T @ support
+            pull += support.sum(axis=0, dtype=float)
+        step = np.linalg.solve(curvature, pull) - weights
         trials = (weights + (step / 2**halvings).astype(np.float32) for halvings in range(12))
         bar = objective(weights) * (1 - 1e-6)
         better = next((trial for trial in trials if objective(trial) < bar), None)

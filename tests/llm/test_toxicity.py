@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm.string_kernel import SubsequenceKernel
-from holdfast.llm.toxicity import fit_toxicity, score_toxicity
+from holdfast.llm.toxicity import HARD_NEGATIVES, fit_toxicity, score_toxicity
 from holdfast.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 
@@ -96,3 +97,22 @@ def test_labels_that_teach_nothing_flag_nothing(spark, labels):
     docs = documents(spark, {1: "nitwit", 2: None, 3: ""})
     model = fit_toxicity(docs, small_table(spark, LABELS, labels))
     assert flagged(spark, model, ["nitwit", None]) == [False, False]
+
+
+def test_the_fit_holds_its_examples_only_once(spark):
+    # Random strings of letters stand in for a large vocabulary of insults and of harmless words.
+    rng = random.Random(0)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(800)]
+    clean = {i: ". ".join(rng.sample(words[:400], HARD_NEGATIVES)) for i in range(2000)}
+    toxic = {2000 + i: word for i, word in enumerate(words[400:])}
+    docs = documents(spark, clean | toxic)
+    labels = small_table(spark, LABELS, [(i, int(i in toxic)) for i in clean | toxic])
+    tracemalloc.start()
+    try:
+        fitted = fit_toxicity(docs, labels, rounds=3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    example_bytes = 3 * 2 * HARD_NEGATIVES * len(clean) * len(fitted.weights) * 4
+    assert len(fitted.weights) == 448
+    assert peak < 2 * example_bytes
