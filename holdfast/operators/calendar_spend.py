@@ -15,7 +15,7 @@ from holdfast.functions.dates import MICROS_PER_DAY, epoch_micros
 from holdfast.functions.numeric import denoise
 from holdfast.operators.history import dated
 from holdfast.operators.sequences import Sequences, running_sum
-from holdfast.operators.skew import heavy_keys
+from holdfast.operators.skew import heavy_keys, spread
 
 _PARTS = ("n", "amount")
 
@@ -34,15 +34,17 @@ def trailing_spend(activity: DataFrame, short_days: int = 90, long_days: int = 1
         F.coalesce("transaction_amount", F.lit(0.0)).alias("amount"),
     )
 
-    spans = (short_days, long_days)
+    spans, n_rows = (short_days, long_days), rows.count()
     heavy = heavy_keys(rows, "customer_id")
     if heavy is None:
-        totals = _totals_by_frames(rows, spans)
+        totals = _totals_by_frames(rows, spans, n_rows)
     else:
         is_heavy = F.col("customer_id") == F.col("_heavy_key")
-        ordinary = _totals_by_frames(rows.join(F.broadcast(heavy), is_heavy, "left_anti"), spans)
-        busy = _totals_by_events(rows.join(F.broadcast(heavy), is_heavy, "left_semi"), spans)
-        totals = ordinary.unionByName(busy)
+        ordinary, busy = (rows.join(F.broadcast(heavy), is_heavy, how) for how in ("anti", "semi"))
+        n_busy = busy.count()
+        totals = _totals_by_frames(ordinary, spans, n_rows - n_busy).unionByName(
+            _totals_by_events(busy, spans, n_busy)
+        )
 
     short, long = (F.expr(f"try_divide(amount_{d}d, n_{d}d)") for d in spans)
     return totals.select(
@@ -63,9 +65,11 @@ def _block_and_offset(span: Column) -> tuple[Column, Column]:
     return F.round((F.col("at") - offset) / length).cast("long"), offset
 
 
-def _totals_by_frames(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
+def _totals_by_frames(rows: DataFrame, spans: Sequence[int], n_rows: int) -> DataFrame:
     """For histories that fit one task: each row is lent to the next block, within one shuffle."""
-    rows, is_lent = rows.repartition("customer_id"), F.col("lent") == 1
+    # A task sorts each row and its lent copy for every span, and holds those sorts together.
+    rows = spread(rows.repartition("customer_id"), ["customer_id"], 2 * len(spans) * n_rows)
+    is_lent = F.col("lent") == 1
     for days in spans:
         block, offset = _block_and_offset(F.lit(days))
         rows = rows.withColumn("lent", F.explode(F.lit([0, 1])))
@@ -82,7 +86,7 @@ def _totals_by_frames(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
     return rows.select("row_id", "customer_id", *[f"{p}_{d}d" for d in spans for p in _PARTS])
 
 
-def _totals_by_events(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
+def _totals_by_events(rows: DataFrame, spans: Sequence[int], n_rows: int) -> DataFrame:
     """For histories that must be split: running sums over each block, forwards and backwards.
 
     A row is in both sums of its own block. It reads the forward one there, and the backward one of
@@ -98,6 +102,7 @@ def _totals_by_events(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
     sums = {f"sum_{part}": running_sum(F.when(reads == 0, F.col(part))) for part in _PARTS}
     timelines = Sequences.of(events, ["customer_id", "span", "block", "backward"], order)
     readings = timelines.aggregate(running=sums).rows().where(reads == 1)
+    readings = spread(readings, ["row_id", "customer_id"], 2 * len(spans) * n_rows)
     return readings.groupBy("row_id", "customer_id").agg(
         *[
             F.sum(F.when(F.col("span") == days, F.col(f"sum_{part}"))).alias(f"{part}_{days}d")

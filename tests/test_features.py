@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from holdfast.operators.backtest import as_known_then, snapshots
 from holdfast.operators.calendar_spend import trailing_spend
 from holdfast.operators.features import ALL_FEATURES, MODEL_SCHEMA, derive_features, model_features
 from holdfast.plans import features as jobs
-from holdfast.settings import FeatureSettings
+from holdfast.settings import TASK_ROWS_KEY, FeatureSettings
 from holdfast.sources.tables import SCHEMAS, read_table, small_table
 from tests.awkward_tables import write_tables
 from tests.support import as_if_huge, assert_same_rows, configured, physical_plan
@@ -202,3 +203,29 @@ def test_a_rerun_empties_the_snapshots_that_no_longer_have_rows(spark, tmp_path)
         row = (1, "A", datetime(2023, month, 15), None, 1.0, None, 0)
         tables = write_tables(folder, {"activity": [row]})
         assert jobs.monthly_feature_snapshots(spark, tables, str(tmp_path)).count() == expected
+
+
+def many_histories(spark, n):
+    """Customers of eight rows each, and one who has a fifth of all rows."""
+    return spark.range(n).selectExpr(
+        "id AS row_id",
+        "if(id % 5 = 0, 'busy', string(id DIV 10)) AS customer_id",
+        "timestampadd(DAY, pmod(hash(id), 400), TIMESTAMP_NTZ '2023-01-01') AS date",
+        "double(id % 13) AS transaction_amount",
+        "if(pmod(hash(id, 1), 3) = 0, 'Basic', 'Premium') AS plan_type",
+    )
+
+
+def tasks_by_customer(rows):
+    exchanges = r"Exchange hashpartitioning\(customer_id[^)]*, (\d+)\), REPARTITION_BY_NUM"
+    return [int(tasks) for tasks in re.findall(exchanges, physical_plan(rows))]
+
+
+@pytest.mark.parametrize("settings", [{}, as_if_huge(50)], ids=["whole", "split"])
+def test_more_activity_gives_calendar_spans_more_tasks(spark, settings):
+    activity = many_histories(spark, 2000)
+    expected = trailing_spend(activity).collect()
+    with configured(spark, {**settings, TASK_ROWS_KEY: 400}):
+        spend = trailing_spend(activity)
+        assert max(tasks_by_customer(spend)) >= 16
+        assert_same_rows(spend.collect(), expected)
