@@ -7,6 +7,7 @@ from holdfast.functions.tiers import plan_group
 from holdfast.operators.history import dated, histories, owned
 from holdfast.operators.lookup import having
 from holdfast.operators.sequences import Sequences, running_count, running_max
+from holdfast.operators.skew import spread
 
 
 def transition_matrix(activity: DataFrame) -> DataFrame:
@@ -28,21 +29,24 @@ def spells(activity: DataFrame) -> DataFrame:
     history = histories(dated(activity).where("plan_type IS NOT NULL"), lookback=1)
     opens = ~F.lag("plan_type").over(history.window).eqNullSafe(F.col("plan_type"))
     numbered = history.with_columns({"opens": opens}).aggregate(
-        running={"spell": running_count(F.col("opens"))}
+        overall={"length": F.count("*")},
+        running={"spell": running_count(F.col("opens")), "place": running_count()},
     )
 
     # A row that opens a spell also reports to the one it ends, so no window has to look ahead.
     ends = F.col("ends")
-    roles = F.expr("explode(if(opens AND spell > 1, array(false, true), array(false)))")
+    roles = F.expr("explode(if(spell > 1, array(false, true), array(false)))")
+    bounds = numbered.rows().where("opens").withColumn("ends", roles)
+    bounds = bounds.withColumn("spell", F.col("spell") - ends.cast("int"))
+    next_place = F.coalesce(F.max(F.when(ends, F.col("place"))), F.max("length") + 1)
     return (
-        numbered.rows()
-        .withColumn("ends", roles)
-        .groupBy("customer_id", (F.col("spell") - ends.cast("int")).alias("spell"))
+        spread(bounds, ["customer_id", "spell"], history.n_rows)
+        .groupBy("customer_id", "spell")
         .agg(
             F.max(F.when(~ends, F.col("plan_type"))).alias("plan_type"),
             F.min("date").alias("valid_from"),
             F.max(F.when(ends, F.col("date"))).alias("valid_to"),
-            F.count_if(~ends).alias("n_rows"),
+            (next_place - F.min("place")).alias("n_rows"),
         )
     )
 

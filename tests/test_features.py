@@ -8,6 +8,7 @@ from holdfast.functions.dates import epoch_micros, moment, whole_days
 from holdfast.operators.backtest import as_known_then, snapshots
 from holdfast.operators.calendar_spend import trailing_spend
 from holdfast.operators.features import ALL_FEATURES, MODEL_SCHEMA, derive_features, model_features
+from holdfast.operators.plan_moves import spells
 from holdfast.plans import features as jobs
 from holdfast.settings import TASK_ROWS_KEY, FeatureSettings
 from holdfast.sources.tables import SCHEMAS, read_table, small_table
@@ -229,3 +230,15 @@ def test_more_activity_gives_calendar_spans_more_tasks(spark, settings):
         spend = trailing_spend(activity)
         assert max(tasks_by_customer(spend)) >= 16
         assert_same_rows(spend.collect(), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, as_if_huge(50)], ids=["whole", "split"])
+def test_more_activity_gives_histories_and_spells_more_tasks(spark, settings):
+    activity = many_histories(spark, 20_000)
+    expected = spells(activity).collect()
+    assert sum(spell.n_rows for spell in expected) == 20_000
+    with configured(spark, {**settings, TASK_ROWS_KEY: 1000}):
+        found = spells(activity)
+        tasks = tasks_by_customer(found)
+        assert len(tasks) >= 2 and min(tasks) >= 16
+        assert_same_rows(found.collect(), expected)
