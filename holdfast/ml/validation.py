@@ -1,11 +1,12 @@
 """Checks that guide modelling: which learner, how many trees, which inputs, and a baseline."""
 
-import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -13,8 +14,15 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import concurrently
 from holdfast.functions.hashing import SEED, digest, draw, is_held_out
-from holdfast.functions.measures import log_loss
-from holdfast.ml.classifiers import BOOSTED, ChurnModel, Learner, as_vectors, training_matrix
+from holdfast.functions.measures import MIN_PROBABILITY
+from holdfast.ml.classifiers import (
+    BOOSTED,
+    ChurnModel,
+    Learner,
+    as_vectors,
+    fit_classifiers,
+    training_matrix,
+)
 from holdfast.ml.preparation import Preprocessor
 from holdfast.ml.splits import LABEL, labelled
 from holdfast.ml.training import Holdout
@@ -84,10 +92,9 @@ def learning_curve(holdout: Holdout, learner: Learner = BOOSTED) -> DataFrame:
     spark, preprocessor = holdout.train.sparkSession, holdout.preprocessor
     n_train, n_test = holdout.train.count(), holdout.test.count()
     features = preprocessor.with_features(holdout.train)
-    train = training_matrix(features, preprocessor.id_column, n_train)
-    classifier = learner.fit(train)
+    [classifier] = fit_classifiers(features, preprocessor.id_column, n_train, [learner])
 
-    train_losses = _losses_by_round(classifier, train)
+    train_losses = _losses_by_round(classifier, as_vectors(features))
     test_losses, best = [None] * len(train_losses), 0
     if n_test:
         test = as_vectors(preprocessor.with_features(holdout.test))
@@ -177,12 +184,23 @@ def _losses_by_round(classifier: GBTClassificationModel, matrix: DataFrame) -> l
         [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
         for tree, weight in zip(classifier.trees, classifier.treeWeights)
     ]
-    table = F.from_json(F.lit(json.dumps(gains)), "array<array<double>>")
-    steps = F.zip_with(table, vector_to_array("leaves"), lambda own, leaf: own[leaf.cast("int")])
-    margins = F.aggregate(
-        steps, F.lit([0.0]), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step)
+    steps, starts = np.concatenate(gains), np.cumsum([0, *map(len, gains[:-1])])
+    worst = -math.log(MIN_PROBABILITY)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, totals = 0, np.zeros(len(starts))
+        for batch in batches:
+            leaves = batch[0].flatten().to_numpy().astype(np.intp).reshape(-1, len(starts))
+            against = 2 - 4 * batch[1].to_numpy()[:, None]
+            odds = np.exp(np.minimum(against * steps.take(leaves + starts).cumsum(axis=1), worst))
+            n, totals = n + len(batch), totals + np.log1p(odds).sum(axis=0)
+        places = np.arange(len(starts))
+        yield pa.record_batch({"place": places, "n": np.full_like(places, n), "loss": totals})
+
+    only_leaves = classifier.copy().setRawPredictionCol("").setProbabilityCol("")
+    reached = only_leaves.setLeafCol("leaves").transform(matrix)
+    sums = reached.select(vector_to_array("leaves").alias("leaves"), "label").mapInArrow(
+        add_up, "place long, n long, loss double"
     )
-    reached = classifier.copy().setLeafCol("leaves").transform(matrix)
-    rounds = reached.select("label", F.posexplode(margins).alias("round_no", "margin"))
-    loss = log_loss(F.expr("1 / (1 + exp(2 * (1 - 2 * label) * margin))"))
-    return [mean for _, mean in sorted(rounds.groupBy("round_no").agg(F.avg(loss)).collect())[1:]]
+    means = sums.groupBy("place").agg(F.sum("loss") / F.sum("n"))
+    return [mean for _, mean in sorted(means.collect())]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.ml import binned, boosting, histograms
+from holdfast.ml import binned, boosting, histograms, validation
 from holdfast.ml.classifiers import BOOSTED, FOREST, ChurnModel, Learner
 from holdfast.ml.training import Holdout
 from holdfast.settings import BINNED_ROWS_KEY
@@ -88,3 +88,12 @@ def test_a_bootstrap_sample_is_the_same_at_every_level():
 
     assert (counted(0) == counted(9)).all()
     assert counted(0)[:, 0].sum() == pytest.approx(50_000, rel=0.02)
+
+
+def test_the_learning_curve_of_a_large_table_ends_at_the_loss_of_its_model(spark, noisy):
+    scored = noisy.predict(noisy.fit(SHORT_BOOSTED)).toPandas()
+    loss = -np.log(np.where(scored.label, scored.probability, 1 - scored.probability)).mean()
+    with on_bins(spark):
+        curve = validation.learning_curve(noisy, SHORT_BOOSTED).collect()
+    assert [row.round_no for row in curve] == [1, 2, 3, 4, 5]
+    assert curve[-1].test_log_loss == pytest.approx(loss, rel=1e-9)
