@@ -49,6 +49,14 @@ def test_commits_insert_replace_and_remove_rows(rows, keyed):
     assert sorted(map(tuple, table.changes(2).collect())) == [("b", 7), ("d", 5)]
 
 
+def test_a_whole_read_takes_the_newest_changes_past_the_join(rows, keyed):
+    table = keyed(*[(f"k{i:02d}", 0) for i in range(40)])
+    table.upsert(rows(*[(f"k{i:02d}", 1) for i in range(10, 50)]), 1, removed=rows(("k00", 0)))
+    plan = physical_plan(table.read())
+    assert plan.index("Union") < plan.index("LeftAnti")
+    assert contents(table) == [(f"k{i:02d}", int(i >= 10)) for i in range(1, 50)]
+
+
 def test_repeating_a_finished_commit_does_nothing(rows, keyed):
     table = keyed()
     table.overwrite(rows(("a", 1)), 0)
