@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml import binned, boosting, histograms, validation
-from holdfast.ml.classifiers import BOOSTED, FOREST, ChurnModel, Learner
+from holdfast.ml.classifiers import BOOSTED, FOREST, LEARNERS, ChurnModel, Learner
 from holdfast.ml.training import Holdout
+from holdfast.plans import models
 from holdfast.settings import BINNED_ROWS_KEY
 from tests.planted import planted_table
 from tests.support import area_under_roc, assert_same_rows, configured
 
 SHORT_BOOSTED = BOOSTED.with_params(maxIter=5, maxDepth=3)
+TINY_BOOSTED = BOOSTED.with_params(maxIter=2, maxDepth=2)
 
 
 @contextmanager
@@ -97,3 +99,10 @@ def test_the_learning_curve_of_a_large_table_ends_at_the_loss_of_its_model(spark
         curve = validation.learning_curve(noisy, SHORT_BOOSTED).collect()
     assert [row.round_no for row in curve] == [1, 2, 3, 4, 5]
     assert curve[-1].test_log_loss == pytest.approx(loss, rel=1e-9)
+
+
+def test_much_activity_is_boosted_on_bins(spark, awkward_tables, tmp_path):
+    with on_bins(spark), patch.dict(LEARNERS, boosted=TINY_BOOSTED):
+        predicted = models.train_boosted_trees(spark, awkward_tables, str(tmp_path)).toPandas()
+    assert len(predicted) and predicted.probability.between(0, 1).all()
+    assert ChurnModel.load(spark, str(tmp_path / "boosted")).classifier.treeWeights == [1, 0.3]
