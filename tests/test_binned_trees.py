@@ -12,11 +12,12 @@ from holdfast.ml.classifiers import BOOSTED, FOREST, LEARNERS, ChurnModel, Learn
 from holdfast.ml.training import Holdout
 from holdfast.plans import models
 from holdfast.settings import BINNED_ROWS_KEY
-from tests.planted import planted_table
+from tests.planted import INPUTS, planted_table
 from tests.support import area_under_roc, assert_same_rows, configured
 
 SHORT_BOOSTED = BOOSTED.with_params(maxIter=5, maxDepth=3)
 TINY_BOOSTED = BOOSTED.with_params(maxIter=2, maxDepth=2)
+TINY_LEARNERS = [TINY_BOOSTED, FOREST.with_params(numTrees=3, maxDepth=2)]
 
 
 @contextmanager
@@ -106,3 +107,11 @@ def test_much_activity_is_boosted_on_bins(spark, awkward_tables, tmp_path):
         predicted = models.train_boosted_trees(spark, awkward_tables, str(tmp_path)).toPandas()
     assert len(predicted) and predicted.probability.between(0, 1).all()
     assert ChurnModel.load(spark, str(tmp_path / "boosted")).classifier.treeWeights == [1, 0.3]
+
+
+def test_large_folds_are_fitted_on_bins(spark):
+    with on_bins(spark):
+        folds = validation.cross_validate(planted_table(spark), "id", INPUTS, TINY_LEARNERS, 2)
+    chosen = folds.where("chosen").toPandas()
+    assert chosen.n_test.sum() == 3000
+    assert chosen.accuracy.min() > 0.97
