@@ -115,3 +115,10 @@ def test_large_folds_are_fitted_on_bins(spark):
     chosen = folds.where("chosen").toPandas()
     assert chosen.n_test.sum() == 3000
     assert chosen.accuracy.min() > 0.97
+
+
+def test_both_model_types_are_compared_on_bins_even_with_one_class(spark):
+    holdout = Holdout.of(planted_table(spark).where("churn = 0"), "id")
+    with on_bins(spark):
+        counts = holdout.compare(TINY_LEARNERS).collect()
+    assert counts == [(name, 0, 0, 0, holdout.test.count()) for name in ("boosted", "forest")]
