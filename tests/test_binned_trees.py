@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.ml import binned, boosting, histograms, validation
+from holdfast.ml import binned, boosting, histograms, selection, validation
 from holdfast.ml.classifiers import BOOSTED, FOREST, LEARNERS, ChurnModel, Learner
 from holdfast.ml.training import Holdout
 from holdfast.plans import models
@@ -122,3 +122,13 @@ def test_both_model_types_are_compared_on_bins_even_with_one_class(spark):
     with on_bins(spark):
         counts = holdout.compare(TINY_LEARNERS).collect()
     assert counts == [(name, 0, 0, 0, holdout.test.count()) for name in ("boosted", "forest")]
+
+
+def test_settings_are_tuned_on_one_set_of_blocks(spark, tmp_path):
+    table = planted_table(spark).withColumn("churn", F.expr("int(x3 > 0.5 AND x4 > 0.5)"))
+    holdout, settings = Holdout.of(table, "id"), [(1, 30), (2, 30)]
+    with on_bins(spark), patch("holdfast.ml.classifiers.binned", wraps=binned.binned) as binning:
+        tried = selection.tune_boosting(holdout, settings, str(tmp_path), TINY_BOOSTED)
+    assert [row.max_depth for row in tried.collect() if row.chosen] == [2]
+    # Once for all trials, and once for the refit.
+    assert binning.call_count == 2
