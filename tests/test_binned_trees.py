@@ -65,13 +65,19 @@ def test_other_parameters_are_left_to_the_estimator():
 def test_a_forest_on_bins_predicts_like_that_of_the_estimator(spark, noisy, tmp_path):
     learner = FOREST.with_params(maxDepth=7)
     expected = noisy.predict(noisy.fit(learner)).orderBy("id").toPandas()
+    # One forest's probabilities are noisy, so the expected ones are the mean over several seeds.
+    others = ChurnModel.fit_each(
+        noisy.train, noisy.preprocessor, [learner.with_params(seed=seed) for seed in range(4)]
+    )
+    draws = [expected, *(noisy.predict(other).orderBy("id").toPandas() for other in others)]
+    typical = sum(draw.probability for draw in draws) / len(draws)
     with on_bins(spark):
         noisy.fit(learner).save(str(tmp_path))
     model = ChurnModel.load(spark, str(tmp_path))
     actual = noisy.predict(model).orderBy("id").toPandas()
     assert model.classifier.getNumTrees == 100
     assert max(tree.depth for tree in model.classifier.trees) == 7
-    assert (actual.probability - expected.probability).abs().mean() < 0.03
+    assert (actual.probability - typical).abs().mean() < 0.03
     areas = [area_under_roc(each.label, each.probability) for each in (actual, expected)]
     assert areas[0] == pytest.approx(areas[1], abs=0.01)
 
