@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import epoch_micros, moment, whole_days
 from holdfast.operators.backtest import as_known_then, snapshots
 from holdfast.operators.calendar_spend import trailing_spend
-from holdfast.operators.features import ALL_FEATURES, MODEL_SCHEMA, derive_features, model_features
+from holdfast.operators.features import (
+    ALL_FEATURES,
+    MODEL_SCHEMA,
+    derive_features,
+    latest_features,
+    model_features,
+)
 from holdfast.operators.plan_moves import spells
 from holdfast.plans import features as jobs
 from holdfast.settings import TASK_ROWS_KEY, FeatureSettings
@@ -242,3 +248,23 @@ def test_more_activity_gives_histories_and_spells_more_tasks(spark, settings):
         tasks = tasks_by_customer(found)
         assert len(tasks) >= 2 and min(tasks) >= 16
         assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, as_if_huge(4)])
+def test_latest_features_take_moving_averages_of_recent_rows_only(spark, settings):
+    # Customers' dated rows end at different places, before and after the cuts between segments.
+    activity = spark.range(240).selectExpr(
+        "id AS row_id",
+        "string(id % 8) AS customer_id",
+        "if(id DIV 8 < id % 8 * 5, timestamp_ntz'2023-01-01' + make_dt_interval(id), NULL) AS date",
+        "timestamp_ntz'2022-01-01' AS issuing_date",
+        "double(nullif(id * id % 11, 0)) AS transaction_amount",
+        "array('Basic', 'Premium', NULL)[int(id % 3)] AS plan_type",
+        "int(id % 2) AS churn",
+    )
+    expected = derive_features(activity).where("is_latest").collect()
+    with configured(spark, settings):
+        latest = latest_features(activity)
+        assert_same_rows(latest.collect(), expected)
+        below_the_lags = physical_plan(latest).rpartition("lag(")[2]
+    assert re.search(r"Filter .*_dated", below_the_lags)
