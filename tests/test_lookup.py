@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,19 @@ def test_top_rows_are_limited_ahead_of_the_shuffle(rows):
     top = top_rows(rows, ["key"], [F.desc("id")], 2)
     assert "Partial" in physical_plan(top).split("Exchange")[1]
     assert [row.id for row in top.where("key = 'new'").orderBy("rank").collect()] == [7997, 7993]
+
+
+def test_unwanted_rows_are_dropped_ahead_of_the_shuffle(spark, rows):
+    wanted = spark.range(0, 8000, 20)
+    with configured(spark, as_if_huge(100)):
+        with patch("holdfast.operators.lookup.lookup", wraps=lookup) as join:
+            found = having(wanted, "id")(rows)
+        assert join.call_args.args[0].count() < 410
+        by_int = having(wanted.selectExpr("int(id) AS id"), "id")(rows)
+        for each in (found, by_int):
+            assert sorted(row.id for row in each.collect()) == list(range(0, 8000, 20))
+
+
+def test_a_full_bloom_filter_lets_no_unwanted_row_through(spark, rows):
+    with configured(spark, as_if_huge(100)), patch("holdfast.operators.lookup._FILTER_WORDS", 1):
+        assert having(spark.range(0, 8000, 20), "id")(rows).count() == 400
