@@ -16,7 +16,7 @@ from holdfast.ml.classifiers import (
 )
 from holdfast.ml.forecast import forecast_silence
 from holdfast.ml.preparation import Preprocessor
-from holdfast.ml.splits import LABEL, labelled, set_aside, undecided
+from holdfast.ml.splits import LABEL, labelled, set_aside, undecided, with_split
 from holdfast.ml.training import Holdout
 from holdfast.operators.features import BEHAVIOUR_INPUTS, latest_features, model_features
 from holdfast.operators.ledger import Ledger
@@ -37,9 +37,10 @@ def train_churn_model(
     """Train and save a model of the named type on the activity features; predict the test rows."""
     learner = learner_named(model_type)
     output_dir = output_dir or new_folder(spark, "training")
-    features = materialize(model_features(read_table(spark, sf_dir, "activity")))
-    save_table(set_aside(features), f"{output_dir}/set_aside")
-    holdout = Holdout.of(features, "row_id")
+    activity = read_table(spark, sf_dir, "activity")
+    features = materialize(with_split(model_features(activity), "row_id"))
+    save_table(set_aside(features).drop("split"), f"{output_dir}/set_aside")
+    holdout = Holdout.marked(features, "row_id")
     model = holdout.fit(learner)
     model.save(f"{output_dir}/{model.name}")
     return holdout.predict(model).select("row_id", "label", "probability", "prediction")

@@ -13,7 +13,7 @@ from holdfast.ml.training import Holdout
 from holdfast.plans import models
 from holdfast.settings import BINNED_ROWS_KEY
 from tests.planted import INPUTS, planted_table
-from tests.support import area_under_roc, assert_same_rows, configured
+from tests.support import area_under_roc, assert_same_rows, configured, physical_plan
 
 SHORT_BOOSTED = BOOSTED.with_params(maxIter=5, maxDepth=3)
 TINY_BOOSTED = BOOSTED.with_params(maxIter=2, maxDepth=2)
@@ -138,3 +138,27 @@ def test_settings_are_tuned_on_one_set_of_blocks(spark, tmp_path):
     assert [row.max_depth for row in tried.collect() if row.chosen] == [2]
     # Once for all trials, and once for the refit.
     assert binning.call_count == 2
+
+
+def test_inputs_with_few_bins_are_counted_jointly_and_exactly():
+    rng, sizes = np.random.default_rng(0), [256, 2, 256, 5, 1, 40, 3]
+    assert len(histograms.bundles(sizes, 1)) == 2
+    block = np.vstack([rng.integers(0, size, 5000) for size in (*sizes, 2)]).astype("u1")
+    margins, signs = rng.normal(size=5000), 2.0 * block[-1] - 1
+    values = 1 + 4j * signs / (1 + np.exp(2 * signs * margins))
+    levels = [(np.full(2**d, d % 2 * 2), rng.integers(0, 256, 2**d, "u1")) for d in range(9)]
+    for depth in (0, 3, 9):
+        nodes, wanted = histograms.descend(block, levels[:depth]), np.arange(2**depth) % 2 == 0
+        expected = np.zeros((2**depth, len(sizes), 256), complex)
+        for column in range(len(sizes)):
+            np.add.at(expected, (nodes, column, block[column]), values)
+        [actual] = histograms.residual_histogram([(block, margins)], levels[:depth], wanted, sizes)
+        np.testing.assert_allclose(actual, expected[wanted], rtol=1e-12)
+
+
+def test_training_hashes_each_id_only_when_the_features_are_stored(spark, awkward_tables, tmp_path):
+    with patch.dict(LEARNERS, boosted=TINY_BOOSTED):
+        predicted = models.train_boosted_trees(spark, awkward_tables, str(tmp_path))
+    assert "md5" not in physical_plan(predicted)
+    assert "split" not in spark.read.parquet(str(tmp_path / "set_aside")).columns
+    assert len(ChurnModel.load(spark, str(tmp_path / "boosted")).preprocessor.inputs) == 14
