@@ -39,10 +39,12 @@ def tune_boosting(
     models = ChurnModel.fit_each(fit_rows, holdout.preprocessor, learners)
 
     spark = validation.sparkSession
-    trials = concurrently(spark, [partial(_judge, model, validation) for model in models])
+    prepared = materialize(holdout.preprocessor.with_features(validation).select("features", LABEL))
+    scored = [model.score_prepared(prepared) for model in models]
+    trials = concurrently(spark, [partial(_judge, rows) for rows in scored])
     best = min(range(len(trials)), key=lambda i: trials[i].log_loss or 0.0)
     winner = holdout.fit(learners[best])
-    verdict = _judge(winner, holdout.test)
+    verdict = _judge(winner.score(holdout.test))
     publish(winner, _counts(verdict), folder)
 
     sizes = fit_rows.count(), trials[0].n, verdict.n
@@ -84,7 +86,7 @@ def challenge(
         models[0].save(serving)
 
     test = new_rows.where(held_out)
-    verdicts = [_judge(model, test) for model in models]
+    verdicts = [_judge(model.score(test)) for model in models]
     for number, (model, verdict) in enumerate(zip(models, verdicts), 1):
         publish(model, _counts(verdict), f"{folder}/v{number}")
     winner = 2 if verdicts[1].f1 > verdicts[0].f1 else 1
@@ -98,11 +100,11 @@ def challenge(
     return test.withColumns({"label": F.col(LABEL).cast("int"), "serving_version": F.lit(winner)})
 
 
-def _judge(model: ChurnModel, rows: DataFrame) -> Row:
-    """The confusion counts, ``n``, ``log_loss``, ``accuracy`` and ``f1`` on labelled rows."""
+def _judge(scored: DataFrame) -> Row:
+    """The confusion counts, ``n``, ``log_loss``, ``accuracy`` and ``f1`` of scored, labelled rows."""
     chance = F.expr(f"if({LABEL} = 1, probability, 1 - probability)")
     loss = F.avg(measures.log_loss(chance)).alias("log_loss")
-    counts = model.score(rows).agg(*measures.outcome_counts(LABEL), loss)
+    counts = scored.agg(*measures.outcome_counts(LABEL), loss)
     return counts.withColumns(
         {"n": measures.total_count(), "accuracy": measures.accuracy(), "f1": measures.churn_f1()}
     ).first()
