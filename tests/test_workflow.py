@@ -1,16 +1,18 @@
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import cli, workflow
 from holdfast.ml.classifiers import LEARNERS, ChurnModel
+from holdfast.ml.explain import QuartileProfile
 from holdfast.ml.preparation import Scaler
 from holdfast.operators.features import MODEL_INPUTS, model_features
 from holdfast.sources.tables import read_table
 from tests.planted import QUICK_LEARNERS, planted_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 LOADABLE = (
     "customer_id <> '' AND churn IN (0, 1) AND plan_type <> '' AND abs(transaction_amount) < 1e9"
@@ -123,3 +125,17 @@ def test_command_line_lists_and_runs_jobs(spark, small_tables, tmp_path, capsys)
 def test_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
+
+
+def test_train_rows_are_encoded_once_for_all_that_is_fitted(spark, tmp_path):
+    table = planted_table(spark).selectExpr("x3", "string(id % 7) AS `home.town`", "churn")
+    with (
+        patch.object(QuartileProfile, "fit", wraps=QuartileProfile.fit) as profiling,
+        patch.object(Scaler, "fit", wraps=Scaler.fit) as scaling,
+    ):
+        rows = workflow.train_on_table(table, str(tmp_path), QUICK_LEARNERS[0])
+    for fit in (profiling, scaling):
+        train = fit.call_args.args[0]
+        assert "Join" not in physical_plan(train)
+        assert train.count() == 2400
+    assert rows.where("prediction = churn").count() > 590
