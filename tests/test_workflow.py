@@ -9,7 +9,7 @@ from holdfast import cli, workflow
 from holdfast.ml.classifiers import LEARNERS, ChurnModel
 from holdfast.ml.explain import QuartileProfile
 from holdfast.ml.preparation import Scaler
-from holdfast.operators.features import MODEL_INPUTS, model_features
+from holdfast.operators.features import MODEL_COLUMNS, MODEL_INPUTS, model_features
 from holdfast.sources.tables import read_table
 from tests.planted import QUICK_LEARNERS, planted_table
 from tests.support import assert_same_rows, physical_plan
@@ -139,3 +139,12 @@ def test_train_rows_are_encoded_once_for_all_that_is_fitted(spark, tmp_path):
         assert "Join" not in physical_plan(train)
         assert train.count() == 2400
     assert rows.where("prediction = churn").count() > 590
+
+
+def test_a_run_hashes_each_id_only_when_the_features_are_stored(spark, export, tmp_path):
+    with patch.object(workflow, "_train", wraps=workflow._train) as training:
+        workflow.run(spark, export, str(tmp_path), QUICK_LEARNERS[0])
+    holdout = training.call_args.args[0]
+    assert "md5" not in physical_plan(holdout.train) + physical_plan(holdout.test)
+    dataset = spark.read.csv(str(tmp_path / "feature_dataset"), header=True)
+    assert dataset.columns == list(MODEL_COLUMNS)
