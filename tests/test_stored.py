@@ -8,7 +8,7 @@ from holdfast.sources.files import exists
 from holdfast.sources.scratch import CHECKPOINT_DIR_KEY, materialize, shared_root, short_lived
 from holdfast.sources.stored import AppendTable, KeyedTable
 from holdfast.sources.tables import small_table
-from tests.support import configured, physical_plan
+from tests.support import as_if_huge, configured, physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -140,3 +140,16 @@ def test_a_block_releases_only_its_own_intermediate_results(spark):
         assert all(exists(spark, path) for path in inside)
     assert not any(exists(spark, path) for path in inside)
     assert all(exists(spark, path) for path in outside)
+
+
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_unchanged_rows_bypass_the_shuffle(spark, rows, keyed, monkeypatch, filter_words):
+    monkeypatch.setattr("holdfast.operators.lookup._FILTER_WORDS", filter_words)
+    table = keyed((None, 0), *[(f"k{i}", 0) for i in range(200)])
+    table.upsert(rows(*[(f"k{i}", 1) for i in range(170, 210)]), 1, removed=rows(("k0", 0)))
+    table.upsert(rows((None, 2), ("k209", 2)), 2)
+    kept = [(f"k{i}", int(i >= 170)) for i in range(1, 209)]
+    with configured(spark, as_if_huge(100)):
+        whole = table.read()
+        assert "LeftAnti" in physical_plan(whole).partition("SortMergeJoin")[0]
+        assert Counter(whole.collect()) == Counter([*kept, ("k209", 2), (None, 0), (None, 2)])
