@@ -35,6 +35,8 @@ _ARROW_BLOCKS = pa.schema(
 )
 # A key is taken for hot if the sample holds it this often.
 _SAMPLED_COPIES = 8
+# Records become byte planes in tiles of this size, which fit the processor's cache.
+_TILE_BYTES = 128 << 10
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: float) -> int:
@@ -177,15 +179,26 @@ def _pack_matrix(matrix: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     if span > 1:
         buckets, places = np.divmod(buckets, span)
         matrix = np.hstack([matrix, places.astype("<u4")[:, None].view(np.uint8)])
+    # Taking rows from a strided matrix would copy all of it for every tile.
+    matrix = np.ascontiguousarray(matrix)
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    matrix, bounds = matrix.take(order, axis=0), run_bounds(buckets[order])
-    codec = pa.Codec("zstd", 1)
-    blocks = [codec.compress(matrix[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    bounds, codec = run_bounds(buckets[order]), pa.Codec("zstd", 1)
+    planes = (_byte_planes(matrix, order[a:b]) for a, b in pairwise(bounds))
+    blocks = [codec.compress(own, asbytes=True) for own in planes]
     spans, widths = np.full(len(blocks), span), np.full(len(blocks), matrix.shape[1])
     firsts = buckets[order[bounds[:-1]]] * span
     return pa.record_batch([firsts, spans, np.diff(bounds), widths, blocks], _ARROW_BLOCKS)
 
 
+def _byte_planes(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The first bytes of the chosen rows, then their second bytes, and so on."""
+    planes = np.empty((matrix.shape[1], len(chosen)), np.uint8)
+    step = math.ceil(_TILE_BYTES / len(planes))
+    for start in range(0, len(chosen), step):
+        planes[:, start : start + step] = matrix.take(chosen[start : start + step], axis=0).T
+    return planes.ravel()
+
+
 def _unpack_matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     codec, sizes = pa.Codec("zstd"), rows["size"].to_pylist()
     matrix, filled = np.empty((sum(sizes), width), np.uint8), 0

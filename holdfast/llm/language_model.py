@@ -16,9 +16,8 @@ is also the context of a text's first word. Words are told apart by a 64-bit has
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -51,6 +50,10 @@ BUCKET_TOKENS = 600_000
 SCORING_TURNS = 2
 
 _BYTES_PER_TOKEN = 6
+# Tokens are worked on in slices of so much text, which keeps the temporary arrays small.
+_SLICE_BYTES = 512 << 10
+# A bucket's restaurants are scored in this many lots, for the same reason. A power of two.
+_LOTS = 4
 _END_HASH = 0
 _PAIR = np.dtype([("context", "<i8"), ("word", "<i8"), ("count", "<i8")])
 _COUNT = np.dtype([("word", "<i8"), ("count", "<i8")])
@@ -137,12 +140,34 @@ class _Layout:
         return self.by_word(records_of(_REQUEST, wanted["word"], wanted["context"]))
 
 
+@dataclass(frozen=True)
+class _Head:
+    """The records of the commonest words, by rank. A task unpacks only the fields that it reads."""
+
+    dtype: np.dtype
+    packed: dict[str, pa.Table]
+    unpacked: dict[str, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, words: np.ndarray) -> "_Head":
+        order, packed = np.argsort(words["word"]), {}
+        for name in words.dtype.names:
+            alone = np.dtype([(name, words.dtype[name])])
+            packed[name] = packed_table(records_of(alone, words[name][order]), 0)
+        return cls(words.dtype, packed)
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self.unpacked:
+            alone = np.dtype([(name, self.dtype[name])])
+            self.unpacked[name] = unpack(self.packed[name], alone)[name]
+        return self.unpacked[name]
+
+
 @dataclass(frozen=True)
 class _Shared:
     """The part of the model that every task gets, and the steps that run on a bucket.
 
     Attributes:
-        head: Blocks with the records of the commonest words.
         customers: The parent restaurant's customers, by sample.
         tables: Its tables.
     """
@@ -151,42 +176,43 @@ class _Shared:
     layout: _Layout
     n_tokens: int
     n_words: int
-    head: pa.Table
+    head: _Head
     customers: np.ndarray
     tables: np.ndarray
     round: int = 0
 
-    @cached_property
-    def ranked_head(self) -> np.ndarray:
-        head = unpack(self.head, self.gibbs.word)
-        return head.take(np.argsort(head["word"]))
-
-    def words(self, others: pa.Table) -> np.ndarray:
-        """The head in order of rank, some other words, and lastly zeros for an unknown word."""
-        parts = self.ranked_head, unpack(others, self.gibbs.word), np.zeros(1, self.gibbs.word)
-        return np.concatenate([part.view(np.uint8) for part in parts]).view(self.gibbs.word)
+    def look_up(self, codes: np.ndarray, others: np.ndarray, *names: str) -> dict[str, np.ndarray]:
+        """Some fields of these words, from the head or the others; zeros for an unknown word."""
+        common, rare = np.flatnonzero(codes >= 0), np.flatnonzero(codes < 0)
+        places = pd.Index(others["word"]).get_indexer(codes[rare])
+        known, places = rare[places >= 0], places[places >= 0]
+        fields = {name: np.zeros(len(codes), others.dtype[name]) for name in names}
+        for name, values in fields.items():
+            values[common] = self.head[name].take(codes[common], axis=0)
+            values[known] = others[name][places]
+        return fields
 
     def unigram_log10(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.n_tokens + 0.1 * (self.n_words + 1)))
 
     def reseat_contexts(self, bucket: int, dishes: pa.Table, others: pa.Table) -> pa.Table:
         """The repeated pairs with a new seating, and what it means for the words."""
-        dishes, words = unpack(dishes, self.gibbs.dish), self.words(others)
-        contexts, restaurants = np.unique(dishes["context"], return_inverse=True)
+        dishes, others = unpack(dishes, self.gibbs.dish), unpack(others, self.gibbs.word)
+        contexts, restaurants = _distinct(dishes["context"])
         before, in_head = dishes["tables"][:, -1], contexts >= 0
         hosted = np.zeros(len(contexts), np.int64)
         hosted[restaurants] = dishes["visitors"]
         hosted -= _totals(restaurants, dishes["count"] - before, len(contexts))
-        hosted[in_head] = words["hosted"][contexts[in_head], -1]
+        hosted[in_head] = self.head["hosted"][contexts[in_head], -1]
 
-        parent = words["weight"][_places(words, dishes["word"])] / self.customers[-1]
+        eaten, meals = _distinct(dishes["word"])
+        parent = self.look_up(eaten, others, "weight")["weight"][meals] / self.customers[-1]
         tables = self.gibbs.prior.reseat(
             restaurants, dishes["count"], before, hosted, parent, *self._draws(bucket, level=1)
         )
         _append_sample(dishes["tables"], tables)
 
         joiners = dishes["count"] - tables
-        eaten, meals = np.unique(dishes["word"], return_inverse=True)
         eating = records_of(_JOINERS, eaten, _totals(meals, joiners, len(eaten)), 0)
         visiting = records_of(_JOINERS, contexts, 0, _totals(restaurants, joiners, len(contexts)))
         news = self.layout.by_word(np.concatenate([eating, visiting[in_head]]))
@@ -232,43 +258,59 @@ class _Shared:
     ) -> pa.Table:
         """The bucket's share of each document's sums. Head words' unigrams are summed earlier."""
         tokens, singles = unpack(tokens, _TOKEN), unpack(singles, _PAIR)
-        dishes, words = unpack(dishes, self.gibbs.dish), self.words(others)
+        dishes, others = unpack(dishes, self.gibbs.dish), unpack(others, self.gibbs.word)
+        chances, counts = np.empty(len(tokens)), np.empty(len(tokens), np.int64)
+        for due, once, repeated in zip(*map(_lots, (tokens, singles, dishes))):
+            lot = tokens.take(due), singles.take(once), dishes.take(repeated)
+            chances[due], counts[due] = self._predict(*lot, others)
+
+        ids, owners = np.unique(tokens["doc_id"], return_inverse=True)
+        scores = np.bincount(owners, np.log10(chances, out=chances))
+        rare = np.flatnonzero(tokens["word"] < 0)
+        unigrams = self.unigram_sums(owners[rare], counts[rare], len(ids))
+        return self.layout.by_document(records_of(_SUMS, ids, *unigrams, scores))
+
+    def unigram_sums(self, owners: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+        """Tokens, known tokens and base score by document, from the tokens' training counts."""
+        terms = None, counts > 0, self.unigram_log10(counts)
+        return [np.bincount(owners, weights, size) for weights in terms]
+
+    def _predict(
+        self, tokens: np.ndarray, singles: np.ndarray, dishes: np.ndarray, others: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's chance and training count, given the bucket's pairs with its context."""
         n_dishes, n_pairs = len(dishes), len(dishes) + len(singles)
-        (restaurants, contexts), (meals, eaten) = (
-            pd.factorize(np.concatenate([dishes[name], singles[name], tokens[name]]))
+        (contexts, restaurants), (eaten, meals) = (
+            _distinct(np.concatenate([dishes[name], singles[name], tokens[name]]))
             for name in ("context", "word")
         )
+        words = self.look_up(eaten, others, "count", "customers", "tables")
         keys = restaurants * len(eaten) + meals
         pair = pd.Index(keys[:n_pairs]).get_indexer(keys[n_pairs:])
-        restaurant, word = restaurants[n_pairs:], _places(words, tokens["word"])
 
-        counts = np.concatenate([dishes["count"], singles["count"], [0]])
-        visitors = _totals(restaurants[:n_pairs], counts[:-1], len(contexts))
+        # Chances are computed by pair. Those that the model lacks follow its own, with no customer.
+        unseen = np.flatnonzero(pair < 0)
+        pair[unseen] = n_pairs + np.arange(len(unseen))
+        restaurants = np.append(restaurants[:n_pairs], restaurants[n_pairs + unseen])
+        meals = np.append(meals[:n_pairs], meals[n_pairs + unseen])
+        counts = np.concatenate([dishes["count"], singles["count"], np.zeros_like(unseen)])
+
+        visitors = _totals(restaurants, counts, len(contexts))
         in_head = contexts >= 0
-        visitors[in_head] = words["count"][contexts[in_head]]
-        chances, tables = np.zeros(len(tokens)), counts.copy()
+        visitors[in_head] = self.head["count"][contexts[in_head]]
+        chances, tables = np.zeros(len(counts)), counts.copy()
         for sample in range(self.gibbs.samples):
             tables[:n_dishes] = dishes["tables"][:, sample]
-            joiners = (counts - tables)[:n_dishes]
+            joiners = counts[:n_dishes] - tables[:n_dishes]
             hosted = visitors - _totals(restaurants[:n_dishes], joiners, len(contexts))
-            hosted[in_head] = words["hosted"][contexts[in_head], sample]
-            parent = self._parent_chances(words, sample)[word]
+            hosted[in_head] = self.head["hosted"][contexts[in_head], sample]
+            parent = self._parent_chances(words, sample)[meals]
             chances += self.gibbs.prior.predictive(
-                counts[pair], tables[pair], visitors[restaurant], hosted[restaurant], parent
+                counts, tables, visitors[restaurants], hosted[restaurants], parent
             )
+        return (chances / self.gibbs.samples)[pair], words["count"][meals[pair]]
 
-        ids, owners = np.unique(tokens["doc_id"], return_inverse=True)
-        scores = np.bincount(owners, np.log10(chances / self.gibbs.samples))
-        is_rare = tokens["word"] < 0
-        unigrams = self.unigram_sums(owners[is_rare], words["count"][word[is_rare]], len(ids))
-        return self.layout.by_document(records_of(_SUMS, ids, *unigrams, scores))
-
-    def unigram_sums(self, owners: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
-        """Tokens, known tokens and base score by document, from the tokens' training counts."""
-        terms = None, counts > 0, self.unigram_log10(counts)
-        return [np.bincount(owners, weights, size) for weights in terms]
-
-    def _parent_chances(self, words: np.ndarray, sample: int) -> np.ndarray:
+    def _parent_chances(self, words: np.ndarray | dict, sample: int) -> np.ndarray:
         own = words["customers"][:, sample], words["tables"][:, sample]
         overall = self.customers[sample], self.tables[sample]
         return self.gibbs.prior.predictive(*own, *overall, 1 / (self.n_words + 1))
@@ -321,7 +363,7 @@ class PitmanYorModel:
                 totals = unpack(totals.toArrow(), gibbs.word)
                 shared = replace(
                     shared,
-                    head=packed_table(unpack(head.toArrow(), gibbs.word), 0),
+                    head=_Head.of(unpack(head.toArrow(), gibbs.word)),
                     customers=totals["customers"].sum(axis=0),
                     tables=totals["tables"].sum(axis=0),
                     round=number + 1,
@@ -372,19 +414,38 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), owners_of(words.offsets + np.arange(len(words.offsets)))
 
 
+def _in_slices(function: Callable[[pa.RecordBatch], tuple], chunk: pa.RecordBatch) -> list:
+    """The arrays that a function makes of each slice of a chunk, joined end to end."""
+    results = [function(rows) for rows in chunks([chunk], _SLICE_BYTES)]
+    return [np.concatenate(parts) for parts in zip(*results)]
+
+
+def _lots(records: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the records, lot by lot. Those with the same context share a lot."""
+    lots = records["context"].astype(np.uint8) & (_LOTS - 1)
+    return (np.flatnonzero(lots == lot) for lot in range(_LOTS))
+
+
 def _totals(groups: np.ndarray, values: np.ndarray | int, size: int) -> np.ndarray:
     totals = np.zeros(size, np.int64)
     np.add.at(totals, groups, values)
     return totals
 
 
-def _places(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Where the codes are in the result of :meth:`_Shared.words`."""
-    is_rare, places = codes < 0, codes.copy()
-    rare_places = np.append(np.flatnonzero(words["word"] < 0), -1)
-    found = pd.Index(words["word"][rare_places[:-1]]).get_indexer(codes[is_rare])
-    places[is_rare] = rare_places[found]
-    return places
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, sorted, and where each code is among them.
+
+    Only hashes need sorting. Ranks and numbers of buckets are small enough to tick off in a table.
+    """
+    rare = np.flatnonzero(codes < 0)
+    hashes, rare_slots = np.unique(codes[rare], return_inverse=True)
+    slots = codes + len(hashes)
+    slots[rare] = rare_slots
+    ticks = np.zeros(slots.max(initial=0) + 1, bool)
+    ticks[slots] = True
+    taken, places = np.flatnonzero(ticks), np.empty(len(ticks), np.int64)
+    places[taken] = np.arange(len(taken))
+    return np.append(hashes, taken[len(hashes) :] - len(hashes)), places[slots]
 
 
 def _append_sample(samples: np.ndarray, newest: np.ndarray) -> None:
@@ -395,14 +456,14 @@ def _count_pairs(
     contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None
 ) -> np.ndarray:
     """The distinct pairs with their total counts, sorted. Without ``counts``, each counts once."""
-    rows, contexts = pd.factorize(contexts, sort=True)
-    columns, words = pd.factorize(words, sort=True)
-    occurrences = rows << 32 | columns
-    if counts is None:
-        keys, totals = np.unique(occurrences, return_counts=True)
-    else:
-        keys, groups = np.unique(occurrences, return_inverse=True)
-        totals = _totals(groups, counts, len(keys))
+    contexts, occurrences = _distinct(contexts)
+    words, columns = _distinct(words)
+    occurrences <<= 32
+    occurrences |= columns
+    keys, totals = np.unique(occurrences, return_counts=True)
+    if counts is not None:
+        several = np.flatnonzero(counts != 1)
+        np.add.at(totals, np.searchsorted(keys, occurrences[several]), counts[several] - 1)
     return records_of(_PAIR, contexts[keys >> 32], words[keys & 0xFFFFFFFF], totals)
 
 
@@ -415,7 +476,8 @@ def _count_words(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            hashes, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
+            [hashes] = _in_slices(lambda rows: _tokens(rows["text"])[:1], chunk)
+            hashes, counts = np.unique(hashes, return_counts=True)
             yield pack(records_of(_COUNT, hashes, counts), bucket_of(hashes, buckets))
 
     def total(_: int, tallies: pa.Table) -> pa.Table:
@@ -440,7 +502,7 @@ def _count_words(
             yield from layout.by_word(seated(batch)).to_batches()
 
     overall = np.full(gibbs.samples, n_tokens), np.full(gibbs.samples, n_words)
-    shared = _Shared(gibbs, layout, n_tokens, n_words, packed_table(seated(top), 0), *overall)
+    shared = _Shared(gibbs, layout, n_tokens, n_words, _Head.of(seated(top)), *overall)
     return shared, settle(deliver(counts.mapInArrow(seat, BLOCKS), layout.buckets))
 
 
@@ -450,13 +512,13 @@ def _count_all_pairs(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            pairs = _count_pairs(*layout.pairs(chunk["text"])[:2])
+            pairs = _count_pairs(*_in_slices(lambda rows: layout.pairs(rows["text"])[:2], chunk))
             yield pack(pairs, layout.pair_buckets(pairs["context"], pairs["word"]))
 
     def total(bucket: int, tallies: pa.Table) -> pa.Table:
         tallies = unpack(tallies, _PAIR)
         pairs = _count_pairs(tallies["context"], tallies["word"], tallies["count"])
-        restaurants, contexts = pd.factorize(pairs["context"])
+        contexts, restaurants = _distinct(pairs["context"])
         visitors = _totals(restaurants, pairs["count"], len(contexts))[restaurants]
         repeats = pairs["count"] > 1
         context, word, count = (pairs[name][repeats] for name in _PAIR.names)
@@ -480,16 +542,19 @@ def _preview_tokens(docs: DataFrame, shared: _Shared) -> list[DataFrame]:
     """Requests for rare words, unigram sums of the others, and each bucket's number of tokens."""
     layout = shared.layout
 
+    def summarize(rows: pa.RecordBatch) -> tuple:
+        contexts, words, owners = layout.pairs(rows["text"])
+        buckets, in_head = layout.pair_buckets(contexts, words), words >= 0
+        sums = shared.unigram_sums(owners[in_head], shared.head["count"][words[in_head]], len(rows))
+        return words[~in_head], buckets[~in_head], *np.unique(buckets, return_counts=True), *sums
+
     def preview(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.ranked_head["count"].copy()
         for chunk in chunks(batches, CHUNK_BYTES):
-            contexts, words, owners = layout.pairs(chunk["text"])
-            buckets, in_head = layout.pair_buckets(contexts, words), words >= 0
-            sums = shared.unigram_sums(owners[in_head], counts[words[in_head]], len(chunk))
+            rare, askers, buckets, loads, *sums = _in_slices(summarize, chunk)
             yield from as_parts(
-                layout.requests(words, buckets),
+                layout.requests(rare, askers),
                 layout.by_document(records_of(_SUMS, chunk["doc_id"].to_numpy(), *sums, 0)),
-                packed_table(*reversed(np.unique(buckets, return_counts=True))),
+                packed_table(loads, buckets),
             ).to_batches()
 
     parts = settle_parts(docs.mapInArrow(preview, PARTS), 3)
@@ -500,18 +565,21 @@ def _deal_tokens(docs: DataFrame, layout: _Layout, crowded: pa.Table, turn: int)
     numbers = pd.Index(crowded["bucket"].to_numpy())
     copies = np.append(crowded["copies"].to_numpy(), 1)
 
+    def due_tokens(rows: pa.RecordBatch) -> tuple:
+        contexts, words, owners = layout.pairs(rows["text"])
+        buckets = layout.pair_buckets(contexts, words)
+        due = np.flatnonzero(buckets % SCORING_TURNS == turn)
+        ids, buckets = rows["doc_id"].to_numpy()[owners[due]], buckets[due]
+        buckets += layout.buckets * bucket_of(ids, copies[numbers.get_indexer(buckets)])
+        return contexts[due], words[due], ids, buckets
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            contexts, words, owners = layout.pairs(chunk["text"])
-            buckets = layout.pair_buckets(contexts, words)
-            due = np.flatnonzero(buckets % SCORING_TURNS == turn)
+            contexts, words, ids, buckets = _in_slices(due_tokens, chunk)
             # Long codes compress better side by side.
-            long_codes = (contexts[due] < 0) * np.uint8(2) + (words[due] < 0)
-            due = due[np.argsort(long_codes, kind="stable")]
-            contexts, words, buckets = contexts[due], words[due], buckets[due]
-            ids = chunk["doc_id"].to_numpy()[owners[due]]
-            buckets += layout.buckets * bucket_of(ids, copies[numbers.get_indexer(buckets)])
-            yield pack(records_of(_TOKEN, contexts, words, ids), buckets)
+            order = np.argsort((contexts < 0) * np.uint8(2) + (words < 0), kind="stable")
+            tokens = records_of(_TOKEN, contexts[order], words[order], ids[order])
+            yield pack(tokens, buckets[order])
 
     return deliver(docs.mapInArrow(deal, BLOCKS), layout.buckets * int(copies.max()))
 

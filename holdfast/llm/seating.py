@@ -18,6 +18,8 @@ from holdfast.llm.arrays import run_bounds
 # Dishes with more customers are reseated by the saddle-point form of the same distribution.
 EXACT_CUSTOMERS = 64
 _NEWTON_STEPS = 12
+# From this many dishes on, adding whole rows is faster than a running sum down each column.
+_WIDE_ROW = 200
 
 
 @dataclass(frozen=True)
@@ -104,6 +106,13 @@ class Prior:
 def _draw_few(
     log_stirling: np.ndarray, pull: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    logits = log_stirling[:, None] + np.arange(len(log_stirling))[:, None] * np.log(pull)
-    cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
+    logits = np.arange(len(log_stirling), dtype=float)[:, None] * np.log(pull)
+    logits += log_stirling[:, None]
+    logits -= logits.max(axis=0)
+    cumulative = np.exp(logits, out=logits)
+    if len(pull) < _WIDE_ROW:
+        cumulative = cumulative.cumsum(axis=0)
+    else:
+        for above, row in pairwise(cumulative):
+            row += above
     return 1 + (cumulative < random.random(len(pull)) * cumulative[-1]).sum(axis=0)

@@ -43,6 +43,13 @@ def test_records_come_back_from_their_buckets_in_order():
     assert len(unpack(pack(records[:0], 0), kind)) == 0
 
 
+def test_large_blocks_come_back_whole():
+    keys = np.arange(100_001) * 2**40 - 7
+    packed = pack(keys, np.arange(len(keys)) % 2)
+    for bucket in (0, 1):
+        assert np.array_equal(unpack(packed[bucket : bucket + 1], keys.dtype), keys[bucket::2])
+
+
 def test_many_buckets_are_reached_through_relays_of_bounded_fan_out(spark, monkeypatch):
     monkeypatch.setattr("holdfast.llm.blocks.MAX_FAN_OUT", 4)
     keys = np.arange(1000)

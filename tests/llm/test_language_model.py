@@ -1,11 +1,15 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from holdfast.llm.language_model import Gibbs, PitmanYorModel
+from holdfast.llm.blocks import packed_table, records_of
+from holdfast.llm.language_model import Gibbs, PitmanYorModel, _count_pairs
 from holdfast.llm.seating import Prior
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents
@@ -102,3 +106,48 @@ def test_the_chances_after_a_split_context_add_up_to_one(spark, monkeypatch):
     inverse_ends = np.linalg.solve(np.eye(len(tokens)) - ratios, np.ones(len(tokens)))
     starts = np.array([chance[token] for token in tokens]) * inverse_ends
     assert chance[""] + starts.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_reseating_a_small_bucket_does_not_copy_the_common_words(spark):
+    n_words, gibbs = 50_000, Gibbs(burn_in=0, samples=1)
+    text = " ".join(map(str, range(n_words)))
+    shared = PitmanYorModel.fit(documents(spark, {1: text}), gibbs).shared
+    dishes = packed_table(records_of(gibbs.dish, np.arange(5), 7, 2, 2, 1), 0)
+    shared.reseat_contexts(0, dishes, dishes[:0])
+
+    tracemalloc.start()
+    try:
+        shared.reseat_contexts(1, dishes, dishes[:0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < n_words * gibbs.word.itemsize / 10
+
+
+CODES = st.sampled_from([-(2**63), -(2**40), -2, -1, 0, 1, 2, 200_000])
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(CODES, CODES, st.sampled_from([1, 2, 2**40]))))
+def test_pairs_of_ranks_and_hashes_are_counted_exactly_and_in_order(rows):
+    contexts, words, counts = np.array(rows, np.int64).reshape(-1, 3).T
+    once, weighted = Counter(), Counter()
+    for context, word, count in rows:
+        once[context, word] += 1
+        weighted[context, word] += count
+    for weights, totals in ((None, once), (counts, weighted)):
+        expected = sorted((*pair, total) for pair, total in totals.items())
+        assert _count_pairs(contexts, words, weights).tolist() == expected
+
+
+def test_the_size_of_slices_changes_no_score(spark, monkeypatch):
+    texts = dict(enumerate([*(chain(seed, 60) for seed in range(30)), *ODD_TEXTS]))
+    docs = documents(spark, texts).coalesce(1)
+
+    def scores():
+        model = PitmanYorModel.fit(docs.where("doc_id < 25"), Gibbs(burn_in=0, samples=1), 3)
+        return np.array(sorted(model.score(docs).collect()))
+
+    whole = scores()
+    monkeypatch.setattr("holdfast.llm.language_model._SLICE_BYTES", 300)
+    assert scores() == pytest.approx(whole, rel=1e-12)
