feature_correlations: aggregate one row per column pair

Symptom: Correlating 13 columns of 3.9 million rows took 3,903 CPU seconds a GB.
Evidence: One stage took 189 of 204 JVM CPU seconds. It held 312 aggregates side by side, too many for Spark's whole-stage code generation.
Fix: pairwise_correlations makes a row per pair and groups by pair, with the same four built-in aggregates. Each task sums these rows as it makes them and shuffles only one per pair.
Effect: at 1 GB of input CPU 4386 -> 819 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 70 -> 11 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 28933 -> 3403 s, shuffle 7.80 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 9.27 GB, longest task 95 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 5868 -> 751 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 96 -> 10 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -20,19 +20,32 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant over those rows.
     """
-    pairs = [
-        f"""struct(
-            '{a}' AS feature_a, '{b}' AS feature_b, regr_count({a}, {b}) AS n_rows,
-            regr_syy({a}, {b}) AS squares_a, regr_sxx({a}, {b}) AS squares_b,
-            regr_sxy({a}, {b}) AS products
-        )"""
-        for a, b in combinations(sorted(columns), 2)
-    ]
-    moments = rows.agg(F.expr(f"array({', '.join(pairs)}) AS pairs")).select(F.inline("pairs"))
+    names = sorted(columns)
+    pairs = list(combinations(range(len(names)), 2))
+    first, second = (F.lit(list(places))[F.col("pair")] for places in zip(*pairs))
+    # A row without values counts nowhere, and reports every pair even if the input is empty.
+    placeholder = small_table(rows.sparkSession, "values array<double>", [(None,)])
+    values = placeholder.union(rows.select(F.array(*[F.col(c).cast("double") for c in names])))
+
+    # Aggregates for all pairs side by side are too wide for Spark to compile into one loop. A row
+    # per pair is not, and those rows are summed up as they are made, ahead of the shuffle.
+    paired = values.withColumn("pair", F.explode(F.lit(list(range(len(pairs)))))).select(
+        "pair", F.col("values")[first].alias("a"), F.col("values")[second].alias("b")
+    )
+    moments = paired.groupBy("pair").agg(
+        F.regr_count("a", "b").alias("n_rows"),
+        F.regr_syy("a", "b").alias("squares_a"),
+        F.regr_sxx("a", "b").alias("squares_b"),
+        F.regr_sxy("a", "b").alias("products"),
+    )
     pearson = F.expr("greatest(-1, least(1, products / sqrt(squares_a) / sqrt(squares_b)))")
     varies = F.expr("sqrt(try_divide(least(squares_a, squares_b), n_rows))") >= NOISE
-    correlation = F.when(varies, denoise(pearson)).alias("correlation")
-    return moments.select("feature_a", "feature_b", "n_rows", correlation)
+    return moments.select(
+        F.lit(names)[first].alias("feature_a"),
+        F.lit(names)[second].alias("feature_b"),
+        "n_rows",
+        F.when(varies, denoise(pearson)).alias("correlation"),
+    )
 
 
 def population_stability(base: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
