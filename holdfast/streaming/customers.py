stream_inactivity_spells: summarise each batch once

Symptom: Streaming 3.9 million rows into spells read 28.4 million rows.
Evidence: Every batch after the first was scanned six times: to choose buckets, to size and to build two lookups, and to make its spells. The first was also scanned to search an empty table.
Fix: Each customer's date range in the batch is written once, and the bucket choice and both lookups read that. While nothing is stored, there is no search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 968 s, shuffle 4.32 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4411 -> 2648 s, shuffle 22.77 -> 16.34 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 10.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1087 -> 805 s, shuffle 3.51 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -180,8 +180,11 @@ class ActivitySpells(StreamJob):
             )
             .drop("stretch")
         )
-        nearby = materialize(self._within_reach(batch, self.table.read(commit - 1, only=batch)))
-        self.table.upsert(self._join_pieces(pieces.unionByName(nearby)), commit, removed=nearby)
+        nearby = None
+        if self.table.next_commit() > 0:
+            nearby = materialize(self._within_reach(batch, up_to=commit - 1))
+            pieces = pieces.unionByName(nearby)
+        self.table.upsert(self._join_pieces(pieces), commit, removed=nearby)
 
     def result(self) -> DataFrame:
         """All spells. ``went_quiet`` is measured against the latest date seen from any customer."""
@@ -194,13 +197,15 @@ class ActivitySpells(StreamJob):
             }
         )
 
-    def _within_reach(self, batch: DataFrame, spells: DataFrame) -> DataFrame:
+    def _within_reach(self, batch: DataFrame, up_to: int) -> DataFrame:
         gap = days(self._quiet_days)
-        reach = (
+        # Choosing buckets, sizing the joins and joining all read this summary, not the batch.
+        reach = materialize(
             dated(batch)
             .groupBy("customer_id")
             .agg((F.min("date") - gap).alias("after"), (F.max("date") + gap).alias("before"))
         )
+        spells = self.table.read(up_to, only=reach)
         touched = lookup(spells, reach, "customer_id", spread_by="spell_start", how="inner")
         return touched.where("spell_end > after AND spell_start < before").drop("after", "before")
 

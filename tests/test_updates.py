@@ -83,6 +83,43 @@ def test_a_late_row_joins_two_spells_and_exactly_28_days_parts_them(spark, tmp_p
     ]
 
 
+def test_spells_read_the_first_batch_once_and_a_later_one_twice(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    job = ActivitySpells(spark, str(tmp_path))
+    for commit, expected in [(1, 1), (2, 2), (3, 2)]:
+        row = (commit, "A", datetime(2023, 3, commit), None, 1.0, None, None)
+        source = spark.sparkContext.parallelize([row], 1).map(counted)
+        reads.value = 0
+        job.apply(spark.createDataFrame(source, SCHEMAS["activity"]), commit)
+        assert reads.value == expected
+    assert [row.n_rows for row in job.result().collect()] == [3]
+
+
+def test_spells_count_repeats_and_pass_over_unusable_rows_and_empty_batches(spark, tmp_path):
+    march, may = datetime(2023, 3, 1), datetime(2023, 5, 1)
+    unusable = [(None, datetime(2024, 1, 1), 5.0), ("A", None, 5.0)]
+    batches = [
+        [],
+        [("A", march, 2.0), ("A", march, 2.0), ("", may, math.nan), *unusable],
+        unusable,
+        [],
+        [("A", march, 2.0), ("", may, None)],
+    ]
+    job = ActivitySpells(spark, str(tmp_path))
+    for commit, batch in enumerate(batches, start=1):
+        rows = [(1, customer, date, None, amount, None, None) for customer, date, amount in batch]
+        job.apply(small_table(spark, SCHEMAS["activity"], rows), commit)
+    assert sorted(map(tuple, job.result().collect())) == [
+        ("", may, may, 2, 0.0, False),
+        ("A", march, march, 3, 6.0, True),
+    ]
+
+
 def test_a_correction_empties_its_old_month_and_an_older_version_is_ignored(spark, tmp_path):
     def delivery(day, month, amount):
         row = (day, datetime(2024, 3, day), 1, "A", datetime(2023, month, 5), None, amount, "x", 0)
