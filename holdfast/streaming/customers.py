stream_inactivity_spells: join stored spells once for the result

Symptom: Reading the result worked out the current spells twice, once only to find the latest date.
Evidence: The subquery behind went_quiet shuffled 2.0 million stored rows again and repeated the sort and anti join against later commits.
Fix: A spell only gives way to one that ends no earlier, so the latest date is now a plain maximum over the stored versions, read as of the same commit as the spells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 968 s, shuffle 4.32 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4411 -> 2648 s, shuffle 22.77 -> 16.34 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 10.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1087 -> 805 s, shuffle 3.51 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -188,9 +188,10 @@ class ActivitySpells(StreamJob):
 
     def result(self) -> DataFrame:
         """All spells. ``went_quiet`` is measured against the latest date seen from any customer."""
-        spells = self.table.read()
-        latest = spells.agg(F.max("spell_end")).scalar()
-        return spells.withColumns(
+        commit = self.table.next_commit() - 1
+        # A spell only gives way to one that ends no earlier, so outdated ones need not be left out.
+        latest = self.table.versions(commit).agg(F.max("spell_end")).scalar()
+        return self.table.read(commit).withColumns(
             {
                 "total_amount": denoise("total_amount"),
                 "went_quiet": latest - F.col("spell_end") >= days(self._quiet_days),

@@ -21,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     failing_once,
+    physical_plan,
     run_sql,
 )
 
@@ -120,6 +121,19 @@ def test_spells_count_repeats_and_pass_over_unusable_rows_and_empty_batches(spar
     ]
 
 
+@pytest.mark.parametrize("pending", [16, 2], ids=["layered", "merged"])
+def test_the_latest_date_needs_no_second_join_of_the_spells(spark, tmp_path, monkeypatch, pending):
+    monkeypatch.setattr("holdfast.sources.stored.MAX_PENDING_CHANGES", pending)
+    arrivals = [("A", 6, 1), ("A", 6, 20), ("A", 5, 20), ("B", 5, 23), ("C", 5, 24), ("A", 1, 1)]
+    job = ActivitySpells(spark, str(tmp_path))
+    for commit, (customer, month, day) in enumerate(arrivals, start=1):
+        row = (commit, customer, datetime(2023, month, day), None, 1.0, None, None)
+        job.apply(small_table(spark, SCHEMAS["activity"], [row]), commit)
+    found = job.result().select("customer_id", "n_rows", "went_quiet").collect()
+    assert sorted(found) == [("A", 1, True), ("A", 3, False), ("B", 1, True), ("C", 1, False)]
+    assert physical_plan(job.result()).count("LeftAnti") == 1
+
+
 def test_a_correction_empties_its_old_month_and_an_older_version_is_ignored(spark, tmp_path):
     def delivery(day, month, amount):
         row = (day, datetime(2024, 3, day), 1, "A", datetime(2023, month, 5), None, amount, "x", 0)
