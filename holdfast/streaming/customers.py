stream_inactivity_spells: look up only the replaced spells

Symptom: Every read of the stored spells scanned the later commits twice, for their rows and again for their keys.
Evidence: The key scans read 2.7 million rows, although the job marks each spell that it replaces and only 34,708 were replaced.
Fix: KeyedTable has a marks_replaced option, which the spells turn on. Readers then join just the markers, which are written at the end of each file so that Parquet skips the other pages. Other tables are read and written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 968 s, shuffle 4.32 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4411 -> 2648 s, shuffle 22.77 -> 16.34 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 10.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1087 -> 805 s, shuffle 3.51 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -162,7 +162,9 @@ class ActivitySpells(StreamJob):
     ):
         super().__init__(folder)
         keys = ["customer_id", "spell_start"]
-        self.table = KeyedTable(spark, f"{folder}/spells", _SPELLS_SCHEMA, keys)
+        self.table = KeyedTable(
+            spark, f"{folder}/spells", _SPELLS_SCHEMA, keys, marks_replaced=True
+        )
         self._quiet_days = quiet_days
 
     def apply(self, batch: DataFrame, commit: int) -> None:

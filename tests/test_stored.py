@@ -1,6 +1,7 @@
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.sources import stored
@@ -57,6 +58,21 @@ def test_a_whole_read_takes_the_newest_changes_past_the_join(rows, keyed):
     assert contents(table) == [(f"k{i:02d}", int(i >= 10)) for i in range(1, 50)]
 
 
+def test_a_table_that_marks_replaced_rows_looks_up_only_those(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=1, marks_replaced=True)
+    table.upsert(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)), 1)
+    table.upsert(rows(("a", 2), ("d", 2)), 2, removed=rows(("a", 1), ("b", 1)))
+    table.upsert(rows(("a", 3), ("b", 3)), 3, removed=rows(("a", 2)))
+
+    expected = [("a", 3), ("b", 3), ("c", 1), ("d", 2), (None, 1)]
+    assert Counter(table.read().collect()) == Counter(expected)
+    assert contents(table, up_to=2, only=rows(("a", 0), ("b", 0))) == [("a", 2)]
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "EqualTo(_removed,true)" in physical_plan(table.read()).split("FileScan")[2]
+    [written] = tmp_path.glob("*2-changes/*/*.parquet")
+    assert pq.read_table(written)["_removed"].to_pylist() == [False, False, True, True]
+
+
 def test_repeating_a_finished_commit_does_nothing(rows, keyed):
     table = keyed()
     table.overwrite(rows(("a", 1)), 0)
